@@ -1,0 +1,100 @@
+"""Folders on any Hadoop file system, and scratch space that every executor can reach."""
+
+import tempfile
+import uuid
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+@dataclass(frozen=True)
+class Folder:
+    """Listing and small-file access for a folder. Table data never goes through here."""
+
+    spark: SparkSession
+    path: str
+
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
+
+    def fresh(self, prefix: str) -> "Folder":
+        """A folder inside this one that nothing has used yet."""
+        return self / f"{prefix}-{uuid.uuid4().hex[:16]}"
+
+    def create(self) -> "Folder":
+        self._file_system().mkdirs(self._hadoop_path())
+        return self
+
+    def names(self) -> list[str]:
+        """The sorted names of what lies directly in the folder, without Spark's hidden files."""
+        files, path = self._file_system(), self._hadoop_path()
+        listed = (status.getPath().getName() for status in files.listStatus(path)) if files.exists(path) else ()
+        return sorted(name for name in listed if not name.startswith(("_", ".")))
+
+    def move_to(self, target: "Folder") -> None:
+        """Rename in one step, and never over something that exists."""
+        files, destination = self._file_system(), target._hadoop_path()
+        if files.exists(destination) or not files.rename(self._hadoop_path(), destination):
+            raise FileExistsError(f"cannot move {self.path} to {target.path}")
+
+    def read_text(self, name: str) -> str:
+        stream = self._file_system().open((self / name)._hadoop_path())
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Make a new file appear with all its content at once."""
+        pending = self.fresh("_pending")
+        stream = self._file_system().create(pending._hadoop_path(), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        pending.move_to(self / name)
+
+    def _hadoop_path(self):
+        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+
+    def _file_system(self):
+        return self._hadoop_path().getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    @classmethod
+    def scratch(cls, spark: SparkSession, purpose: str) -> "Folder":
+        """Make a folder in the shared checkpoint folder that is removed when the application ends."""
+        folder = cls(spark, shared_root(spark)).fresh(purpose).create()
+        folder._file_system().deleteOnExit(folder._hadoop_path())
+        return folder.qualified()
+
+    def qualified(self) -> "Folder":
+        """The same folder, named with the scheme of its file system."""
+        return Folder(self.spark, self._file_system().makeQualified(self._hadoop_path()).toString())
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The cluster's shared checkpoint folder. Only a single-machine session may go without one."""
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if root is None:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="crewscore-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+    return root
+
+
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Compute a result once and keep it where the loss of an executor cannot change it."""
+    shared_root(frame.sparkSession)
+    return frame.checkpoint()
+
+
+def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:
+    """Like ``checkpoint`` but as Parquet, for wide results whose readers each need only a part."""
+    path = (Folder.scratch(frame.sparkSession, "table") / "rows").path
+    frame.write.partitionBy(*partition_by).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
