@@ -31,6 +31,7 @@ from crewscore.sources.folders import Folder
 cloudpickle.register_pickle_by_value(unzip)
 
 _FILE_SOURCE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_IS_ARCHIVE = "endswith(path, '.zip')"
 _MEMBER = "member_no int, member_name string, separator string, header string"
 _COLUMNS = (KEY, *DATA_COLUMNS)
 
@@ -63,17 +64,18 @@ def restore_drop_folder(archives: DataFrame, folder: Column | str) -> None:
 
 def inventory(listing: DataFrame) -> DataFrame:
     """Every file with the dataset it is routed to and whether it is ``ok``, ``unreadable`` or ``ignored``."""
-    fields = "length bigint, is_archive boolean, problem string, n_entries int, n_csv int"
-    status = F.when(~F.col("is_archive"), "ignored").when(F.isnotnull("problem"), "unreadable").otherwise("ok")
-    return _unzip(listing, unzip.archive_summary, fields).select(
-        "archive_name", "dataset", status.alias("status"), F.col("length").alias("n_bytes"), "n_entries", "n_csv"
+    opened = _unzip(listing, unzip.archive_summary, "length bigint, problem string, n_entries int, n_csv int")
+    opened = opened.withColumn("status", F.expr("IF(problem IS NULL, 'ok', 'unreadable')"))
+    ignored = _routed(listing).where(f"NOT {_IS_ARCHIVE}").withColumn("status", F.lit("ignored"))
+    return opened.unionByName(ignored, allowMissingColumns=True).selectExpr(
+        "archive_name", "dataset", "status", "length AS n_bytes", "n_entries", "n_csv"
     )
 
 
 def csv_dialect_scan(listing: DataFrame) -> DataFrame:
     """Every CSV member of a readable archive, with its size, digest, dialect, header and record count."""
     fields = f"{_MEMBER}, n_bytes bigint, digest binary, encoding string, has_bom boolean, n_rows bigint"
-    members = _unzip(listing, unzip.member_summaries, fields).where("member_no IS NOT NULL")
+    members = _unzip(listing, unzip.member_summaries, fields)
     names = [F.when(F.col("separator") == mark, name) for name, mark in unzip.SEPARATORS.items()]
     return clean_headers(members).withColumns({"separator": F.coalesce(*names), "n_columns": F.size("header")})
 
@@ -123,14 +125,16 @@ def clean_headers(members: DataFrame) -> DataFrame:
     return members.withColumn("columns", F.transform(header, lambda name: _declared_headers()[dataset][name]))
 
 
-def _unzip(listing: DataFrame, extract: Callable, fields: str) -> DataFrame:
+def _routed(listing: DataFrame) -> DataFrame:
     name = F.substring_index("path", "/", -1)
-    files = listing.withColumns({"archive_name": name, "is_archive": name.endswith(".zip")})
+    return listing.withColumns({"archive_name": name, "dataset": route_dataset(name)})
+
+
+def _unzip(listing: DataFrame, extract: Callable, fields: str) -> DataFrame:
     # A listing is tiny however much work it stands for, so its own size must not decide the parallelism.
-    files = files.repartition(listing.sparkSession.sparkContext.defaultParallelism, "archive_name")
-    schema = StructType.fromDDL(f"archive_name string, {fields}")
-    rows = files.mapInArrow(partial(unzip.read_archives, extract, to_arrow_schema(schema)), schema)
-    return rows.withColumn("dataset", route_dataset("archive_name"))
+    spread = listing.where(_IS_ARCHIVE).repartition(listing.sparkSession.sparkContext.defaultParallelism, "path")
+    schema = StructType.fromDDL(f"archive_name string, dataset string, {fields}")
+    return _routed(spread).mapInArrow(partial(unzip.read_archives, extract, to_arrow_schema(schema)), schema)
 
 
 @cache

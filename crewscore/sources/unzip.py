@@ -140,10 +140,10 @@ def _texts(archive: Archive) -> Iterator[tuple[Member, CsvText, dict]]:
 def read_archives(
     extract: Callable[[Archive], Iterator[dict]], schema: pa.Schema, listing: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Extend each listed file by the rows that ``extract`` finds in it. Other files than archives pass."""
+    """Extend each listed archive by the rows that ``extract`` finds in it."""
     rows, size = [], 0
     for file in chain.from_iterable(batch.to_pylist() for batch in listing):
-        for row in _extract_from(file["path"], extract) if file["is_archive"] else [{}]:
+        for row in _extract_from(file["path"], extract):
             rows.append({**file, **row})
             size += len(file["path"]) + sum(map(len, row.get("records", ())))
             if size >= CHUNK_SIZE:

@@ -4,6 +4,10 @@ from pathlib import Path
 import pytest
 
 from crewscore.session import build_session
+from crewscore.sources.tables import ParquetTables
+from crewscore.sources.warehouse import Warehouse
+from tests.odd_tables import odd_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -32,3 +36,29 @@ def small_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def medium_dir(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["medium_dir", "odd_dir", "empty_dir"])
+def any_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def new_warehouse(spark, tmp_path):
+    """Makes a warehouse that starts out with the given rows."""
+
+    def make(**tables) -> Warehouse:
+        seed = ParquetTables(spark, write_tables(tmp_path / "seed", **tables))
+        return Warehouse(str(tmp_path / "warehouse"), seed)
+
+    return make

@@ -4,6 +4,7 @@ import importlib
 import importlib.util
 
 import pytest
+from pyspark.sql.pandas.types import from_arrow_type
 
 from crewscore.queries.index import QUERIES
 from tests.support import assert_same_rows, run_sql
@@ -20,10 +21,8 @@ STATEMENTS = {name: sql for name, query in QUERIES.items() if (sql := sql_beside
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-@pytest.mark.parametrize("tables", ["medium_dir"])
-def test_query_agrees_with_its_sql(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    expected = run_sql(folder, STATEMENTS[name])
-    result = QUERIES[name](spark, folder)
-    assert result.columns == expected.column_names
+def test_query_agrees_with_its_sql(spark, any_dir, name):
+    expected = run_sql(any_dir, STATEMENTS[name])
+    result = QUERIES[name](spark, any_dir)
+    assert result.dtypes == [(field.name, from_arrow_type(field.type, True).simpleString()) for field in expected.schema]
     assert_same_rows(result, expected.to_pylist())
