@@ -37,10 +37,8 @@ def creation_time() -> Column:
     return timestamp_from_parts(*map(F.col, DATE_PARTS))
 
 
-def iso_week_key(moment: Column, cutoff_hours: int = 0) -> Column:
-    """The ISO year and week, like ``2025-W02``, for weeks that begin ``cutoff_hours`` into Monday."""
-    if cutoff_hours:
-        moment = moment - F.make_dt_interval(hours=F.lit(cutoff_hours))
+def iso_week_key(moment: Column) -> Column:
+    """The ISO year and week of a date or time, like ``2025-W02``. Around New Year the years may differ."""
     year = F.extract(F.lit("YEAROFWEEK"), moment).cast("string")
     week = F.weekofyear(moment).cast("string")
     return F.concat(F.lpad(year, 4, "0"), F.lit("-W"), F.lpad(week, 2, "0"))
@@ -52,8 +50,10 @@ def creation_week() -> Column:
     return iso_week_key(creation_time())
 
 
-def week_start(moment: Column) -> Column:
-    """The Monday on or before a time."""
+def week_start(moment: Column, cutoff_hours: int = 0) -> Column:
+    """The Monday of the week that a time lies in, if weeks begin ``cutoff_hours`` into Monday."""
+    if cutoff_hours:
+        moment = moment - F.make_dt_interval(hours=F.lit(cutoff_hours))
     return F.trunc(moment.cast("date"), "week")
 
 

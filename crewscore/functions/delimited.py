@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crewscore.functions.text import strip
 from crewscore.model.datasets import FINDING, ROUTING_ORDER, Dataset
 
 _QUOTED_CELL = '(?s)^"((?:[^"]++|"")*+)"?(.*)'
@@ -45,7 +44,7 @@ def cell_text(cells: Column | str, index: Column | str) -> Column:
 
 def cell_integer(text: Column) -> Column:
     """The number in a cell such as ``07`` or ``7.0``. Anything else is null."""
-    return F.regexp_substr(strip(text), F.lit(r"^[0-9]{1,9}(?=(?:\.0)?\z)")).try_cast("int")
+    return F.nullif(F.regexp_extract(text, r"(?U)^\s*+([0-9]{1,9})(?:\.0)?\s*+\z", 1), F.lit("")).try_cast("int")
 
 
 def alias_key(header: Column, alias: str, key: str) -> Column:

@@ -15,8 +15,9 @@ from crewscore.model.schemas import DAYS
 
 
 def half_up(numerator: Column, denominator: Column) -> Column:
-    """The quotient of two non-negative integers, rounded half up. Null if the denominator is 0."""
-    return F.call_function("div", numerator * 2 + denominator, F.nullifzero(denominator * 2))
+    """The quotient of a non-negative and a positive integer, rounded half up."""
+    halves = F.call_function("div", F.shiftleft(numerator, 1), denominator)
+    return F.shiftright(halves + 1, 1)
 
 
 @cache
@@ -54,18 +55,19 @@ def tiered_target(layer: Column, present: Column, quotas: Sequence[Quota]) -> Co
 def split_target(total: Column, first: Column, second: Column, default: tuple[int, int]) -> Column:
     """The first share of ``total`` when it is split like two counts, or like ``default`` if both are 0."""
     fallback = half_up(total * default[0], F.lit(sum(default)))
-    return F.coalesce(half_up(total * first, first + second), fallback)
+    return F.when(first + second > 0, half_up(total * first, first + second)).otherwise(fallback)
 
 
 def capped_achievement(actual: Column, plan: Column, cap: int) -> Column:
     """The percentage of a plan that was met, at most ``cap``. A plan of 0 scores 0."""
-    return F.least(F.zeroifnull(half_up(actual * 100, plan)), F.lit(cap))
+    return F.when(plan > 0, F.least(half_up(actual * 100, plan), F.lit(cap))).otherwise(0)
 
 
-def composite_score(indicators: Sequence[str]) -> Column:
+@cache
+def composite_score(indicators: tuple[str, ...]) -> Column:
     """The mean of the indicators' rounded scores, over those with a plan. Null if none has one."""
     planned = _total((F.col(f"{name}_plan") > 0).cast("int") for name in indicators)
-    return half_up(_total(F.col(f"{name}_ach") for name in indicators), planned)
+    return half_up(_total(F.col(f"{name}_ach") for name in indicators), F.nullifzero(planned))
 
 
 def _total(terms: Iterable[Column]) -> Column:

@@ -27,6 +27,11 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def _is_unpadded(text: Column) -> Column:
+    """Whether a text begins and ends with printable ASCII. Nearly all do, and this is cheap to see."""
+    return text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+
+
 def normalize_label(text: Column | str) -> Column:
     """The form in which statuses, sources, subcategories and tool modes are compared."""
     return F.upper(F.trim(text))
@@ -37,14 +42,15 @@ def bare_id(text: Column | str) -> Column:
     return F.regexp_replace(strip(text), r"\.0\z", "")
 
 
-def canonical_key(text: Column | str, null_tokens: Sequence[str] = KEY_NULL_TOKENS) -> Column:
+def canonical_key(text: Column, null_tokens: Sequence[str] = KEY_NULL_TOKENS) -> Column:
     """The key under which an exported row is stored, or null if the row has none."""
-    return _null_if_among(bare_id(text), null_tokens)
+    is_clean = _is_unpadded(text) & ~text.endswith(".0") & ~text.isin(*null_tokens)
+    return F.when(is_clean, text).otherwise(_null_if_among(bare_id(text), null_tokens))
 
 
-def clean_cell(text: Column | str, null_tokens: Sequence[str] = CELL_NULL_TOKENS) -> Column:
-    """A spreadsheet cell without padding, or null if it holds nothing."""
-    return _null_if_among(strip(text), null_tokens)
+def clean_cells(cells: Column | str, null_tokens: Sequence[str] = CELL_NULL_TOKENS) -> Column:
+    """An array of spreadsheet cells without their padding, and with null for those that hold nothing."""
+    return F.transform(F.transform(cells, lambda cell: strip(cell)), lambda cell: _null_if_among(cell, null_tokens))
 
 
 def clean_header(text: Column | str) -> Column:

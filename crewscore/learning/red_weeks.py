@@ -59,5 +59,6 @@ def red_week_risk(history: DataFrame, midweek: DataFrame, monday: date | None, m
     """The risk of a red week for everyone scored in the week of ``monday``, learnt from earlier weeks."""
     week, tested = F.col("week_start_date"), date_literal(monday)
     known = checkpoint(examples(history.where(week <= tested), midweek))
-    scored = learn_and_score(known.where(week < tested), known.where(week == tested), "is_red", model_path, regParam=0.003)
+    earlier, current = known.where(week < tested), known.where(week == tested)
+    scored = learn_and_score(earlier, current, "is_red", model_path, regParam=0.003)
     return scored.select("block", "person_id", "is_red", "risk")

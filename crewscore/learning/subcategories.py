@@ -10,10 +10,10 @@ from crewscore.model.datasets import KEY
 from crewscore.operators.joins import spread_join
 from crewscore.operators.ranking import number_rows
 
-MAX_FEATURES = 1 << 15
-
 # The model has a weight per subcategory and feature. With very many subcategories it gets fewer features.
 MAX_WEIGHTS = 1 << 24
+MAX_FEATURES = 1 << 15
+MIN_FEATURES = 1 << 6
 
 
 def known_subcategory() -> Column:
@@ -21,26 +21,35 @@ def known_subcategory() -> Column:
     return F.nullif(F.upper(strip("subcategory")), F.lit(""))
 
 
-def train(findings: DataFrame, model_path: str) -> None:
-    """Learn from the findings that have a subcategory, and save the model with its list of subcategories."""
-    labelled = findings.withColumn("predicted", known_subcategory()).where("predicted IS NOT NULL")
+def learn_and_suggest(training: DataFrame, findings: DataFrame, model_path: str) -> DataFrame:
+    """Learn from the ``training`` rows that have a subcategory, save the model and ``suggest`` with it.
+
+    With nothing to learn from there is no model, and every suggestion is null.
+    """
+    labelled = training.withColumn("predicted", known_subcategory()).where("predicted IS NOT NULL")
     numbered = number_rows(labelled.select("predicted").distinct(), ["predicted"], label=[])
     labels = numbered.withColumn("label", F.expr("double(label - 1)"))
     n_labels = labels.count()
-    if not 0 < n_labels <= MAX_WEIGHTS:
-        raise ValueError(f"cannot learn to choose among {n_labels} subcategories")
-    features = _word_features(labelled, min(MAX_FEATURES, MAX_WEIGHTS // n_labels))
-    training = spread_join(features, labels, ["predicted"], [KEY]).select("features", "label")
-    NaiveBayes(smoothing=0.01).fit(training).save(f"{model_path}/weights")
+    if n_labels == 0:
+        return findings.withColumn("predicted", F.lit(None).cast("string"))
+    if n_labels > MAX_WEIGHTS // MIN_FEATURES:
+        raise ValueError(f"{n_labels} different subcategories are free text rather than a list to choose from")
     labels.write.parquet(f"{model_path}/labels")
+    features = _word_features(labelled, min(MAX_FEATURES, MAX_WEIGHTS // n_labels))
+    examples = _with_labels(features, "predicted", model_path).select("features", "label")
+    NaiveBayes(smoothing=0.01).fit(examples).save(f"{model_path}/weights")
+    return suggest(findings, model_path)
 
 
 def suggest(findings: DataFrame, model_path: str) -> DataFrame:
     """Add the subcategory that a saved model has ``predicted`` from each description alone."""
     model = NaiveBayesModel.load(f"{model_path}/weights").setPredictionCol("label")
-    labels = findings.sparkSession.read.parquet(f"{model_path}/labels")
     scored = model.setRawPredictionCol("").setProbabilityCol("").transform(_word_features(findings, model.numFeatures))
-    return spread_join(scored, labels, ["label"], [KEY], "left").select(*findings.columns, "predicted")
+    return _with_labels(scored, "label", model_path).select(*findings.columns, "predicted")
+
+
+def _with_labels(findings: DataFrame, on: str, model_path: str) -> DataFrame:
+    return spread_join(findings, findings.sparkSession.read.parquet(f"{model_path}/labels"), [on], [KEY], "left")
 
 
 def _word_features(findings: DataFrame, n_features: int) -> DataFrame:

@@ -31,36 +31,36 @@ def repeated_members(members: DataFrame) -> DataFrame:
     """
     firsts = members.groupBy("digest", "n_bytes").agg(F.min(F.struct(*MEMBER)).alias("first"))
     flagged = members.join(firsts.selectExpr("first.*", "true AS is_first"), list(MEMBER), "left")
-    return flagged.select(*MEMBER, source_file().alias("source_file"), "n_bytes", F.isnull("is_first").alias("is_repeat"))
+    is_repeat = F.isnull("is_first").alias("is_repeat")
+    return flagged.select(*MEMBER, source_file().alias("source_file"), "n_bytes", is_repeat)
 
 
 def header_drift(members: DataFrame) -> DataFrame:
     """For each header of each dataset, whether it is declared, and how many members have and lack it."""
     headers = members.selectExpr("dataset", "archive_name", "inline(array_distinct(arrays_zip(header, columns)))")
-    seen = headers.groupBy("dataset", F.col("header").alias("header_name"), F.isnotnull("columns").alias("is_known")).agg(
+    headers = headers.selectExpr("*", "header AS header_name", "columns IS NOT NULL AS is_known")
+    seen = headers.groupBy("dataset", "header_name", "is_known").agg(
         F.count("*").alias("n_with"),
         F.min("archive_name").alias("first_archive"),
         F.max("archive_name").alias("last_archive"),
     )
     totals = members.groupBy("dataset").agg(F.count("*").alias("n_members"))
-    return seen.join(totals, "dataset").selectExpr(
-        "dataset", "header_name", "is_known", "n_with", "n_members - n_with AS n_without", "first_archive", "last_archive"
-    )
+    counted = seen.join(totals, "dataset").withColumn("n_without", F.expr("n_members - n_with"))
+    return counted.select("dataset", "header_name", "is_known", "n_with", "n_without", "first_archive", "last_archive")
 
 
 def week_cutoff_shift(facts: DataFrame, cutoff_hours: int) -> DataFrame:
     """How each dataset's weekly counts would move if weeks began ``cutoff_hours`` into Monday."""
     created_at = F.col("created_at")
     dated = facts.select("dataset", creation_time().alias("created_at"))
-    moves = dated.groupBy(
-        "dataset", iso_week_key(created_at).alias("plain"), iso_week_key(created_at, cutoff_hours).alias("shifted")
-    ).agg(F.count("*").alias("n"))
+    mondays = (week_start(created_at).alias("plain"), week_start(created_at, cutoff_hours).alias("shifted"))
+    moves = dated.groupBy("dataset", *mondays).agg(F.count("*").alias("n"))
     ends = moves.selectExpr(
-        "dataset", "n", "plain != shifted AS moved", "stack(2, plain, true, shifted, false) AS (week_key, is_plain)"
+        "dataset", "n", "plain != shifted AS moved", "stack(2, plain, true, shifted, false) AS (monday, is_plain)"
     )
     return (
-        ends.where("week_key IS NOT NULL")
-        .groupBy("dataset", "week_key")
+        ends.where("monday IS NOT NULL")
+        .groupBy("dataset", iso_week_key(F.col("monday")).alias("week_key"))
         .agg(
             F.expr("sum(IF(is_plain, n, 0)) AS n_plain"),
             F.expr("sum(IF(NOT is_plain, n, 0)) AS n_shifted"),
@@ -94,7 +94,8 @@ def uncredited_activity(facts: DataFrame, roster: DataFrame, policy: Policy = DE
     counts = count_actuals(facts, indicators=(), by=["dataset", *WEEK_AND_PERSON])
     lost = counts.join(rostered, list(WEEK_AND_PERSON), "left").where("is_scored IS NOT TRUE")
     cleaned = lost.withColumn("bare_id", bare_id("person_id"))
-    return cleaned.join(rostered.toDF("week_key", "bare_id", "is_scored_bare"), ["week_key", "bare_id"], "left").selectExpr(
+    matched = cleaned.join(rostered.toDF("week_key", "bare_id", "is_scored_bare"), ["week_key", "bare_id"], "left")
+    return matched.selectExpr(
         "dataset",
         *WEEK_AND_PERSON,
         """CASE WHEN week_key IS NULL THEN 'no_week'

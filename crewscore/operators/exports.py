@@ -1,15 +1,10 @@
-"""From exported rows to one patch per record.
+"""Exported rows: which may be loaded, where they came from, and what becomes of them.
 
 An exported row says where it stood (``LOAD_ORDER``) and which columns its file has (``file_columns``).
-A column that a file has overwrites the stored value even with null, and one that it lacks leaves the
-value alone. A *patch* is the net effect of all rows of a key: its values, a ``delivered`` struct that
-says which of them count, and the lineage of its last row.
-
-Everything here is an aggregate with a map-side step, so a key that is resent without end, or a file
-that dwarfs the others, reaches the shuffle as one row per task.
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 from functools import cache, reduce
 from operator import or_
 
@@ -18,14 +13,20 @@ from pyspark.sql import functions as F
 
 from crewscore.functions.dates import batch_id_of
 from crewscore.functions.text import canonical_key
-from crewscore.model.datasets import DATA_COLUMNS, DATASETS, EXTRAS, FACT_KEY, KEY, Dataset
+from crewscore.model.datasets import DATA_COLUMNS, DATASETS, FACT_KEY, KEY, Dataset
+from crewscore.operators.joins import near_keys
 
 LOAD_ORDER = ("run_at", "archive_name", "member_no", "row_no")
 FILE = LOAD_ORDER[:3]
 LINEAGE = ("batch_id", "source_file", "loaded_at")
-DELIVERED = "delivered"
 
-_POSITION = f"struct({', '.join(LOAD_ORDER)})"
+# The key of a stacked fact for grouping. Sorts compare a prefix of the first column, so it should vary.
+RECORD = (KEY, "dataset")
+
+
+@cache
+def _clean_key() -> Column:
+    return canonical_key(F.col(KEY))
 
 
 @cache
@@ -41,7 +42,7 @@ def judge_rows(rows: DataFrame) -> DataFrame:
 
     The role is checked only in files that have it, and is upper-cased but not trimmed.
     """
-    return rows.withColumn(KEY, canonical_key(KEY)).withColumn("verdict", _verdict())
+    return rows.withColumn(KEY, _clean_key()).withColumn("verdict", _verdict())
 
 
 def kept_rows(rows: DataFrame) -> DataFrame:
@@ -60,6 +61,11 @@ def narrow_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.select(*dict.fromkeys(needed))
 
 
+def run_times(rows: DataFrame) -> list[datetime]:
+    """The runs that export rows belong to, oldest first. There is about one a day."""
+    return sorted(row.run_at for row in rows.select("run_at").distinct().collect())
+
+
 @cache
 def source_file() -> Column:
     """The ``archive::member`` that a row came from."""
@@ -67,65 +73,24 @@ def source_file() -> Column:
 
 
 @cache
-def _lineage() -> list[Column]:
-    run_at = F.col("origin.run_at")
-    stamps = (batch_id_of(run_at), F.col("origin.source_file"), run_at)
-    return [stamp.alias(name) for stamp, name in zip(stamps, LINEAGE)]
-
-
-@cache
-def _origin() -> Column:
-    return F.struct(*LOAD_ORDER, source_file().alias("source_file"))
+def origin() -> Column:
+    """Where a row came from, as a struct that sorts in load order."""
+    return F.struct(*LOAD_ORDER, "member_name").alias("origin")
 
 
 @cache
-def stamped_cell(column: str) -> Column:
-    """A row's ``(position, value)`` for a column, or null if its file or its dataset lacks the column.
-
-    The greatest of these is the column's last delivery, in whatever order the rows are seen.
-    """
-    owners = ", ".join(f"'{d.name}'" for d in DATASETS if column in d.data_columns)
-    delivered = f"dataset IN ({owners}) AND array_contains(file_columns, '{column}')"
-    return F.expr(f"IF({delivered}, struct({_POSITION} AS position, {column} AS value), NULL)")
-
-
-def stamp_cells(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Reduce rows to their keys, their ``origin`` and one stamped cell per column."""
-    return rows.select(*keys, _origin().alias("origin"), *(stamped_cell(name).alias(name) for name in columns))
-
-
-def latest_cells(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The last stamped cells of each key. Results can be unioned with further cells and reduced again."""
-    stamped = [name for name in cells.columns if name not in keys]
-    return cells.groupBy(*keys).agg(*(F.expr(f"max({name}) AS {name}") for name in stamped))
-
-
-def cells_to_patches(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop the stamps from the latest cells."""
-    columns = [name for name in cells.columns if name not in (*keys, "origin")]
-    flags = ", ".join(f"{name} IS NOT NULL AS {name}" for name in columns)
-    values = (F.expr(f"{name}.value AS {name}") for name in columns)
-    return cells.select(*keys, *_lineage(), *values, F.expr(f"struct({flags}) AS {DELIVERED}"))
-
-
-def to_patches(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """One patch per key over ``columns``, and over the unknown columns if the rows carry any."""
-    patches = cells_to_patches(latest_cells(stamp_cells(rows, keys, columns), keys), keys)
-    return patches.join(_latest_extras(rows, keys), list(keys), "left") if EXTRAS in rows.columns else patches
-
-
-def _latest_extras(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    cells = rows.selectExpr(*keys, f"{_POSITION} AS position", f"explode({EXTRAS}) AS (header, value)")
-    latest = cells.groupBy(*keys, "header").agg(F.expr("max_by(value, position) AS value"))
-    entries = F.sort_array(F.collect_list(F.struct("header", "value")))
-    return latest.groupBy(*keys).agg(F.map_from_entries(entries).alias(EXTRAS))
+def stamp_lineage() -> list[Column]:
+    """The ``LINEAGE`` columns of a row with an ``origin``."""
+    run_at = F.col("origin.run_at")
+    stamps = (batch_id_of(run_at), F.concat_ws("::", "origin.archive_name", "origin.member_name"), run_at)
+    return [stamp.alias(name) for stamp, name in zip(stamps, LINEAGE)]
 
 
 def latest_rows(rows: DataFrame) -> DataFrame:
     """The last row of each record, taken whole, with its lineage and the number of rows the record had."""
-    last = F.max(F.struct(_origin().alias("origin"), *DATA_COLUMNS))
-    records = rows.groupBy(*FACT_KEY).agg(last.alias("last"), F.count("*").alias("n_versions"))
-    return records.select("*", "last.*").select(*FACT_KEY, *_lineage(), "n_versions", *DATA_COLUMNS)
+    last = F.max(F.struct(origin(), *DATA_COLUMNS))
+    records = rows.groupBy(*RECORD).agg(last.alias("last"), F.count("*").alias("n_versions"))
+    return records.select("*", "last.*").select(*FACT_KEY, *stamp_lineage(), "n_versions", *DATA_COLUMNS)
 
 
 def reconcile(rows: DataFrame, facts: DataFrame) -> DataFrame:
@@ -139,8 +104,9 @@ def reconcile(rows: DataFrame, facts: DataFrame) -> DataFrame:
         F.expr("sum(IF(verdict = 'kept', n - 1, 0)) AS n_repeated"),
         F.expr("count_if(verdict = 'kept') AS n_applied"),
     )
-    first_seen = kept_rows(rows).groupBy(*FACT_KEY).agg(F.min(F.struct(*FILE)).alias("file"))
-    new = first_seen.join(facts.select(*FACT_KEY), list(FACT_KEY), "left_anti")
+    kept = kept_rows(rows)
+    first_seen = kept.groupBy(*RECORD).agg(F.min(F.struct(*FILE)).alias("file"))
+    new = first_seen.join(near_keys(facts, kept.select(*RECORD)), list(RECORD), "left_anti")
     inserted = new.select("file.*").groupBy(*FILE).agg(F.count("*").alias("n_inserted"))
     counts = per_file.join(inserted, list(FILE), "left").fillna({"n_inserted": 0})
     return counts.withColumn("n_updated", F.expr("n_applied - n_inserted")).drop("n_applied")

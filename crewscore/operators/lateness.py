@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from crewscore.functions.dates import DAY_SECONDS, creation_time, iso_week_key, seconds_between, week_start
 from crewscore.model.datasets import FACT_KEY
-from crewscore.operators.exports import LOAD_ORDER
+from crewscore.operators.exports import LOAD_ORDER, RECORD
 
 
 def with_creation_time(rows: DataFrame) -> DataFrame:
@@ -16,7 +16,7 @@ def with_creation_time(rows: DataFrame) -> DataFrame:
 def first_arrivals(rows: DataFrame) -> DataFrame:
     """The first row of each record in load order. Results can be unioned and reduced again."""
     first = F.min(F.struct(*LOAD_ORDER, "created_at"))
-    return rows.groupBy(*FACT_KEY).agg(first.alias("first")).select(*FACT_KEY, "first.*")
+    return rows.groupBy(*RECORD).agg(first.alias("first")).select(*FACT_KEY, "first.*")
 
 
 def late_arrivals(arrivals: DataFrame, grace_seconds: int = DAY_SECONDS) -> DataFrame:

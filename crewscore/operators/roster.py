@@ -8,7 +8,7 @@ from crewscore.functions.scores import absent_days, present_days
 from crewscore.model.policy import DEFAULT_POLICY, Policy
 from crewscore.model.schemas import ROSTER_KEY, SHEET_HEADERS
 from crewscore.operators.actuals import attach_actuals, weekly_actuals
-from crewscore.operators.joins import spread_join
+from crewscore.operators.joins import near_keys, spread_join
 from crewscore.operators.ranking import dedup_keep_last
 from crewscore.operators.upserts import upsert
 
@@ -29,27 +29,31 @@ def with_week_key(roster: DataFrame) -> DataFrame:
     return roster.withColumn("week_key", iso_week_key(F.col("week_start_date")))
 
 
-def roster_rows(people: DataFrame) -> DataFrame:
-    """File the people of workbooks under the week in which each workbook was fetched."""
-    return people.select(
-        week_start(F.col("fetched_at")).alias("week_start_date"),
-        "block",
-        *SHEET_HEADERS.values(),
-        F.col("tab_name").alias("source_tab"),
-        F.col("fetched_at").alias("updated_at"),
+def roster_rows(sheet_rows: DataFrame) -> DataFrame:
+    """File sheet rows under the week in which they were fetched. Of each person, the latest row counts."""
+    filed = sheet_rows.withColumn("week_start_date", week_start(F.col("fetched_at")))
+    return dedup_keep_last(filed, ROSTER_KEY, ["fetched_at", "row_no"]).selectExpr(
+        *BLOCK_WEEK, *SHEET_HEADERS.values(), "tab_name AS source_tab", "fetched_at AS updated_at"
     )
 
 
 def roster_upsert(roster: DataFrame, rows: DataFrame) -> DataFrame:
-    """Replace stored rows by the latest of the new ``rows``. People who left the sheet stay."""
-    return attendance_days(upsert(roster, dedup_keep_last(rows, ROSTER_KEY, ["updated_at"]), ROSTER_KEY))
+    """Replace stored rows by new ``rows``, even by older ones. People who left the sheet stay."""
+    return attendance_days(upsert(roster, rows, ROSTER_KEY))
+
+
+def not_superseded(rows: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The new roster ``rows`` of which no later version has been ``loaded`` already."""
+    paired = rows.join(loaded.selectExpr(*ROSTER_KEY, "updated_at AS _loaded_at"), list(ROSTER_KEY), "left")
+    return paired.where("(_loaded_at > updated_at) IS NOT TRUE").drop("_loaded_at")
 
 
 def stale_people(roster: DataFrame, rows: DataFrame, checks: DataFrame) -> DataFrame:
     """People who would stay on the roster although their block's latest sound sheet omits them."""
     sound = checks.where("status = 'ok'").withColumn("week_start_date", week_start(F.col("fetched_at")))
     sheets = sound.groupBy(*BLOCK_WEEK).agg(F.max("fetched_at").alias("sheet_fetched_at"))
-    merged = roster_upsert(roster, rows.withColumn("listed_at", F.col("updated_at")))
+    fetched_weeks = near_keys(roster, sound.select(*BLOCK_WEEK))
+    merged = roster_upsert(fetched_weeks, rows.withColumn("listed_at", F.col("updated_at")))
     return (
         spread_join(merged, sheets, BLOCK_WEEK, ["person_id"])
         .where("listed_at IS DISTINCT FROM sheet_fetched_at")

@@ -1,8 +1,7 @@
 """Setting targets and scoring them. Once roster rows have their actuals, all of this is a projection."""
 
-from collections.abc import Sequence
 from datetime import date
-from functools import lru_cache, reduce
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +27,6 @@ PLAN_COLUMNS = tuple(f"{name}_plan" for name in INDICATORS)
 # The only actuals on which targets depend.
 SPLIT_INDICATORS = tuple(SOURCE_LABELS)
 
-Steps = Sequence[dict[str, Column]]
-
 
 def profile_roster(roster: DataFrame, allow_list: DataFrame) -> DataFrame:
     """Add what any policy needs to know about a roster row: layer, days present and ``allow_listed``."""
@@ -50,44 +47,46 @@ def is_special(policy: Policy = DEFAULT_POLICY) -> Column:
 
 def set_targets(people: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Add the eight plans, and the ``basis`` of the two finding plans, to profiled rows with actuals."""
-    return _apply(people, _target_steps(policy))
+    # The plans come out of a one-row generator, which no filter can be pushed through. Otherwise a filter
+    # on a score would have every plan's formula pasted into it many times, until it no longer compiles.
+    planned = people.withColumn("basis", _basis(policy)).select("*", F.inline(F.array(_plans(policy))))
+    return planned.withColumn("tbc_plan", F.expr("inspection_plan + hazard_plan"))
 
 
 def score(people: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Add plans, capped achievements and ``ach_total`` to profiled rows with actuals."""
-    return _apply(set_targets(people, policy), _score_steps(policy))
-
-
-def _apply(people: DataFrame, steps: Steps) -> DataFrame:
-    return reduce(lambda frame, columns: frame.withColumns(columns), steps, people)
+    achieved = set_targets(people, policy).withColumn("_ach", _achievements(policy.cap))
+    named = (f"_ach[{place}] AS {name}_ach" for place, name in enumerate(INDICATORS))
+    return achieved.selectExpr("* EXCEPT (_ach)", *named).withColumn("ach_total", composite_score(policy.in_total))
 
 
 @lru_cache
-def _target_steps(policy: Policy) -> Steps:
-    layer, present, basis = F.col("layer_num"), F.col("present_days"), F.col("basis")
-    inspections, hazards = F.col("inspection_actual"), F.col("hazard_actual")
-    exempt, fixed = basis == "exempt", basis == "fixed"
-    rule = (
-        F.when(present <= policy.exempt_days, "exempt")
+def _basis(policy: Policy) -> Column:
+    return (
+        F.when(F.col("present_days") <= policy.exempt_days, "exempt")
         .when(~is_special(policy), "fixed")
-        .when(inspections + hazards > 0, "own_split")
+        .when(F.expr("inspection_actual + hazard_actual > 0"), "own_split")
         .otherwise("default_split")
     )
-    split = split_target(present, inspections, hazards, policy.default_split)
+
+
+@lru_cache
+def _plans(policy: Policy) -> Column:
+    layer, present = F.col("layer_num"), F.col("present_days")
+    exempt, fixed = F.expr("basis = 'exempt'"), F.expr("basis = 'fixed'")
+    split = split_target(present, F.col("inspection_actual"), F.col("hazard_actual"), policy.default_split)
     targets = {name: tiered_target(layer, present, quotas) for name, quotas in policy.quotas.items()}
     targets["inspection"] = F.when(fixed, targets["inspection"]).otherwise(split)
     targets["hazard"] = F.when(fixed, targets["hazard"]).otherwise(present - split)
-    plans = {f"{name}_plan": F.when(exempt, 0).otherwise(target).cast("bigint") for name, target in targets.items()}
-    return {"basis": rule}, plans, {"tbc_plan": F.expr("inspection_plan + hazard_plan")}
+    plans = {name: F.zeroifnull(F.when(~exempt, target)).cast("bigint") for name, target in targets.items()}
+    return F.struct(*(plan.alias(f"{name}_plan") for name, plan in plans.items()))
 
 
 @lru_cache
-def _score_steps(policy: Policy) -> Steps:
-    achievements = {
-        f"{name}_ach": capped_achievement(F.col(f"{name}_actual"), F.col(f"{name}_plan"), policy.cap)
-        for name in INDICATORS
-    }
-    return achievements, {"ach_total": composite_score(policy.in_total)}
+def _achievements(cap: int) -> Column:
+    # One formula over arrays: eight copies of it make a generated method too long for the JIT compiler.
+    actuals, plans = F.array(*(f"{name}_actual" for name in INDICATORS)), F.array(*PLAN_COLUMNS)
+    return F.zip_with(actuals, plans, lambda actual, plan: capped_achievement(actual, plan, cap))
 
 
 def compare_policies(people: DataFrame, trial: Policy, default: Policy = DEFAULT_POLICY) -> DataFrame:

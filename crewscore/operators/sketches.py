@@ -24,9 +24,12 @@ def active_people(facts: DataFrame, log2_registers: int = 15) -> DataFrame:
         .groupBy("dataset", "week_key")
         .agg(F.count("*").alias("n"), F.hll_sketch_agg("person_id", log2_registers).alias("people"))
     )
-    return cells.cube("dataset", "week_key").agg(
-        F.sum("n").alias("n_facts"), F.hll_sketch_estimate(F.hll_union_agg("people")).alias("n_people")
+    totals = (
+        F.expr("coalesce(sum(n), 0) AS n_facts"),
+        F.expr("hll_sketch_estimate(hll_union_agg(people)) AS n_people"),
     )
+    parts = cells.groupingSets([["dataset", "week_key"], ["dataset"], ["week_key"]], "dataset", "week_key")
+    return parts.agg(*totals).unionByName(cells.agg(*totals), allowMissingColumns=True)
 
 
 def age_quantiles(

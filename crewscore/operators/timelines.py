@@ -6,72 +6,84 @@ loads, however often a key was sent.
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crewscore.functions.dates import creation_week, due_gap, time_literal
+from crewscore.functions.dates import due_gap, iso_week_key, time_literal, timestamp_from_parts
 from crewscore.functions.text import normalize_label
 from crewscore.model.datasets import DATE_PARTS, KEY
 from crewscore.model.policy import OverdueRule
 from crewscore.operators.corrective import OVERDUE_INPUTS, may_become_overdue, overdue_filter
-from crewscore.operators.exports import LINEAGE, stamped_cell, to_patches
+from crewscore.operators.enrichment import backfill_week
+from crewscore.operators.exports import LINEAGE, RECORD, kept_rows
+from crewscore.operators.joins import annotate, split_by_keys
+from crewscore.operators.patches import DATINGS, last_delivery, to_patches
 from crewscore.operators.upserts import upsert
 
 
-def versions(
-    stored: DataFrame, rows: DataFrame, keys: Sequence[str], columns: Sequence[str], load: str = "run_at"
+def upsert_in_turn(
+    facts: DataFrame, patches: DataFrame, keys: Sequence[str], first_run: datetime | None = None
 ) -> DataFrame:
-    """Each key's ``columns`` as stored, where ``load`` is null, and after each load that has rows for it."""
-    last_cells = (F.max(stamped_cell(name)).dropFields("position").alias(name) for name in columns)
-    delivered = rows.groupBy(*keys, load).agg(*last_cells)
-    initial = stored.selectExpr(*keys, *(f"struct({name} AS value) AS {name}" for name in columns))
-    so_far = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {load} ROWS UNBOUNDED PRECEDING)"
-    values = (f"(last({name}, true) {so_far}).value AS {name}" for name in columns)
-    return delivered.unionByName(initial, allowMissingColumns=True).selectExpr(*keys, load, *values)
+    """Apply patches that span several loads, with weeks handed out between the loads and never changed.
 
+    A stored record without a week takes that of its stored date, unless ``first_run``, the load before
+    which no weeks were handed out, corrects the date.
+    """
+    merged = upsert(facts.withColumn("_stored_date", F.struct(*DATE_PARTS)), patches, keys)
+    dated = merged.withColumn("week_key", F.coalesce("week_key", _week_between_loads(first_run)))
+    return backfill_week(dated.drop("_stored_date", DATINGS))
 
-def apply_runs(
-    facts: DataFrame, rows: DataFrame, keys: Sequence[str], columns: Sequence[str], first_run: datetime | None
-) -> DataFrame:
-    """The facts that loading each ``run_at`` in turn, from ``first_run`` on, would leave.
 
-    Weeks are handed out after every load and never change. So a stored record without a week takes the
-    week of its stored date, unless the very first load corrects that date. Without a
-    ``first_run`` there is no load, and nothing changes.
-    """
-    if first_run is None:
-        return facts
-    timeline = versions(facts.where("week_key IS NULL"), rows, keys, DATE_PARTS)
-    next_run = F.lead("run_at").over(Window.partitionBy(*keys).orderBy("run_at"))
-    week = F.when(~next_run.eqNullSafe(time_literal(first_run)), creation_week())
-    return _apply_with_first_week(facts, rows, keys, columns, timeline.withColumn("week", week), "run_at")
+@lru_cache
+def _week_between_loads(first_run: datetime | None) -> Column:
+    """The first valid week that a record has at the start of one of its loads, other than ``first_run``."""
 
+    def state(dated_at: Column, load: Column, parts: Sequence[Column]) -> Column:
+        return F.struct(dated_at.alias("dated_at"), load.alias("load"), F.array(*parts).alias("parts"))
 
-def apply_archives(facts: DataFrame, rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The facts that result if weeks are handed out before the first archive and again after each one."""
-    timeline = versions(facts.where("week_key IS NULL"), rows, keys, DATE_PARTS, "archive_name")
-    dated = timeline.withColumn("week", creation_week())
-    return _apply_with_first_week(facts, rows, keys, columns, dated, "archive_name")
+    def step(before: Column, dating: Column) -> Column:
+        parts = [before["parts"][place] for place in range(len(DATE_PARTS))]
+        between_loads = F.when(~before["load"].eqNullSafe(dating["load"]), timestamp_from_parts(*parts))
+        redated = [F.nvl2(dating[name], dating[name]["value"], old) for name, old in zip(DATE_PARTS, parts)]
+        return state(F.coalesce(before["dated_at"], between_loads), dating["load"], redated)
 
+    first_load = time_literal(first_run).cast("string")
+    stored = state(time_literal(None), first_load, [F.col(f"_stored_date.{name}") for name in DATE_PARTS])
+    return F.aggregate(DATINGS, stored, step, lambda last: iso_week_key(last["dated_at"]))
 
-def _apply_with_first_week(
-    facts: DataFrame, rows: DataFrame, keys: Sequence[str], columns: Sequence[str], dated: DataFrame, load: str
-) -> DataFrame:
-    first_week = F.expr(f"min(IF(week IS NULL, NULL, struct({load}, week))).week AS _first_week")
-    patches = to_patches(rows, keys, columns).drop(*LINEAGE)
-    merged = upsert(facts, patches.join(dated.groupBy(*keys).agg(first_week), list(keys), "left"), keys)
-    return merged.withColumn("week_key", F.coalesce("week_key", "_first_week", creation_week())).drop("_first_week")
+
+def facts_after_runs(facts: DataFrame, export_rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The stacked facts that loading each ``run_at`` in turn would leave, as far as ``columns`` go."""
+    first_run = export_rows.agg(F.min("run_at")).first()[0]
+    if first_run is None:
+        return facts
+    rows = kept_rows(export_rows)
+    near, far = split_by_keys(facts, rows.select(*RECORD))
+    patches = to_patches(rows, columns, load="run_at").drop(*LINEAGE)
+    return upsert_in_turn(near, patches, RECORD, first_run).unionByName(backfill_week(far))
 
 
-def load_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """In how many runs each key was delivered."""
-    return rows.groupBy(*keys).agg(F.count_distinct("run_at").cast("int").alias("n_loads"))
+def with_load_counts(facts: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add to stacked facts the number of runs in which kept export ``rows`` delivered each."""
+    counts = rows.groupBy(*RECORD).agg(F.count_distinct("run_at").cast("int").alias("n_loads"))
+    return annotate(facts, counts, rows.select(*RECORD)).fillna({"n_loads": 0})
+
+
+def versions(findings: DataFrame, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each finding's ``columns`` as stored, where ``run_at`` is null, and after each run that has rows for it."""
+    last_cells = (last_delivery(name).dropFields("position").alias(name) for name in columns)
+    delivered = rows.groupBy(KEY, "run_at").agg(*last_cells)
+    stored = findings.selectExpr(KEY, *(f"struct({name} AS value) AS {name}" for name in columns))
+    so_far = f"OVER (PARTITION BY {KEY} ORDER BY run_at ROWS UNBOUNDED PRECEDING)"
+    values = (f"(last({name}, true) {so_far}).value AS {name}" for name in columns)
+    return delivered.unionByName(stored, allowMissingColumns=True).selectExpr(KEY, "run_at", *values)
 
 
 def status_history(findings: DataFrame, rows: DataFrame) -> DataFrame:
     """The spells that each finding spent in a status. The stored status has no ``valid_from``."""
-    timeline = versions(findings, rows.where(F.array_contains("file_columns", "status")), [KEY], ["status"])
+    timeline = versions(findings, rows.where(F.array_contains("file_columns", "status")), ["status"])
     in_time = Window.partitionBy(KEY).orderBy("valid_from")
     timeline = timeline.select(KEY, F.col("run_at").alias("valid_from"), normalize_label("status").alias("status"))
     boxed = F.struct("status")
@@ -94,7 +106,8 @@ def overdue_alerts(
     """
     moments = F.array_compact(F.array(*map(time_literal, [previous_run, *runs])))
     in_time = Window.partitionBy(KEY).orderBy("run_at")
-    spells = versions(findings, rows, [KEY], OVERDUE_INPUTS).withColumns(
+    near, far = split_by_keys(findings, rows.select(KEY))
+    spells = versions(near.union(far.where(may_become_overdue(rule))), rows, OVERDUE_INPUTS).withColumns(
         {
             "until": F.lead("run_at").over(in_time),
             "is_watched": F.bool_or(may_become_overdue(rule)).over(Window.partitionBy(KEY)),

@@ -5,9 +5,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crewscore.functions.maps import overlay
 from crewscore.functions.text import quoted
-from crewscore.model.datasets import EXTRAS, KEY, Dataset
-from crewscore.operators.exports import DELIVERED, LINEAGE, to_patches
+from crewscore.model.datasets import DATA_COLUMNS, EXTRAS, FACT_KEY
+from crewscore.operators.exports import RECORD
+from crewscore.operators.joins import annotate, near_keys
+from crewscore.operators.patches import DELIVERED, to_patches
 
 
 def ensure_columns(table: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -24,51 +27,41 @@ def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFr
     Unknown export columns are merged header by header.
     """
     schema, stored_columns = changes.schema, target.columns
+    optional = schema[DELIVERED].dataType.names if DELIVERED in schema.names else ()
     not_copied = set(keys) | ({DELIVERED} - set(stored_columns))
     changed_columns = [name for name in schema.names if name not in not_copied]
-    optional = schema[DELIVERED].dataType.names if DELIVERED in schema.names else ()
 
-    def merged(name: str) -> str:
-        old, new = f"stored.{quoted(name)}", f"change.{quoted(name)}"
-        if name not in changed_columns:
-            return quoted(name)
-        if name not in stored_columns:
-            return new
+    def merged(name: str) -> Column:
+        column = quoted(name)
+        if name not in changed_columns or name not in stored_columns:
+            return F.expr(column)
         if name == EXTRAS:
-            untouched = f"map_filter({old}, (header, value) -> NOT map_contains_key({new}, header))"
-            return f"coalesce(map_concat({untouched}, {new}), {new}, {old})"
-        return f"IF(change.{f'{DELIVERED}.{quoted(name)}' if name in optional else '_changed'}, {new}, {old})"
+            return overlay(F.col(f"stored.{column}"), F.col(f"change.{column}")).alias(name)
+        applies = f"change.{DELIVERED}.{column}" if name in optional else "_changed"
+        return F.expr(f"IF({applies}, change.{column}, stored.{column}) AS {column}")
 
-    columns = [f"{merged(name)} AS {quoted(name)}" for name in dict.fromkeys(stored_columns + changed_columns)]
     change = changes.selectExpr("*", "true AS _changed").alias("change")
-    return target.alias("stored").join(change, list(keys), "full").selectExpr(*columns)
+    joined = target.alias("stored").join(change, list(keys), "full")
+    return joined.select(*map(merged, dict.fromkeys(stored_columns + changed_columns)))
 
 
 def with_outcomes(after: DataFrame, before: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Say whether an upsert of ``changes`` has ``inserted``, ``updated`` or left ``untouched`` each row."""
-    stored = before.selectExpr(*keys, "'updated' AS outcome")
-    outcomes = changes.select(*keys).join(stored, list(keys), "left").fillna({"outcome": "inserted"})
-    return after.join(outcomes, list(keys), "left").fillna({"outcome": "untouched"})
-
-
-def staging_upsert(staging: DataFrame, rows: DataFrame, dataset: Dataset) -> DataFrame:
-    """Apply a dataset's kept export rows to its staging table, which records where each record came from."""
-    return upsert(staging, to_patches(rows, [KEY], dataset.data_columns), [KEY])
-
-
-def promote_batch(facts: DataFrame, staging: DataFrame, batch_id: Column | str | None) -> DataFrame:
-    """Upsert one batch of a staging table into its fact table, without the lineage columns."""
-    batch = staging.where(F.col("batch_id") == F.lit(batch_id)).drop(*LINEAGE)
-    return upsert(facts, batch, [KEY])
-
-
-def change_feed(facts: DataFrame, rows: DataFrame, dataset: Dataset) -> DataFrame:
-    """Each stored value that a dataset's kept export rows would change, with its old and new text."""
-    patches = to_patches(rows, [KEY], dataset.data_columns)
-    cells = ", ".join(
-        f"'{name}', string(stored.{name}), string(patch.{name}), patch.{DELIVERED}.{name}"
-        for name in dataset.data_columns
+    changed = changes.select(*keys)
+    stored = near_keys(before, changed).selectExpr(*keys, "'updated' AS outcome")
+    outcomes = changed.join(stored, list(keys), "left").fillna({"outcome": "inserted"})
+    return annotate(after, outcomes, changed).fillna({"outcome": "untouched"})
+
+
+def change_feed(facts: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each value of the stacked facts that kept export rows would change, with its old and new text."""
+    stored = near_keys(facts, rows.select(*RECORD)).alias("stored")
+    differs = "patch.{1}.{0} AND stored.{0} IS DISTINCT FROM patch.{0}"
+    changes = ", ".join(
+        f"IF({differs.format(name, DELIVERED)}, array('{name}', string(stored.{name}), string(patch.{name})), NULL)"
+        for name in DATA_COLUMNS
+    )
+    compared = stored.join(to_patches(rows).alias("patch"), list(RECORD))
+    return compared.selectExpr(*FACT_KEY, f"explode(array_compact(array({changes}))) AS change").selectExpr(
+        *FACT_KEY, "change[0] AS column_name", "change[1] AS old_value", "change[2] AS new_value"
     )
-    unpivot = f"stack({len(dataset.data_columns)}, {cells}) AS (column_name, old_value, new_value, counts)"
-    compared = facts.alias("stored").join(patches.alias("patch"), KEY).selectExpr(KEY, unpivot)
-    return compared.where("counts AND old_value IS DISTINCT FROM new_value").drop("counts")

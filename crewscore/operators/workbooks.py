@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewscore.functions.delimited import cell_index
-from crewscore.functions.text import clean_cell, strip
+from crewscore.functions.text import clean_cells, strip
 from crewscore.model.schemas import HEADER_MARKER, SHEET_HEADERS
 from crewscore.operators.joins import spread_join
 from crewscore.operators.ranking import dedup_keep_last
@@ -89,16 +89,22 @@ def rejected_workbooks(checks: DataFrame) -> DataFrame:
     return checks.where(F.col("status").isin(*REJECTED_STATUSES)).select(*WORKBOOK, "tab_name", "status", "missing")
 
 
-def sheet_people(grid: DataFrame, checks: DataFrame, headers: Mapping[str, str] = SHEET_HEADERS) -> DataFrame:
-    """The last row of each person in each sound workbook, with cleaned cells named after ``headers``."""
+def sheet_rows(grid: DataFrame, checks: DataFrame, headers: Mapping[str, str] = SHEET_HEADERS) -> DataFrame:
+    """The rows of sound workbooks that name a person, with cleaned cells named after ``headers``."""
     indexes = F.transform(F.lit(list(headers)), lambda name: cell_index("header", name))
     layouts = checks.where("status = 'ok'").select(*TAB, "tab_name", "header_row_no", indexes.alias("indexes"))
     rows = spread_join(grid.select(*TAB, "row_no", "cells"), layouts, TAB, ["row_no"]).where("row_no > header_row_no")
-    cells = (_cell(place).alias(column) for place, column in enumerate(headers.values()))
-    people = rows.select(*WORKBOOK, "tab_name", "row_no", *cells).where("person_id IS NOT NULL")
-    return dedup_keep_last(people, [*WORKBOOK, "person_id"], ["row_no"])
+    # Coming out of a generator, the cells are cleaned once rather than again for the filter below.
+    cleaned = rows.select("*", F.explode(F.array(_cleaned_cells())).alias("cleaned"))
+    named = (f"cleaned[{place}] AS {column}" for place, column in enumerate(headers.values()))
+    return cleaned.selectExpr(*WORKBOOK, "tab_name", "row_no", *named).where("person_id IS NOT NULL")
+
+
+def sheet_people(grid: DataFrame, headers: Mapping[str, str] = SHEET_HEADERS) -> DataFrame:
+    """The last row of each person in each sound workbook."""
+    return dedup_keep_last(sheet_rows(grid, check_workbooks(grid), headers), [*WORKBOOK, "person_id"], ["row_no"])
 
 
 @cache
-def _cell(place: int) -> Column:
-    return clean_cell(F.expr(f"get(cells, indexes[{place}])"))
+def _cleaned_cells() -> Column:
+    return clean_cells(F.transform("indexes", lambda index: F.get("cells", index)))

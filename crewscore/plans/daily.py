@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -14,10 +15,11 @@ from crewscore.operators.reports import department_report
 from crewscore.operators.scoring import SCORECARD_COLUMNS
 from crewscore.plans.facts import load_activities
 from crewscore.plans.publishing import OVERDUE, SCORECARD, Outbox, publish_views
-from crewscore.plans.roster import load_roster
+from crewscore.plans.roster import load_roster, read_workbooks
 from crewscore.plans.scorecards import score_active_week
 from crewscore.session import in_parallel
 from crewscore.sources.archives import archive_scan
+from crewscore.sources.folders import checkpoint
 from crewscore.sources.warehouse import Draft, Snapshot, Warehouse
 
 FACTS_MERGED = "facts merged"
@@ -66,16 +68,17 @@ def daily_run(
     spark = warehouse.spark
     with warehouse.update() as draft:
         _log.info("scoring week %s", draft.active_week().week_key)
-        load_activities(draft, archive_scan(spark, drop_folder), as_of, settings.strict)
+        merge_facts = partial(load_activities, draft, archive_scan(spark, drop_folder), as_of, settings.strict)
+        _, workbooks = in_parallel(spark, [merge_facts, partial(read_workbooks, attendance_grid, settings.strict)])
         on_progress(FACTS_MERGED)
-        load_roster(draft, attendance_grid, settings.strict)
+        load_roster(draft, workbooks)
         on_progress(ROSTER_MERGED)
         _store_results(draft, as_of, settings)
     on_progress(COMMITTED)
 
     tables = warehouse.snapshot()
     publish_views(tables.read(SCORECARD), tables.read(OVERDUE).orderBy(*urgency_order()))
-    report = department_report(tables.read(SCORECARD), as_of, settings.style)
+    report = checkpoint(department_report(tables.read(SCORECARD), as_of, settings.style))
     outbox = Outbox.create(spark, output_folder, as_of)
     outbox.fill(report, tables.read("report_recipients"), as_of, settings.style)
     return RunResult(tables, report, outbox)

@@ -1,17 +1,17 @@
 """Jobs that load and maintain the staging and fact tables.
 
-Each job writes to a ``Draft``, so the caller decides which jobs commit together. The four datasets are
-independent and run side by side, and only the weeks in which something changes are rewritten.
+Each job writes to a ``Draft``, so the caller decides which jobs commit together. A delivery is reduced
+to patches once, and the four datasets are then merged side by side.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewscore.functions.dates import batch_id_of, time_literal
+from crewscore.functions.dates import time_literal
 from crewscore.model.datasets import DATASETS, FINDING, KEY, Dataset
 from crewscore.operators.enrichment import (
     FINDING_COLUMNS,
@@ -20,20 +20,22 @@ from crewscore.operators.enrichment import (
     enrich_findings,
     fact_problems,
 )
-from crewscore.operators.exports import kept_rows, rows_of, to_patches
-from crewscore.operators.timelines import apply_archives, apply_runs
-from crewscore.operators.upserts import ensure_columns, promote_batch, staging_upsert, upsert
+from crewscore.operators.exports import LINEAGE, kept_rows, run_times
+from crewscore.operators.patches import patches_of, to_patches
+from crewscore.operators.timelines import upsert_in_turn
+from crewscore.operators.upserts import ensure_columns, upsert
 from crewscore.plans.strictness import refuse_any
 from crewscore.session import in_parallel
-from crewscore.sources.archives import read_records
-from crewscore.sources.folders import materialize
+from crewscore.sources.archives import parse_records, read_blocks, unreadable_archives
+from crewscore.sources.folders import checkpoint, materialize
 from crewscore.sources.tables import Tables, stack
-from crewscore.sources.warehouse import Draft, Transform, Warehouse, holding
+from crewscore.sources.warehouse import Draft, Refresh, Warehouse
 
 UNREADABLE_TABLE = "unreadable_archives"
 LOADED_THROUGH = "loaded_through"
 
 _DERIVED = {**WEEK_COLUMN, **FINDING_COLUMNS}
+_WEEKS = Refresh(WEEK_COLUMN, backfill_week)
 
 
 def staging_table(dataset: Dataset) -> str:
@@ -46,7 +48,7 @@ def read_staging(tables: Tables) -> DataFrame:
 
 
 def load_activities(draft: Draft, listing: DataFrame, as_of: datetime, strict: bool = False) -> None:
-    """Load a drop folder as one batch: unpack it, stage it, promote it to the facts and enrich them.
+    """Load a drop folder as one batch into the staging tables and the facts, and enrich the facts.
 
     Unreadable archives are listed in a table and the rest are loaded. A ``strict`` load fails on them
     instead, and also if it would leave any fact with an impossible date.
@@ -54,27 +56,29 @@ def load_activities(draft: Draft, listing: DataFrame, as_of: datetime, strict: b
     rows, unreadable = _unpack(listing, as_of)
     if strict:
         refuse_any(unreadable, "unreadable archives")
+    patches = _patches_by_dataset(rows)
 
-    def load(dataset: Dataset) -> None:
-        staging = _stage(draft, dataset, rows_of(rows, dataset), as_of)
-        promote = partial(promote_batch, staging=staging, batch_id=batch_id_of(time_literal(as_of)))
-        _update_facts(draft, dataset, _enrichment(draft, dataset, as_of), promote, staging)
+    def stage(dataset: Dataset) -> None:
+        _stage(draft, dataset, patches[dataset], initial=draft.empty_like(patches[dataset]))
+
+    def promote(dataset: Dataset) -> None:
+        _promote(draft, dataset, patches[dataset], upsert, _enrichment(draft, dataset, as_of))
 
-    _for_each_dataset(draft, load, also=[partial(draft.write, UNREADABLE_TABLE, unreadable)])
+    list_unreadable = partial(draft.write, UNREADABLE_TABLE, unreadable)
+    in_parallel(draft.spark, [*_per_dataset(promote), *_per_dataset(stage), list_unreadable])
     if strict:
         _refuse_impossible_dates(draft.facts())
 
 
 def load_archives_in_turn(draft: Draft, listing: DataFrame, as_of: datetime) -> None:
-    """Load archives straight into the facts, with the result of loading them one at a time by name."""
+    """Load archives straight into the facts, as if weeks were handed out before and after each archive."""
     rows, unreadable = _unpack(listing, as_of)
+    patches = _patches_by_dataset(rows, load="archive_name")
 
-    def load(dataset: Dataset) -> None:
-        own = rows_of(rows, dataset)
-        merge = partial(apply_archives, rows=own, keys=[KEY], columns=dataset.data_columns)
-        _update_facts(draft, dataset, _enrichment(draft, dataset, as_of), merge, own)
+    def promote(dataset: Dataset) -> None:
+        _promote(draft, dataset, patches[dataset], upsert_in_turn, _enrichment(draft, dataset, as_of))
 
-    _for_each_dataset(draft, load, also=[partial(draft.append, UNREADABLE_TABLE, unreadable)])
+    in_parallel(draft.spark, [*_per_dataset(promote), partial(draft.append, UNREADABLE_TABLE, unreadable)])
 
 
 def catch_up(warehouse: Warehouse, export_rows: DataFrame, runs_per_commit: int = 31) -> None:
@@ -83,106 +87,87 @@ def catch_up(warehouse: Warehouse, export_rows: DataFrame, runs_per_commit: int
     Several runs are merged in one pass and committed together with the time of the last, so a stopped
     catch-up goes on from its last commit.
     """
-    loaded_through = warehouse.snapshot().progress.get(LOADED_THROUGH)
-    run_at = F.col("run_at")
+    run_at, loaded_through = F.col("run_at"), warehouse.snapshot().progress.get(LOADED_THROUGH)
     if loaded_through:
         export_rows = export_rows.where(run_at > time_literal(datetime.fromisoformat(loaded_through)))
     runs = run_times(export_rows)
     for start in range(0, len(runs), runs_per_commit):
         first, last = runs[start], runs[: start + runs_per_commit][-1]
-        rows = kept_rows(export_rows.where(run_at.between(time_literal(first), time_literal(last))))
         with warehouse.update() as draft:
-            _for_each_dataset(draft, partial(_load_runs, draft, rows, first))
+            _load_runs(draft, export_rows.where(run_at.between(time_literal(first), time_literal(last))), first)
             draft.progress[LOADED_THROUGH] = last.isoformat()
 
 
-def run_times(export_rows: DataFrame) -> list[datetime]:
-    """The runs that export rows belong to, oldest first. There is about one a day."""
-    return sorted(row.run_at for row in export_rows.select("run_at").distinct().collect())
-
-
 def stage_exports(draft: Draft, export_rows: DataFrame) -> None:
     """Upsert export rows into the staging tables, which start out as copies of the facts."""
-    kept = kept_rows(export_rows)
+    patches = _patches_by_dataset(kept_rows(export_rows))
 
     def stage(dataset: Dataset) -> None:
-        rows = rows_of(kept, dataset)
-        initial = draft.read_all_columns(dataset.table).drop(*_DERIVED)
-        merge = partial(staging_upsert, rows=rows, dataset=dataset)
-        draft.rewrite(staging_table(dataset), "batch_id", holding(rows.select(KEY)), merge, initial)
+        _stage(draft, dataset, patches[dataset], initial=draft.read_all_columns(dataset.table).drop(*_DERIVED))
 
-    _for_each_dataset(draft, stage)
+    in_parallel(draft.spark, _per_dataset(stage))
 
 
-def promote_staged(draft: Draft, batch_id: str | None) -> None:
+def promote_batch(draft: Draft, batch_id: str | None) -> None:
     """Promote one staged batch to the facts. Derived columns and other batches are left alone."""
 
     def promote(dataset: Dataset) -> None:
-        batch = draft.read_where(staging_table(dataset), "batch_id", batch_id)
-        merge = partial(promote_batch, staging=batch, batch_id=batch_id)
-        draft.rewrite(dataset.table, "week_key", holding(batch.select(KEY)), merge)
+        _promote(draft, dataset, draft.read_where(staging_table(dataset), "batch_id", batch_id), upsert)
 
-    _for_each_dataset(draft, promote)
+    in_parallel(draft.spark, _per_dataset(promote))
 
 
 def backfill_weeks(draft: Draft) -> None:
     """Give a week to every fact that lacks one."""
-    _for_each_dataset(draft, lambda dataset: _update_facts(draft, dataset, backfill_week))
+    in_parallel(draft.spark, _per_dataset(lambda dataset: draft.refresh(dataset.table, _WEEKS, "week_key")))
 
 
 def refresh_findings(draft: Draft, as_of: datetime, strict: bool = False) -> None:
     """Bring the derived columns of all findings up to date. ``strict`` fails on an impossible date."""
     if strict:
         _refuse_impossible_dates(draft.facts([FINDING]))
-    _update_facts(draft, FINDING, _enrichment(draft, FINDING, as_of))
+    draft.refresh(FINDING.table, _enrichment(draft, FINDING, as_of), "week_key")
 
 
 def _unpack(listing: DataFrame, as_of: datetime) -> tuple[DataFrame, DataFrame]:
     """The kept rows and the unreadable archives of a listing, from a single pass over the archives."""
-    records = materialize(read_records(listing), "dataset")
-    rows = kept_rows(records.withColumn("run_at", time_literal(as_of)))
-    return rows, records.where("problem IS NOT NULL").select("archive_name", "problem")
+    blocks = checkpoint(read_blocks(listing))
+    return kept_rows(parse_records(blocks).withColumn("run_at", time_literal(as_of))), unreadable_archives(blocks)
 
 
-def _stage(draft: Draft, dataset: Dataset, rows: DataFrame, as_of: datetime) -> DataFrame:
-    """Upsert one batch into staging, and return the part of staging that holds it."""
-    name, patches = staging_table(dataset), to_patches(rows, [KEY], dataset.data_columns)
-    merge = partial(upsert, changes=patches, keys=[KEY])
-    draft.rewrite(name, "batch_id", holding(rows.select(KEY)), merge, draft.empty_like(patches))
-    return draft.read_around(name, "batch_id", f"{as_of:%Y%m%d_%H%M%S}")
+def _patches_by_dataset(rows: DataFrame, load: str | None = None) -> dict[Dataset, DataFrame]:
+    patches = materialize(to_patches(rows, load=load), "dataset")
+    return {dataset: patches_of(patches, dataset) for dataset in DATASETS}
 
 
-def _load_runs(draft: Draft, rows: DataFrame, first_run: datetime, dataset: Dataset) -> None:
-    own = rows_of(rows, dataset)
-    merge = partial(apply_runs, rows=own, keys=[KEY], columns=dataset.data_columns, first_run=first_run)
-    _update_facts(draft, dataset, backfill_week, merge, own)
+def _load_runs(draft: Draft, export_rows: DataFrame, first_run: datetime) -> None:
+    patches = _patches_by_dataset(kept_rows(export_rows), load="run_at")
+    apply = partial(upsert_in_turn, first_run=first_run)
+    in_parallel(draft.spark, _per_dataset(lambda dataset: _promote(draft, dataset, patches[dataset], apply, _WEEKS)))
 
 
-def _enrichment(tables: Tables, dataset: Dataset, as_of: datetime) -> Transform:
-    if dataset is FINDING:
-        return partial(enrich_findings, tbc_list=tables.read("tbc_subcategories"), as_of=as_of)
-    return backfill_week
+def _stage(draft: Draft, dataset: Dataset, patches: DataFrame, initial: DataFrame) -> None:
+    change = partial(upsert, changes=patches, keys=[KEY])
+    draft.merge(staging_table(dataset), patches.select(KEY), change, "loaded_at", initial)
 
 
-def _update_facts(
-    draft: Draft, dataset: Dataset, enrich: Transform, merge: Transform | None = None, changes: DataFrame | None = None
+def _promote(
+    draft: Draft, dataset: Dataset, staged: DataFrame, apply: Callable[..., DataFrame], refresh: Refresh | None = None
 ) -> None:
-    """Merge and enrich the weeks that hold a key of ``changes`` or a derived value that is out of date."""
+    def change(facts: DataFrame) -> DataFrame:
+        return apply(ensure_columns(facts, WEEK_COLUMN), staged.drop(*LINEAGE), [KEY])
 
-    def affected(facts: DataFrame) -> DataFrame:
-        derived = F.struct(*_DERIVED)
-        refreshed = enrich(ensure_columns(facts, _DERIVED).withColumn("_before", derived))
-        outdated = refreshed.where(~derived.eqNullSafe(F.col("_before"))).select("_before.week_key")
-        return outdated.union(facts.join(changes, KEY, "left_semi").select("week_key")) if merge else outdated
+    draft.merge(dataset.table, staged.select(KEY), change, "week_key", refresh=refresh)
 
-    def change(facts: DataFrame) -> DataFrame:
-        return enrich(merge(ensure_columns(facts, WEEK_COLUMN)) if merge else facts)
 
-    draft.rewrite(dataset.table, "week_key", affected, change)
+def _enrichment(tables: Tables, dataset: Dataset, as_of: datetime) -> Refresh:
+    if dataset is not FINDING:
+        return _WEEKS
+    return Refresh(_DERIVED, partial(enrich_findings, tbc_list=tables.read("tbc_subcategories"), as_of=as_of))
 
 
-def _for_each_dataset(draft: Draft, job: Callable[[Dataset], None], also: Sequence[Callable] = ()) -> None:
-    in_parallel(draft.spark, [*(partial(job, dataset) for dataset in DATASETS), *also])
+def _per_dataset(job: Callable[[Dataset], None]) -> list[Callable[[], None]]:
+    return [partial(job, dataset) for dataset in DATASETS]
 
 
 def _refuse_impossible_dates(facts: DataFrame) -> None:

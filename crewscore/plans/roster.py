@@ -1,45 +1,54 @@
 """The job that loads attendance workbooks into the stored roster."""
 
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewscore.functions.dates import week_start
-from crewscore.operators.roster import roster_rows, roster_upsert
-from crewscore.operators.upserts import ensure_columns
-from crewscore.operators.workbooks import check_workbooks, rejected_workbooks, sheet_people
+from crewscore.model.schemas import ROSTER_KEY
+from crewscore.operators.roster import attendance_days, not_superseded, roster_rows, roster_upsert
+from crewscore.operators.workbooks import check_workbooks, rejected_workbooks, sheet_rows
 from crewscore.plans.strictness import refuse_any
 from crewscore.session import in_parallel
 from crewscore.sources.folders import checkpoint
-from crewscore.sources.warehouse import Draft, holding
+from crewscore.sources.warehouse import Draft
 
 ROSTER_TABLE = "weekly_roster"
 REJECTED_TABLE = "rejected_workbooks"
 
 
-def load_roster(draft: Draft, grid: DataFrame, strict: bool = False, incremental: bool = False) -> None:
-    """Merge the sound workbooks into the weeks in which they were fetched, and list the rejected ones.
+@dataclass(frozen=True)
+class Workbooks:
+    """Attendance workbooks that have been read: the roster ``rows`` of the sound ones, and the ``rejected``."""
 
-    A ``strict`` load fails on a rejected workbook. An ``incremental`` load is one of many that may come
-    in any order: it adds to the list, and does not overwrite a row loaded from a later workbook.
-    """
+    rows: DataFrame
+    rejected: DataFrame
+
+
+def read_workbooks(grid: DataFrame, strict: bool = False) -> Workbooks:
+    """Check and read the current tab of each workbook. A ``strict`` reading fails on a rejected one."""
     checks = checkpoint(check_workbooks(grid))
     rejected = rejected_workbooks(checks)
     if strict:
         refuse_any(rejected, "rejected workbooks")
-    rows = roster_rows(sheet_people(grid, checks)).withColumn("from_workbook", F.lit(True))
-    weeks = checks.select(week_start(F.col("fetched_at")).alias("week_start_date")).distinct()
+    return Workbooks(checkpoint(roster_rows(sheet_rows(grid, checks))), rejected)
 
-    def merge(roster: DataFrame) -> DataFrame:
-        if not incremental:
-            return roster_upsert(roster, rows)
-        rivals = ensure_columns(roster, {"from_workbook": "boolean"}).where("from_workbook")
-        return roster_upsert(roster, rows.unionByName(rivals.select(*rows.columns)))
 
-    def fetched_weeks(roster: DataFrame) -> DataFrame:
-        return holding(weeks)(roster.select("week_start_date").distinct())
+def load_roster(draft: Draft, workbooks: Workbooks, incremental: bool = False) -> None:
+    """Merge workbooks into the weeks in which they were fetched, and list the rejected ones in a table.
+
+    An ``incremental`` load is one of many that may come in any order. It adds to the list, and does not
+    overwrite a row that was loaded from a later workbook.
+    """
+    rows = workbooks.rows.withColumn("from_workbook", F.lit(True))
+
+    def change(roster: DataFrame) -> DataFrame:
+        if not incremental or "from_workbook" not in roster.columns:
+            return roster_upsert(roster, rows)
+        return roster_upsert(roster, not_superseded(rows, roster.where("from_workbook")))
 
-    store_roster = partial(draft.rewrite, ROSTER_TABLE, "week_start_date", fetched_weeks, merge)
-    store_rejected = partial(draft.append if incremental else draft.write, REJECTED_TABLE, rejected)
+    initial = attendance_days(draft.read_all_columns(ROSTER_TABLE))
+    store_roster = partial(draft.merge, ROSTER_TABLE, rows.select(*ROSTER_KEY), change, "week_start_date", initial)
+    store_rejected = partial(draft.append if incremental else draft.write, REJECTED_TABLE, workbooks.rejected)
     in_parallel(draft.spark, [store_roster, store_rejected])

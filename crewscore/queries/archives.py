@@ -28,7 +28,7 @@ def csv_dialects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every CSV member, typed and under plain column names, whatever its dialect."""
-    records = archives.read_records(drop_listing(spark, data_dir)).where("problem IS NULL")
+    records = archives.parse_records(archives.read_blocks(drop_listing(spark, data_dir)))
     file_columns = F.array_join("file_columns", ",").alias("file_columns")
     return records.select(*MEMBER, "row_no", "dataset", file_columns, KEY, *DATA_COLUMNS)
 

@@ -16,7 +16,8 @@ from crewscore.sources.tables import ParquetTables
 
 def load_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the attendance workbooks into the weekly roster, and list it with everyone's days present."""
-    loaded = after_job(spark, data_dir, lambda draft: roster_job.load_roster(draft, draft.read("attendance_grid")))
+    fetched = roster_job.read_workbooks(read(spark, data_dir, "attendance_grid"))
+    loaded = after_job(spark, data_dir, lambda draft: roster_job.load_roster(draft, fetched))
     return loaded.read(roster_job.ROSTER_TABLE).select(*roster.ROSTER_COLUMNS)
 
 
@@ -37,17 +38,15 @@ def roster_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roster_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The people of all sound workbooks as clean rows, one per person and workbook."""
-    grid = read(spark, data_dir, "attendance_grid")
     person_id, *details = SHEET_HEADERS.values()
-    people = workbooks.sheet_people(grid, workbooks.check_workbooks(grid))
+    people = workbooks.sheet_people(read(spark, data_dir, "attendance_grid"))
     return people.select(*workbooks.WORKBOOK, person_id, "row_no", *details)
 
 
 def percent_text_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The percentages typed into the workbooks, parsed, formatted and colour-banded as in reports."""
-    grid = read(spark, data_dir, "attendance_grid")
     headers = {HEADER_MARKER: "person_id", PERCENT_HEADER: "cell_text"}
-    people = workbooks.sheet_people(grid, workbooks.check_workbooks(grid), headers)
+    people = workbooks.sheet_people(read(spark, data_dir, "attendance_grid"), headers)
     return band_percentages(people.select(*workbooks.WORKBOOK, *headers.values()), "cell_text")
 
 
@@ -67,7 +66,7 @@ def roster_stale_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """People who stay on the roster, and so get scored, though their block's latest sheet omits them."""
     grid = read(spark, data_dir, "attendance_grid")
     checks = checkpoint(workbooks.check_workbooks(grid))
-    rows = roster.roster_rows(workbooks.sheet_people(grid, checks))
+    rows = roster.roster_rows(workbooks.sheet_rows(grid, checks))
     return roster.stale_people(read(spark, data_dir, "weekly_roster"), rows, checks)
 
 

@@ -40,10 +40,10 @@ def learn_finding_subcategory(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested subcategory, and its tbc flag, for findings that lack one and for a held-out week."""
     findings = read(spark, data_dir, "findings").withColumn("known_subcategory", subcategories.known_subcategory())
     is_scored = F.col("week_key").eqNullSafe(HELD_OUT_WEEK) | F.isnull("known_subcategory")
-    model_path = _model_path(spark)
-    subcategories.train(findings.where(~is_scored), model_path)
-    suggested = subcategories.suggest(findings.where(is_scored), model_path).select(KEY, "known_subcategory", "predicted")
-    return flag_tbc(suggested, read(spark, data_dir, "tbc_subcategories"), "predicted_tbc", subcategory="predicted")
+    training, scored = findings.where(~is_scored), findings.where(is_scored)
+    suggested = subcategories.learn_and_suggest(training, scored, _model_path(spark))
+    flagged = flag_tbc(suggested, read(spark, data_dir, "tbc_subcategories"), "predicted_tbc", subcategory="predicted")
+    return flagged.select(KEY, "known_subcategory", "predicted", "predicted_tbc")
 
 
 def _model_path(spark: SparkSession) -> str:

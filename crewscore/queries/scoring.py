@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewscore.model.datasets import COACHING, DATE_PARTS, FACT_KEY, FINDING, OAK, OBSERVATION
+from crewscore.model.datasets import COACHING, DATE_PARTS, FINDING, OAK, OBSERVATION
 from crewscore.model.schemas import ROSTER_KEY
 from crewscore.operators import actuals, scoring, trends
-from crewscore.operators.exports import kept_rows
-from crewscore.operators.timelines import apply_runs
+from crewscore.operators.timelines import facts_after_runs
 from crewscore.plans import scorecards
 from crewscore.queries.standard import TRIAL_POLICY, after_job
 from crewscore.sources.tables import ParquetTables
@@ -78,9 +77,7 @@ def scorecard_daily_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 def scorecard_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The past totals that will change once the pending exports are loaded."""
     tables = ParquetTables(spark, data_dir)
-    rows, columns = tables.read("export_rows"), (*actuals.CREDIT_INPUTS, *DATE_PARTS)
-    first_run = rows.agg(F.min("run_at")).first()[0]
-    loaded = apply_runs(tables.facts(), kept_rows(rows), FACT_KEY, columns, first_run)
+    loaded = facts_after_runs(tables.facts(), tables.read("export_rows"), (*actuals.CREDIT_INPUTS, *DATE_PARTS))
     return trends.restatements(scorecards.score_history(tables), scorecards.score_history(tables, facts=loaded))
 
 

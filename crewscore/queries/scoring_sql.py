@@ -61,7 +61,9 @@ FROM scorecard WHERE @_actual < @_plan
 """
 TARGET_SHORTFALL = f"WITH {SCORECARD} {each(_SHORTFALL, INDICATORS, 'UNION ALL')}"
 
-_CREDITED = " UNION ALL ".join(f"SELECT *, '{name}' AS indicator FROM facts WHERE {rule}" for name, rule in CREDITS.items())
+_CREDITED = " UNION ALL ".join(
+    f"SELECT *, '{name}' AS indicator FROM facts WHERE {rule}" for name, rule in CREDITS.items()
+)
 SCORECARD_EVIDENCE = f"""
 WITH {SCORECARD}
 SELECT block, s.person_id, indicator, dataset, record_id, {CREATED_AT} AS created_at

@@ -54,7 +54,8 @@ def count(condition: str) -> str:
 
 
 def band(score: str) -> str:
-    return f"CASE WHEN {score} >= 100 THEN '#4CAF50' WHEN {score} >= 75 THEN '#FFC107' WHEN {score} < 75 THEN '#F44336' END"
+    return f"""CASE WHEN {score} >= 100 THEN '#4CAF50' WHEN {score} >= 75 THEN '#FFC107'
+        WHEN {score} < 75 THEN '#F44336' END"""
 
 
 def due_gap(as_of: str) -> str:

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crewscore.model.datasets import DATA_COLUMNS, DATASETS, FACT_KEY, KEY
 from crewscore.operators.enrichment import FINDING_COLUMNS
-from crewscore.operators.exports import FILE
+from crewscore.operators.exports import FILE, run_times
 from crewscore.operators.lateness import late_arrivals
 from crewscore.operators.roster import ROSTER_COLUMNS
 from crewscore.operators.workbooks import WORKBOOK
-from crewscore.plans.facts import run_times
 from crewscore.plans.roster import ROSTER_TABLE
 from crewscore.queries.standard import AS_OF, OVERDUE_RULE, read, scratch_warehouse
 from crewscore.sources.tables import stack
@@ -29,7 +28,7 @@ def stream_staging_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay.in_scratch(spark)
     rows = replay.table("export_rows", read(spark, data_dir, "export_rows"), replay.shuffled(*FILE))
     tables = replay.run(loads.follow_exports(scratch_warehouse(spark, data_dir), rows))
-    return loads.read_live_staging(tables).select(*FACT_KEY, "source_file", "loaded_at", *DATA_COLUMNS)
+    return tables.read(loads.LIVE_STAGING_TABLE).select(*FACT_KEY, "source_file", "loaded_at", *DATA_COLUMNS)
 
 
 def stream_roster_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,11 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the call site of every Column operation triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A daily run generates several hundred classes. Keep them, also from one stream's session to the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution describes the whole plan again after every stage.
+    "spark.sql.ui.explainMode": "simple",
     # Hash the changes of an upsert instead of sorting the stored rows, once they are measured to fit.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Running counts are never dropped for being late, so they are kept on disk rather than on the heap.
@@ -31,6 +36,16 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def sibling_session(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A session like ``spark`` except for some settings, which leaves the caller's own untouched."""
+    sibling = spark.newSession()
+    inherited = sibling.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(name) != value:
+            sibling.conf.set(name, value)
+    return sibling
+
+
 def in_parallel(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs at once, so that the tail of one does not idle the cluster.
 

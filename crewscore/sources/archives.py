@@ -25,6 +25,7 @@ from crewscore.functions.delimited import (
 )
 from crewscore.functions.text import clean_header
 from crewscore.model.datasets import DATA_COLUMNS, DATASETS, DATE_PARTS, EXTRAS, KEY
+from crewscore.session import sibling_session
 from crewscore.sources import unzip
 from crewscore.sources.folders import Folder
 
@@ -48,7 +49,9 @@ def archive_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def archive_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """The listing of a drop folder as a stream, which shows each file once."""
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SOURCE_SCHEMA)
+    # Left alone, Spark looks up the files of a micro-batch with one task for each of up to 10,000 files.
+    tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    reader = sibling_session(spark, tasks).readStream.format("binaryFile").schema(_FILE_SOURCE_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.load(str(folder)).select("path", "length")
@@ -80,27 +83,28 @@ def csv_dialect_scan(listing: DataFrame) -> DataFrame:
     return clean_headers(members).withColumns({"separator": F.coalesce(*names), "n_columns": F.size("header")})
 
 
-def read_records(listing: DataFrame) -> DataFrame:
-    """Every data record of every CSV member, under plain column names and with declared types.
+def read_blocks(listing: DataFrame) -> DataFrame:
+    """The records of all CSV members as text, in blocks. An unreadable archive gives a ``problem`` instead."""
+    fields = f"problem string, {_MEMBER}, first_row_no bigint, records array<string>"
+    return _spread(_unzip(listing, unzip.record_blocks, fields), "archive_name", "member_no", "first_row_no")
+
+
+def unreadable_archives(blocks: DataFrame) -> DataFrame:
+    """The archives that gave no blocks because they are damaged."""
+    return blocks.where("problem IS NOT NULL").select("archive_name", "problem")
+
+
+def parse_records(blocks: DataFrame) -> DataFrame:
+    """Every record of the blocks, under plain column names and with declared types.
 
-    ``file_columns`` lists the columns that the record's file has, and columns under unknown headers are
-    kept in a map. An unreadable archive gives a single row, in which ``problem`` is not null.
+    ``file_columns`` lists the columns that the record's file has. Cells under unknown headers are kept
+    in a map.
     """
-    fields = f"problem string, {_MEMBER}, first_row_no bigint, records array<string>"
-    blocks = _unzip(listing, unzip.record_blocks, fields)
-    blocks = clean_headers(blocks.hint("rebalance", "archive_name", "member_no", "first_row_no"))
-    blocks = blocks.withColumns(_layout())
+    blocks = clean_headers(blocks).withColumns(_layout())
 
     # Splitting a block before it is exploded keeps later filters from splitting each record again.
-    separator, unknown = F.col("separator"), F.col("unknown")
-    records = F.transform(
-        F.transform("records", lambda record: split_cells(record, separator)),
-        lambda cells: F.struct(
-            cells.alias("cells"),
-            F.transform_values(unknown, lambda _, index: cell_text(cells, index)).alias("extras"),
-        ),
-    )
-    return blocks.select("*", F.posexplode_outer(records).alias("offset", "record")).select(
+    records = F.transform("records", lambda record: split_cells(record, F.col("separator")))
+    return blocks.select("*", F.posexplode(records).alias("offset", "cells")).select(
         "archive_name",
         "member_no",
         "member_name",
@@ -108,8 +112,7 @@ def read_records(listing: DataFrame) -> DataFrame:
         "dataset",
         "file_columns",
         *_typed_cells(),
-        F.col("record.extras").alias(EXTRAS),
-        "problem",
+        F.transform_values("unknown", lambda _, index: cell_text("cells", index)).alias(EXTRAS),
     )
 
 
@@ -130,9 +133,13 @@ def _routed(listing: DataFrame) -> DataFrame:
     return listing.withColumns({"archive_name": name, "dataset": route_dataset(name)})
 
 
+def _spread(work: DataFrame, *by: str) -> DataFrame:
+    """Use all cores. These rows stand for far more work than their size, by which Spark would go."""
+    return work.repartition(work.sparkSession.sparkContext.defaultParallelism, *by)
+
+
 def _unzip(listing: DataFrame, extract: Callable, fields: str) -> DataFrame:
-    # A listing is tiny however much work it stands for, so its own size must not decide the parallelism.
-    spread = listing.where(_IS_ARCHIVE).repartition(listing.sparkSession.sparkContext.defaultParallelism, "path")
+    spread = _spread(listing.where(_IS_ARCHIVE), "path")
     schema = StructType.fromDDL(f"archive_name string, dataset string, {fields}")
     return _routed(spread).mapInArrow(partial(unzip.read_archives, extract, to_arrow_schema(schema)), schema)
 
@@ -155,5 +162,5 @@ def _layout() -> dict[str, Column]:
 
 @cache
 def _typed_cells() -> list[Column]:
-    texts = {column: cell_text("record.cells", f"{column}_index") for column in _COLUMNS}
+    texts = {column: cell_text("cells", f"{column}_index") for column in _COLUMNS}
     return [(cell_integer(text) if name in DATE_PARTS else text).alias(name) for name, text in texts.items()]

@@ -9,22 +9,40 @@ only its folders, and a load rewrites only the periods it changes.
 
 import json
 import re
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
+from crewscore.operators.joins import near_keys, split_by_keys
+from crewscore.operators.upserts import ensure_columns
 from crewscore.sources.folders import Folder
 from crewscore.sources.tables import Tables
 
 Transform = Callable[[DataFrame], DataFrame]
 
-# The week or day with which a value begins. Everything else shares one period, so the calendar bounds
-# the number of folders whatever a column holds.
-_PERIOD = "^[0-9]{4}(?:-W[0-9]{2}|-[0-9]{2}-[0-9]{2}|[0-9]{4}(?=_))"
-_UNDATED = "undated"
+# A period is a number: 202502 for the week 2025-W02, or 20250106 for a day. Values that are neither
+# share one period, so the calendar bounds the number of folders whatever a column holds.
+_UNDATED = 0
+_PERIOD = "stored_period"
+
+
+@dataclass(frozen=True)
+class Refresh:
+    """How to ``derive`` some ``columns`` of a table from its other columns."""
+
+    columns: Mapping[str, str]
+    derive: Transform
+
+    def outdated(self, stored: DataFrame) -> DataFrame:
+        """The stored values of the derived columns, for the rows in which they would change."""
+        values = F.struct(*self.columns)
+        derived = self.derive(ensure_columns(stored, self.columns).withColumn("_before", values))
+        return derived.where(~values.eqNullSafe(F.col("_before"))).select("_before.*")
 
 
 class Snapshot(Tables):
@@ -51,11 +69,12 @@ class Snapshot(Tables):
         return self.spark.read.schema(frame.schema).parquet().limit(0)
 
     def read_around(self, name: str, column: str, value: object) -> DataFrame:
-        if self.holds(name) and self._tables[name]["by"] == column:
-            return self._read_periods(name, [_period_of_value(value)])
+        period = _period_of_value(value)
+        if period and self.holds(name) and self._tables[name]["by"] == column:
+            return self._read_periods(name, [period])
         return self.read(name)
 
-    def _read_periods(self, name: str, periods: Collection[str] | None = None) -> DataFrame:
+    def _read_periods(self, name: str, periods: Collection[int] | None = None) -> DataFrame:
         table = self._tables[name]
         schema = StructType.fromJson(table["schema"])
         folders = [folder for period, folder in table["folders"] if periods is None or period in periods]
@@ -70,7 +89,7 @@ class Draft(Snapshot):
 
     def write(self, name: str, frame: DataFrame, by: str | None = None) -> None:
         """Replace a whole table, kept in periods of the column ``by`` if one is named."""
-        self._store(name, frame, by, kept=[])
+        self._store(name, _clustered(frame, by), by, kept=[])
 
     def append(self, name: str, frame: DataFrame, by: str | None = None) -> None:
         """Add rows to a table."""
@@ -79,27 +98,59 @@ class Draft(Snapshot):
     def replace_periods(self, name: str, frame: DataFrame, by: str | None, values: Collection[object]) -> None:
         """Drop the periods in which ``values`` lie and add ``frame``. Other periods keep their files."""
         dropped = set(map(_period_of_value, values))
-        self._store(name, frame, by, self._folders_outside(name, dropped))
-
-    def rewrite(
-        self, name: str, by: str, affected: Transform, change: Transform, initial: DataFrame | None = None
+        self._store(name, _clustered(frame, by), by, self._folders_outside(name, dropped))
+
+    def merge(
+        self,
+        name: str,
+        keys: DataFrame,
+        change: Transform,
+        by: str | None = None,
+        initial: DataFrame | None = None,
+        refresh: Refresh | None = None,
     ) -> None:
-        """Pass through ``change`` only those periods in which ``affected`` finds a stored row.
+        """Pass the rows that match ``keys`` through ``change``, and ``refresh`` all rows if asked to.
 
-        ``change`` may add rows to any period. The first time, it gets all of ``initial``, which by
-        default is the seed's table.
+        ``change`` may add rows, and must keep the few further rows that it may be handed. Periods without
+        a matching or outdated row keep their files, and unmatched rows of the others are copied without a
+        shuffle. The first merge starts from ``initial``, which by default is the seed's table.
         """
-        if not self.holds(name):
-            self.write(name, change(self.read_all_columns(name) if initial is None else initial), by)
-            return
-        touched = {row[0] for row in affected(self.read(name)).select(_period_of(by)).distinct().collect()}
-        self._store(name, change(self._read_periods(name, touched)), by, self._folders_outside(name, touched))
+
+        def affected(stored: DataFrame) -> DataFrame:
+            matching = near_keys(stored, keys).join(keys, keys.columns, "left_semi").select(by)
+            return matching.union(refresh.outdated(stored).select(by)) if refresh else matching
+
+        stored, kept = self._open(name, by, affected, initial)
+        near, far = split_by_keys(stored, keys)
+        merged = _clustered(change(near), by).unionByName(far, allowMissingColumns=True)
+        self._store(name, refresh.derive(merged) if refresh else merged, by, kept)
+
+    def refresh(self, name: str, refresh: Refresh, by: str) -> None:
+        """Bring derived columns up to date, rewriting only the periods in which a value changes."""
+        stored, kept = self._open(name, by, refresh.outdated)
+        self._store(name, refresh.derive(stored), by, kept)
+
+    def compact(self, name: str) -> None:
+        """Rewrite a table whose periods have come to lie in many small files."""
+        self.write(name, self.read(name), self._tables[name]["by"])
 
     def commit(self) -> None:
         manifest = json.dumps({"progress": self.progress, "tables": self._tables}, indent=1)
         (self.root / "commits").publish_text(f"{self.version:010d}.json", manifest)
 
-    def _folders_outside(self, name: str, periods: Collection[str]) -> list:
+    def _open(
+        self, name: str, by: str | None, affected: Transform, initial: DataFrame | None = None
+    ) -> tuple[DataFrame, list]:
+        """The rows of the periods in which ``affected`` finds a row, and the folders of all others."""
+        if not self.holds(name):
+            return self.read_all_columns(name) if initial is None else initial, []
+        if by is None:
+            return self.read(name), []
+        found = affected(self.read(name))
+        periods = {row[0] for row in found.select(_period_of(found, by)).distinct().collect()}
+        return self._read_periods(name, periods), self._folders_outside(name, periods)
+
+    def _folders_outside(self, name: str, periods: Collection[int]) -> list:
         stored = self._tables[name]["folders"] if self.holds(name) else []
         return [(period, folder) for period, folder in stored if period not in periods]
 
@@ -110,10 +161,8 @@ class Draft(Snapshot):
             frame.write.parquet(folder.path)
             written = [(_UNDATED, relative)]
         else:
-            # Rebalancing splits a heavy period over many tasks and spares a light one many tiny files.
-            dated = frame.withColumn("stored_period", _period_of(by)).hint("rebalance", "stored_period")
-            dated.write.partitionBy("stored_period").parquet(folder.path)
-            written = [(child.partition("=")[2], f"{relative}/{child}") for child in folder.names()]
+            frame.withColumn(_PERIOD, _period_of(frame, by)).write.partitionBy(_PERIOD).parquet(folder.path)
+            written = [(int(child.partition("=")[2]), f"{relative}/{child}") for child in folder.names()]
         self._tables[name] = {"by": by, "folders": kept + written, "schema": frame.schema.jsonValue()}
 
 
@@ -147,15 +196,24 @@ class Warehouse:
         return int(names[-1].removesuffix(".json")), json.loads(commits.read_text(names[-1]))
 
 
-def holding(keys: DataFrame) -> Transform:
-    """For ``Draft.rewrite``: the stored rows that match a row of ``keys`` in all its columns."""
-    return lambda stored: stored.join(keys, keys.columns, "left_semi")
+def _clustered(frame: DataFrame, by: str | None) -> DataFrame:
+    """Gather each period's rows, so that a light one gets one file and a heavy one several tasks."""
+    if by is None:
+        return frame
+    return frame.withColumn(_PERIOD, _period_of(frame, by)).hint("rebalance", _PERIOD).drop(_PERIOD)
 
 
-def _period_of(column: str) -> Column:
-    return F.coalesce(F.regexp_substr(F.col(column).cast("string"), F.lit(_PERIOD)), F.lit(_UNDATED))
+def _period_of(frame: DataFrame, column: str) -> Column:
+    if frame.schema[column].dataType == StringType():
+        digits = f"IF(substring({column}, 5, 2) = '-W', left({column}, 4) || substring({column}, 7, 2), NULL)"
+    else:
+        digits = f"year({column}) * 10000 + month({column}) * 100 + day({column})"
+    return F.expr(f"coalesce(try_cast({digits} AS int), {_UNDATED})")
 
 
-def _period_of_value(value: object) -> str:
-    found = re.match(_PERIOD, str(value))
-    return found.group() if found else _UNDATED
+def _period_of_value(value: object) -> int | None:
+    """The period of a date or a well-formed week, else None."""
+    if isinstance(value, date):
+        return value.year * 10000 + value.month * 100 + value.day
+    week = re.fullmatch("([0-9]{4})-W([0-9]{2})", str(value))
+    return week and int(week[1] + week[2])

@@ -5,16 +5,14 @@ remember is in the tables that they maintain, so Spark holds no state for them.
 """
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 
-from crewscore.model.datasets import DATA_COLUMNS, FACT_KEY
-from crewscore.operators.exports import cells_to_patches, kept_rows, latest_cells, stamp_cells
+from crewscore.operators.exports import RECORD, kept_rows
+from crewscore.operators.patches import reopen, to_patches
 from crewscore.plans.facts import load_archives_in_turn
-from crewscore.plans.roster import load_roster
-from crewscore.sources.tables import Tables
-from crewscore.sources.warehouse import Draft, Warehouse, holding
+from crewscore.plans.roster import load_roster, read_workbooks
+from crewscore.sources.warehouse import Draft, Warehouse
 from crewscore.streaming.runner import StreamJob
 
 LIVE_STAGING_TABLE = "live_staging"
@@ -34,7 +32,11 @@ def follow_drop_folder(warehouse: Warehouse, listing: DataFrame, as_of: datetime
 
 def follow_workbooks(warehouse: Warehouse, grid: DataFrame) -> StreamJob:
     """Merge attendance workbooks into the roster. Each must arrive whole, but they may come in any order."""
-    return StreamJob("workbooks", warehouse, grid, partial(load_roster, incremental=True))
+
+    def apply(draft: Draft, batch: DataFrame) -> None:
+        load_roster(draft, read_workbooks(batch), incremental=True)
+
+    return StreamJob("workbooks", warehouse, grid, apply)
 
 
 def follow_exports(warehouse: Warehouse, export_rows: DataFrame) -> StreamJob:
@@ -45,39 +47,10 @@ def follow_exports(warehouse: Warehouse, export_rows: DataFrame) -> StreamJob:
     """
 
     def apply(draft: Draft, rows: DataFrame) -> None:
-        cells = stamp_cells(rows, FACT_KEY, DATA_COLUMNS)
+        def change(staging: DataFrame) -> DataFrame:
+            return to_patches(reopen(staging).unionByName(rows), reopenable=True)
 
-        def merge(staging: DataFrame) -> DataFrame:
-            return _flatten(latest_cells(_restamp(staging).unionByName(cells), FACT_KEY))
-
-        initial = draft.empty_like(_flatten(cells))
-        draft.rewrite(LIVE_STAGING_TABLE, "origin.run_at", holding(rows.select(*FACT_KEY)), merge, initial)
+        initial = draft.empty_like(to_patches(rows, reopenable=True))
+        draft.merge(LIVE_STAGING_TABLE, rows.select(*RECORD), change, "loaded_at", initial)
 
     return StreamJob("exports", warehouse, kept_rows(export_rows), apply)
-
-
-def read_live_staging(tables: Tables) -> DataFrame:
-    """The records that ``follow_exports`` keeps, with their lineage."""
-    return cells_to_patches(_restamp(tables.read(LIVE_STAGING_TABLE)), FACT_KEY)
-
-
-def _flatten(cells: DataFrame) -> DataFrame:
-    """Store plain values. Most come from the record's last row, so only the others need a position."""
-    positions = ", ".join(f"'{name}', {name}.position" for name in DATA_COLUMNS)
-    last = "struct(origin.run_at, origin.archive_name, origin.member_no, origin.row_no)"
-    return cells.selectExpr(
-        *FACT_KEY,
-        "origin",
-        *(f"{name}.value AS {name}" for name in DATA_COLUMNS),
-        f"struct({', '.join(f'{name} IS NOT NULL AS {name}' for name in DATA_COLUMNS)}) AS delivered",
-        f"map_filter(map({positions}), (name, position) -> position < {last}) AS older",
-    )
-
-
-def _restamp(staging: DataFrame) -> DataFrame:
-    last = "struct(origin.run_at, origin.archive_name, origin.member_no, origin.row_no)"
-    cells = (
-        f"IF(delivered.{name}, struct(coalesce(older['{name}'], {last}) AS position, {name} AS value), NULL) AS {name}"
-        for name in DATA_COLUMNS
-    )
-    return staging.selectExpr(*FACT_KEY, "origin", *cells)

@@ -23,15 +23,16 @@ from crewscore.operators.actuals import (
 )
 from crewscore.operators.corrective import OVERDUE_INPUTS
 from crewscore.operators.enrichment import backfill_week
-from crewscore.operators.exports import LINEAGE, kept_rows, narrow_rows, rows_of, to_patches
+from crewscore.operators.exports import LINEAGE, RECORD, kept_rows, narrow_rows, rows_of, run_times
+from crewscore.operators.joins import near_keys
 from crewscore.operators.lateness import first_arrivals, with_creation_time
+from crewscore.operators.patches import to_patches
 from crewscore.operators.scoring import SCORECARD_COLUMNS, layer_scope, score
-from crewscore.operators.timelines import apply_runs, overdue_alerts
+from crewscore.operators.timelines import facts_after_runs, overdue_alerts
 from crewscore.operators.upserts import upsert
-from crewscore.plans.facts import run_times
 from crewscore.plans.scorecards import flagged, profiled_roster
 from crewscore.session import in_parallel
-from crewscore.sources.warehouse import Draft, Warehouse, holding
+from crewscore.sources.warehouse import Draft, Warehouse
 from crewscore.streaming.runner import StreamJob
 
 ACTUALS_TABLE = "weekly_actuals"
@@ -50,9 +51,8 @@ def follow_weekly_actuals(warehouse: Warehouse, facts: DataFrame) -> StreamJob:
     dated = backfill_week(attributed(flagged(warehouse.snapshot(), facts)))
 
     def apply(draft: Draft, changed: DataFrame) -> None:
-        merge = partial(upsert, changes=changed, keys=WEEK_AND_PERSON)
-        keys = changed.select(*WEEK_AND_PERSON)
-        draft.rewrite(ACTUALS_TABLE, "week_key", holding(keys), merge, draft.empty_like(changed))
+        change = partial(upsert, changes=changed, keys=WEEK_AND_PERSON)
+        draft.merge(ACTUALS_TABLE, changed.select(*WEEK_AND_PERSON), change, "week_key", draft.empty_like(changed))
 
     return StreamJob(ACTUALS_TABLE, warehouse, weekly_actuals(dated).drop("n_facts"), apply, "update")
 
@@ -68,13 +68,12 @@ def follow_scorecard(warehouse: Warehouse, export_rows: DataFrame, policy: Polic
     columns = (*CREDIT_INPUTS, *DATE_PARTS)
     stored = warehouse.seed.facts().select(*FACT_KEY, *columns, "week_key")
     in_week = F.col("week_key") == F.lit(week.week_key)
+    elsewhere = stored.where(~in_week).selectExpr(*FACT_KEY, "week_key", "true AS is_elsewhere")
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        rows = kept_rows(batch).join(stored.where(~in_week), list(FACT_KEY), "left_anti")
-        first_run = min(run_times(batch), default=None)
-        merge = partial(apply_runs, rows=rows, keys=FACT_KEY, columns=columns, first_run=first_run)
-        before = draft.read(name) if draft.holds(name) else stored.where(in_week | F.isnull("week_key"))
-        draft.write(name, merge(before))
+        live = draft.read(name) if draft.holds(name) else stored.where(in_week | F.isnull("week_key"))
+        known = live.unionByName(elsewhere, allowMissingColumns=True)
+        draft.write(name, facts_after_runs(known, batch, columns).where("is_elsewhere IS NULL").drop("is_elsewhere"))
         actuals = count_actuals(flagged(draft, draft.read(name).where(in_week)), by=["person_id"])
         people = attach_actuals(profiled_roster(draft, week).where(layer_scope(policy)), actuals, ["person_id"])
         draft.write(LIVE_SCORECARD_TABLE, score(people, policy).select(*SCORECARD_COLUMNS))
@@ -90,10 +89,11 @@ def follow_overdue_alerts(warehouse: Warehouse, export_rows: DataFrame, rule: Ov
     def apply(draft: Draft, batch: DataFrame) -> None:
         rows, runs = rows_of(kept_rows(batch), FINDING), run_times(batch)
         before = draft.read(_WATCHED_TABLE) if draft.holds(_WATCHED_TABLE) else stored
-        after = upsert(before, to_patches(rows, [KEY], OVERDUE_INPUTS).drop(*LINEAGE), [KEY])
+        change = partial(upsert, changes=to_patches(rows, OVERDUE_INPUTS).drop("dataset", *LINEAGE), keys=[KEY])
+        store_findings = partial(draft.merge, _WATCHED_TABLE, rows.select(KEY), change, initial=stored)
         previous_run = datetime.fromisoformat(draft.progress[checked_at]) if checked_at in draft.progress else None
         alerts = overdue_alerts(before, rows, runs, previous_run, rule)
-        in_parallel(draft.spark, [partial(draft.append, ALERTS_TABLE, alerts), partial(draft.write, _WATCHED_TABLE, after)])
+        in_parallel(draft.spark, [partial(draft.append, ALERTS_TABLE, alerts), store_findings])
         if runs:
             draft.progress[checked_at] = runs[-1].isoformat()
 
@@ -105,11 +105,12 @@ def follow_arrivals(warehouse: Warehouse, export_rows: DataFrame) -> StreamJob:
     known = warehouse.seed.facts().select(*FACT_KEY)
 
     def apply(draft: Draft, rows: DataFrame) -> None:
-        new = first_arrivals(rows).join(known, list(FACT_KEY), "left_anti")
+        keys = rows.select(*RECORD)
+        new = first_arrivals(rows).join(near_keys(known, keys), list(RECORD), "left_anti")
 
-        def merge(seen: DataFrame) -> DataFrame:
+        def change(seen: DataFrame) -> DataFrame:
             return first_arrivals(seen.unionByName(new))
 
-        draft.rewrite(ARRIVALS_TABLE, "run_at", holding(rows.select(*FACT_KEY)), merge, draft.empty_like(new))
+        draft.merge(ARRIVALS_TABLE, keys, change, "run_at", draft.empty_like(new))
 
     return StreamJob(ARRIVALS_TABLE, warehouse, with_creation_time(kept_rows(export_rows)), apply)
