@@ -80,7 +80,8 @@ def _values(draw: random.Random) -> dict:
 
 def _exported_key(draw: random.Random) -> str | None:
     number = draw.choice([draw.randrange(170, 230), draw.randrange(170, 230), 199, 200])
-    return draw.choice([f"{number}"] * 12 + [f"\xa0{number}.0\n", f"{number}.0.0", f"0{number}", "nan", ".0", " ", None])
+    untidy = [f"\xa0{number}.0\n", f"{number}.0.0", f"0{number}", "nan", ".0", " ", None]
+    return draw.choice([f"{number}"] * 12 + untidy)
 
 
 def _facts(draw: random.Random) -> list[dict]:
@@ -136,8 +137,10 @@ def _archives(draw: random.Random) -> list[dict]:
     for number in range(32):
         dataset = DATASETS[number % 4]
         word = draw.choice(dataset.archive_words or ("car",))
-        name = draw.choice(["{} {}.zip", "{}_S{}_%41+[1].zip", "{}#é:{}*.zip"]).format(f"202501{number:02d}", word.upper())
-        members = {"notes.txt": "-", "a.csv": _csv_member(draw, dataset), "d/": "", "d/B.CSV": _csv_member(draw, dataset)}
+        pattern = draw.choice(["{} {}.zip", "{}_S{}_%41+[1].zip", "{}#é:{}*.zip"])
+        name = pattern.format(f"202501{number:02d}", word.upper())
+        first, second = _csv_member(draw, dataset), _csv_member(draw, dataset)
+        members = {"notes.txt": "-", "a.csv": first, "d/": "", "d/B.CSV": second}
         files[name] = zipped({**members, **draw.choice([{}, {"empty.csv": ""}, {"one.csv": "Catatan\nx;y\n\n \n"}])})
     sound = files[min(files)]
     files["20250140_copy.zip"] = sound
@@ -177,7 +180,8 @@ def _roster(draw: random.Random) -> list[dict]:
 
 
 def _tab_rows(draw: random.Random) -> list[list]:
-    headers = [name for name in SHEET_HEADERS if draw.random() < 0.985] + draw.sample(["NILAI", "NILAI", "NAMA", "NO"], 2)
+    headers = [name for name in SHEET_HEADERS if draw.random() < 0.985]
+    headers += draw.sample(["NILAI", "NILAI", "NAMA", "NO"], 2)
     headers += ["X"] * draw.randrange(5)
     draw.shuffle(headers)
     header_row = [draw.choice(["{}", " {}\n", "\N{EM SPACE}{}"]).format(name.title()) for name in headers]
@@ -193,10 +197,11 @@ def _grid(draw: random.Random) -> list[dict]:
     grid = []
     for block in ("N", "n", "É", "new"):
         for fetched_at in RUNS:
+            workbook = {"block": block, "fetched_at": fetched_at}
             for tab_index in draw.sample(range(12), draw.randrange(1, 4)):
                 tab = {"tab_index": tab_index, "tab_name": f"tab {tab_index}", "is_hidden": draw.random() < 0.4}
                 step = draw.choice([1, 1, 2, 100, 600])
                 for place, cells in enumerate(_tab_rows(draw), start=1):
-                    grid.append({"block": block, "fetched_at": fetched_at, **tab, "row_no": place * step, "cells": cells})
+                    grid.append({**workbook, **tab, "row_no": place * step, "cells": cells})
     draw.shuffle(grid)
     return grid

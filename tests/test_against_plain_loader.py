@@ -5,7 +5,16 @@ from collections import Counter, defaultdict
 import pytest
 
 from crewscore.model.schemas import SCHEMAS
-from crewscore.queries import archives, attendance_sql, daily, findings_sql, loading, reporting_sql, scoring_sql, streams
+from crewscore.queries import (
+    archives,
+    attendance_sql,
+    daily,
+    findings_sql,
+    loading,
+    reporting_sql,
+    scoring_sql,
+    streams,
+)
 from crewscore.queries.shared_sql import FACTS
 from tests import plain_loader
 from tests.support import MONDAY, WEEK, assert_same_rows, read_rows, run_sql, write_tables

@@ -4,7 +4,7 @@ import importlib
 import importlib.util
 
 import pytest
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from crewscore.queries.index import QUERIES
 from tests.support import assert_same_rows, run_sql
@@ -24,5 +24,5 @@ STATEMENTS = {name: sql for name, query in QUERIES.items() if (sql := sql_beside
 def test_query_agrees_with_its_sql(spark, any_dir, name):
     expected = run_sql(any_dir, STATEMENTS[name])
     result = QUERIES[name](spark, any_dir)
-    assert result.dtypes == [(field.name, from_arrow_type(field.type, True).simpleString()) for field in expected.schema]
+    assert result.schema.simpleString() == from_arrow_schema(expected.schema, prefer_timestamp_ntz=True).simpleString()
     assert_same_rows(result, expected.to_pylist())
