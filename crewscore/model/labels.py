@@ -66,3 +66,15 @@ REPORT_FILE_LABELS = {
     **_measures({"oak": "OAK", "observation": "Obs", "coaching": "Coach"}),
     **_measures({"post_event": "PE", "real_time": "RT"}),
 }
+
+# The heading over each indicator's three columns on a report page, and its colour.
+PAGE_HEADINGS = {
+    "inspection": ("Inspeksi", "#143F6B"),
+    "hazard": ("Hazard", "#F55353"),
+    "tbc": ("TBC", "#FF8D29"),
+    "oak": ("OAK", "#000957"),
+    "observation": ("Observasi", "#2192FF"),
+    "coaching": ("Coaching", "#F72798"),
+    "post_event": ("Post Event", "#000000"),
+    "real_time": ("Real Time", "#000000"),
+}

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crewscore.model.labels import OVERDUE_VIEW_LABELS, SCORECARD_VIEW_LABELS
 from crewscore.model.policy import DEFAULT_STYLE, ReportStyle
+from crewscore.operators.pages import page_parts
 from crewscore.operators.reports import delivery_manifest, label_columns
 from crewscore.session import in_parallel
 from crewscore.sources.folders import Folder
-from crewscore.sources.report_files import read_reports, report_folder, write_reports
+from crewscore.sources.report_files import read_reports, report_folder, write_pages, write_reports
 
 SCORECARD = "scorecard"
 OVERDUE = "overdue"
@@ -48,7 +49,13 @@ class Outbox:
     def fill(
         self, report: DataFrame, recipients: DataFrame, as_of: datetime, style: ReportStyle = DEFAULT_STYLE
     ) -> None:
-        """Write the reports and then the manifest, whose ``report_folder`` says where each attachment is."""
-        jobs = [partial(delivery_manifest, report, recipients, as_of, style), partial(self.write_reports, report)]
-        manifest, _ = in_parallel(self.folder.spark, jobs)
-        self.write_manifest(manifest.withColumn("report_folder", report_folder((self.folder / "reports").path)))
+        """Write the reports, their pages and, last, the manifest, which says where each attachment lies."""
+        reports, pages = (self.folder / "reports").path, (self.folder / "pages").path
+        jobs = [
+            partial(delivery_manifest, report, recipients, as_of, style),
+            partial(self.write_reports, report),
+            partial(write_pages, page_parts(report), pages),
+        ]
+        manifest, *_ = in_parallel(self.folder.spark, jobs)
+        attachments = {"report_folder": report_folder(reports), "page_folder": report_folder(pages)}
+        self.write_manifest(manifest.withColumns(attachments))

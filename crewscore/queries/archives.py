@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewscore.model.datasets import DATA_COLUMNS, KEY
+from crewscore.functions.dates import time_literal
+from crewscore.model.datasets import DATA_COLUMNS, EXTRAS, FACT_KEY, KEY
 from crewscore.operators.audits import MEMBER, header_drift, repeated_members
-from crewscore.queries.standard import drop_listing
+from crewscore.operators.exports import kept_rows
+from crewscore.operators.patches import to_patches
+from crewscore.queries.standard import AS_OF, drop_listing
 from crewscore.sources import archives
 from crewscore.sources.folders import checkpoint
 
@@ -33,6 +36,13 @@ def csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select(*MEMBER, "row_no", "dataset", file_columns, KEY, *DATA_COLUMNS)
 
 
+def undeclared_export_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a load keeps of the export columns that no dataset declares: each record's last value per header."""
+    records = archives.parse_records(archives.read_blocks(drop_listing(spark, data_dir)))
+    patches = to_patches(kept_rows(records).withColumn("run_at", time_literal(AS_OF)))
+    return patches.select(*FACT_KEY, F.explode(EXTRAS).alias("header_name", "value"))
+
+
 def export_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which export headers come and go between files, and which of them no dataset declares."""
     return header_drift(checkpoint(archives.csv_dialect_scan(drop_listing(spark, data_dir))))

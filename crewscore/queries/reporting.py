@@ -8,6 +8,7 @@ from crewscore.model.policy import DEFAULT_STYLE
 from crewscore.operators import reports
 from crewscore.operators.audits import column_fill
 from crewscore.operators.corrective import overdue_actions
+from crewscore.operators.pages import page_parts
 from crewscore.operators.scoring import score
 from crewscore.plans import publishing
 from crewscore.plans.scorecards import active_week_actuals, score_active_week
@@ -32,6 +33,11 @@ def department_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.department_report(_scorecard(spark, data_dir), AS_OF).drop("block")
 
 
+def department_report_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each department's report as a colour-banded HTML page, in parts that follow each other by number."""
+    return page_parts(department_report(spark, data_dir))
+
+
 def department_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one report file per department, and list the lines as they are read back."""
     outbox = _scratch_outbox(spark)

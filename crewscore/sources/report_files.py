@@ -1,6 +1,6 @@
-"""Department reports as CSV files, one per department."""
+"""Department reports as CSV files and HTML pages, one of each per department."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crewscore.functions.text import quoted
@@ -22,12 +22,21 @@ def _report_key(department: Column | str) -> Column:
     return F.concat_ws("-", readable, F.substring(F.sha2(department, 256), 1, 20))
 
 
+def _one_file_each(rows: DataFrame, order: str, *columns: str) -> DataFrameWriter:
+    keyed = rows.withColumn(_PARTITION, _report_key("department"))
+    ordered = keyed.repartition(_PARTITION).sortWithinPartitions(_PARTITION, order).selectExpr(_PARTITION, *columns)
+    return ordered.write.partitionBy(_PARTITION).option("maxRecordsPerFile", 0)
+
+
 def write_reports(report: DataFrame, folder: str) -> None:
     """Write each department's rows in rank order, under display labels, into a folder that is new."""
-    labelled = (F.expr(f"{column} AS {quoted(label)}") for column, label in REPORT_FILE_LABELS.items())
-    keyed = report.withColumn(_PARTITION, _report_key("department"))
-    ordered = keyed.repartition(_PARTITION).sortWithinPartitions(_PARTITION, "rank_no").select(_PARTITION, *labelled)
-    ordered.write.partitionBy(_PARTITION).option("maxRecordsPerFile", 0).csv(folder, **_DIALECT, **_KEEP_PADDING)
+    labelled = (f"{column} AS {quoted(label)}" for column, label in REPORT_FILE_LABELS.items())
+    _one_file_each(report, "rank_no", *labelled).csv(folder, **_DIALECT, **_KEEP_PADDING)
+
+
+def write_pages(parts: DataFrame, folder: str) -> None:
+    """Write the parts of each department's HTML page as one text file, into a folder that is new."""
+    _one_file_each(parts, "part_no", "html").text(folder)
 
 
 def read_reports(spark: SparkSession, folder: str) -> DataFrame:

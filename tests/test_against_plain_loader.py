@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from crewscore.model.datasets import DATASETS
 from crewscore.model.schemas import SCHEMAS
 from crewscore.queries import (
     archives,
@@ -71,6 +72,17 @@ def test_export_header_drift(spark, any_dir):
     assert_same_rows(archives.export_header_drift(spark, any_dir), expected)
 
 
+def test_undeclared_export_values(spark, any_dir):
+    facts = plain_loader.loaded_facts(any_dir)
+    expected = (
+        {"dataset": dataset.name, "record_id": fact["record_id"], "header_name": header, "value": value}
+        for dataset in DATASETS
+        for fact in facts[dataset.table]
+        for header, value in fact.get("extras", {}).items()
+    )
+    assert_same_rows(archives.undeclared_export_values(spark, any_dir), expected)
+
+
 @pytest.mark.parametrize(("query", "in_turn"), [(loading.load_activities, False), (streams.stream_drop_folder, True)])
 def test_loading_the_drop_folder(spark, any_dir, tmp_path, query, in_turn):
     facts = plain_loader.loaded_facts(any_dir, week_after_each_archive=in_turn)
