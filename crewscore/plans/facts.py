@@ -4,7 +4,8 @@ Each job writes to a ``Draft``, so the caller decides which jobs commit together
 to patches once, and the four datasets are then merged side by side.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from functools import partial
 
@@ -27,7 +28,7 @@ from crewscore.operators.upserts import ensure_columns, upsert
 from crewscore.plans.strictness import refuse_any
 from crewscore.session import in_parallel
 from crewscore.sources.archives import parse_records, read_blocks, unreadable_archives
-from crewscore.sources.folders import checkpoint, materialize
+from crewscore.sources.folders import checkpoint, materialized
 from crewscore.sources.tables import Tables, stack
 from crewscore.sources.warehouse import Draft, Refresh, Warehouse
 
@@ -56,16 +57,16 @@ def load_activities(draft: Draft, listing: DataFrame, as_of: datetime, strict: b
     rows, unreadable = _unpack(listing, as_of)
     if strict:
         refuse_any(unreadable, "unreadable archives")
-    patches = _patches_by_dataset(rows)
+    with _patches_by_dataset(rows) as patches:
 
-    def stage(dataset: Dataset) -> None:
-        _stage(draft, dataset, patches[dataset], initial=draft.empty_like(patches[dataset]))
+        def stage(dataset: Dataset) -> None:
+            _stage(draft, dataset, patches[dataset], initial=draft.empty_like(patches[dataset]))
 
-    def promote(dataset: Dataset) -> None:
-        _promote(draft, dataset, patches[dataset], upsert, _enrichment(draft, dataset, as_of))
+        def promote(dataset: Dataset) -> None:
+            _promote(draft, dataset, patches[dataset], upsert, _enrichment(draft, dataset, as_of))
 
-    list_unreadable = partial(draft.write, UNREADABLE_TABLE, unreadable)
-    in_parallel(draft.spark, [*_per_dataset(promote), *_per_dataset(stage), list_unreadable])
+        list_unreadable = partial(draft.write, UNREADABLE_TABLE, unreadable)
+        in_parallel(draft.spark, [*_per_dataset(promote), *_per_dataset(stage), list_unreadable])
     if strict:
         _refuse_impossible_dates(draft.facts())
 
@@ -73,12 +74,12 @@ def load_activities(draft: Draft, listing: DataFrame, as_of: datetime, strict: b
 def load_archives_in_turn(draft: Draft, listing: DataFrame, as_of: datetime) -> None:
     """Load archives straight into the facts, as if weeks were handed out before and after each archive."""
     rows, unreadable = _unpack(listing, as_of)
-    patches = _patches_by_dataset(rows, load="archive_name")
+    with _patches_by_dataset(rows, load="archive_name") as patches:
 
-    def promote(dataset: Dataset) -> None:
-        _promote(draft, dataset, patches[dataset], upsert_in_turn, _enrichment(draft, dataset, as_of))
+        def promote(dataset: Dataset) -> None:
+            _promote(draft, dataset, patches[dataset], upsert_in_turn, _enrichment(draft, dataset, as_of))
 
-    in_parallel(draft.spark, [*_per_dataset(promote), partial(draft.append, UNREADABLE_TABLE, unreadable)])
+        in_parallel(draft.spark, [*_per_dataset(promote), partial(draft.append, UNREADABLE_TABLE, unreadable)])
 
 
 def catch_up(warehouse: Warehouse, export_rows: DataFrame, runs_per_commit: int = 31) -> None:
@@ -100,12 +101,12 @@ def catch_up(warehouse: Warehouse, export_rows: DataFrame, runs_per_commit: int
 
 def stage_exports(draft: Draft, export_rows: DataFrame) -> None:
     """Upsert export rows into the staging tables, which start out as copies of the facts."""
-    patches = _patches_by_dataset(kept_rows(export_rows))
+    with _patches_by_dataset(kept_rows(export_rows)) as patches:
 
-    def stage(dataset: Dataset) -> None:
-        _stage(draft, dataset, patches[dataset], initial=draft.read_all_columns(dataset.table).drop(*_DERIVED))
+        def stage(dataset: Dataset) -> None:
+            _stage(draft, dataset, patches[dataset], initial=draft.read_all_columns(dataset.table).drop(*_DERIVED))
 
-    in_parallel(draft.spark, _per_dataset(stage))
+        in_parallel(draft.spark, _per_dataset(stage))
 
 
 def promote_batch(draft: Draft, batch_id: str | None) -> None:
@@ -135,15 +136,19 @@ def _unpack(listing: DataFrame, as_of: datetime) -> tuple[DataFrame, DataFrame]:
     return kept_rows(parse_records(blocks).withColumn("run_at", time_literal(as_of))), unreadable_archives(blocks)
 
 
-def _patches_by_dataset(rows: DataFrame, load: str | None = None) -> dict[Dataset, DataFrame]:
-    patches = materialize(to_patches(rows, load=load), "dataset")
-    return {dataset: patches_of(patches, dataset) for dataset in DATASETS}
+@contextmanager
+def _patches_by_dataset(rows: DataFrame, load: str | None = None) -> Iterator[dict[Dataset, DataFrame]]:
+    with materialized(to_patches(rows, load=load), "dataset") as patches:
+        yield {dataset: patches_of(patches, dataset) for dataset in DATASETS}
 
 
 def _load_runs(draft: Draft, export_rows: DataFrame, first_run: datetime) -> None:
-    patches = _patches_by_dataset(kept_rows(export_rows), load="run_at")
-    apply = partial(upsert_in_turn, first_run=first_run)
-    in_parallel(draft.spark, _per_dataset(lambda dataset: _promote(draft, dataset, patches[dataset], apply, _WEEKS)))
+    with _patches_by_dataset(kept_rows(export_rows), load="run_at") as patches:
+
+        def promote(dataset: Dataset) -> None:
+            _promote(draft, dataset, patches[dataset], partial(upsert_in_turn, first_run=first_run), _WEEKS)
+
+        in_parallel(draft.spark, _per_dataset(promote))
 
 
 def _stage(draft: Draft, dataset: Dataset, patches: DataFrame, initial: DataFrame) -> None:

@@ -13,6 +13,7 @@ T = TypeVar("T")
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the call site of every Column operation triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A daily run generates several hundred classes. Keep them, also from one stream's session to the next.

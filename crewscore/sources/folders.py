@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +29,9 @@ class Folder:
         self._file_system().mkdirs(self._hadoop_path())
         return self
 
+    def exists(self) -> bool:
+        return self._file_system().exists(self._hadoop_path())
+
     def names(self) -> list[str]:
         """The sorted names of what lies directly in the folder, without Spark's hidden files."""
         files, path = self._file_system(), self._hadoop_path()
@@ -93,8 +98,12 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:
-    """Like ``checkpoint`` but as Parquet, for wide results whose readers each need only a part."""
-    path = (Folder.scratch(frame.sparkSession, "table") / "rows").path
-    frame.write.partitionBy(*partition_by).parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+@contextmanager
+def materialized(frame: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
+    """Like ``checkpoint`` but as Parquet, for readers that each need a part. It lasts for the ``with`` block."""
+    folder = Folder.scratch(frame.sparkSession, "table")
+    try:
+        frame.write.partitionBy(*partition_by).parquet((folder / "rows").path)
+        yield frame.sparkSession.read.schema(frame.schema).parquet((folder / "rows").path)
+    finally:
+        folder._file_system().delete(folder._hadoop_path(), True)

@@ -29,6 +29,7 @@ Transform = Callable[[DataFrame], DataFrame]
 # share one period, so the calendar bounds the number of folders whatever a column holds.
 _UNDATED = 0
 _PERIOD = "stored_period"
+_COMMITS = "commits"
 
 
 @dataclass(frozen=True)
@@ -136,7 +137,7 @@ class Draft(Snapshot):
 
     def commit(self) -> None:
         manifest = json.dumps({"progress": self.progress, "tables": self._tables}, indent=1)
-        (self.root / "commits").publish_text(f"{self.version:010d}.json", manifest)
+        (self.root / _COMMITS).publish_text(_manifest_name(self.version), manifest)
 
     def _open(
         self, name: str, by: str | None, affected: Transform, initial: DataFrame | None = None
@@ -175,6 +176,7 @@ class Warehouse:
     def __init__(self, root: str, seed: Tables):
         self.spark, self.seed = seed.spark, seed
         self.root = Folder(seed.spark, str(root)).qualified()
+        self._last_seen = max((int(name.partition(".")[0]) for name in (self.root / _COMMITS).names()), default=0)
 
     def snapshot(self) -> Snapshot:
         """What readers see now. It stays readable, unchanged, through later commits."""
@@ -189,11 +191,17 @@ class Warehouse:
         draft.commit()
 
     def _latest(self) -> tuple[int, dict]:
-        commits = self.root / "commits"
-        names = commits.names()
-        if not names:
+        commits, version = self.root / _COMMITS, self._last_seen
+        while (commits / _manifest_name(version + 1)).exists():
+            version += 1
+        self._last_seen = version
+        if version == 0:
             return 0, {"progress": {}, "tables": {}}
-        return int(names[-1].removesuffix(".json")), json.loads(commits.read_text(names[-1]))
+        return version, json.loads(commits.read_text(_manifest_name(version)))
+
+
+def _manifest_name(version: int) -> str:
+    return f"{version:010d}.json"
 
 
 def _clustered(frame: DataFrame, by: str | None) -> DataFrame:
