@@ -1,4 +1,8 @@
-"""Suggesting a finding's subcategory from its description, with naive Bayes over hashed words."""
+"""Suggesting a finding's subcategory from the hashed words of its description.
+
+The model is complement naive Bayes (Rennie et al., 2003), which learns in one pass and holds up when
+some subcategories are far rarer than others.
+"""
 
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
@@ -27,8 +31,9 @@ def learn_and_suggest(training: DataFrame, findings: DataFrame, model_path: str)
     With nothing to learn from there is no model, and every suggestion is null.
     """
     labelled = training.withColumn("predicted", known_subcategory()).where("predicted IS NOT NULL")
-    numbered = number_rows(labelled.select("predicted").distinct(), ["predicted"], label=[])
-    labels = numbered.withColumn("label", F.expr("double(label - 1)"))
+    # The commonest subcategory comes first, which makes it the answer where a description says nothing.
+    numbered = number_rows(labelled.groupBy("predicted").count(), [F.desc("count"), "predicted"], label=[])
+    labels = numbered.selectExpr("predicted", "double(label - 1) AS label")
     n_labels = labels.count()
     if n_labels == 0:
         return findings.withColumn("predicted", F.lit(None).cast("string"))
@@ -37,7 +42,7 @@ def learn_and_suggest(training: DataFrame, findings: DataFrame, model_path: str)
     labels.write.parquet(f"{model_path}/labels")
     features = _word_features(labelled, min(MAX_FEATURES, MAX_WEIGHTS // n_labels))
     examples = _with_labels(features, "predicted", model_path).select("features", "label")
-    NaiveBayes(smoothing=0.01).fit(examples).save(f"{model_path}/weights")
+    NaiveBayes(modelType="complement", smoothing=0.1).fit(examples).save(f"{model_path}/weights")
     return suggest(findings, model_path)
 
 
