@@ -24,16 +24,17 @@ def known_midweek() -> Column:
     return early_in_week | (creation_week() < filed_under)
 
 
-def examples(history: DataFrame, midweek: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def examples(midweek: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Each scored row with ``is_red``, and ``features`` made only of what was known on Wednesday night.
 
-    ``midweek`` is the same history, scored on the facts that are ``known_midweek``.
+    ``midweek`` is the history, rescored on the facts that are ``known_midweek``.
     """
-    outcomes = with_day_no(history).select(
-        *ROSTER_KEY,
-        is_red().alias("is_red"),
-        F.max("ach_total").over(calendar_weeks(-1, -1)).alias("last_total"),
-        F.avg("ach_total").over(calendar_weeks(-WEEKS_REMEMBERED, -1)).alias("usual_total"),
+    outcomes = with_day_no(midweek).withColumns(
+        {
+            "is_red": is_red(total="stored_total"),
+            "last_total": F.max("stored_total").over(calendar_weeks(-1, -1)),
+            "usual_total": F.avg("stored_total").over(calendar_weeks(-WEEKS_REMEMBERED, -1)),
+        }
     )
     features = [
         *(f"{name}_ach" for name in policy.in_total),
@@ -49,16 +50,16 @@ def examples(history: DataFrame, midweek: DataFrame, policy: Policy = DEFAULT_PO
         "coalesce(usual_total, 0)",
     ]
     names = [f"feature_{number}" for number in range(len(features))]
-    known = midweek.join(outcomes.where("is_red IS NOT NULL"), list(ROSTER_KEY)).selectExpr(
+    known = outcomes.where("is_red IS NOT NULL").selectExpr(
         *ROSTER_KEY, "is_red", *(f"double({feature}) AS {name}" for feature, name in zip(features, names))
     )
     return VectorAssembler(inputCols=names, outputCol="features").transform(known).drop(*names)
 
 
-def red_week_risk(history: DataFrame, midweek: DataFrame, monday: date | None, model_path: str) -> DataFrame:
+def red_week_risk(midweek: DataFrame, monday: date | None, model_path: str) -> DataFrame:
     """The risk of a red week for everyone scored in the week of ``monday``, learnt from earlier weeks."""
     week, tested = F.col("week_start_date"), date_literal(monday)
-    known = checkpoint(examples(history.where(week <= tested), midweek))
+    known = checkpoint(examples(midweek.where(week <= tested)))
     earlier, current = known.where(week < tested), known.where(week == tested)
     scored = learn_and_score(earlier, current, "is_red", model_path, regParam=0.003)
     return scored.select("block", "person_id", "is_red", "risk")

@@ -32,7 +32,7 @@ def repeated_members(members: DataFrame) -> DataFrame:
     firsts = members.groupBy("digest", "n_bytes").agg(F.min(F.struct(*MEMBER)).alias("first"))
     flagged = members.join(firsts.selectExpr("first.*", "true AS is_first"), list(MEMBER), "left")
     is_repeat = F.isnull("is_first").alias("is_repeat")
-    return flagged.select(*MEMBER, source_file().alias("source_file"), "n_bytes", is_repeat)
+    return flagged.select(*MEMBER, source_file("archive_name", "member_name"), "n_bytes", is_repeat)
 
 
 def header_drift(members: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from crewscore.operators.joins import near_keys
 
 LOAD_ORDER = ("run_at", "archive_name", "member_no", "row_no")
 FILE = LOAD_ORDER[:3]
+ORIGIN = (*LOAD_ORDER, "member_name")
 LINEAGE = ("batch_id", "source_file", "loaded_at")
 
 # The key of a stacked fact for grouping. Sorts compare a prefix of the first column, so it should vary.
@@ -66,31 +67,23 @@ def run_times(rows: DataFrame) -> list[datetime]:
     return sorted(row.run_at for row in rows.select("run_at").distinct().collect())
 
 
-@cache
-def source_file() -> Column:
-    """The ``archive::member`` that a row came from."""
-    return F.concat_ws("::", "archive_name", "member_name")
-
+def source_file(archive_name: Column | str, member_name: Column | str) -> Column:
+    """The name by which a member of an archive is known."""
+    return F.concat_ws("::", archive_name, member_name).alias("source_file")
 
-@cache
-def origin() -> Column:
-    """Where a row came from, as a struct that sorts in load order."""
-    return F.struct(*LOAD_ORDER, "member_name").alias("origin")
 
-
-@cache
-def stamp_lineage() -> list[Column]:
-    """The ``LINEAGE`` columns of a row with an ``origin``."""
-    run_at = F.col("origin.run_at")
-    stamps = (batch_id_of(run_at), F.concat_ws("::", "origin.archive_name", "origin.member_name"), run_at)
-    return [stamp.alias(name) for stamp, name in zip(stamps, LINEAGE)]
+def stamp_lineage(row: Column) -> list[Column]:
+    """The ``LINEAGE`` columns for a struct that holds the ``ORIGIN`` of an export row."""
+    batch_id = batch_id_of(row["run_at"]).alias("batch_id")
+    return [batch_id, source_file(row["archive_name"], row["member_name"]), row["run_at"].alias("loaded_at")]
 
 
 def latest_rows(rows: DataFrame) -> DataFrame:
     """The last row of each record, taken whole, with its lineage and the number of rows the record had."""
-    last = F.max(F.struct(origin(), *DATA_COLUMNS))
+    last = F.max(F.struct(*ORIGIN, *DATA_COLUMNS))
     records = rows.groupBy(*RECORD).agg(last.alias("last"), F.count("*").alias("n_versions"))
-    return records.select("*", "last.*").select(*FACT_KEY, *stamp_lineage(), "n_versions", *DATA_COLUMNS)
+    values = (f"last.{name}" for name in DATA_COLUMNS)
+    return records.select(*FACT_KEY, *stamp_lineage(F.col("last")), "n_versions", *values)
 
 
 def reconcile(rows: DataFrame, facts: DataFrame) -> DataFrame:

@@ -4,8 +4,9 @@ A column that a file has overwrites the stored value even with null, and one tha
 value alone. A *patch* is the net effect of all rows of a record: its values, a ``delivered`` struct that
 says which of them count, and the lineage of its last row.
 
-Each step reduces rows inside the task before it shuffles them, so a key that is resent without end
-costs one row per task rather than one overloaded task.
+A row hides all earlier rows of its record that have the same columns. Those are dropped first, inside
+each task and before any shuffle. However often a key is resent, what is then gathered for it is one
+*version* per column layout.
 """
 
 from collections.abc import Sequence
@@ -16,54 +17,47 @@ from pyspark.sql import functions as F
 
 from crewscore.functions.maps import overlay
 from crewscore.model.datasets import DATA_COLUMNS, DATASETS, DATE_PARTS, EXTRAS, FACT_KEY, Dataset
-from crewscore.operators.exports import LOAD_ORDER, RECORD, origin, rows_of, stamp_lineage
+from crewscore.operators.exports import LOAD_ORDER, ORIGIN, RECORD, rows_of, stamp_lineage
 from crewscore.operators.ranking import dedup_keep_last
 
 DELIVERED = "delivered"
 DATINGS = "datings"
 
-_POSITION = f"struct({', '.join(LOAD_ORDER)}) AS position"
-
-
-def _is_delivered(column: str) -> str:
-    owners = [f"'{dataset.name}'" for dataset in DATASETS if column in dataset.data_columns]
-    in_file = f"array_contains(file_columns, '{column}')"
-    return in_file if len(owners) == len(DATASETS) else f"dataset IN ({', '.join(owners)}) AND {in_file}"
-
-
-@cache
-def last_delivery(column: str) -> Column:
-    """An aggregate: the last ``(position, value)`` of a column, or null if no row delivers the column."""
-    return F.expr(f"max(IF({_is_delivered(column)}, struct({_POSITION}, {column} AS value), NULL))")
+# A layout is the set of data columns that a row delivers, with one bit for each.
+_BITS = {column: 1 << place for place, column in enumerate(DATA_COLUMNS)}
+_NAMES = f"array({', '.join(map(repr, DATA_COLUMNS))})"
 
 
 def to_patches(
     rows: DataFrame, columns: Sequence[str] = DATA_COLUMNS, load: str | None = None, reopenable: bool = False
 ) -> DataFrame:
-    """One patch per dataset and key over ``columns``, and over unknown columns if the rows carry any.
+    """One patch per dataset and key over ``columns``, and over undeclared columns if the rows carry any.
 
-    If the rows are of several loads, ``load`` names the column that tells them apart. Patches then also
-    have ``datings``: the date columns that each load delivered, from which a record's first week follows.
-    ``reopenable`` patches also list their ``sources``, for rows that are still to come out of order.
+    If the rows are of several loads, ``load`` names the column that tells them apart. Each load then keeps
+    versions of its own, and patches also have ``datings``: the date columns of each version, from which a
+    record's first week follows. ``reopenable`` patches list their ``sources``, for rows still to come.
     """
-    lists, variant = {}, ["file_columns"]
+    payload, variant, outputs = [*ORIGIN, "layout", *columns], ["layout"], []
     if EXTRAS in rows.columns:
-        lists[EXTRAS] = _latest_extras()
-        variant.append(F.map_keys(EXTRAS))
+        payload.append(f"map_entries({EXTRAS}) AS extras")
+        variant.append(f"map_keys({EXTRAS})")
+        outputs.append(_latest_extras())
     if load:
-        lists[DATINGS] = _datings(load)
         variant.append(load)
+        outputs.append(_datings(load))
     if reopenable:
-        lists["sources"] = F.collect_list(F.struct(*LOAD_ORDER, "member_name", "file_columns"))
-    if lists:
-        # A row hides all earlier ones of the same layout and load, which bounds the lists collected below.
-        rows = dedup_keep_last(rows.withColumn("_variant", F.xxhash64(*variant)), [*RECORD, "_variant"], LOAD_ORDER)
+        outputs.append(_sources())
 
-    aggregates = {"origin": F.max(origin()), **{name: last_delivery(name) for name in columns}, **lists}
-    latest = rows.groupBy(*RECORD).agg(*(value.alias(name) for name, value in aggregates.items()))
-    values = (F.expr(f"{name}.value AS {name}") for name in columns)
-    flags = F.expr(f"struct({', '.join(f'{name} IS NOT NULL AS {name}' for name in columns)}) AS {DELIVERED}")
-    return latest.select(*FACT_KEY, *stamp_lineage(), *values, flags, *lists)
+    laid_out = rows.withColumn("layout", _layout(tuple(columns))).withColumn("variant", F.struct(*map(F.expr, variant)))
+    records = (
+        dedup_keep_last(laid_out, [*RECORD, "variant"], LOAD_ORDER)
+        .groupBy(*RECORD)
+        .agg(
+            F.expr(f"sort_array(collect_list(struct({', '.join(payload)})), false) AS newest_first"),
+            F.expr("bit_or(layout) AS layout"),
+        )
+    )
+    return records.select(*FACT_KEY, *_net_effect(tuple(columns)), *outputs)
 
 
 def reopen(patches: DataFrame) -> DataFrame:
@@ -77,17 +71,49 @@ def reopen(patches: DataFrame) -> DataFrame:
 def patches_of(patches: DataFrame, dataset: Dataset) -> DataFrame:
     """The patches of one dataset, with only the data columns that its table has."""
     own = rows_of(patches, dataset).drop("dataset", *(set(DATA_COLUMNS) - set(dataset.data_columns)))
-    flags = (f"{DELIVERED}.{name}" for name in dataset.data_columns if name in own.columns)
-    return own.withColumn(DELIVERED, F.struct(*flags))
+    return own.withColumn(DELIVERED, F.struct(*(f"{DELIVERED}.{name}" for name in dataset.data_columns)))
+
+
+def _has(layout: str, column: str) -> str:
+    return f"({layout} & {_BITS[column]}) != 0"
+
+
+@cache
+def _layout(columns: tuple[str, ...]) -> Column:
+    """Those of the ``columns`` that both a row's file and its dataset's table have."""
+    bits = ", ".join(f"'{column}', {_BITS[column]}" for column in columns)
+    in_file = f"aggregate(file_columns, 0, (found, name) -> found | coalesce(map({bits})[name], 0))"
+    tables = (f"'{d.name}', {sum(_BITS[column] for column in d.data_columns)}" for d in DATASETS)
+    return F.expr(f"{in_file} & map({', '.join(tables)})[dataset]")
+
+
+@cache
+def _net_effect(columns: tuple[str, ...]) -> list[Column]:
+    flags = F.struct(*(F.expr(f"{_has('layout', name)} AS {name}") for name in columns))
+    return [*stamp_lineage(F.expr("newest_first[0]")), *map(_latest_value, columns), flags.alias(DELIVERED)]
+
+
+def _latest_value(column: str) -> Column:
+    return F.expr(
+        f"""CASE WHEN {_has("newest_first[0].layout", column)} THEN newest_first[0].{column}
+            WHEN {_has("layout", column)} THEN filter(newest_first, v -> {_has("v.layout", column)})[0].{column}
+            END AS {column}"""
+    )
 
 
 @cache
 def _latest_extras() -> Column:
-    deliveries = F.expr(f"sort_array(collect_list(struct({_POSITION}, map_entries({EXTRAS}) AS cells))).cells")
     none = F.lit(None).cast("map<string, string>")
-    return F.aggregate(deliveries, none, lambda earlier, cells: overlay(earlier, F.map_from_entries(cells)))
+    merged = F.aggregate("newest_first.extras", none, lambda newer, cells: overlay(F.map_from_entries(cells), newer))
+    return merged.alias(EXTRAS)
 
 
 def _datings(load: str) -> Column:
-    parts = ", ".join(f"IF({_is_delivered(part)}, struct({part} AS value), NULL) AS {part}" for part in DATE_PARTS)
-    return F.expr(f"sort_array(collect_list(struct({_POSITION}, string({load}) AS load, {parts})))")
+    parts = ", ".join(f"IF({_has('v.layout', part)}, struct(v.{part} AS value), NULL) AS {part}" for part in DATE_PARTS)
+    return F.expr(f"transform(reverse(newest_first), v -> struct(string(v.{load}) AS load, {parts})) AS {DATINGS}")
+
+
+def _sources() -> Column:
+    origin = ", ".join(f"v.{name} AS {name}" for name in ORIGIN)
+    file_columns = f"filter({_NAMES}, (name, place) -> bit_get(v.layout, place) = 1) AS file_columns"
+    return F.expr(f"transform(newest_first, v -> struct({origin}, {file_columns})) AS sources")

@@ -17,9 +17,9 @@ from crewscore.model.datasets import DATE_PARTS, KEY
 from crewscore.model.policy import OverdueRule
 from crewscore.operators.corrective import OVERDUE_INPUTS, may_become_overdue, overdue_filter
 from crewscore.operators.enrichment import backfill_week
-from crewscore.operators.exports import LINEAGE, RECORD, kept_rows
+from crewscore.operators.exports import LINEAGE, LOAD_ORDER, RECORD, kept_rows
 from crewscore.operators.joins import annotate, split_by_keys
-from crewscore.operators.patches import DATINGS, last_delivery, to_patches
+from crewscore.operators.patches import DATINGS, to_patches
 from crewscore.operators.upserts import upsert
 
 
@@ -73,8 +73,13 @@ def with_load_counts(facts: DataFrame, rows: DataFrame) -> DataFrame:
 
 def versions(findings: DataFrame, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each finding's ``columns`` as stored, where ``run_at`` is null, and after each run that has rows for it."""
-    last_cells = (last_delivery(name).dropFields("position").alias(name) for name in columns)
-    delivered = rows.groupBy(KEY, "run_at").agg(*last_cells)
+
+    def last_delivery(name: str) -> Column:
+        position = F.when(F.array_contains("file_columns", name), F.struct(*LOAD_ORDER))
+        return F.max_by(F.expr(f"struct({name} AS value)"), position).alias(name)
+
+    # Values are boxed in structs, so that a delivered null can be told from a column that did not come.
+    delivered = rows.groupBy(KEY, "run_at").agg(*map(last_delivery, columns))
     stored = findings.selectExpr(KEY, *(f"struct({name} AS value) AS {name}" for name in columns))
     so_far = f"OVER (PARTITION BY {KEY} ORDER BY run_at ROWS UNBOUNDED PRECEDING)"
     values = (f"(last({name}, true) {so_far}).value AS {name}" for name in columns)

@@ -23,8 +23,9 @@ def with_day_no(history: DataFrame) -> DataFrame:
     return history.withColumn("day_no", F.unix_date("week_start_date"))
 
 
-def is_red(bands: Bands = DEFAULT_BANDS) -> Column:
-    return F.col("ach_total") < bands.amber_from
+def is_red(bands: Bands = DEFAULT_BANDS, total: str = "ach_total") -> Column:
+    """Whether a total lies in the red band. Null for people who are exempt."""
+    return F.col(total) < bands.amber_from
 
 
 def achievement_rollup(history: DataFrame, bands: Bands = DEFAULT_BANDS) -> DataFrame:
@@ -74,14 +75,13 @@ def red_streaks(history: DataFrame, min_weeks: int = 3, bands: Bands = DEFAULT_B
     return runs.where(F.col("n_weeks") >= min_weeks).drop("run")
 
 
-def restatements(before: DataFrame, after: DataFrame, bands: Bands = DEFAULT_BANDS) -> DataFrame:
-    """The totals that differ between two histories of the same roster."""
-    old = before.selectExpr(*ROSTER_KEY, "ach_total AS old_total")
-    new = after.selectExpr(*ROSTER_KEY, "ach_total AS new_total")
-    old_total, new_total = F.col("old_total"), F.col("new_total")
-    return (
-        old.join(new, list(ROSTER_KEY))
-        .where(old_total != new_total)
-        .withColumn("total_change", new_total - old_total)
-        .withColumn("band_changed", achievement_band(old_total, bands) != achievement_band(new_total, bands))
+def restatements(rescored: DataFrame, bands: Bands = DEFAULT_BANDS) -> DataFrame:
+    """The rows of a rescored history whose total differs from their ``stored_total``."""
+    old, new = F.col("stored_total"), F.col("ach_total")
+    return rescored.where(old != new).select(
+        *ROSTER_KEY,
+        old.alias("old_total"),
+        new.alias("new_total"),
+        (new - old).alias("total_change"),
+        (achievement_band(old, bands) != achievement_band(new, bands)).alias("band_changed"),
     )

@@ -60,7 +60,7 @@ def load_activities(draft: Draft, listing: DataFrame, as_of: datetime, strict: b
     with _patches_by_dataset(rows) as patches:
 
         def stage(dataset: Dataset) -> None:
-            _stage(draft, dataset, patches[dataset], initial=draft.empty_like(patches[dataset]))
+            _stage(draft, dataset, patches[dataset])
 
         def promote(dataset: Dataset) -> None:
             _promote(draft, dataset, patches[dataset], upsert, _enrichment(draft, dataset, as_of))
@@ -99,12 +99,13 @@ def catch_up(warehouse: Warehouse, export_rows: DataFrame, runs_per_commit: int
             draft.progress[LOADED_THROUGH] = last.isoformat()
 
 
-def stage_exports(draft: Draft, export_rows: DataFrame) -> None:
-    """Upsert export rows into the staging tables, which start out as copies of the facts."""
+def stage_exports(draft: Draft, export_rows: DataFrame, start_from_facts: bool = True) -> None:
+    """Upsert export rows into the staging tables, which start out as copies of the facts or else empty."""
     with _patches_by_dataset(kept_rows(export_rows)) as patches:
 
         def stage(dataset: Dataset) -> None:
-            _stage(draft, dataset, patches[dataset], initial=draft.read_all_columns(dataset.table).drop(*_DERIVED))
+            initial = draft.read_all_columns(dataset.table).drop(*_DERIVED) if start_from_facts else None
+            _stage(draft, dataset, patches[dataset], initial)
 
         in_parallel(draft.spark, _per_dataset(stage))
 
@@ -151,7 +152,8 @@ def _load_runs(draft: Draft, export_rows: DataFrame, first_run: datetime) -> Non
         in_parallel(draft.spark, _per_dataset(promote))
 
 
-def _stage(draft: Draft, dataset: Dataset, patches: DataFrame, initial: DataFrame) -> None:
+def _stage(draft: Draft, dataset: Dataset, patches: DataFrame, initial: DataFrame | None = None) -> None:
+    initial = draft.empty_like(patches) if initial is None else initial
     change = partial(upsert, changes=patches, keys=[KEY])
     draft.merge(staging_table(dataset), patches.select(KEY), change, "loaded_at", initial)
 

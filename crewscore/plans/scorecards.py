@@ -51,10 +51,20 @@ def score_active_week(tables: Tables, policy: Policy = DEFAULT_POLICY) -> DataFr
     return score(active_week_actuals(tables).where(layer_scope(policy)), policy)
 
 
-def score_history(tables: Tables, policy: Policy = DEFAULT_POLICY, facts: DataFrame | None = None) -> DataFrame:
-    """The scorecard of every rostered week in one pass, from the stored facts unless others are given."""
-    actuals = weekly_actuals(flagged(tables, tables.facts() if facts is None else facts))
-    return score(attach_actuals(profiled_roster(tables).where(layer_scope(policy)), actuals), policy)
+def score_history(tables: Tables, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The scorecard of every rostered week, in one pass."""
+    return _score_weeks(tables, profiled_roster(tables).where(layer_scope(policy)), tables.facts(), policy)
+
+
+def rescore_history(tables: Tables, facts: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The history as other stacked ``facts`` would score it, with the ``stored_total`` of the stored ones."""
+    people = profiled_roster(tables).where(layer_scope(policy))
+    stored = _score_weeks(tables, people, tables.facts(), policy).withColumnRenamed("ach_total", "stored_total")
+    return _score_weeks(tables, stored.select(*people.columns, "stored_total"), facts, policy)
+
+
+def _score_weeks(tables: Tables, people: DataFrame, facts: DataFrame, policy: Policy) -> DataFrame:
+    return score(attach_actuals(people, weekly_actuals(flagged(tables, facts))), policy)
 
 
 def target_history(tables: Tables, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -70,5 +80,6 @@ def store_history(draft: Draft, policy: Policy = DEFAULT_POLICY, mondays: Collec
         draft.write(HISTORY_TABLE, score_history(draft, policy).select(*columns), by="week_start_date")
         return
     facts = draft.facts().where(F.col("week_key").isin([f"{monday:%G-W%V}" for monday in mondays]))
-    weeks = score_history(draft, policy, facts).where(F.col("week_start_date").isin(list(mondays)))
+    people = profiled_roster(draft).where(layer_scope(policy) & F.col("week_start_date").isin(list(mondays)))
+    weeks = _score_weeks(draft, people, facts, policy)
     draft.replace_periods(HISTORY_TABLE, weeks.select(*columns), "week_start_date", mondays)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crewscore.learning import overdue, profiles, red_weeks, subcategories
 from crewscore.model.datasets import KEY
 from crewscore.operators.enrichment import flag_tbc
-from crewscore.plans.scorecards import score_history
+from crewscore.plans.scorecards import rescore_history, score_history
 from crewscore.queries.standard import read
 from crewscore.sources.folders import Folder
 from crewscore.sources.tables import ParquetTables
@@ -27,8 +27,8 @@ def learn_red_week_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = ParquetTables(spark, data_dir)
     active_monday = tables.active_week().week_start_date
     tested_monday = active_monday and active_monday - timedelta(weeks=1)
-    midweek = score_history(tables, facts=tables.facts().where(red_weeks.known_midweek()))
-    return red_weeks.red_week_risk(score_history(tables), midweek, tested_monday, _model_path(spark))
+    midweek = rescore_history(tables, tables.facts().where(red_weeks.known_midweek()))
+    return red_weeks.red_week_risk(midweek, tested_monday, _model_path(spark))
 
 
 def learn_overdue_risk(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,7 +78,7 @@ def scorecard_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The past totals that will change once the pending exports are loaded."""
     tables = ParquetTables(spark, data_dir)
     loaded = facts_after_runs(tables.facts(), tables.read("export_rows"), (*actuals.CREDIT_INPUTS, *DATE_PARTS))
-    return trends.restatements(scorecards.score_history(tables), scorecards.score_history(tables, facts=loaded))
+    return trends.restatements(scorecards.rescore_history(tables, loaded))
 
 
 def policy_what_if(spark: SparkSession, data_dir: str) -> DataFrame:

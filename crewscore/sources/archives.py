@@ -97,35 +97,19 @@ def unreadable_archives(blocks: DataFrame) -> DataFrame:
 def parse_records(blocks: DataFrame) -> DataFrame:
     """Every record of the blocks, under plain column names and with declared types.
 
-    ``file_columns`` lists the columns that the record's file has. Cells under unknown headers are kept
+    ``file_columns`` lists the columns that the record's file has. Cells under undeclared headers are kept
     in a map.
     """
-    blocks = clean_headers(blocks).withColumns(_layout())
-
-    # Splitting a block before it is exploded keeps later filters from splitting each record again.
-    records = F.transform("records", lambda record: split_cells(record, F.col("separator")))
-    return blocks.select("*", F.posexplode(records).alias("offset", "cells")).select(
-        "archive_name",
-        "member_no",
-        "member_name",
-        F.expr("first_row_no + offset AS row_no"),
-        "dataset",
-        "file_columns",
-        *_typed_cells(),
-        F.transform_values("unknown", lambda _, index: cell_text("cells", index)).alias(EXTRAS),
-    )
+    laid_out = clean_headers(blocks).withColumns(_layout())
+    records = laid_out.select("*", _split_records())
+    row_no = F.expr("first_row_no + offset AS row_no")
+    return records.select("archive_name", "member_no", "member_name", row_no, "dataset", "file_columns", *_values())
 
 
 def clean_headers(members: DataFrame) -> DataFrame:
-    """Turn the ``header`` record into clean names, and add the ``columns`` they map to, null if unknown."""
-    names = F.transform(split_cells(F.col("header"), F.col("separator")), lambda name: clean_header(name))
-    members = members.withColumn("header", F.coalesce(names, F.array()))
-    header, dataset = F.col("header"), F.col("dataset")
-    aliased = [
-        F.when(dataset == d.name, alias_key(header, d.key_alias, d.key_header)) for d in DATASETS if d.key_alias
-    ]
-    members = members.withColumn("header", F.coalesce(*aliased, header))
-    return members.withColumn("columns", F.transform(header, lambda name: _declared_headers()[dataset][name]))
+    """Turn the ``header`` record into clean names, and add the ``columns`` they map to, null if undeclared."""
+    named = members.withColumn("header", _header_names()).withColumn("header", _aliased_header())
+    return named.withColumn("columns", _declared_columns())
 
 
 def _routed(listing: DataFrame) -> DataFrame:
@@ -145,22 +129,46 @@ def _unzip(listing: DataFrame, extract: Callable, fields: str) -> DataFrame:
 
 
 @cache
-def _declared_headers() -> Column:
+def _header_names() -> Column:
+    names = F.transform(split_cells(F.col("header"), F.col("separator")), lambda name: clean_header(name))
+    return F.coalesce(names, F.array())
+
+
+@cache
+def _aliased_header() -> Column:
+    header, dataset = F.col("header"), F.col("dataset")
+    aliased = (F.when(dataset == d.name, alias_key(header, d.key_alias, d.key_header)) for d in DATASETS if d.key_alias)
+    return F.coalesce(*aliased, header)
+
+
+@cache
+def _declared_columns() -> Column:
     by_header = (F.map_from_arrays(F.lit(list(d.headers)), F.lit(list(d.headers.values()))) for d in DATASETS)
-    return F.map_from_arrays(F.lit([d.name for d in DATASETS]), F.array(*by_header))
+    declared = F.map_from_arrays(F.lit([d.name for d in DATASETS]), F.array(*by_header))[F.col("dataset")]
+    return F.transform("header", lambda name: declared[name])
 
 
 @cache
 def _layout() -> dict[str, Column]:
-    unknown = F.array_distinct(F.filter("header", lambda _, index: F.isnull(F.get("columns", index))))
+    """Where each column stands. This is worked out once per block rather than once per record."""
+    undeclared = F.array_distinct(F.filter("header", lambda _, index: F.isnull(F.get("columns", index))))
+    indexes = F.transform(undeclared, lambda name: cell_index("header", name))
     return {
         "file_columns": F.sort_array(F.array_distinct(F.array_compact("columns"))),
-        "unknown": F.map_from_arrays(unknown, F.transform(unknown, lambda name: cell_index("header", name))),
+        "extra_indexes": F.map_from_arrays(undeclared, indexes),
         **{f"{column}_index": cell_index("columns", column) for column in _COLUMNS},
     }
 
 
 @cache
-def _typed_cells() -> list[Column]:
+def _split_records() -> Column:
+    # Splitting a block before it is exploded keeps later filters from splitting each record again.
+    records = F.transform("records", lambda record: split_cells(record, F.col("separator")))
+    return F.posexplode(records).alias("offset", "cells")
+
+
+@cache
+def _values() -> list[Column]:
     texts = {column: cell_text("cells", f"{column}_index") for column in _COLUMNS}
-    return [(cell_integer(text) if name in DATE_PARTS else text).alias(name) for name, text in texts.items()]
+    typed = [(cell_integer(text) if name in DATE_PARTS else text).alias(name) for name, text in texts.items()]
+    return [*typed, F.transform_values("extra_indexes", lambda _, index: cell_text("cells", index)).alias(EXTRAS)]

@@ -39,6 +39,10 @@ class Tables(ABC):
         """The rows of a table in which a column has a value. Null matches nothing."""
         return self.read_around(name, column, value).where(F.col(column) == F.lit(value))
 
+    def empty_like(self, frame: DataFrame) -> DataFrame:
+        """A table with the columns of a batch or stream, which the optimizer knows to be empty."""
+        return self.spark.read.schema(frame.schema).parquet().limit(0)
+
     def facts(self, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
         """The fact tables stacked into one, with a ``dataset`` column."""
         return stack({dataset: self.read(dataset.table) for dataset in datasets})

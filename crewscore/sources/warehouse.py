@@ -34,7 +34,7 @@ _COMMITS = "commits"
 
 @dataclass(frozen=True)
 class Refresh:
-    """How to ``derive`` some ``columns`` of a table from its other columns."""
+    """How to ``derive`` some ``columns`` of a table, among them the one by which it is kept in periods."""
 
     columns: Mapping[str, str]
     derive: Transform
@@ -65,10 +65,6 @@ class Snapshot(Tables):
     def read_all_columns(self, name: str) -> DataFrame:
         return self._read_periods(name) if self.holds(name) else self.seed.read_all_columns(name)
 
-    def empty_like(self, frame: DataFrame) -> DataFrame:
-        """A table with the columns of ``frame`` that the optimizer knows to be empty."""
-        return self.spark.read.schema(frame.schema).parquet().limit(0)
-
     def read_around(self, name: str, column: str, value: object) -> DataFrame:
         period = _period_of_value(value)
         if period and self.holds(name) and self._tables[name]["by"] == column:

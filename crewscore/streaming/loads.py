@@ -45,12 +45,13 @@ def follow_exports(warehouse: Warehouse, export_rows: DataFrame) -> StreamJob:
     The table remembers from which position in the feed each value came, so a row that arrives late
     overwrites only the values that are older than itself.
     """
+    kept = kept_rows(export_rows)
+    empty = warehouse.seed.empty_like(to_patches(kept, reopenable=True))
 
     def apply(draft: Draft, rows: DataFrame) -> None:
         def change(staging: DataFrame) -> DataFrame:
             return to_patches(reopen(staging).unionByName(rows), reopenable=True)
 
-        initial = draft.empty_like(to_patches(rows, reopenable=True))
-        draft.merge(LIVE_STAGING_TABLE, rows.select(*RECORD), change, "loaded_at", initial)
+        draft.merge(LIVE_STAGING_TABLE, rows.select(*RECORD), change, "loaded_at", initial=empty)
 
-    return StreamJob("exports", warehouse, kept_rows(export_rows), apply)
+    return StreamJob("exports", warehouse, kept, apply)
