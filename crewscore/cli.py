@@ -11,6 +11,8 @@ from crewscore.plans.facts import UNREADABLE_TABLE
 from crewscore.plans.roster import REJECTED_TABLE
 from crewscore.queries.index import QUERIES
 from crewscore.session import build_session
+from crewscore.sources.archives import archive_scan
+from crewscore.sources.sheets import combine_blocks
 from crewscore.sources.tables import ParquetTables
 from crewscore.sources.warehouse import Warehouse
 
@@ -29,6 +31,7 @@ def _parser() -> argparse.ArgumentParser:
     daily = commands.add_parser("daily", help="load the day's deliveries, score the week and write the reports")
     daily.add_argument("--tables", required=True, help="folder of the settings, attendance grid and seed tables")
     daily.add_argument("--drop", required=True, help="folder of ZIP archives to load")
+    daily.add_argument("--sheets", help="folder of <block>.zip workbooks, to load instead of the attendance grid")
     daily.add_argument("--warehouse", required=True, help="folder in which the job keeps its tables")
     daily.add_argument("--output", required=True, help="folder under which each run writes its reports")
     daily.add_argument("--company", required=True, help="whose corrective actions go on the overdue list")
@@ -49,14 +52,15 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _run_daily(options: argparse.Namespace) -> None:
-    seed = ParquetTables(build_session(), options.tables)
+    spark, as_of = build_session(), options.as_of or datetime.now().replace(microsecond=0)
+    seed = ParquetTables(spark, options.tables)
     style = ReportStyle(prefix=options.title, row_limit=options.rows)
     result = daily_run(
         Warehouse(options.warehouse, seed),
         options.drop,
-        seed.read("attendance_grid"),
+        combine_blocks(archive_scan(spark, options.sheets), as_of) if options.sheets else seed.read("attendance_grid"),
         options.output,
-        options.as_of or datetime.now().replace(microsecond=0),
+        as_of,
         RunSettings(OverdueRule(options.company), style=style, strict=options.strict),
     )
     for problems in (UNREADABLE_TABLE, REJECTED_TABLE):

@@ -7,9 +7,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crewscore.folders import checkpoint
 from crewscore.model.policy import INDICATORS
 from crewscore.model.schemas import ROSTER_KEY
-from crewscore.sources.folders import checkpoint
 
 PROFILE = tuple(f"{name}_ach" for name in INDICATORS)
 

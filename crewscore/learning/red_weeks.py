@@ -6,12 +6,12 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crewscore.folders import checkpoint
 from crewscore.functions.dates import creation_time, creation_week, date_literal
 from crewscore.learning.risk import learn_and_score
 from crewscore.model.policy import DEFAULT_POLICY, Policy
 from crewscore.model.schemas import DAYS, ROSTER_KEY
 from crewscore.operators.trends import calendar_weeks, is_red, with_day_no
-from crewscore.sources.folders import checkpoint
 
 DAYS_KNOWN = 3
 WEEKS_REMEMBERED = 8

@@ -5,7 +5,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewscore.sources.folders import checkpoint
+from crewscore.folders import checkpoint
 
 UNINFORMED_RISK = 0.5
 

@@ -8,8 +8,8 @@ the logarithm of the longest chain, and no step gathers a node's neighbours in o
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crewscore.folders import checkpoint
 from crewscore.operators.joins import spread_join
-from crewscore.sources.folders import checkpoint
 
 
 def identity_groups(roster: DataFrame) -> DataFrame:

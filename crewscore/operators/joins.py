@@ -19,6 +19,11 @@ def inline_rows(settings: DataFrame, limit: int = MAX_INLINE_ROWS) -> list[Row]
     return rows if len(rows) <= limit else None
 
 
+def shard_of(columns: Sequence[str]) -> Column:
+    """One of ``SHARDS`` numbers. It follows from the row, so a task that is run again deals alike."""
+    return F.pmod(F.hash(*columns), F.lit(SHARDS))
+
+
 def spread_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -28,7 +33,7 @@ def spread_join(
     it if it proves small. Otherwise both sides are plain shuffles, even if ``lookup`` was just
     aggregated, which is what adaptive execution needs to split an oversized shard further.
     """
-    dealt = rows.withColumn("_shard", F.pmod(F.hash(*spread_by), F.lit(SHARDS)))
+    dealt = rows.withColumn("_shard", shard_of(spread_by))
     repeated = lookup.withColumn("_shard", F.explode(F.sequence(F.lit(0), F.lit(SHARDS - 1))))
     return dealt.join(repeated, [*keys, "_shard"], how).drop("_shard")
 

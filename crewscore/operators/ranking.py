@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crewscore.sources.folders import checkpoint
+from crewscore.folders import checkpoint
 
 Order = Sequence[Column | str]
 

@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from crewscore.folders import checkpoint
 from crewscore.model.datasets import FINDING
 from crewscore.model.policy import DEFAULT_POLICY, DEFAULT_STYLE, OverdueRule, Policy, ReportStyle
 from crewscore.operators.corrective import overdue_actions, urgency_order
@@ -19,7 +20,6 @@ from crewscore.plans.roster import load_roster, read_workbooks
 from crewscore.plans.scorecards import score_active_week
 from crewscore.session import in_parallel
 from crewscore.sources.archives import archive_scan
-from crewscore.sources.folders import checkpoint
 from crewscore.sources.warehouse import Draft, Snapshot, Warehouse
 
 FACTS_MERGED = "facts merged"

@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crewscore.folders import checkpoint, materialized
 from crewscore.functions.dates import time_literal
 from crewscore.model.datasets import DATASETS, FINDING, KEY, Dataset
 from crewscore.operators.enrichment import (
@@ -28,7 +29,6 @@ from crewscore.operators.upserts import ensure_columns, upsert
 from crewscore.plans.strictness import refuse_any
 from crewscore.session import in_parallel
 from crewscore.sources.archives import parse_records, read_blocks, unreadable_archives
-from crewscore.sources.folders import checkpoint, materialized
 from crewscore.sources.tables import Tables, stack
 from crewscore.sources.warehouse import Draft, Refresh, Warehouse
 

@@ -6,12 +6,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crewscore.folders import Folder
 from crewscore.model.labels import OVERDUE_VIEW_LABELS, SCORECARD_VIEW_LABELS
 from crewscore.model.policy import DEFAULT_STYLE, ReportStyle
 from crewscore.operators.pages import page_parts
 from crewscore.operators.reports import delivery_manifest, label_columns
 from crewscore.session import in_parallel
-from crewscore.sources.folders import Folder
 from crewscore.sources.report_files import read_reports, report_folder, write_pages, write_reports
 
 SCORECARD = "scorecard"

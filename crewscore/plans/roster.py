@@ -6,12 +6,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crewscore.folders import checkpoint
 from crewscore.model.schemas import ROSTER_KEY
 from crewscore.operators.roster import attendance_days, not_superseded, roster_rows, roster_upsert
 from crewscore.operators.workbooks import check_workbooks, rejected_workbooks, sheet_rows
 from crewscore.plans.strictness import refuse_any
 from crewscore.session import in_parallel
-from crewscore.sources.folders import checkpoint
 from crewscore.sources.warehouse import Draft
 
 ROSTER_TABLE = "weekly_roster"

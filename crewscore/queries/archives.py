@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewscore.folders import checkpoint
 from crewscore.functions.dates import time_literal
 from crewscore.model.datasets import DATA_COLUMNS, EXTRAS, FACT_KEY, KEY
 from crewscore.operators.audits import MEMBER, header_drift, repeated_members
@@ -10,7 +11,6 @@ from crewscore.operators.exports import kept_rows
 from crewscore.operators.patches import to_patches
 from crewscore.queries.standard import AS_OF, drop_listing
 from crewscore.sources import archives
-from crewscore.sources.folders import checkpoint
 
 
 def archive_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

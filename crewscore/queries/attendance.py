@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crewscore.folders import checkpoint
 from crewscore.model.schemas import HEADER_MARKER, PERCENT_HEADER, ROSTER_KEY, SHEET_HEADERS
 from crewscore.operators import roster, workbooks
 from crewscore.operators.identity import identity_groups
@@ -10,7 +11,6 @@ from crewscore.operators.scoring import is_special, layer_scope
 from crewscore.plans import roster as roster_job
 from crewscore.plans.scorecards import profiled_roster
 from crewscore.queries.standard import SHEET_RANGE, after_job, read
-from crewscore.sources.folders import checkpoint
 from crewscore.sources.tables import ParquetTables
 
 

@@ -6,13 +6,13 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewscore.folders import Folder
 from crewscore.model.datasets import DATASETS
 from crewscore.operators.scoring import SCORECARD_COLUMNS
 from crewscore.plans import daily
 from crewscore.plans.publishing import SCORECARD
 from crewscore.plans.roster import ROSTER_TABLE
 from crewscore.queries.standard import AS_OF, OVERDUE_RULE, drop_folder, read, scratch_warehouse
-from crewscore.sources.folders import Folder
 from crewscore.sources.warehouse import Warehouse
 
 

@@ -5,12 +5,12 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewscore.folders import Folder
 from crewscore.learning import overdue, profiles, red_weeks, subcategories
 from crewscore.model.datasets import KEY
 from crewscore.operators.enrichment import flag_tbc
 from crewscore.plans.scorecards import rescore_history, score_history
 from crewscore.queries.standard import read
-from crewscore.sources.folders import Folder
 from crewscore.sources.tables import ParquetTables
 
 RECENT_FINDINGS_FROM = datetime(2024, 12, 16)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewscore.folders import Folder
 from crewscore.functions.display import report_slug
 from crewscore.model.policy import DEFAULT_STYLE
 from crewscore.operators import reports
@@ -13,7 +14,6 @@ from crewscore.operators.scoring import score
 from crewscore.plans import publishing
 from crewscore.plans.scorecards import active_week_actuals, score_active_week
 from crewscore.queries.standard import AS_OF, OVERDUE_RULE, read
-from crewscore.sources.folders import Folder
 from crewscore.sources.tables import ParquetTables
 
 

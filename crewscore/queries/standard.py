@@ -6,9 +6,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crewscore.folders import Folder
 from crewscore.model.policy import DEFAULT_POLICY, OverdueRule, Quota
 from crewscore.sources.archives import archive_scan, restore_drop_folder
-from crewscore.sources.folders import Folder
 from crewscore.sources.tables import ParquetTables
 from crewscore.sources.warehouse import Draft, Snapshot, Warehouse
 

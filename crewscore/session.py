@@ -1,7 +1,8 @@
 """Starting a Spark session, and running independent jobs on it side by side."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -9,8 +10,12 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# Left alone, Spark looks up the files of a micro-batch with one task for each of up to 10,000 files.
+FILE_LOOKUP_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "32"}
+
 # Tuning only. Results are the same in any session.
 SETTINGS = {
+    **FILE_LOOKUP_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -31,20 +36,23 @@ SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. Leave ``master`` out to take it from ``spark-submit``."""
     builder = SparkSession.builder.appName("crewscore").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def sibling_session(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
-    """A session like ``spark`` except for some settings, which leaves the caller's own untouched."""
-    sibling = spark.newSession()
-    inherited = sibling.conf.getAll
-    for name, value in {**spark.conf.getAll, **settings}.items():
-        if inherited.get(name) != value:
-            sibling.conf.set(name, value)
-    return sibling
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of a session for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def in_parallel(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:

@@ -5,6 +5,7 @@ archives and cut their members into blocks of records. The blocks are then sprea
 that one outsized archive is parsed by many tasks.
 """
 
+import re
 from collections.abc import Callable
 from functools import cache, partial
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from crewscore.folders import Folder
 from crewscore.functions.delimited import (
     alias_key,
     cell_index,
@@ -25,13 +27,12 @@ from crewscore.functions.delimited import (
 )
 from crewscore.functions.text import clean_header
 from crewscore.model.datasets import DATA_COLUMNS, DATASETS, DATE_PARTS, EXTRAS, KEY
-from crewscore.session import sibling_session
 from crewscore.sources import unzip
-from crewscore.sources.folders import Folder
 
 cloudpickle.register_pickle_by_value(unzip)
 
 _FILE_SOURCE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_HIDDEN_FILE = re.compile(r"\..*|_[^=]*|.*\._COPYING_")
 _IS_ARCHIVE = "endswith(path, '.zip')"
 _MEMBER = "member_no int, member_name string, separator string, header string"
 _COLUMNS = (KEY, *DATA_COLUMNS)
@@ -40,18 +41,20 @@ _COLUMNS = (KEY, *DATA_COLUMNS)
 def archive_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The listing of the files that lie directly in a drop folder."""
     folder = Folder(spark, str(folder)).qualified().path
-    listing = spark.read.format("binaryFile").load(folder).select("path", "length")
-    # Spark's file sources pass over empty files, but an upload cut off at its first byte must be reported.
+    scanned = spark.read.format("binaryFile").load(folder).select("path", "length")
+    # Spark passes over empty and hidden files, but an upload cut off at its first byte must be reported.
     files, path = unzip.locate(folder)
-    empty = [(f"{folder}/{file.base_name}", 0) for file in files.get_file_info(FileSelector(path)) if file.size == 0]
-    return listing.union(spark.createDataFrame(empty, listing.schema)) if empty else listing
+    passed_over = [
+        (f"{folder}/{file.base_name}", file.size)
+        for file in files.get_file_info(FileSelector(path))
+        if file.is_file and (file.size == 0 or _HIDDEN_FILE.fullmatch(file.base_name))
+    ]
+    return scanned.union(spark.createDataFrame(passed_over, scanned.schema)) if passed_over else scanned
 
 
 def archive_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """The listing of a drop folder as a stream, which shows each file once."""
-    # Left alone, Spark looks up the files of a micro-batch with one task for each of up to 10,000 files.
-    tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
-    reader = sibling_session(spark, tasks).readStream.format("binaryFile").schema(_FILE_SOURCE_SCHEMA)
+    """The listing of a drop folder as a stream, which shows each file once unless it is empty or hidden."""
+    reader = spark.readStream.format("binaryFile").schema(_FILE_SOURCE_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.load(str(folder)).select("path", "length")

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from crewscore.folders import Folder
 from crewscore.operators.patches import DELIVERED
-from crewscore.sources.folders import Folder
 
 SETTING_PREFIX = "spark.crewscore.database."
 

@@ -31,7 +31,10 @@ IN_MEMORY_BYTES = 32 << 20
 
 _NOT_IN_CP1252 = b"\x81\x8d\x8f\x90\x9d"
 _FIRST_CELL = rf"(?:\r?\n)*+(?:{QUOTED})?+"
-_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, RuntimeError, ValueError)
+
+# What the zipfile module and its codecs raise on bytes that they cannot unpack.
+_FORMAT_ERRORS = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error)
+_DAMAGE = (*_FORMAT_ERRORS, EOFError, OverflowError, RuntimeError, ValueError)
 
 
 class Member(NamedTuple):
@@ -80,7 +83,7 @@ class Archive:
 
 
 class CsvText:
-    """A CSV text's dialect and header record, and its data records in ``blocks`` of bounded size."""
+    """A CSV text's dialect and header record, and its data records in one or more ``blocks`` of bounded size."""
 
     def __init__(self, chunks: Iterator[str]):
         start = next(chunks, "")
@@ -92,7 +95,7 @@ class CsvText:
         self.separator = next(splitting, ",")
         blocks = self._records(chain([start], chunks))
         self.header, *rest = next(blocks, [None])
-        self.blocks = filter(None, chain([rest], blocks))
+        self.blocks = chain([rest], blocks)
 
     def _records(self, chunks: Iterator[str]) -> Iterator[list[str]]:
         record = re.compile(rf'(?:[^"\r\n]++|(?<![^{self.separator}\n]){QUOTED}|"|\r(?!\n))++')

@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from crewscore.operators.joins import near_keys, split_by_keys
+from crewscore.folders import Folder
+from crewscore.functions.text import quoted
+from crewscore.operators.joins import near_keys, shard_of, split_by_keys
 from crewscore.operators.upserts import ensure_columns
-from crewscore.sources.folders import Folder
 from crewscore.sources.tables import Tables
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -114,7 +115,7 @@ class Draft(Snapshot):
         """
 
         def affected(stored: DataFrame) -> DataFrame:
-            matching = near_keys(stored, keys).join(keys, keys.columns, "left_semi").select(by)
+            matching = near_keys(stored, keys).join(keys.distinct(), keys.columns, "left_semi").select(by)
             return matching.union(refresh.outdated(stored).select(by)) if refresh else matching
 
         stored, kept = self._open(name, by, affected, initial)
@@ -201,10 +202,12 @@ def _manifest_name(version: int) -> str:
 
 
 def _clustered(frame: DataFrame, by: str | None) -> DataFrame:
-    """Gather each period's rows, so that a light one gets one file and a heavy one several tasks."""
+    """Gather each period's rows in a few shards, so that it gets neither one task nor a file from every task."""
     if by is None:
         return frame
-    return frame.withColumn(_PERIOD, _period_of(frame, by)).hint("rebalance", _PERIOD).drop(_PERIOD)
+    texts = [quoted(name) for name, kind in frame.dtypes if kind == "string"]
+    placed = frame.withColumns({_PERIOD: _period_of(frame, by), "_shard": shard_of([by, *texts])})
+    return placed.hint("rebalance", _PERIOD, "_shard").drop(_PERIOD, "_shard")
 
 
 def _period_of(frame: DataFrame, column: str) -> Column:

@@ -12,10 +12,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewscore.folders import Folder
 from crewscore.functions.dates import time_literal
 from crewscore.session import in_parallel
 from crewscore.sources.archives import archive_stream, restore_drop_folder
-from crewscore.sources.folders import Folder
 from crewscore.sources.warehouse import Snapshot
 from crewscore.streaming.runner import StreamJob, table_stream
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from crewscore.model.schemas import SCHEMAS
+from crewscore.session import FILE_LOOKUP_SETTINGS, configured
 from crewscore.sources.warehouse import Draft, Snapshot, Warehouse
 
 _BEFORE_FIRST_BATCH = -1
@@ -40,7 +41,8 @@ class StreamJob:
 
     def drain(self) -> Snapshot:
         """Process what has arrived since the last stop, stop again, and return the tables."""
-        self._start(availableNow=True).awaitTermination()
+        with configured(self.source.sparkSession, FILE_LOOKUP_SETTINGS):
+            self._start(availableNow=True).awaitTermination()
         tables = self.warehouse.snapshot()
         if self.name in tables.progress:
             return tables

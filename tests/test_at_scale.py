@@ -15,8 +15,9 @@ from crewscore.operators.ranking import number_rows, top_n
 from crewscore.plans.scorecards import score_active_week
 from crewscore.queries import loading_sql
 from crewscore.queries.index import QUERIES
+from crewscore.session import configured
 from crewscore.sources.tables import ParquetTables
-from tests.support import AS_OF, assert_same_rows, frame, run_sql, settings, tuples
+from tests.support import AS_OF, assert_same_rows, frame, run_sql, tuples
 
 LIKE_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -26,7 +27,7 @@ LIKE_A_CLUSTER = {
 
 @pytest.fixture(autouse=True)
 def like_a_cluster(spark):
-    with settings(spark, LIKE_A_CLUSTER):
+    with configured(spark, LIKE_A_CLUSTER):
         yield
 
 
