@@ -2,6 +2,7 @@
 
 Spark's JDBC writer can only append, and commits task by task. So executors upload changes in parallel
 to a table of their own, and one standard ``MERGE`` statement then applies all of them or none.
+Uploads are read with ``DISTINCT``, because a task that is lost just after its commit uploads again.
 """
 
 import uuid
@@ -68,16 +69,25 @@ class KeyedTable:
     schema: StructType
     key: str
 
-    def create(self) -> None:
-        """Create the table, which must not exist."""
-        primary_key = f"PRIMARY KEY ({_listed([self.key, _KEY_HASH])})"
-        self._execute(f"CREATE TABLE {self.name} ({self._definitions(self.schema.names)}, {primary_key})")
+    def create(self, rows: DataFrame) -> None:
+        """Create the table with its first rows. The key is indexed afterwards, which is much quicker."""
+        columns = self._columns_of(rows)
+        with self._uploaded(rows, columns) as upload:
+            self._commit(
+                f"CREATE TABLE {self.name} ({self._definitions(self.schema.names)})",
+                f"INSERT INTO {self.name} ({_listed([*self._keys, *columns])}) "
+                f"SELECT DISTINCT {self._inserted_values(columns)} FROM {upload} s",
+                f"ALTER TABLE {self.name} ADD PRIMARY KEY ({_listed(self._keys)})",
+            )
 
     def upsert(self, changes: DataFrame) -> None:
         """Insert new keys and overwrite matching ones. Of a patch, only the delivered columns count."""
-        columns = [name for name in self.schema.names if name != self.key and name in changes.columns]
-        with self._uploaded(changes, columns) as source:
-            self._execute(self._merge_statement(source, columns))
+        columns = self._columns_of(changes)
+        with self._uploaded(changes, columns) as upload, self._work_table(columns) as distinct:
+            self._commit(
+                f"INSERT INTO {distinct} SELECT DISTINCT * FROM {upload}",
+                self._merge_statement(distinct, columns),
+            )
 
     def read(self) -> DataFrame:
         """The table, read over several connections."""
@@ -92,23 +102,31 @@ class KeyedTable:
         )
         return rows.select(*self.schema.names)
 
+    @property
+    def _keys(self) -> list[str]:
+        return [self.key, _KEY_HASH]
+
+    def _columns_of(self, changes: DataFrame) -> list[str]:
+        return [name for name in self.schema.names if name != self.key and name in changes.columns]
+
+    @contextmanager
+    def _work_table(self, columns: Sequence[str]) -> Iterator[str]:
+        """A new table for encoded changes, which is dropped afterwards."""
+        name = f"{self.name}_{uuid.uuid4().hex[:12]}"
+        actions = "".join(f", {_action(column)} INTEGER" for column in columns)
+        self._commit(f"CREATE TABLE {name} ({self._definitions([self.key, *columns])}{actions})")
+        try:
+            yield name
+        finally:
+            self._commit(f"DROP TABLE {name}")
+
     @contextmanager
     def _uploaded(self, changes: DataFrame, columns: Sequence[str]) -> Iterator[str]:
-        """A table that holds each change once, and is dropped afterwards."""
-        actions = "".join(f", {_quoted(f'{name}_action')} INTEGER" for name in columns)
-        definitions = self._definitions([self.key, *columns]) + actions
-        with self._work_table(definitions) as upload:
-            writer = self._encode(changes, columns).write.options(
-                batchsize=10_000, numPartitions=self.database.max_connections
-            )
+        with self._work_table(columns) as upload:
+            options = {"batchsize": 10_000, "numPartitions": self.database.max_connections}
+            writer = self._encode(changes, columns).write.options(**options)
             writer.jdbc(self.database.url, upload, "append", dict(self.database.properties))
-            # A task whose executor is lost just after its commit runs again, and uploads its rows twice.
-            if not self._finds(f"SELECT 1 FROM {upload} GROUP BY {_listed([self.key, _KEY_HASH])} HAVING COUNT(*) > 1"):
-                yield upload
-                return
-            with self._work_table(definitions) as distinct:
-                self._execute(f"INSERT INTO {distinct} SELECT DISTINCT * FROM {upload}")
-                yield distinct
+            yield upload
 
     def _encode(self, changes: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Give each value an action. Text is never null here, as Spark cannot bind that for every database."""
@@ -124,46 +142,41 @@ class KeyedTable:
 
         return changes.select(self.key, F.hash(self.key).alias(_KEY_HASH), *map(value, columns), *map(action, columns))
 
-    def _merge_statement(self, source: str, columns: Sequence[str]) -> str:
-        def new_value(name: str, otherwise: str = "") -> str:
-            return f"CASE WHEN s.{_quoted(f'{name}_action')} = {_SET} THEN s.{_quoted(name)} {otherwise} END"
-
-        def assignment(name: str) -> str:
-            keep = f"WHEN s.{_quoted(f'{name}_action')} = {_KEEP} THEN t.{_quoted(name)}"
-            return f"{_quoted(name)} = {new_value(name, keep)}"
+    def _inserted_values(self, columns: Sequence[str]) -> str:
+        values = (f"CASE WHEN s.{_action(name)} = {_SET} THEN s.{_quoted(name)} END" for name in columns)
+        return ", ".join([*(f"s.{_quoted(key)}" for key in self._keys), *values])
 
-        keys = [_quoted(self.key), _quoted(_KEY_HASH)]
+    def _merge_statement(self, source: str, columns: Sequence[str]) -> str:
+        same_key = " AND ".join(f"t.{key} = s.{key}" for key in map(_quoted, self._keys))
+        assignments = ", ".join(
+            f"{_quoted(name)} = CASE WHEN s.{_action(name)} = {_SET} THEN s.{_quoted(name)} "
+            f"WHEN s.{_action(name)} = {_KEEP} THEN t.{_quoted(name)} END"
+            for name in columns
+        )
         return (
-            f"MERGE INTO {self.name} t USING {source} s ON {' AND '.join(f't.{key} = s.{key}' for key in keys)} "
-            f"WHEN MATCHED THEN UPDATE SET {', '.join(map(assignment, columns))} "
-            f"WHEN NOT MATCHED THEN INSERT ({_listed([self.key, _KEY_HASH, *columns])}) "
-            f"VALUES ({', '.join([*(f's.{key}' for key in keys), *map(new_value, columns)])})"
+            f"MERGE INTO {self.name} t USING {source} s ON {same_key} "
+            f"WHEN MATCHED THEN UPDATE SET {assignments} "
+            f"WHEN NOT MATCHED THEN INSERT ({_listed([*self._keys, *columns])}) "
+            f"VALUES ({self._inserted_values(columns)})"
         )
 
     def _definitions(self, columns: Sequence[str]) -> str:
         types = {**_SQL_TYPES, "string": self.database.text_type}
-        declared = (
-            f"{_quoted(name)} {types[self.schema[name].dataType.simpleString()]}{' NOT NULL' * (name == self.key)}"
-            for name in columns
-        )
-        return f"{', '.join(declared)}, {_quoted(_KEY_HASH)} INTEGER NOT NULL"
+        declared = {name: types[self.schema[name].dataType.simpleString()] for name in columns}
+        declared |= {self.key: f"{self.database.text_type} NOT NULL", _KEY_HASH: "INTEGER NOT NULL"}
+        return ", ".join(f"{_quoted(name)} {kind}" for name, kind in declared.items())
 
-    @contextmanager
-    def _work_table(self, definitions: str) -> Iterator[str]:
-        name = f"{self.name}_{uuid.uuid4().hex[:12]}"
-        self._execute(f"CREATE TABLE {name} ({definitions})")
-        try:
-            yield name
-        finally:
-            self._execute(f"DROP TABLE {name}")
-
-    def _execute(self, statement: str) -> None:
+    def _commit(self, *statements: str) -> None:
+        """Run statements as one transaction."""
         with closing(self._connect()) as connection:
-            connection.createStatement().executeUpdate(statement)
-
-    def _finds(self, query: str) -> bool:
-        with closing(self._connect()) as connection, closing(connection.createStatement()) as statement:
-            return statement.executeQuery(query).next()
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+            except BaseException:
+                connection.rollback()
+                raise
+            connection.commit()
 
     def _connect(self):
         java = self.spark._jvm.java
@@ -177,5 +190,9 @@ def _quoted(column: str) -> str:
     return '"' + column.replace('"', '""') + '"'
 
 
+def _action(column: str) -> str:
+    return _quoted(f"{column}_action")
+
+
 def _listed(columns: Sequence[str]) -> str:
     return ", ".join(map(_quoted, columns))

@@ -48,7 +48,7 @@ def empty_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["medium_dir", "odd_dir", "empty_dir"])
+@pytest.fixture(scope="module", params=["medium_dir", "odd_dir", "empty_dir"])
 def any_dir(request) -> str:
     return request.getfixturevalue(request.param)
 

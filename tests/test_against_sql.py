@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -20,9 +21,22 @@ def sql_beside(query) -> str | None:
 STATEMENTS = {name: sql for name, query in QUERIES.items() if (sql := sql_beside(query))}
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_agrees_with_its_sql(spark, any_dir, name):
-    expected = run_sql(any_dir, STATEMENTS[name])
-    result = QUERIES[name](spark, any_dir)
+def compare(spark, folder: str, name: str) -> None:
+    expected = run_sql(folder, STATEMENTS[name])
+    result = QUERIES[name](spark, folder)
     assert result.schema.simpleString() == from_arrow_schema(expected.schema, prefer_timestamp_ntz=True).simpleString()
     assert_same_rows(result, expected.to_pylist())
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, any_dir, request):
+    """The selected comparisons, run a few at a time, since one small query leaves most cores idle."""
+    selected = (test.callspec.params["name"] for test in request.session.items if test.module is request.module)
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, spark, any_dir, name) for name in dict.fromkeys(selected)}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_agrees_with_its_sql(comparisons, name):
+    comparisons[name].result()

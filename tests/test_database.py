@@ -14,8 +14,7 @@ ROWS = [("007", "", None), ("7", None, 1), ("7 ", " padded ", 2)]
 @pytest.fixture
 def notes(spark) -> KeyedTable:
     notes = KeyedTable(spark, Database.embedded(spark), "notes", StructType.fromDDL(SCHEMA), "record_id")
-    notes.create()
-    notes.upsert(frame(spark, SCHEMA, ROWS))
+    notes.create(frame(spark, SCHEMA, ROWS + ROWS[:1]))
     return notes
 
 
@@ -26,7 +25,7 @@ def test_rows_uploaded_twice_by_a_retried_task_count_once(spark, notes):
 
 
 def test_a_failed_upsert_changes_nothing_and_leaves_no_work_table(spark, notes):
-    notes._execute('ALTER TABLE notes ADD CHECK ("amount" < 100)')
+    notes._commit('ALTER TABLE notes ADD CHECK ("amount" < 100)')
     with pytest.raises(Py4JJavaError, match="check constraint"):
         notes.upsert(frame(spark, SCHEMA, [("7", "fine", 5), ("8", "fine", 6), ("9", "too much", 100)]))
     assert tuples(notes.read()) == ROWS
