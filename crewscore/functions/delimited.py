@@ -13,7 +13,7 @@ _QUOTED_CELL = '(?s)^"((?:[^"]++|"")*+)"?(.*)'
 def route_dataset(
     archive_name: Column | str, rules: Sequence[Dataset] = ROUTING_ORDER, default: Dataset = FINDING
 ) -> Column:
-    """The dataset that an archive holds, judging by its name. The first rule that matches wins."""
+    """The dataset that an archive holds, going by its name. The first rule that matches wins."""
     name = F.lower(archive_name)
     matches = [F.when(name.contains(word), rule.name) for rule in rules for word in rule.archive_words]
     return F.coalesce(*matches, F.lit(default.name))

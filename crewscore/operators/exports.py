@@ -38,7 +38,7 @@ def _verdict() -> Column:
     return F.when(wrong_role, "wrong_role").when(F.isnull(KEY), "blank_key").otherwise("kept")
 
 
-def judge_rows(rows: DataFrame) -> DataFrame:
+def screen_rows(rows: DataFrame) -> DataFrame:
     """Clean each row's key and give it a ``verdict``: ``wrong_role``, ``blank_key`` or ``kept``.
 
     The role is checked only in files that have it, and is upper-cased but not trimmed.
@@ -48,7 +48,7 @@ def judge_rows(rows: DataFrame) -> DataFrame:
 
 def kept_rows(rows: DataFrame) -> DataFrame:
     """The rows that may be loaded, under their cleaned keys."""
-    return judge_rows(rows).where("verdict = 'kept'").drop("verdict")
+    return screen_rows(rows).where("verdict = 'kept'").drop("verdict")
 
 
 def rows_of(rows: DataFrame, dataset: Dataset) -> DataFrame:
@@ -57,7 +57,7 @@ def rows_of(rows: DataFrame, dataset: Dataset) -> DataFrame:
 
 
 def narrow_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Export rows with only some data columns, and all that is needed to judge and order them."""
+    """Export rows with only some data columns, and all that is needed to screen and order them."""
     needed = (*LOAD_ORDER, "member_name", *FACT_KEY, "file_columns", "observer_role", *columns)
     return rows.select(*dict.fromkeys(needed))
 
@@ -88,8 +88,8 @@ def latest_rows(rows: DataFrame) -> DataFrame:
 
 def reconcile(rows: DataFrame, facts: DataFrame) -> DataFrame:
     """Account for every row of every file as rejected, repeated within the file, inserted or updated."""
-    judged = judge_rows(rows).withColumn(KEY, F.expr(f"IF(verdict = 'kept', {KEY}, NULL)"))
-    per_key = judged.groupBy(*FILE, *FACT_KEY, "verdict").agg(F.count("*").alias("n"))
+    screened = screen_rows(rows).withColumn(KEY, F.expr(f"IF(verdict = 'kept', {KEY}, NULL)"))
+    per_key = screened.groupBy(*FILE, *FACT_KEY, "verdict").agg(F.count("*").alias("n"))
     per_file = per_key.groupBy(*FILE).agg(
         F.expr("sum(n) AS n_read"),
         F.expr("sum(IF(verdict = 'wrong_role', n, 0)) AS n_wrong_role"),

@@ -88,18 +88,22 @@ def versions(findings: DataFrame, rows: DataFrame, columns: Sequence[str]) -> Da
 
 def status_history(findings: DataFrame, rows: DataFrame) -> DataFrame:
     """The spells that each finding spent in a status. The stored status has no ``valid_from``."""
-    timeline = versions(findings, rows.where(F.array_contains("file_columns", "status")), ["status"])
+    with_status = rows.where(F.array_contains("file_columns", "status"))
+    near, far = split_by_keys(findings, with_status.select(KEY))
+    status = normalize_label("status").alias("status")
     in_time = Window.partitionBy(KEY).orderBy("valid_from")
-    timeline = timeline.select(KEY, F.col("run_at").alias("valid_from"), normalize_label("status").alias("status"))
+
+    timeline = versions(near, with_status, ["status"]).select(KEY, status, F.col("run_at").alias("valid_from"))
     boxed = F.struct("status")
     changes = timeline.withColumn("is_new", ~boxed.eqNullSafe(F.lag(boxed).over(in_time))).where("is_new")
-    return changes.select(
+    spells = changes.select(
         KEY,
         F.row_number().over(in_time).alias("version_no"),
         "status",
         "valid_from",
         F.lead("valid_from").over(in_time).alias("valid_to"),
     )
+    return spells.unionByName(far.select(KEY, F.lit(1).alias("version_no"), status), allowMissingColumns=True)
 
 
 def overdue_alerts(

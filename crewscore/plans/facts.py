@@ -153,7 +153,7 @@ def _load_runs(draft: Draft, export_rows: DataFrame, first_run: datetime) -> Non
 
 
 def _stage(draft: Draft, dataset: Dataset, patches: DataFrame, initial: DataFrame | None = None) -> None:
-    initial = draft.empty_like(patches) if initial is None else initial
+    initial = draft.empty(patches.schema) if initial is None else initial
     change = partial(upsert, changes=patches, keys=[KEY])
     draft.merge(staging_table(dataset), patches.select(KEY), change, "loaded_at", initial)
 

@@ -16,7 +16,7 @@ from crewscore.queries.shared_sql import (
 
 CLEAN_EXPORT_ROWS = f"""
 WITH {KEPT_ROWS}
-SELECT run_at, archive_name, member_no, row_no, dataset, record_id, person_id, verdict FROM judged
+SELECT run_at, archive_name, member_no, row_no, dataset, record_id, person_id, verdict FROM screened
 """
 
 LATEST_EXPORT_ROWS = f"""
@@ -34,7 +34,7 @@ WITH {FACTS}, {KEPT_ROWS}, fates AS (
         WHEN is_stored OR rank() OVER (PARTITION BY verdict, dataset, record_id
             ORDER BY run_at, archive_name, member_no) > 1 THEN 'updated'
         ELSE 'inserted' END AS fate
-    FROM judged LEFT JOIN (SELECT dataset, record_id, true AS is_stored FROM facts) USING (dataset, record_id)
+    FROM screened LEFT JOIN (SELECT dataset, record_id, true AS is_stored FROM facts) USING (dataset, record_id)
 )
 SELECT run_at, archive_name, member_no, count(*) AS n_read,
     {each(count("fate = '@'") + " AS n_@", ["wrong_role", "blank_key", "repeated", "inserted", "updated"])}

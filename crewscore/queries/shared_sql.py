@@ -92,7 +92,7 @@ PROFILED_ROSTER = f"""profiled AS (
     FROM (SELECT *, {LAYER_NUM} AS layer_num, {PRESENT} AS p FROM weekly_roster)
 )"""
 
-KEPT_ROWS = f"""judged AS (
+KEPT_ROWS = f"""screened AS (
     SELECT *, CASE
         WHEN dataset = 'oak' AND list_contains(file_columns, 'observer_role')
             AND upper(observer_role) IS DISTINCT FROM 'OBSERVER' THEN 'wrong_role'
@@ -102,7 +102,7 @@ KEPT_ROWS = f"""judged AS (
 ), kept AS (
     SELECT *, strftime(run_at, '%Y%m%d_%H%M%S') AS batch_id,
         archive_name || '::' || member_name AS source_file, run_at AS loaded_at
-    FROM judged WHERE verdict = 'kept'
+    FROM screened WHERE verdict = 'kept'
 )"""
 
 # Aggregates for the last delivered value of each data column.

@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from crewscore.model.datasets import DATASETS, Dataset
 from crewscore.model.schemas import SCHEMAS
@@ -39,9 +40,9 @@ class Tables(ABC):
         """The rows of a table in which a column has a value. Null matches nothing."""
         return self.read_around(name, column, value).where(F.col(column) == F.lit(value))
 
-    def empty_like(self, frame: DataFrame) -> DataFrame:
-        """A table with the columns of a batch or stream, which the optimizer knows to be empty."""
-        return self.spark.read.schema(frame.schema).parquet().limit(0)
+    def empty(self, schema: StructType) -> DataFrame:
+        """A table that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
+        return self.spark.createDataFrame([], schema).limit(0)
 
     def facts(self, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
         """The fact tables stacked into one, with a ``dataset`` column."""

@@ -76,7 +76,8 @@ class Snapshot(Tables):
         table = self._tables[name]
         schema = StructType.fromJson(table["schema"])
         folders = [folder for period, folder in table["folders"] if periods is None or period in periods]
-        return self.spark.read.schema(schema).parquet(*((self.root / folder).path for folder in folders))
+        paths = [(self.root / folder).path for folder in folders]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.empty(schema)
 
 
 class Draft(Snapshot):

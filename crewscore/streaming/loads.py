@@ -46,7 +46,7 @@ def follow_exports(warehouse: Warehouse, export_rows: DataFrame) -> StreamJob:
     overwrites only the values that are older than itself.
     """
     kept = kept_rows(export_rows)
-    empty = warehouse.seed.empty_like(to_patches(kept, reopenable=True))
+    empty = warehouse.seed.empty(to_patches(kept, reopenable=True).schema)
 
     def apply(draft: Draft, rows: DataFrame) -> None:
         def change(staging: DataFrame) -> DataFrame:

@@ -52,7 +52,7 @@ def follow_weekly_actuals(warehouse: Warehouse, facts: DataFrame) -> StreamJob:
 
     def apply(draft: Draft, changed: DataFrame) -> None:
         change = partial(upsert, changes=changed, keys=WEEK_AND_PERSON)
-        draft.merge(ACTUALS_TABLE, changed.select(*WEEK_AND_PERSON), change, "week_key", draft.empty_like(changed))
+        draft.merge(ACTUALS_TABLE, changed.select(*WEEK_AND_PERSON), change, "week_key", draft.empty(changed.schema))
 
     return StreamJob(ACTUALS_TABLE, warehouse, weekly_actuals(dated).drop("n_facts"), apply, "update")
 
@@ -111,6 +111,6 @@ def follow_arrivals(warehouse: Warehouse, export_rows: DataFrame) -> StreamJob:
         def change(seen: DataFrame) -> DataFrame:
             return first_arrivals(seen.unionByName(new))
 
-        draft.merge(ARRIVALS_TABLE, keys, change, "run_at", draft.empty_like(new))
+        draft.merge(ARRIVALS_TABLE, keys, change, "run_at", draft.empty(new.schema))
 
     return StreamJob(ARRIVALS_TABLE, warehouse, with_creation_time(kept_rows(export_rows)), apply)

@@ -47,7 +47,7 @@ class StreamJob:
         if self.name in tables.progress:
             return tables
         # Nothing has ever arrived, but readers should find the job's tables all the same.
-        self._commit(tables.empty_like(self.source), _BEFORE_FIRST_BATCH)
+        self._commit(tables.empty(self.source.schema), _BEFORE_FIRST_BATCH)
         return self.warehouse.snapshot()
 
     def _start(self, **trigger) -> StreamingQuery:
