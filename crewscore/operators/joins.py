@@ -45,6 +45,8 @@ def split_by_keys(stored: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFr
     Bloom filter of bounded size. It lets about 1% of the other rows through at ten million keys, and ever
     more beyond that, which costs time but never changes a result.
     """
+    if not set(keys.dtypes) <= set(stored.dtypes):
+        raise TypeError(f"the keys {keys.dtypes} must have the same types in the stored table, or they hash apart")
     digest = f"xxhash64({', '.join(keys.columns)})"
     word = f"shiftrightunsigned({digest}, {64 - KEY_FILTER_LOG2_WORDS}) AS _word"
     bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {offset}) & 63))" for offset in (0, 6, 12))

@@ -37,7 +37,7 @@ def profile_roster(roster: DataFrame, allow_list: DataFrame) -> DataFrame:
 
 def layer_scope(policy: Policy = DEFAULT_POLICY) -> Column:
     """Whether the layer of a profiled roster row is one that the policy scores. Never null."""
-    return F.coalesce(F.col("layer_num").between(1, policy.top_layer), F.lit(False))
+    return F.coalesce(F.col("layer_num").isin(*range(1, policy.top_layer + 1)), F.lit(False))
 
 
 def is_special(policy: Policy = DEFAULT_POLICY) -> Column:

@@ -24,7 +24,8 @@ def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFr
     """Insert new keys and overwrite matching ones, even with nulls. Keys must be unique on both sides.
 
     Columns that ``changes`` lacks keep their values, as do those that a patch has not ``delivered``.
-    Unknown export columns are merged header by header.
+    Those flags are themselves stored only if the target has a column for them, as staging tables do.
+    Undeclared export columns are merged header by header.
     """
     schema, stored_columns = changes.schema, target.columns
     optional = schema[DELIVERED].dataType.names if DELIVERED in schema.names else ()
@@ -55,13 +56,12 @@ def with_outcomes(after: DataFrame, before: DataFrame, changes: DataFrame, keys:
 
 def change_feed(facts: DataFrame, rows: DataFrame) -> DataFrame:
     """Each value of the stacked facts that kept export rows would change, with its old and new text."""
+
+    def change_of(name: str) -> Column:
+        differs = f"patch.{DELIVERED}.{name} AND stored.{name} IS DISTINCT FROM patch.{name}"
+        texts = f"'{name}' AS column_name, string(stored.{name}) AS old_value, string(patch.{name}) AS new_value"
+        return F.expr(f"IF({differs}, struct({texts}), NULL)")
+
     stored = near_keys(facts, rows.select(*RECORD)).alias("stored")
-    differs = "patch.{1}.{0} AND stored.{0} IS DISTINCT FROM patch.{0}"
-    changes = ", ".join(
-        f"IF({differs.format(name, DELIVERED)}, array('{name}', string(stored.{name}), string(patch.{name})), NULL)"
-        for name in DATA_COLUMNS
-    )
     compared = stored.join(to_patches(rows).alias("patch"), list(RECORD))
-    return compared.selectExpr(*FACT_KEY, f"explode(array_compact(array({changes}))) AS change").selectExpr(
-        *FACT_KEY, "change[0] AS column_name", "change[1] AS old_value", "change[2] AS new_value"
-    )
+    return compared.select(*FACT_KEY, F.inline(F.array_compact(F.array(*map(change_of, DATA_COLUMNS)))))

@@ -86,7 +86,7 @@ def catch_up(warehouse: Warehouse, export_rows: DataFrame, runs_per_commit: int
     """Load the runs that are later than the last one loaded, as if each had been loaded on its day.
 
     Several runs are merged in one pass and committed together with the time of the last, so a stopped
-    catch-up goes on from its last commit.
+    catch-up goes on from its last commit. Flags and ages are left for ``refresh_findings`` or the next load.
     """
     run_at, loaded_through = F.col("run_at"), warehouse.snapshot().progress.get(LOADED_THROUGH)
     if loaded_through:

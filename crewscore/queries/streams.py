@@ -44,8 +44,9 @@ def stream_weekly_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay.in_scratch(spark)
     streams = replay.tables({d.table: read(spark, data_dir, d.table) for d in DATASETS}, replay.shuffled(KEY))
     facts = stack({dataset: streams[dataset.table] for dataset in DATASETS})
-    tables = replay.run(monitors.follow_weekly_actuals(scratch_warehouse(spark, data_dir), facts))
-    return tables.read(monitors.ACTUALS_TABLE)
+    one_per_core = spark.sparkContext.defaultParallelism
+    job = monitors.follow_weekly_actuals(scratch_warehouse(spark, data_dir), facts, state_partitions=one_per_core)
+    return replay.run(job).read(monitors.ACTUALS_TABLE)
 
 
 def stream_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,7 @@ ARRIVALS_TABLE = "first_arrivals"
 _WATCHED_TABLE = "watched_findings"
 
 
-def follow_weekly_actuals(warehouse: Warehouse, facts: DataFrame) -> StreamJob:
+def follow_weekly_actuals(warehouse: Warehouse, facts: DataFrame, state_partitions: int | None = None) -> StreamJob:
     """Keep each person's weekly counts from a stream of stacked facts, which may come in any order.
 
     The counts are a streaming aggregate, and each batch stores those that it changed.
@@ -54,7 +54,7 @@ def follow_weekly_actuals(warehouse: Warehouse, facts: DataFrame) -> StreamJob:
         change = partial(upsert, changes=changed, keys=WEEK_AND_PERSON)
         draft.merge(ACTUALS_TABLE, changed.select(*WEEK_AND_PERSON), change, "week_key", draft.empty(changed.schema))
 
-    return StreamJob(ACTUALS_TABLE, warehouse, weekly_actuals(dated).drop("n_facts"), apply, "update")
+    return StreamJob(ACTUALS_TABLE, warehouse, weekly_actuals(dated).drop("n_facts"), apply, "update", state_partitions)
 
 
 def follow_scorecard(warehouse: Warehouse, export_rows: DataFrame, policy: Policy = DEFAULT_POLICY) -> StreamJob:

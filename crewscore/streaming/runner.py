@@ -27,6 +27,9 @@ class StreamJob:
 
     The batch number is committed with the tables. If Spark repeats a batch after a crash, the number
     shows whether it had taken effect. The checkpoint lies in the warehouse, so the two stay together.
+
+    A stateful source is split into ``state_partitions``, by default the session's shuffle partitions.
+    Unlike those of a batch they are never coalesced, and their number is fixed by the first start.
     """
 
     name: str
@@ -34,6 +37,7 @@ class StreamJob:
     source: DataFrame
     apply: Callable[[Draft, DataFrame], None]
     output_mode: str = "append"
+    state_partitions: int | None = None
 
     def start(self, interval: str = "1 minute") -> StreamingQuery:
         """Keep running, and look for new input at every interval."""
@@ -53,7 +57,9 @@ class StreamJob:
     def _start(self, **trigger) -> StreamingQuery:
         checkpoint = (self.warehouse.root / "streams" / self.name).path
         writer = self.source.writeStream.foreachBatch(self._process).outputMode(self.output_mode)
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
+        with configured(self.source.sparkSession, partitions):
+            return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
     def _process(self, batch: DataFrame, batch_no: int) -> None:
         if batch_no <= self.warehouse.snapshot().progress.get(self.name, _BEFORE_FIRST_BATCH):

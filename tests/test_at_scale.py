@@ -3,11 +3,13 @@
 import random
 import re
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crewscore.folders import shared_root
 from crewscore.model.policy import Bands, ReportStyle
 from crewscore.operators import joins, reports
 from crewscore.operators.identity import identity_groups
@@ -78,6 +80,21 @@ def test_the_key_filter_loses_no_row_and_lets_few_others_through(spark):
     assert 20_000 <= near.count() == 200_000 - far.count() < 20_100
 
 
+def test_the_key_filter_refuses_keys_of_another_type(spark):
+    with pytest.raises(TypeError, match="same types"):
+        joins.split_by_keys(spark.range(3), spark.range(3).selectExpr("string(id) AS id"))
+
+
+def test_only_a_single_machine_may_do_without_a_shared_folder():
+    session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    session.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_root(session)
+    session.conf.get.return_value = "hdfs:///shared"
+    assert shared_root(session) == "hdfs:///shared"
+    session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
+
+
 def test_a_saturated_key_filter_changes_no_result(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(joins, "KEY_FILTER_LOG2_WORDS", 1)
     for name in ("replay_daily_loads", "promote_batch"):
