@@ -13,9 +13,10 @@ from crewscore.functions.dates import (
     week_start,
 )
 from crewscore.functions.text import bare_id, layer_number, normalize_label, quoted
+from crewscore.model.datasets import KEY
 from crewscore.model.policy import DEFAULT_POLICY, Policy
 from crewscore.model.schemas import DAYS
-from crewscore.operators.actuals import WEEK_AND_PERSON, count_actuals, trim_person
+from crewscore.operators.actuals import WEEK_AND_PERSON, attributed, count_actuals, trim_person
 from crewscore.operators.exports import source_file
 from crewscore.operators.roster import with_week_key
 from crewscore.operators.scoring import layer_scope
@@ -120,6 +121,31 @@ def absent_day_activity(facts: DataFrame, roster: DataFrame) -> DataFrame:
     )
 
 
+def repeated_submissions(facts: DataFrame) -> DataFrame:
+    """Records of one kind that one person filed in the same minute with the same description, if any.
+
+    Each has its own key and so its own credit, whether it came from a double tap or from padding a count.
+    """
+    described = attributed(facts).withColumns({"created_at": creation_time(), "digest": F.sha2("description", 256)})
+    groups = described.where("created_at IS NOT NULL").groupBy("person_id", "created_at", "dataset", "digest")
+    copies = groups.agg(F.count("*").alias("n_records"), F.min(KEY).alias("first_record_id")).where("n_records > 1")
+    return copies.select("dataset", "person_id", "created_at", "first_record_id", "n_records")
+
+
+def filing_rhythm(facts: DataFrame) -> DataFrame:
+    """Over how many days each person spread a week's records, and how many fell on the busiest day.
+
+    Targets are weekly but meant to be met day by day, and a score cannot tell steady work from cramming.
+    """
+    dated = attributed(facts).withColumn("day", creation_time().cast("date"))
+    days = count_actuals(dated, indicators=(), by=[*WEEK_AND_PERSON, "day"]).dropna()
+    return days.groupBy(*WEEK_AND_PERSON).agg(
+        F.sum("n_facts").alias("n_facts"),
+        F.count("*").alias("n_active_days"),
+        F.max("n_facts").alias("n_on_busiest_day"),
+    )
+
+
 def week_readiness(week: Row, roster: DataFrame, facts: DataFrame, as_of: datetime) -> DataFrame:
     """Whether the configured week is the week of ``as_of``, and how large its ``roster`` and ``facts`` are."""
     monday, run_monday = date_literal(week.week_start_date), week_start(time_literal(as_of))

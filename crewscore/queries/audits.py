@@ -37,6 +37,16 @@ def absent_day_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.absent_day_activity(tables.facts(), tables.read("weekly_roster"))
 
 
+def repeated_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records that look like one submission stored under several keys, each of which earns a credit."""
+    return audits.repeated_submissions(ParquetTables(spark, data_dir).facts())
+
+
+def filing_rhythm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each person spread a week's records over its days or crammed them into one."""
+    return audits.filing_rhythm(ParquetTables(spark, data_dir).facts())
+
+
 def approx_active_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of how many different people took part, per kind of activity, per week and overall."""
     return sketches.active_people(ParquetTables(spark, data_dir).facts())

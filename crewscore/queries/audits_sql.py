@@ -69,3 +69,22 @@ SELECT block, person_id, created_at::DATE AS absent_date, [{each("@", DAYS)}][is
 FROM weekly_roster JOIN dated ON id = person_id AND date_trunc('week', created_at)::DATE = week_start_date
 WHERE mark IS NOT NULL GROUP BY 1, 2, 3, 4
 """
+
+_DATED = f"""{FACTS}, dated AS (
+    SELECT dataset, record_id, description, week_key, {trim("person_id")} AS id, {CREATED_AT} AS created_at
+    FROM facts WHERE id <> '' AND created_at IS NOT NULL
+)"""
+
+REPEATED_SUBMISSIONS = f"""
+WITH {_DATED}
+SELECT dataset, id AS person_id, created_at, min(record_id) AS first_record_id, count(*) AS n_records
+FROM dated GROUP BY dataset, id, created_at, description HAVING count(*) > 1
+"""
+
+FILING_RHYTHM = f"""
+WITH {_DATED}
+SELECT week_key, id AS person_id, count(*) AS n_facts, count(DISTINCT created_at::DATE) AS n_active_days,
+    max(that_day) AS n_on_busiest_day
+FROM (SELECT *, count(*) OVER (PARTITION BY week_key, id, created_at::DATE) AS that_day FROM dated)
+WHERE week_key IS NOT NULL GROUP BY week_key, id
+"""
