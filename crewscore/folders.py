@@ -98,12 +98,18 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def written(frame: DataFrame, folder: Folder, *partition_by: str) -> DataFrame:
+    """Like ``checkpoint`` but as new Parquet files in ``folder``, which can be pruned and have a known size."""
+    path = folder.fresh("rows").path
+    frame.write.partitionBy(*partition_by).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 @contextmanager
-def materialized(frame: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
-    """Like ``checkpoint`` but as Parquet, for readers that each need a part. It lasts for the ``with`` block."""
-    folder = Folder.scratch(frame.sparkSession, "table")
+def work_folder(spark: SparkSession) -> Iterator[Folder]:
+    """A new scratch folder that is removed again at the end of the ``with`` block."""
+    folder = Folder.scratch(spark, "work")
     try:
-        frame.write.partitionBy(*partition_by).parquet((folder / "rows").path)
-        yield frame.sparkSession.read.schema(frame.schema).parquet((folder / "rows").path)
+        yield folder
     finally:
         folder._file_system().delete(folder._hadoop_path(), True)

@@ -8,7 +8,7 @@ the logarithm of the longest chain, and no step gathers a node's neighbours in o
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewscore.folders import checkpoint
+from crewscore.folders import Folder, checkpoint, written
 from crewscore.operators.joins import spread_join
 
 
@@ -34,9 +34,11 @@ def identity_groups(roster: DataFrame) -> DataFrame:
 
 def components(links: DataFrame) -> DataFrame:
     """Turn ``(high, low)`` links into one link from each node to the smallest node it is connected to."""
-    links = checkpoint(links.distinct())
+    # Checkpoints would pass on the joins' size estimates, which then gain digits exponentially with each pass.
+    folder = Folder.scratch(links.sparkSession, "links")
+    links = written(links.distinct(), folder)
     while not _is_settled(links):
-        links = checkpoint(_small_star(_large_star(links)))
+        links = written(_small_star(_large_star(links)), folder)
     return links
 
 

@@ -29,10 +29,13 @@ def spread_join(
 ) -> DataFrame:
     """An inner or left join that deals each key's rows out to several tasks, by a hash of ``spread_by``.
 
-    ``lookup`` is repeated once per shard, so it should be much the smaller side. Spark still broadcasts
-    it if it proves small. Otherwise both sides are plain shuffles, even if ``lookup`` was just
+    A ``lookup`` that is small enough to broadcast needs none of that. Any other is repeated once per shard,
+    so it should be much the smaller side. Both sides are then plain shuffles, even if ``lookup`` was just
     aggregated, which is what adaptive execution needs to split an oversized shard further.
     """
+    # Spark's estimate overlooks the repeating, so left to itself it would broadcast all the copies.
+    if _fits_broadcast(lookup):
+        return rows.join(lookup, list(keys), how)
     dealt = rows.withColumn("_shard", shard_of(spread_by))
     repeated = lookup.withColumn("_shard", F.explode(F.sequence(F.lit(0), F.lit(SHARDS - 1))))
     return dealt.join(repeated, [*keys, "_shard"], how).drop("_shard")
@@ -82,3 +85,8 @@ def lookup_flag(
     lookup = entries.distinct().withColumn("_listed", F.lit(True))
     joined = spread_join(rows.withColumn("_entry", value), lookup, ["_entry"], spread_by, "left")
     return joined.withColumn(name, F.isnotnull("_listed")).drop("_entry", "_listed")
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold

@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewscore.folders import checkpoint, materialized
+from crewscore.folders import checkpoint, work_folder, written
 from crewscore.functions.dates import time_literal
 from crewscore.model.datasets import DATASETS, FINDING, KEY, Dataset
 from crewscore.operators.enrichment import (
@@ -139,7 +139,8 @@ def _unpack(listing: DataFrame, as_of: datetime) -> tuple[DataFrame, DataFrame]:
 
 @contextmanager
 def _patches_by_dataset(rows: DataFrame, load: str | None = None) -> Iterator[dict[Dataset, DataFrame]]:
-    with materialized(to_patches(rows, load=load), "dataset") as patches:
+    with work_folder(rows.sparkSession) as folder:
+        patches = written(to_patches(rows, load=load), folder, "dataset")
         yield {dataset: patches_of(patches, dataset) for dataset in DATASETS}
 
 

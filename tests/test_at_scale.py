@@ -15,11 +15,11 @@ from crewscore.operators import joins, reports
 from crewscore.operators.identity import identity_groups
 from crewscore.operators.ranking import number_rows, top_n
 from crewscore.plans.scorecards import score_active_week
-from crewscore.queries import loading_sql
 from crewscore.queries.index import QUERIES
 from crewscore.session import configured
 from crewscore.sources.tables import ParquetTables
-from tests.support import AS_OF, assert_same_rows, frame, run_sql, tuples
+from tests.support import AS_OF, frame, tuples
+from tests.test_against_sql import compare
 
 LIKE_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -65,6 +65,13 @@ def test_a_hot_key_is_joined_by_many_tasks(spark):
     assert sum(sizes) == 20_000 and max(sizes) < 20_000 / 3
 
 
+@pytest.mark.parametrize(
+    "name", ["grid_range_scan", "roster_stale_people", "roster_week_changes", "scorecard_evidence"]
+)
+def test_joins_that_are_dealt_out_change_no_result(spark, odd_dir, name):
+    compare(spark, odd_dir, name)
+
+
 @pytest.mark.parametrize("size", [0, joins.MAX_INLINE_ROWS // 2, joins.MAX_INLINE_ROWS * 2])
 def test_a_lookup_of_any_size_flags_without_adding_rows(spark, size):
     listed = frame(spark, "value int", [(value,) for value in [*range(size), *range(size), None]])
@@ -98,8 +105,7 @@ def test_only_a_single_machine_may_do_without_a_shared_folder():
 def test_a_saturated_key_filter_changes_no_result(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(joins, "KEY_FILTER_LOG2_WORDS", 1)
     for name in ("replay_daily_loads", "promote_batch"):
-        expected = run_sql(odd_dir, getattr(loading_sql, name.upper()))
-        assert_same_rows(QUERIES[name](spark, odd_dir), expected.to_pylist())
+        compare(spark, odd_dir, name)
 
 
 def test_more_recipients_than_can_be_inlined(spark):
