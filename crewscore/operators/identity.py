@@ -5,6 +5,9 @@ Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The numbe
 the logarithm of the longest chain, and no step gathers a node's neighbours in one place.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,12 +39,35 @@ def components(links: DataFrame) -> DataFrame:
     """Turn ``(high, low)`` links into one link from each node to the smallest node it is connected to."""
     # Checkpoints would pass on the joins' size estimates, which then gain digits exponentially with each pass.
     folder = Folder.scratch(links.sparkSession, "links")
-    links = written(links.distinct(), folder)
+    links = written(_shorten_locally(links).distinct(), folder)
     while not _is_settled(links):
         links = written(_small_star(_large_star(links)), folder)
     return links
 
 
+def _shorten_locally(links: DataFrame) -> DataFrame:
+    """Settle each Arrow batch of sorted links on its own. Mix-ups join nearby IDs, so few passes remain."""
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents: dict[str, str] = {}
+
+        def root(node: str) -> str:
+            while node in parents:
+                parents[node] = parents.get(parents[node], parents[node])
+                node = parents[node]
+            return node
+
+        for batch in batches:
+            parents.clear()
+            for link in batch.to_pylist():
+                low, high = sorted(map(root, link.values()))
+                if low != high:
+                    parents[high] = low
+            yield pa.RecordBatch.from_pylist([{"high": node, "low": root(node)} for node in parents], batch.schema)
+
+    return links.repartitionByRange("low", "high").sortWithinPartitions("low").mapInArrow(settle, links.schema)
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Link the higher neighbours of each node to the lowest node in its neighbourhood."""
     lowest = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("lowest"))
