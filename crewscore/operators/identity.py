@@ -1,17 +1,10 @@
-"""Grouping employee IDs that are linked through shared badge numbers.
+"""Grouping employee IDs that are linked through shared badge numbers."""
 
-The groups are the connected components of the links, found with the large-star and small-star steps of
-Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of passes grows with
-the logarithm of the longest chain, and no step gathers a node's neighbours in one place.
-"""
-
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewscore.folders import Folder, checkpoint, written
+from crewscore.folders import checkpoint
+from crewscore.operators.graphs import components
 from crewscore.operators.joins import spread_join
 
 
@@ -22,7 +15,7 @@ def identity_groups(roster: DataFrame) -> DataFrame:
     # Linking each holder to the badge's smallest holder connects as much as linking all pairs would.
     badges = held.groupBy("sid").agg(F.min("person_id").alias("low"))
     links = spread_join(held, badges, ["sid"], ["person_id"]).selectExpr("person_id AS high", "low")
-    roots = components(links.where("high != low")).toDF("person_id", "root")
+    roots = components(checkpoint(links.where("high != low"))).toDF("person_id", "root")
 
     people = pairs.selectExpr("person_id", "person_id AS root", "0 AS n_badges")
     owners = badges.selectExpr("low", "low", "1")
@@ -33,56 +26,3 @@ def identity_groups(roster: DataFrame) -> DataFrame:
     return spread_join(members, groups.where("n_ids > 1"), ["group_id"], ["person_id"], "left").selectExpr(
         "person_id", "group_id", "coalesce(n_ids, 1) AS n_ids", "coalesce(n_group_badges, n_badges) AS n_badges"
     )
-
-
-def components(links: DataFrame) -> DataFrame:
-    """Turn ``(high, low)`` links into one link from each node to the smallest node it is connected to."""
-    # Checkpoints would pass on the joins' size estimates, which then gain digits exponentially with each pass.
-    folder = Folder.scratch(links.sparkSession, "links")
-    links = written(_shorten_locally(links).distinct(), folder)
-    while not _is_settled(links):
-        links = written(_small_star(_large_star(links)), folder)
-    return links
-
-
-def _shorten_locally(links: DataFrame) -> DataFrame:
-    """Settle each Arrow batch of sorted links on its own. Mix-ups join nearby IDs, so few passes remain."""
-
-    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents: dict[str, str] = {}
-
-        def root(node: str) -> str:
-            while node in parents:
-                parents[node] = parents.get(parents[node], parents[node])
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            parents.clear()
-            for link in batch.to_pylist():
-                low, high = sorted(map(root, link.values()))
-                if low != high:
-                    parents[high] = low
-            yield pa.RecordBatch.from_pylist([{"high": node, "low": root(node)} for node in parents], batch.schema)
-
-    return links.repartitionByRange("low", "high").sortWithinPartitions("low").mapInArrow(settle, links.schema)
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Link the higher neighbours of each node to the lowest node in its neighbourhood."""
-    lowest = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("lowest"))
-    return spread_join(links, lowest, ["low"], ["high"], "left").selectExpr("high", "coalesce(lowest, low) AS low")
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Link each node and its lower neighbours to the lowest of them."""
-    lowest = links.groupBy("high").agg(F.min("low").alias("lowest"))
-    relinked = spread_join(links, lowest, ["high"], ["low"])
-    return relinked.selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low").distinct()
-
-
-def _is_settled(links: DataFrame) -> bool:
-    """Whether every node that links to a lower one has no other link."""
-    ends = links.selectExpr("stack(2, high, true, low, false) AS (node, links_down)")
-    nodes = ends.groupBy("node").agg(F.bool_or("links_down").alias("links_down"), F.count("*").alias("n_links"))
-    return nodes.where("links_down AND n_links > 1").isEmpty()

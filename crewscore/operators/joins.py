@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 MAX_INLINE_ROWS = 256
 SHARDS = 16
 
+ROWS_PER_TASK = 250_000
+MAX_HOT_KEYS = 10_000
+
 # The key filter has at most 2**21 words of 64 bits, whatever the number of keys.
 KEY_FILTER_LOG2_WORDS = 21
 
@@ -25,20 +28,26 @@ def shard_of(columns: Sequence[str]) -> Column:
 
 
 def spread_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    rows_per_task: int | None = None,
 ) -> DataFrame:
-    """An inner or left join that deals each key's rows out to several tasks, by a hash of ``spread_by``.
+    """An inner or left join that deals the rows of hot keys out to several tasks, by a hash of ``spread_by``.
 
-    A ``lookup`` that is small enough to broadcast needs none of that. Any other is repeated once per shard,
-    so it should be much the smaller side. Both sides are then plain shuffles, even if ``lookup`` was just
-    aggregated, which is what adaptive execution needs to split an oversized shard further.
+    A count finds the keys with more than ``rows_per_task`` rows. Only their ``lookup`` rows are repeated,
+    once for each share of that size. The list of them is broadcast, and holds the ``MAX_HOT_KEYS`` hottest
+    at most. A key beyond those has under a ten-thousandth of the rows, and is joined like a cold one.
     """
-    # Spark's estimate overlooks the repeating, so left to itself it would broadcast all the copies.
-    if _fits_broadcast(lookup):
-        return rows.join(lookup, list(keys), how)
-    dealt = rows.withColumn("_shard", shard_of(spread_by))
-    repeated = lookup.withColumn("_shard", F.explode(F.sequence(F.lit(0), F.lit(SHARDS - 1))))
-    return dealt.join(repeated, [*keys, "_shard"], how).drop("_shard")
+    shares = F.ceil(F.count("*") / (rows_per_task or ROWS_PER_TASK)).alias("_shares")
+    counted = rows.groupBy(*keys).agg(shares).where("_shares > 1")
+    hot = F.broadcast(counted.orderBy(F.desc("_shares"), *keys).limit(MAX_HOT_KEYS))
+    n_shares = F.coalesce("_shares", F.lit(1))
+    dealt = rows.join(hot, list(keys), "left").withColumn("_share", F.pmod(F.hash(*spread_by), n_shares))
+    repeated = lookup.join(hot, list(keys), "left").withColumn("_share", F.explode(F.sequence(F.lit(0), n_shares - 1)))
+    return dealt.drop("_shares").join(repeated.drop("_shares"), [*keys, "_share"], how).drop("_share")
 
 
 def split_by_keys(stored: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -85,8 +94,3 @@ def lookup_flag(
     lookup = entries.distinct().withColumn("_listed", F.lit(True))
     joined = spread_join(rows.withColumn("_entry", value), lookup, ["_entry"], spread_by, "left")
     return joined.withColumn(name, F.isnotnull("_listed")).drop("_entry", "_listed")
-
-
-def _fits_broadcast(table: DataFrame) -> bool:
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold

@@ -1,8 +1,8 @@
 """The part of reading an archive that Spark cannot do: inflate it, decode it and find where records end.
 
 This runs inside tasks and streams every member, so no archive is too large for it. Splitting records
-into cells, and all that follows, is left to Spark. The module travels with each task and therefore
-imports nothing from the rest of the package.
+into cells, and all that follows, is left to Spark. The module travels with each task, so executors
+need not have the package.
 """
 
 import codecs
@@ -19,7 +19,8 @@ from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+
+from crewscore.sources.storage import locate
 
 SEPARATORS = {"comma": ",", "semicolon": ";", "tab": "\t"}
 
@@ -174,10 +175,3 @@ def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 stream.write(file["content"])
             files.move(pending, f"{folder}/{file['name']}")
         yield pa.record_batch({"n_files": [batch.num_rows]})
-
-
-def locate(uri: str) -> tuple[FileSystem, str]:
-    """The Arrow file system and path for a qualified Hadoop path, which is not percent-encoded."""
-    scheme, authority, path = re.fullmatch(r"(\w+):(?://([^/]*))?(/.*)", uri, re.DOTALL).groups("")
-    files, base = FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
-    return files, base.rstrip("/") + path
