@@ -52,3 +52,11 @@ def staged(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     with configured(spark, _STAGING):
         return written(frame, Folder.scratch(spark, "corpus"))
+
+
+def unbroadcast(table: DataFrame) -> DataFrame:
+    """Have a table that grows with the corpus joined by sorting, whatever its size.
+
+    Spark would go by the size of its files, and a staged table takes some twenty times that in memory.
+    """
+    return table.hint("merge")

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewscore.llm.batches import Batches, lists, slices, tuples
-from crewscore.llm.documents import key_of, keyed, staged
+from crewscore.llm.documents import key_of, keyed, staged, unbroadcast
 from crewscore.llm.hashing import BASE, code_points, mix, powers
 
 _MARK = np.uint64(1)
@@ -72,7 +72,7 @@ def drop_duplicate_lines(
     """
     found = staged(duplicate_lines(docs, rule))
     dropped, lines = found["line_numbers"], F.split(docs["text"], "\n")
-    joined = docs.join(found, key_of(docs) == found["key"], "left")
+    joined = docs.join(unbroadcast(found), key_of(docs) == found["key"], "left")
     if drop_emptied:
         n_filled = F.size(F.filter(lines, lambda line: _trimmed(line) != ""))
         joined = joined.where(dropped.isNull() | (F.size(dropped) < n_filled))
@@ -137,8 +137,8 @@ def _near_repeats(lines: DataFrame, distinct: DataFrame, edits: int) -> DataFram
     """The first places of the distinct lines that are close to an earlier one."""
     segments = distinct.select(F.col("first").alias("place"), F.explode("segments").alias("segment"))
     shared = staged(segments.groupBy("segment").count().where("count > 1").select("segment"))
-    suspects = staged(segments.join(shared, "segment").select("place"))
-    suspects = staged(lines.join(suspects, "place", "left_semi").distinct())
+    suspects = staged(segments.join(unbroadcast(shared), "segment").select("place"))
+    suspects = staged(lines.join(unbroadcast(suspects), "place", "left_semi").distinct())
 
     emitted = suspects.mapInArrow(partial(_with_variants, edits), "place binary, variants array<bigint>")
     # The lines of one variant are distinct and differ only at its marks, so the alphabet bounds their number.

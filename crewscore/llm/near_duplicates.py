@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from crewscore.llm.batches import Batches, lists, slices, tuples
-from crewscore.llm.documents import key_of, keyed, staged
+from crewscore.llm.documents import key_of, keyed, staged, unbroadcast
 from crewscore.llm.hashing import WordHasher, mix, powers
 from crewscore.llm.probminhash import probability_jaccard, shingles_of, signature
 from crewscore.operators.graphs import components
@@ -79,8 +79,8 @@ def _linked(texts: DataFrame, originals: DataFrame, rule: SimilarityRule) -> Dat
     """Each distinct text that has an earlier relative, with the earliest."""
     entries = originals.select("key", "n_words", F.explode("buckets").alias("bucket"))
     shared = staged(entries.groupBy("bucket").count().where("count > 1").select("bucket"))
-    members = staged(entries.join(shared, "bucket"))
-    texts = staged(texts.select("key", "text").join(members.select("key"), "key", "left_semi").distinct())
+    members = staged(entries.join(unbroadcast(shared), "bucket"))
+    texts = staged(texts.select("key", "text").join(unbroadcast(members.select("key")), "key", "left_semi").distinct())
 
     # The shortest member has the least of its own, which makes it the likeliest partner for all others.
     leaders = staged(members.groupBy("bucket").agg(F.min(F.struct("n_words", "key"))["key"].alias("leader")))
@@ -133,7 +133,7 @@ def _reaches(members: DataFrame, texts: DataFrame, rule: SimilarityRule) -> Data
     uses = weighed.select("key", "group", F.inline(F.arrays_zip("shingle", "share")))
     spread = uses.groupBy("shingle").agg((F.min("group") != F.max("group")).alias("is_shared"))
     shared = staged(spread.where("is_shared").select("shingle"))
-    reaches = uses.join(shared, "shingle").groupBy("key").agg(F.sum("share").alias("reach"))
+    reaches = uses.join(unbroadcast(shared), "shingle").groupBy("key").agg(F.sum("share").alias("reach"))
     return staged(reaches.where(F.col("reach") >= rule.min_similarity - 2 * _ROUNDING))
 
 
