@@ -70,23 +70,30 @@ class Folder:
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> "Folder":
         """Make a folder in the shared checkpoint folder that is removed when the application ends."""
-        folder = cls(spark, shared_root(spark)).fresh(purpose).create()
-        folder._file_system().deleteOnExit(folder._hadoop_path())
-        return folder.qualified()
+        return cls(spark, shared_root(spark)).fresh(purpose).create()._removed_at_exit().qualified()
+
+    def _removed_at_exit(self) -> "Folder":
+        self._file_system().deleteOnExit(self._hadoop_path())
+        return self
 
     def qualified(self) -> "Folder":
         """The same folder, named with the scheme of its file system."""
         return Folder(self.spark, self._file_system().makeQualified(self._hadoop_path()).toString())
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder. Only a single-machine session may go without one."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root is None:
-        if context.master.partition("[")[0] != "local":
+        if not is_single_machine(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="crewscore-")
+        root = Folder(spark, tempfile.mkdtemp(prefix="crewscore-"))._removed_at_exit().path
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root

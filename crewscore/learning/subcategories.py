@@ -1,23 +1,18 @@
-"""Suggesting a finding's subcategory from the hashed words of its description.
+"""Suggesting a finding's subcategory from the words of its description.
 
 The model is complement naive Bayes (Rennie et al., 2003), which learns in one pass and holds up when
-some subcategories are far rarer than others.
+some subcategories are far rarer than others. It is a table of the words that each subcategory was seen with,
+and is applied by a join. So neither words nor subcategories are limited in number.
 """
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crewscore.folders import Folder, written
 from crewscore.functions.text import strip
-from crewscore.model.datasets import KEY
 from crewscore.operators.joins import spread_join
-from crewscore.operators.ranking import number_rows
 
-# The model has a weight per subcategory and feature. With very many subcategories it gets fewer features.
-MAX_WEIGHTS = 1 << 24
-MAX_FEATURES = 1 << 15
-MIN_FEATURES = 1 << 6
+SMOOTHING = 0.1
 
 
 def known_subcategory() -> Column:
@@ -30,35 +25,51 @@ def learn_and_suggest(training: DataFrame, findings: DataFrame, model_path: str)
 
     With nothing to learn from there is no model, and every suggestion is null.
     """
-    labelled = training.withColumn("predicted", known_subcategory()).where("predicted IS NOT NULL")
-    # The commonest subcategory comes first, which makes it the answer where a description says nothing.
-    numbered = number_rows(labelled.groupBy("predicted").count(), [F.desc("count"), "predicted"], label=[])
-    labels = numbered.selectExpr("predicted", "double(label - 1) AS label")
-    n_labels = labels.count()
-    if n_labels == 0:
+    labelled = training.select(known_subcategory().alias("predicted"), _words()).where("predicted IS NOT NULL")
+    # The empty word stands in every description, and so counts the findings.
+    uses = labelled.select("predicted", F.explode(F.array_append("words", "")).alias("word"))
+    counts = written(uses.groupBy("word", "predicted").count(), Folder.scratch(training.sparkSession, "words"))
+    if counts.isEmpty():
         return findings.withColumn("predicted", F.lit(None).cast("string"))
-    if n_labels > MAX_WEIGHTS // MIN_FEATURES:
-        raise ValueError(f"{n_labels} different subcategories are free text rather than a list to choose from")
-    labels.write.parquet(f"{model_path}/labels")
-    features = _word_features(labelled, min(MAX_FEATURES, MAX_WEIGHTS // n_labels))
-    examples = _with_labels(features, "predicted", model_path).select("features", "label")
-    NaiveBayes(modelType="complement", smoothing=0.1).fit(examples).save(f"{model_path}/weights")
+
+    is_word, count = F.col("word") != "", F.col("count")
+    words = counts.where(is_word).groupBy("word").agg(F.sum(count).alias("total"))
+    mass = words.agg(F.sum(F.col("total") + SMOOTHING)).first()[0] or SMOOTHING
+    subcategories = counts.groupBy("predicted").agg(
+        F.sum(F.when(~is_word, count)).alias("n_findings"),
+        _exact_log(mass - F.sum(F.when(is_word, count).otherwise(0))).alias("per_word"),
+    )
+    subcategories.write.parquet(f"{model_path}/subcategories")
+    gain = _exact_log((F.col("total") + SMOOTHING) / (F.col("total") - count + SMOOTHING))
+    counts.join(words, "word").select("word", "predicted", gain.alias("gain")).write.parquet(f"{model_path}/words")
     return suggest(findings, model_path)
 
 
 def suggest(findings: DataFrame, model_path: str) -> DataFrame:
-    """Add the subcategory that a saved model has ``predicted`` from each description alone."""
-    model = NaiveBayesModel.load(f"{model_path}/weights").setPredictionCol("label")
-    scored = model.setRawPredictionCol("").setProbabilityCol("").transform(_word_features(findings, model.numFeatures))
-    return _with_labels(scored, "label", model_path).select(*findings.columns, "predicted")
+    """Add the subcategory that a saved model has ``predicted`` from each description alone.
 
+    It is the best of those that were seen with any of the words, or else the commonest.
+    """
+    spark = findings.sparkSession
+    gains, subcategories = (spark.read.parquet(f"{model_path}/{name}") for name in ("words", "subcategories"))
+    commonest = subcategories.orderBy(F.desc("n_findings"), "predicted").first()["predicted"]
 
-def _with_labels(findings: DataFrame, on: str, model_path: str) -> DataFrame:
-    return spread_join(findings, findings.sparkSession.read.parquet(f"{model_path}/labels"), [on], [KEY], "left")
+    described = findings.withColumn("_text", F.unhex(F.md5(F.coalesce("description", F.lit("")))))
+    texts = written(described.select("_text", _words()).distinct(), Folder.scratch(spark, "words"))
+    uses = texts.select("_text", F.size("words").alias("n_words"), F.explode("words").alias("word"))
+    evidence = spread_join(uses, gains, ["word"], ["_text"]).groupBy("_text", "n_words", "predicted")
+    scores = evidence.agg(F.sum("gain").alias("gain")).join(subcategories, "predicted")
+    best = F.max(F.struct(F.expr("gain + n_words * per_word"), "n_findings", "predicted"))["predicted"]
+    chosen = written(scores.groupBy("_text").agg(best.alias("predicted")), Folder.scratch(spark, "words"))
+    return described.join(chosen, "_text", "left").fillna({"predicted": commonest}).drop("_text")
 
 
-def _word_features(findings: DataFrame, n_features: int) -> DataFrame:
+def _words() -> Column:
     # Each word counts once, or the routine updates appended to a long description would drown its subject.
     words = F.regexp_extract_all(F.lower(F.coalesce("description", F.lit(""))), F.lit(r"\p{L}+"), 0)
-    hasher = HashingTF(numFeatures=n_features, binary=True, inputCol="words", outputCol="features")
-    return hasher.transform(findings.withColumn("words", words)).drop("words")
+    return F.array_distinct(words).alias("words")
+
+
+def _exact_log(value: Column) -> Column:
+    """A logarithm in millionths. Whole numbers add up to the same score in any order."""
+    return F.round(F.log(value) * 1e6).cast("bigint")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from crewscore.folders import Folder
+from crewscore.folders import Folder, is_single_machine
 from crewscore.operators.patches import DELIVERED
 
 SETTING_PREFIX = "spark.crewscore.database."
@@ -34,26 +34,37 @@ _SQL_TYPES = {
 
 @dataclass(frozen=True)
 class Database:
-    """How to reach a database. ``properties`` are passed to JDBC and hold the user and password."""
+    """How to reach a database. ``properties`` are passed to JDBC and hold the user and password.
+
+    Text columns are declared as ``text_type``, by default the unbounded ``TEXT``. Only Derby has a limit,
+    because it cannot compare values of its longer types.
+    """
 
     url: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_connections: int = 8
-    text_type: str = "VARCHAR(32672)"
+    text_type: str | None = None
+
+    @property
+    def declared_text_type(self) -> str:
+        return self.text_type or ("VARCHAR(32672)" if self.url.startswith("jdbc:derby:") else "TEXT")
 
     @classmethod
     def of_session(cls, spark: SparkSession) -> "Database":
         """The database that ``spark.crewscore.database.url`` names, or else a new embedded one.
 
-        ``.user`` and ``.password`` under the same prefix give the credentials.
+        ``.user`` and ``.password`` under the same prefix give the credentials, and ``.text_type`` that type.
         """
-        settings = {name: spark.conf.get(SETTING_PREFIX + name, None) for name in ("url", "user", "password")}
-        url = settings.pop("url")
-        return cls(url, {name: value for name, value in settings.items() if value}) if url else cls.embedded(spark)
+        names = ("url", "text_type", "user", "password")
+        settings = {name: value for name in names if (value := spark.conf.get(SETTING_PREFIX + name, None))}
+        url, text_type = settings.pop("url", None), settings.pop("text_type", None)
+        return cls(url, settings, text_type=text_type) if url else cls.embedded(spark)
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Database":
-        """A new Derby database inside this process. Executors in other processes cannot reach it."""
+        """A new Derby database inside this process, which executors in other processes could not reach."""
+        if not is_single_machine(spark):
+            raise RuntimeError(f"set {SETTING_PREFIX}url to a database that all executors can reach")
         folder = Folder.scratch(spark, "database").path.removeprefix("file:")
         spark._jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
         return cls(f"jdbc:derby:{folder}/data;create=true", max_connections=2)
@@ -69,6 +80,15 @@ class KeyedTable:
     schema: StructType
     key: str
 
+    def exists(self) -> bool:
+        """Whether the connection's schema has the table, in whichever case the database keeps names."""
+        with closing(self._connect()) as connection:
+            tables = connection.getMetaData().getTables(connection.getCatalog(), connection.getSchema(), "%", None)
+            while tables.next():
+                if tables.getString("TABLE_NAME").lower() == self.name.lower():
+                    return True
+        return False
+
     def create(self, rows: DataFrame) -> None:
         """Create the table with its first rows. The key is indexed afterwards, which is much quicker."""
         columns = self._columns_of(rows)
@@ -161,9 +181,9 @@ class KeyedTable:
         )
 
     def _definitions(self, columns: Sequence[str]) -> str:
-        types = {**_SQL_TYPES, "string": self.database.text_type}
+        types = {**_SQL_TYPES, "string": self.database.declared_text_type}
         declared = {name: types[self.schema[name].dataType.simpleString()] for name in columns}
-        declared |= {self.key: f"{self.database.text_type} NOT NULL", _KEY_HASH: "INTEGER NOT NULL"}
+        declared |= {self.key: f"{self.database.declared_text_type} NOT NULL", _KEY_HASH: "INTEGER NOT NULL"}
         return ", ".join(f"{_quoted(name)} {kind}" for name, kind in declared.items())
 
     def _commit(self, *statements: str) -> None:
