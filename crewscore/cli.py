@@ -1,4 +1,4 @@
-"""The command line: run the daily job, or a ready-made query."""
+"""The command line: run the daily job, close a week, or run a ready-made query."""
 
 import argparse
 import logging
@@ -6,13 +6,14 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from crewscore.model.policy import DEFAULT_STYLE, OverdueRule, ReportStyle
+from crewscore.plans.closing import close_week
 from crewscore.plans.daily import RunSettings, daily_run
 from crewscore.plans.facts import UNREADABLE_TABLE
 from crewscore.plans.roster import REJECTED_TABLE
 from crewscore.queries.index import QUERIES
 from crewscore.session import build_session
 from crewscore.sources.archives import archive_scan
-from crewscore.sources.sheets import combine_blocks
+from crewscore.sources.sheets import read_downloads
 from crewscore.sources.tables import ParquetTables
 from crewscore.sources.warehouse import Warehouse
 
@@ -39,8 +40,15 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--title", default=DEFAULT_STYLE.prefix, help="what report titles and names begin with")
     daily.add_argument("--rows", type=int, default=DEFAULT_STYLE.row_limit, help="rows per report, 0 for all")
     daily.add_argument("--strict", action="store_true", help="fail on bad input instead of listing it")
+    daily.add_argument("--namespace", help="catalog namespace in which to keep the scorecard and overdue views")
     daily.set_defaults(run=_run_daily)
 
+    close = commands.add_parser("close", help="store a finished week's scorecard as final and advance the week")
+    close.add_argument("--tables", required=True, help="folder of the settings and seed tables")
+    close.add_argument("--warehouse", required=True, help="folder in which the daily job keeps its tables")
+    close.add_argument("--as-of", type=datetime.fromisoformat, help="local time of the run (default: now)")
+    close.set_defaults(run=_run_close)
+
     query = commands.add_parser("query", help="run a ready-made query")
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of the names that 'list' prints")
     query.add_argument("--tables", required=True, help="folder of Parquet tables")
@@ -58,16 +66,22 @@ def _run_daily(options: argparse.Namespace) -> None:
     result = daily_run(
         Warehouse(options.warehouse, seed),
         options.drop,
-        combine_blocks(archive_scan(spark, options.sheets), as_of) if options.sheets else seed.read("attendance_grid"),
+        read_downloads(archive_scan(spark, options.sheets), as_of) if options.sheets else seed.read("attendance_grid"),
         options.output,
         as_of,
-        RunSettings(OverdueRule(options.company), style=style, strict=options.strict),
+        RunSettings(OverdueRule(options.company), style=style, strict=options.strict, namespace=options.namespace),
     )
     for problems in (UNREADABLE_TABLE, REJECTED_TABLE):
         print(f"{problems}: {result.tables.read(problems).count()}")
     print(f"reports and manifest: {result.outbox.folder.path}")
 
 
+def _run_close(options: argparse.Namespace) -> None:
+    warehouse = Warehouse(options.warehouse, ParquetTables(build_session(), options.tables))
+    tables = close_week(warehouse, options.as_of or datetime.now().replace(microsecond=0))
+    print(f"active week: {tables.active_week().week_key}")
+
+
 def _run_query(options: argparse.Namespace) -> None:
     result = QUERIES[options.name](build_session(), options.tables)
     if options.save:

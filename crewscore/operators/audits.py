@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from crewscore.folders import Folder, written
 from crewscore.functions.dates import (
     creation_time,
     date_literal,
@@ -12,8 +13,8 @@ from crewscore.functions.dates import (
     time_literal,
     week_start,
 )
-from crewscore.functions.text import bare_id, layer_number, normalize_label, quoted
-from crewscore.model.datasets import KEY
+from crewscore.functions.text import bare_id, layer_number, normalize_label, quoted, strip
+from crewscore.model.datasets import DATA_COLUMNS, FINDING, KEY
 from crewscore.model.policy import DEFAULT_POLICY, Policy
 from crewscore.model.schemas import DAYS
 from crewscore.operators.actuals import WEEK_AND_PERSON, attributed, count_actuals, trim_person
@@ -121,15 +122,28 @@ def absent_day_activity(facts: DataFrame, roster: DataFrame) -> DataFrame:
     )
 
 
-def repeated_submissions(facts: DataFrame) -> DataFrame:
-    """Records of one kind that one person filed in the same minute with the same description, if any.
+def repeated_submissions(facts: DataFrame, max_daily_records: int = 20) -> DataFrame:
+    """Each record that equals one with a smaller key in every data column, with the first such key.
 
-    Each has its own key and so its own credit, whether it came from a double tap or from padding a count.
+    Every copy earns a credit, whether it came from a double tap or from padding a count. The ``evidence`` is
+    ``same_text`` for findings, which must have a description to be compared. Other records have no text, and
+    ``same_fields`` is mere chance for a shared login. So those are left out on days on which the person
+    filed more than ``max_daily_records`` of their kind.
     """
-    described = attributed(facts).withColumns({"created_at": creation_time(), "digest": F.sha2("description", 256)})
-    groups = described.where("created_at IS NOT NULL").groupBy("person_id", "created_at", "dataset", "digest")
-    copies = groups.agg(F.count("*").alias("n_records"), F.min(KEY).alias("first_record_id")).where("n_records > 1")
-    return copies.select("dataset", "person_id", "created_at", "first_record_id", "n_records")
+    dated = attributed(facts).withColumn("created_at", creation_time()).where("created_at IS NOT NULL")
+    is_finding = F.col("dataset") == FINDING.name
+    digest = F.unhex(F.sha2(F.to_json(F.struct("dataset", *DATA_COLUMNS)), 256))
+    records = dated.where(~is_finding | (strip("description") != "")).withColumn("digest", digest)
+    groups = records.groupBy("digest", "dataset", "person_id", "created_at").agg(
+        F.min(KEY).alias("first_record_id"), F.count("*").alias("n_records")
+    )
+    groups = written(groups.withColumn("day", F.to_date("created_at")), Folder.scratch(facts.sparkSession, "copies"))
+    day = ["person_id", "day", "dataset"]
+    days = groups.where(~is_finding).groupBy(*day).agg(F.sum("n_records").alias("n_records"))
+    copies = groups.where("n_records > 1").join(days.where(F.col("n_records") > max_daily_records), day, "left_anti")
+    evidence = F.when(is_finding, "same_text").otherwise("same_fields").alias("evidence")
+    repeats = records.select("digest", KEY).join(copies, "digest").where(f"{KEY} != first_record_id")
+    return repeats.select("dataset", KEY, "first_record_id", "person_id", "created_at", "n_records", evidence)
 
 
 def filing_rhythm(facts: DataFrame) -> DataFrame:

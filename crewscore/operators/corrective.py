@@ -21,9 +21,9 @@ def may_become_overdue(rule: OverdueRule) -> Column:
     return (F.trim("assignee_company") == rule.company) & normalize_label("status").isin(OVERDUE, PROGRESS)
 
 
-def overdue_filter(rule: OverdueRule) -> Column:
-    """Whether a finding with its ``due_gap_s`` is marked overdue or due strictly within the horizon."""
-    is_urgent = (normalize_label("status") == OVERDUE) | (F.col("due_gap_s") < rule.horizon.total_seconds())
+def overdue_filter(rule: OverdueRule, gap: Column) -> Column:
+    """Whether a finding that is due in ``gap`` seconds is marked overdue or due strictly within the horizon."""
+    is_urgent = (normalize_label("status") == OVERDUE) | (gap < rule.horizon.total_seconds())
     return may_become_overdue(rule) & is_urgent
 
 
@@ -34,7 +34,7 @@ def urgency_order() -> list[Column]:
 
 def overdue_actions(findings: DataFrame, rule: OverdueRule, as_of: datetime) -> DataFrame:
     """One company's actions that are overdue or nearly due, of all weeks, in order of urgency."""
-    listed = findings.withColumn("due_gap_s", due_gap(as_of)).where(overdue_filter(rule))
+    listed = findings.withColumn("due_gap_s", due_gap(as_of)).where(overdue_filter(rule, F.col("due_gap_s")))
     return listed.select(*OVERDUE_VIEW_LABELS).orderBy(*urgency_order())
 
 

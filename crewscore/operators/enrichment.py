@@ -15,7 +15,9 @@ from crewscore.operators.joins import lookup_flag
 from crewscore.operators.upserts import ensure_columns
 
 WEEK_COLUMN = {"week_key": "string"}
-FINDING_COLUMNS = {"tbc": "boolean", "open_age_s": "bigint", "due_gap_s": "bigint"}
+TBC_COLUMN = {"tbc": "boolean"}
+AGE_COLUMNS = {"open_age_s": "bigint", "due_gap_s": "bigint"}
+FINDING_COLUMNS = {**TBC_COLUMN, **AGE_COLUMNS}
 FATAL_PROBLEMS = ("impossible_date", "bad_due_date")
 
 
@@ -35,21 +37,32 @@ def flag_tbc(
     return lookup_flag(findings, name, normalize_label(subcategory), listed, spread_by=[KEY])
 
 
+def classify_findings(findings: DataFrame, tbc_list: DataFrame) -> DataFrame:
+    """Add or refresh the derived columns of findings that do not depend on the clock, and drop those that do."""
+    return flag_tbc(backfill_week(findings.drop(*AGE_COLUMNS)), tbc_list)
+
+
+def with_ages(findings: DataFrame, as_of: datetime) -> DataFrame:
+    """Add or refresh how long each finding has been open, and how long it has until it is due."""
+    return findings.withColumns({"open_age_s": open_age(as_of), "due_gap_s": due_gap(as_of)})
+
+
 def enrich_findings(findings: DataFrame, tbc_list: DataFrame, as_of: datetime) -> DataFrame:
     """Add or refresh every derived column of findings, keeping all other columns."""
-    flagged = flag_tbc(backfill_week(findings), tbc_list)
-    return flagged.withColumns({"open_age_s": open_age(as_of), "due_gap_s": due_gap(as_of)})
+    return with_ages(classify_findings(findings, tbc_list), as_of)
 
 
-def week_outcomes(facts: DataFrame) -> DataFrame:
-    """What a backfill does to each fact's week: ``filled``, ``unknown``, ``drifted`` or ``kept``."""
-    dated = facts.withColumns({"created_at": creation_time(), "date_week": creation_week()})
-    return dated.selectExpr(
+def week_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each fact's week ``after`` a backfill, and whether it was ``filled``, ``unknown``, ``drifted`` or ``kept``."""
+    lacking = before.where("week_key IS NULL").selectExpr(*FACT_KEY, "true AS had_none")
+    dated = after.withColumns({"created_at": creation_time(), "date_week": creation_week()})
+    return dated.join(lacking, list(FACT_KEY), "left").selectExpr(
         *FACT_KEY,
         "created_at",
         "date_week",
-        "coalesce(week_key, date_week) AS week_key",
-        """CASE WHEN week_key IS NULL THEN IF(date_week IS NULL, 'unknown', 'filled')
+        "week_key",
+        """CASE WHEN week_key IS NULL THEN 'unknown'
+                WHEN had_none THEN 'filled'
                 WHEN week_key != date_week THEN 'drifted'
                 ELSE 'kept' END AS outcome""",
     )

@@ -11,10 +11,11 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crewscore.folders import Folder, written
 from crewscore.functions.dates import batch_id_of
 from crewscore.functions.text import canonical_key
 from crewscore.model.datasets import DATA_COLUMNS, DATASETS, FACT_KEY, KEY, Dataset
-from crewscore.operators.joins import near_keys
+from crewscore.operators.joins import matching
 
 LOAD_ORDER = ("run_at", "archive_name", "member_no", "row_no")
 FILE = LOAD_ORDER[:3]
@@ -90,6 +91,7 @@ def reconcile(rows: DataFrame, facts: DataFrame) -> DataFrame:
     """Account for every row of every file as rejected, repeated within the file, inserted or updated."""
     screened = screen_rows(rows).withColumn(KEY, F.expr(f"IF(verdict = 'kept', {KEY}, NULL)"))
     per_key = screened.groupBy(*FILE, *FACT_KEY, "verdict").agg(F.count("*").alias("n"))
+    per_key = written(per_key, Folder.scratch(rows.sparkSession, "keys"))
     per_file = per_key.groupBy(*FILE).agg(
         F.expr("sum(n) AS n_read"),
         F.expr("sum(IF(verdict = 'wrong_role', n, 0)) AS n_wrong_role"),
@@ -97,9 +99,9 @@ def reconcile(rows: DataFrame, facts: DataFrame) -> DataFrame:
         F.expr("sum(IF(verdict = 'kept', n - 1, 0)) AS n_repeated"),
         F.expr("count_if(verdict = 'kept') AS n_applied"),
     )
-    kept = kept_rows(rows)
+    kept = per_key.where("verdict = 'kept'")
     first_seen = kept.groupBy(*RECORD).agg(F.min(F.struct(*FILE)).alias("file"))
-    new = first_seen.join(near_keys(facts, kept.select(*RECORD)), list(RECORD), "left_anti")
+    new = first_seen.join(matching(facts, kept.select(*RECORD)), list(RECORD), "left_anti")
     inserted = new.select("file.*").groupBy(*FILE).agg(F.count("*").alias("n_inserted"))
     counts = per_file.join(inserted, list(FILE), "left").fillna({"n_inserted": 0})
     return counts.withColumn("n_updated", F.expr("n_applied - n_inserted")).drop("n_applied")

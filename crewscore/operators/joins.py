@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key is hot, and that leave history unshuffled when few keys change."""
+"""Joins that stay balanced when one key is hot, and that single out the few rows a change concerns."""
 
 from collections.abc import Sequence
 
@@ -12,9 +12,6 @@ SHARDS = 16
 ROWS_PER_TASK = 250_000
 MAX_HOT_KEYS = 10_000
 
-# The key filter has at most 2**21 words of 64 bits, whatever the number of keys.
-KEY_FILTER_LOG2_WORDS = 21
-
 
 def inline_rows(settings: DataFrame, limit: int = MAX_INLINE_ROWS) -> list[Row] | None:
     """All rows of a small table, or None if it has more than ``limit``."""
@@ -50,34 +47,14 @@ def spread_join(
     return dealt.drop("_shares").join(repeated.drop("_shares"), [*keys, "_share"], how).drop("_share")
 
 
-def split_by_keys(stored: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split a table, without a shuffle, into the rows that may match a row of ``keys`` and those that cannot.
+def matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The stored rows that match a row of ``keys``. If Spark finds the keys few, the table is not shuffled."""
+    return stored.join(keys.distinct(), keys.columns, "left_semi")
 
-    Only the first part then has to take part in a join. What is broadcast is not the keys but a blocked
-    Bloom filter of bounded size. It lets about 1% of the other rows through at ten million keys, and ever
-    more beyond that, which costs time but never changes a result.
-    """
-    if not set(keys.dtypes) <= set(stored.dtypes):
-        raise TypeError(f"the keys {keys.dtypes} must have the same types in the stored table, or they hash apart")
-    digest = f"xxhash64({', '.join(keys.columns)})"
-    word = f"shiftrightunsigned({digest}, {64 - KEY_FILTER_LOG2_WORDS}) AS _word"
-    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {offset}) & 63))" for offset in (0, 6, 12))
-    words = keys.selectExpr(word, f"{bits} AS _bits").groupBy("_word").agg(F.expr("bit_or(_bits) AS _set"))
-    probed = stored.selectExpr("*", word, f"{bits} AS _bits").join(F.broadcast(words), "_word", "left")
-    unset = "(_bits & ~coalesce(_set, 0L))"
-    near, far = probed.where(f"{unset} = 0"), probed.where(f"{unset} != 0")
-    return near.drop("_word", "_bits", "_set"), far.drop("_word", "_bits", "_set")
-
-
-def near_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    """Every stored row that matches a row of ``keys``, and few others."""
-    return split_by_keys(stored, keys)[0]
-
-
-def annotate(stored: DataFrame, notes: DataFrame, keys: DataFrame) -> DataFrame:
-    """Left-join ``notes`` on a few ``keys`` to a large table, whose other rows are not shuffled."""
-    near, far = split_by_keys(stored, keys)
-    return near.join(notes, keys.columns, "left").unionByName(far, allowMissingColumns=True)
+
+def split_by_keys(stored: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that are ``matching``, and all others."""
+    return matching(stored, keys), stored.join(keys.distinct(), keys.columns, "left_anti")
 
 
 def lookup_flag(

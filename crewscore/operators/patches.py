@@ -33,31 +33,22 @@ def to_patches(
 ) -> DataFrame:
     """One patch per dataset and key over ``columns``, and over undeclared columns if the rows carry any.
 
-    If the rows are of several loads, ``load`` names the column that tells them apart. Each load then keeps
-    versions of its own, and patches also have ``datings``: the date columns of each version, from which a
-    record's first week follows. ``reopenable`` patches list their ``sources``, for rows still to come.
+    If the rows are of several loads, ``load`` names the column that tells them apart. Patches then also have
+    ``datings``: the five date columns, and nothing else, of each load, from which a record's first week
+    follows. ``reopenable`` patches list their ``sources``, for rows still to come.
     """
-    payload, variant, outputs = [*ORIGIN, "layout", *columns], ["layout"], []
+    payload, variant, outputs = [], [], []
     if EXTRAS in rows.columns:
         payload.append(f"map_entries({EXTRAS}) AS extras")
         variant.append(f"map_keys({EXTRAS})")
         outputs.append(_latest_extras())
-    if load:
-        variant.append(load)
-        outputs.append(_datings(load))
     if reopenable:
         outputs.append(_sources())
-
-    laid_out = rows.withColumn("layout", _layout(tuple(columns))).withColumn("variant", F.struct(*map(F.expr, variant)))
-    records = (
-        dedup_keep_last(laid_out, [*RECORD, "variant"], LOAD_ORDER)
-        .groupBy(*RECORD)
-        .agg(
-            F.expr(f"sort_array(collect_list(struct({', '.join(payload)})), false) AS newest_first"),
-            F.expr("bit_or(layout) AS layout"),
-        )
-    )
-    return records.select(*FACT_KEY, *_net_effect(tuple(columns)), *outputs)
+    patches = _versions(rows, columns, variant, payload).select(*FACT_KEY, *_net_effect(tuple(columns)), *outputs)
+    if load:
+        datings = _versions(rows, DATE_PARTS, [load]).select(*RECORD, _datings(load))
+        patches = patches.join(datings, list(RECORD)).select(*patches.columns, DATINGS)
+    return patches
 
 
 def reopen(patches: DataFrame) -> DataFrame:
@@ -74,6 +65,23 @@ def patches_of(patches: DataFrame, dataset: Dataset) -> DataFrame:
     return own.withColumn(DELIVERED, F.struct(*(f"{DELIVERED}.{name}" for name in dataset.data_columns)))
 
 
+def _versions(
+    rows: DataFrame, columns: Sequence[str], variant: Sequence[str], payload: Sequence[str] = ()
+) -> DataFrame:
+    """Each record's last row for every layout of ``columns`` and every ``variant``, as a list ``newest_first``."""
+    laid_out = rows.withColumn("layout", _layout(tuple(columns)))
+    varied = laid_out.withColumn("variant", F.struct("layout", *map(F.expr, variant)))
+    version = ", ".join([*ORIGIN, "layout", *columns, *payload])
+    return (
+        dedup_keep_last(varied, [*RECORD, "variant"], LOAD_ORDER)
+        .groupBy(*RECORD)
+        .agg(
+            F.expr(f"sort_array(collect_list(struct({version})), false) AS newest_first"),
+            F.expr("bit_or(layout) AS layout"),
+        )
+    )
+
+
 def _has(layout: str, column: str) -> str:
     return f"({layout} & {_BITS[column]}) != 0"
 

@@ -8,7 +8,7 @@ from crewscore.functions.scores import absent_days, present_days
 from crewscore.model.policy import DEFAULT_POLICY, Policy
 from crewscore.model.schemas import ROSTER_KEY, SHEET_HEADERS
 from crewscore.operators.actuals import attach_actuals, weekly_actuals
-from crewscore.operators.joins import near_keys, spread_join
+from crewscore.operators.joins import matching, spread_join
 from crewscore.operators.ranking import dedup_keep_last
 from crewscore.operators.upserts import upsert
 
@@ -52,7 +52,7 @@ def stale_people(roster: DataFrame, rows: DataFrame, checks: DataFrame) -> DataF
     """People who would stay on the roster although their block's latest sound sheet omits them."""
     sound = checks.where("status = 'ok'").withColumn("week_start_date", week_start(F.col("fetched_at")))
     sheets = sound.groupBy(*BLOCK_WEEK).agg(F.max("fetched_at").alias("sheet_fetched_at"))
-    fetched_weeks = near_keys(roster, sound.select(*BLOCK_WEEK))
+    fetched_weeks = matching(roster, sound.select(*BLOCK_WEEK))
     merged = roster_upsert(fetched_weeks, rows.withColumn("listed_at", F.col("updated_at")))
     return (
         spread_join(merged, sheets, BLOCK_WEEK, ["person_id"])

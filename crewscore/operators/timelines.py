@@ -18,7 +18,7 @@ from crewscore.model.policy import OverdueRule
 from crewscore.operators.corrective import OVERDUE_INPUTS, may_become_overdue, overdue_filter
 from crewscore.operators.enrichment import backfill_week
 from crewscore.operators.exports import LINEAGE, LOAD_ORDER, RECORD, kept_rows
-from crewscore.operators.joins import annotate, split_by_keys
+from crewscore.operators.joins import split_by_keys
 from crewscore.operators.patches import DATINGS, to_patches
 from crewscore.operators.upserts import upsert
 
@@ -54,21 +54,19 @@ def _week_between_loads(first_run: datetime | None) -> Column:
     return F.aggregate(DATINGS, stored, step, lambda last: iso_week_key(last["dated_at"]))
 
 
-def facts_after_runs(facts: DataFrame, export_rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def load_runs_in_turn(facts: DataFrame, export_rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The stacked facts that loading each ``run_at`` in turn would leave, as far as ``columns`` go."""
     first_run = export_rows.agg(F.min("run_at")).first()[0]
     if first_run is None:
         return facts
-    rows = kept_rows(export_rows)
-    near, far = split_by_keys(facts, rows.select(*RECORD))
-    patches = to_patches(rows, columns, load="run_at").drop(*LINEAGE)
-    return upsert_in_turn(near, patches, RECORD, first_run).unionByName(backfill_week(far))
+    patches = to_patches(kept_rows(export_rows), columns, load="run_at").drop(*LINEAGE)
+    return upsert_in_turn(facts, patches, RECORD, first_run)
 
 
 def with_load_counts(facts: DataFrame, rows: DataFrame) -> DataFrame:
     """Add to stacked facts the number of runs in which kept export ``rows`` delivered each."""
     counts = rows.groupBy(*RECORD).agg(F.count_distinct("run_at").cast("int").alias("n_loads"))
-    return annotate(facts, counts, rows.select(*RECORD)).fillna({"n_loads": 0})
+    return facts.join(counts, list(RECORD), "left").fillna({"n_loads": 0})
 
 
 def versions(findings: DataFrame, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -107,35 +105,29 @@ def status_history(findings: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def overdue_alerts(
-    findings: DataFrame, rows: DataFrame, runs: Sequence[datetime], previous_run: datetime | None, rule: OverdueRule
+    history: DataFrame, runs: Sequence[datetime], previous_run: datetime | None, rule: OverdueRule
 ) -> DataFrame:
     """Each time that a finding ``entered`` or ``left`` the overdue list in one of the ascending ``runs``.
 
-    ``findings`` is the table as ``previous_run`` left it. Without a previous run the list starts empty.
+    ``history`` holds the ``versions`` of findings since ``previous_run``, without which the list starts empty.
+    While a version lasts its due date only draws nearer. So it can leave the list only at its start, and
+    enter only once, and it gives two alerts at most however many runs there are.
     """
-    moments = F.array_compact(F.array(*map(time_literal, [previous_run, *runs])))
-    in_time = Window.partitionBy(KEY).orderBy("run_at")
-    near, far = split_by_keys(findings, rows.select(KEY))
-    spells = versions(near.union(far.where(may_become_overdue(rule))), rows, OVERDUE_INPUTS).withColumns(
-        {
-            "until": F.lead("run_at").over(in_time),
-            "is_watched": F.bool_or(may_become_overdue(rule)).over(Window.partitionBy(KEY)),
-        }
-    )
-
-    def within_spell(moment: Column) -> Column:
-        return F.coalesce(moment >= F.col("run_at"), F.lit(True)) & F.coalesce(moment < F.col("until"), F.lit(True))
-
-    spanned = F.filter(moments, within_spell)
-    states = spells.where("is_watched").select(KEY, *OVERDUE_INPUTS, F.explode(spanned).alias("run_at"))
-    states = states.withColumn("due_gap_s", due_gap(F.col("run_at")))
-    states = states.withColumn("is_listed", F.coalesce(overdue_filter(rule), F.lit(False)))
-    states = states.withColumn("was_listed", F.lag("is_listed", default=False).over(in_time))
-    changes = states.where(F.expr("is_listed != was_listed") & ~F.col("run_at").eqNullSafe(time_literal(previous_run)))
-    return changes.select(
-        "run_at",
-        KEY,
-        F.expr("IF(is_listed, 'entered', 'left') AS alert"),
-        normalize_label("status").alias("status"),
-        "due_gap_s",
-    )
+    listed = ",".join(run.isoformat() for run in (previous_run, *runs) if run)
+    moments = F.split(F.lit(listed or None), ",").cast("array<timestamp_ntz>")
+    in_time, start, until = Window.partitionBy(KEY).orderBy("run_at"), F.col("run_at"), F.col("until")
+
+    def is_listed(moment: Column) -> Column:
+        lasts = (start.isNull() | (moment >= start)) & (until.isNull() | (moment < until))
+        return lasts & overdue_filter(rule, due_gap(moment))
+
+    first_listed = F.when(may_become_overdue(rule), F.get(F.filter(moments, is_listed), 0))
+    spells = history.withColumn("until", F.lead(start).over(in_time)).withColumn("listed_at", first_listed)
+    spells = spells.withColumn("was_listed", F.isnotnull(F.lag("listed_at").over(in_time)))
+    listed_at, was_listed = F.col("listed_at"), F.col("was_listed")
+    stays = was_listed & listed_at.eqNullSafe(start) | listed_at.eqNullSafe(time_literal(previous_run))
+    left_at = F.when(was_listed & ~listed_at.eqNullSafe(start), start)
+    alerts = F.stack(F.lit(2), left_at, F.lit("left"), F.when(~stays, listed_at), F.lit("entered"))
+    changes = spells.select(KEY, *OVERDUE_INPUTS, alerts.alias("run_at", "alert")).where(start.isNotNull())
+    status = normalize_label("status").alias("status")
+    return changes.select("run_at", KEY, "alert", status, due_gap(start).alias("due_gap_s"))

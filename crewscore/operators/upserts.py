@@ -4,12 +4,13 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from crewscore.functions.maps import overlay
 from crewscore.functions.text import quoted
 from crewscore.model.datasets import DATA_COLUMNS, EXTRAS, FACT_KEY
 from crewscore.operators.exports import RECORD
-from crewscore.operators.joins import annotate, near_keys
+from crewscore.operators.joins import matching
 from crewscore.operators.patches import DELIVERED, to_patches
 
 
@@ -24,7 +25,7 @@ def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFr
     """Insert new keys and overwrite matching ones, even with nulls. Keys must be unique on both sides.
 
     Columns that ``changes`` lacks keep their values, as do those that a patch has not ``delivered``.
-    Those flags are themselves stored only if the target has a column for them, as staging tables do.
+    Those flags add up in the target if it has a column for them, as staging tables do.
     Undeclared export columns are merged header by header.
     """
     schema, stored_columns = changes.schema, target.columns
@@ -38,6 +39,9 @@ def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFr
             return F.expr(column)
         if name == EXTRAS:
             return overlay(F.col(f"stored.{column}"), F.col(f"change.{column}")).alias(name)
+        if name == DELIVERED:
+            either = "stored.{0}.{1} IS TRUE OR change.{0}.{1} IS TRUE AS {1}"
+            return F.struct(*(F.expr(either.format(name, quoted(flag))) for flag in optional)).alias(name)
         applies = f"change.{DELIVERED}.{column}" if name in optional else "_changed"
         return F.expr(f"IF({applies}, change.{column}, stored.{column}) AS {column}")
 
@@ -46,12 +50,28 @@ def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFr
     return joined.select(*map(merged, dict.fromkeys(stored_columns + changed_columns)))
 
 
+def adopt_extras(patches: DataFrame, columns: Sequence[StructField]) -> DataFrame:
+    """Move the undeclared export cells that are named like stored ``columns`` into columns of their own."""
+    adopted = {column.name: column.dataType for column in columns if column.name not in patches.columns}
+    if not adopted or not {EXTRAS, DELIVERED} <= set(patches.columns):
+        return patches
+    extras = F.col(EXTRAS)
+    flags = (F.map_contains_key(extras, name).eqNullSafe(True).alias(name) for name in adopted)
+    return patches.withColumns(
+        {
+            **{name: extras[name].try_cast(kind) for name, kind in adopted.items()},
+            DELIVERED: F.struct(f"{DELIVERED}.*", *flags),
+            EXTRAS: F.map_filter(extras, lambda header, _: ~header.isin(*adopted)),
+        }
+    )
+
+
 def with_outcomes(after: DataFrame, before: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Say whether an upsert of ``changes`` has ``inserted``, ``updated`` or left ``untouched`` each row."""
     changed = changes.select(*keys)
-    stored = near_keys(before, changed).selectExpr(*keys, "'updated' AS outcome")
+    stored = matching(before, changed).selectExpr(*keys, "'updated' AS outcome")
     outcomes = changed.join(stored, list(keys), "left").fillna({"outcome": "inserted"})
-    return annotate(after, outcomes, changed).fillna({"outcome": "untouched"})
+    return after.join(outcomes, list(keys), "left").fillna({"outcome": "untouched"})
 
 
 def change_feed(facts: DataFrame, rows: DataFrame) -> DataFrame:
@@ -62,6 +82,6 @@ def change_feed(facts: DataFrame, rows: DataFrame) -> DataFrame:
         texts = f"'{name}' AS column_name, string(stored.{name}) AS old_value, string(patch.{name}) AS new_value"
         return F.expr(f"IF({differs}, struct({texts}), NULL)")
 
-    stored = near_keys(facts, rows.select(*RECORD)).alias("stored")
+    stored = matching(facts, rows.select(*RECORD)).alias("stored")
     compared = stored.join(to_patches(rows).alias("patch"), list(RECORD))
     return compared.select(*FACT_KEY, F.inline(F.array_compact(F.array(*map(change_of, DATA_COLUMNS)))))

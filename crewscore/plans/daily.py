@@ -15,7 +15,7 @@ from crewscore.operators.corrective import overdue_actions, urgency_order
 from crewscore.operators.reports import department_report
 from crewscore.operators.scoring import SCORECARD_COLUMNS
 from crewscore.plans.facts import load_activities
-from crewscore.plans.publishing import OVERDUE, SCORECARD, Outbox, publish_views
+from crewscore.plans.publishing import OVERDUE, SCORECARD, Outbox, publish_to_catalog, publish_views
 from crewscore.plans.roster import load_roster, read_workbooks
 from crewscore.plans.scorecards import score_active_week
 from crewscore.session import in_parallel
@@ -31,12 +31,16 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class RunSettings:
-    """The rules of a run. A ``strict`` run fails on input that would otherwise be listed and passed over."""
+    """The rules of a run. A ``strict`` run fails on input that would otherwise be listed and passed over.
+
+    With a ``namespace``, the views are also kept in the catalog, where they outlive the session.
+    """
 
     overdue: OverdueRule
     policy: Policy = DEFAULT_POLICY
     style: ReportStyle = DEFAULT_STYLE
     strict: bool = False
+    namespace: str | None = None
 
 
 @dataclass(frozen=True)
@@ -73,18 +77,22 @@ def daily_run(
         on_progress(FACTS_MERGED)
         load_roster(draft, workbooks)
         on_progress(ROSTER_MERGED)
-        _store_results(draft, as_of, settings)
+        store_results(draft, as_of, settings)
     on_progress(COMMITTED)
 
     tables = warehouse.snapshot()
     publish_views(tables.read(SCORECARD), tables.read(OVERDUE).orderBy(*urgency_order()))
+    if settings.namespace:
+        publish_to_catalog(tables, settings.namespace)
     report = checkpoint(department_report(tables.read(SCORECARD), as_of, settings.style))
     outbox = Outbox.create(spark, output_folder, as_of)
     outbox.fill(report, tables.read("report_recipients"), as_of, settings.style)
     return RunResult(tables, report, outbox)
 
 
-def _store_results(draft: Draft, as_of: datetime, settings: RunSettings) -> None:
+def store_results(draft: Draft, as_of: datetime, settings: RunSettings) -> None:
+    """Store the scorecard and the overdue list, which the views read."""
+
     def store_scorecard() -> None:
         draft.write(SCORECARD, score_active_week(draft, settings.policy).select(*SCORECARD_COLUMNS, "layer_num"))
 

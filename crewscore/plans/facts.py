@@ -14,28 +14,31 @@ from pyspark.sql import functions as F
 
 from crewscore.folders import checkpoint, work_folder, written
 from crewscore.functions.dates import time_literal
-from crewscore.model.datasets import DATASETS, FINDING, KEY, Dataset
+from crewscore.model.datasets import DATA_COLUMNS, DATASETS, EXTRAS, FINDING, KEY, Dataset
 from crewscore.operators.enrichment import (
     FINDING_COLUMNS,
+    TBC_COLUMN,
     WEEK_COLUMN,
     backfill_week,
+    classify_findings,
     enrich_findings,
     fact_problems,
 )
 from crewscore.operators.exports import LINEAGE, kept_rows, run_times
-from crewscore.operators.patches import patches_of, to_patches
+from crewscore.operators.patches import DATINGS, DELIVERED, patches_of, to_patches
 from crewscore.operators.timelines import upsert_in_turn
-from crewscore.operators.upserts import ensure_columns, upsert
+from crewscore.operators.upserts import adopt_extras, ensure_columns, upsert
 from crewscore.plans.strictness import refuse_any
 from crewscore.session import in_parallel
 from crewscore.sources.archives import parse_records, read_blocks, unreadable_archives
 from crewscore.sources.tables import Tables, stack
-from crewscore.sources.warehouse import Draft, Refresh, Warehouse
+from crewscore.sources.warehouse import AGES_AS_OF, Draft, Refresh, Warehouse
 
 UNREADABLE_TABLE = "unreadable_archives"
 LOADED_THROUGH = "loaded_through"
 
 _DERIVED = {**WEEK_COLUMN, **FINDING_COLUMNS}
+_DECLARED = {KEY, *DATA_COLUMNS, *_DERIVED, *LINEAGE, DELIVERED, EXTRAS}
 _WEEKS = Refresh(WEEK_COLUMN, backfill_week)
 
 
@@ -63,23 +66,33 @@ def load_activities(draft: Draft, listing: DataFrame, as_of: datetime, strict: b
             _stage(draft, dataset, patches[dataset])
 
         def promote(dataset: Dataset) -> None:
-            _promote(draft, dataset, patches[dataset], upsert, _enrichment(draft, dataset, as_of))
+            _promote(draft, dataset, patches[dataset], upsert, _enrichment(draft, dataset))
 
         list_unreadable = partial(draft.write, UNREADABLE_TABLE, unreadable)
         in_parallel(draft.spark, [*_per_dataset(promote), *_per_dataset(stage), list_unreadable])
+    draft.progress[AGES_AS_OF] = as_of.isoformat()
     if strict:
         _refuse_impossible_dates(draft.facts())
 
 
 def load_archives_in_turn(draft: Draft, listing: DataFrame, as_of: datetime) -> None:
-    """Load archives straight into the facts, as if weeks were handed out before and after each archive."""
+    """Load archives into staging and facts, as if weeks were handed out before and after each archive.
+
+    The batch ID ends in the number of the commit, as several batches may start within one second.
+    """
     rows, unreadable = _unpack(listing, as_of)
+    batch_id = F.concat("batch_id", F.lit(f"_{draft.version:010d}"))
     with _patches_by_dataset(rows, load="archive_name") as patches:
 
+        def stage(dataset: Dataset) -> None:
+            _stage(draft, dataset, patches[dataset].drop(DATINGS).withColumn("batch_id", batch_id))
+
         def promote(dataset: Dataset) -> None:
-            _promote(draft, dataset, patches[dataset], upsert_in_turn, _enrichment(draft, dataset, as_of))
+            _promote(draft, dataset, patches[dataset], upsert_in_turn, _enrichment(draft, dataset))
 
-        in_parallel(draft.spark, [*_per_dataset(promote), partial(draft.append, UNREADABLE_TABLE, unreadable)])
+        list_unreadable = partial(draft.append, UNREADABLE_TABLE, unreadable)
+        in_parallel(draft.spark, [*_per_dataset(promote), *_per_dataset(stage), list_unreadable])
+    draft.progress[AGES_AS_OF] = as_of.isoformat()
 
 
 def catch_up(warehouse: Warehouse, export_rows: DataFrame, runs_per_commit: int = 31) -> None:
@@ -125,10 +138,12 @@ def backfill_weeks(draft: Draft) -> None:
 
 
 def refresh_findings(draft: Draft, as_of: datetime, strict: bool = False) -> None:
-    """Bring the derived columns of all findings up to date. ``strict`` fails on an impossible date."""
+    """Store all derived columns of the findings, their ages too. ``strict`` fails on an impossible date."""
     if strict:
         _refuse_impossible_dates(draft.facts([FINDING]))
-    draft.refresh(FINDING.table, _enrichment(draft, FINDING, as_of), "week_key")
+    enrich = partial(enrich_findings, tbc_list=draft.read("tbc_subcategories"), as_of=as_of)
+    draft.refresh(FINDING.table, Refresh(_DERIVED, enrich), "week_key")
+    draft.progress[AGES_AS_OF] = as_of.isoformat()
 
 
 def _unpack(listing: DataFrame, as_of: datetime) -> tuple[DataFrame, DataFrame]:
@@ -154,8 +169,10 @@ def _load_runs(draft: Draft, export_rows: DataFrame, first_run: datetime) -> Non
 
 
 def _stage(draft: Draft, dataset: Dataset, patches: DataFrame, initial: DataFrame | None = None) -> None:
+    def change(staged: DataFrame) -> DataFrame:
+        return upsert(staged, _fitted(patches, staged), [KEY])
+
     initial = draft.empty(patches.schema) if initial is None else initial
-    change = partial(upsert, changes=patches, keys=[KEY])
     draft.merge(staging_table(dataset), patches.select(KEY), change, "loaded_at", initial)
 
 
@@ -163,15 +180,20 @@ def _promote(
     draft: Draft, dataset: Dataset, staged: DataFrame, apply: Callable[..., DataFrame], refresh: Refresh | None = None
 ) -> None:
     def change(facts: DataFrame) -> DataFrame:
-        return apply(ensure_columns(facts, WEEK_COLUMN), staged.drop(*LINEAGE), [KEY])
+        return apply(ensure_columns(facts, WEEK_COLUMN), _fitted(staged.drop(*LINEAGE), facts), [KEY])
 
     draft.merge(dataset.table, staged.select(KEY), change, "week_key", refresh=refresh)
 
 
-def _enrichment(tables: Tables, dataset: Dataset, as_of: datetime) -> Refresh:
+def _fitted(patches: DataFrame, stored: DataFrame) -> DataFrame:
+    """Let patches update the columns that a stored table has beyond the declared ones."""
+    return adopt_extras(patches, [column for column in stored.schema if column.name not in _DECLARED])
+
+
+def _enrichment(tables: Tables, dataset: Dataset) -> Refresh:
     if dataset is not FINDING:
         return _WEEKS
-    return Refresh(_DERIVED, partial(enrich_findings, tbc_list=tables.read("tbc_subcategories"), as_of=as_of))
+    return Refresh({**WEEK_COLUMN, **TBC_COLUMN}, partial(classify_findings, tbc_list=tables.read("tbc_subcategories")))
 
 
 def _per_dataset(job: Callable[[Dataset], None]) -> list[Callable[[], None]]:

@@ -7,12 +7,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from crewscore.folders import Folder
+from crewscore.functions.text import quoted
+from crewscore.model.datasets import KEY
 from crewscore.model.labels import OVERDUE_VIEW_LABELS, SCORECARD_VIEW_LABELS
 from crewscore.model.policy import DEFAULT_STYLE, ReportStyle
 from crewscore.operators.pages import page_parts
 from crewscore.operators.reports import delivery_manifest, label_columns
 from crewscore.session import in_parallel
 from crewscore.sources.report_files import read_reports, report_folder, write_pages, write_reports
+from crewscore.sources.warehouse import Snapshot
 
 SCORECARD = "scorecard"
 OVERDUE = "overdue"
@@ -24,6 +27,22 @@ def publish_views(scorecard: DataFrame, overdue: DataFrame) -> None:
     label_columns(overdue, OVERDUE_VIEW_LABELS).createOrReplaceTempView(OVERDUE)
 
 
+def publish_to_catalog(tables: Snapshot, namespace: str) -> None:
+    """Create or replace both views in a catalog ``namespace``, which is made if it is absent.
+
+    They read the files of a commit, so they serve any session of that catalog, and go on showing the same
+    rows until the next run has committed and published. ``namespace`` is a name, or several joined by dots.
+    """
+    spark, space = tables.spark, ".".join(map(quoted, namespace.split(".")))
+    home = (tables.root / "views").path.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {space} LOCATION '{home}'")
+    urgent_first = f"ORDER BY due_gap_s NULLS LAST, {KEY}"
+    for name, labels, order in ((SCORECARD, SCORECARD_VIEW_LABELS, ""), (OVERDUE, OVERDUE_VIEW_LABELS, urgent_first)):
+        columns = ", ".join(f"{column} AS {quoted(label)}" for column, label in labels.items())
+        source = f"parquet.{quoted(tables.location(name))}"
+        spark.sql(f"CREATE OR REPLACE VIEW {space}.{name} AS SELECT {columns} FROM {source} {order}")
+
+
 @dataclass(frozen=True)
 class Outbox:
     """The output of one run. Every run has a folder of its own, so it cannot offer an earlier run's report."""

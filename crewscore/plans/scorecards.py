@@ -6,10 +6,12 @@ from datetime import date
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from crewscore.model.datasets import FINDING
+from crewscore.folders import Folder, written
+from crewscore.model.datasets import DATE_PARTS, FACT_KEY, FINDING
 from crewscore.model.policy import DEFAULT_POLICY, Policy
-from crewscore.operators.actuals import attach_actuals, count_actuals, weekly_actuals
+from crewscore.operators.actuals import CREDIT_INPUTS, WEEK_AND_PERSON, attach_actuals, count_actuals, weekly_actuals
 from crewscore.operators.enrichment import flag_tbc
+from crewscore.operators.exports import RECORD, kept_rows
 from crewscore.operators.roster import with_week_key
 from crewscore.operators.scoring import (
     SCORECARD_COLUMNS,
@@ -19,6 +21,7 @@ from crewscore.operators.scoring import (
     score,
     set_targets,
 )
+from crewscore.operators.timelines import load_runs_in_turn
 from crewscore.sources.tables import Tables
 from crewscore.sources.warehouse import Draft
 
@@ -56,11 +59,28 @@ def score_history(tables: Tables, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     return _score_weeks(tables, profiled_roster(tables).where(layer_scope(policy)), tables.facts(), policy)
 
 
-def rescore_history(tables: Tables, facts: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """The history as other stacked ``facts`` would score it, with the ``stored_total`` of the stored ones."""
-    people = profiled_roster(tables).where(layer_scope(policy))
-    stored = _score_weeks(tables, people, tables.facts(), policy).withColumnRenamed("ach_total", "stored_total")
-    return _score_weeks(tables, stored.select(*people.columns, "stored_total"), facts, policy)
+def rescore_history(tables: Tables, export_rows: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The person-weeks whose counts the exports would change, scored anew and with their ``stored_total``."""
+    columns = (*CREDIT_INPUTS, *DATE_PARTS)
+    facts = tables.facts().select(*FACT_KEY, *columns, "week_key")
+    sent = kept_rows(export_rows).select(*RECORD).distinct().withColumn("is_sent", F.lit(True))
+    changeable = facts.join(sent, list(RECORD), "left").where("is_sent OR week_key IS NULL").drop("is_sent")
+    before = written(changeable, Folder.scratch(tables.spark, "changes"))
+    after = load_runs_in_turn(before, export_rows, columns)
+
+    # One aggregate counts the stored facts, and the changeable ones before and after the exports.
+    signed = [part.withColumn("sign", F.lit(sign)) for sign, part in enumerate([before, facts, after], start=-1)]
+    stacked = signed[0].unionByName(signed[1]).unionByName(signed[2]).where("week_key IS NOT NULL")
+    counted = count_actuals(flagged(tables, stacked), by=[*WEEK_AND_PERSON, "sign"])
+    names = [name for name in counted.columns if name.endswith("_actual")]
+    stored = (F.expr(f"sum(IF(sign = 0, {name}, 0)) AS {name}") for name in names)
+    changes = F.array(*(F.sum(F.col("sign") * F.col(name)) for name in names)).alias("changes")
+    changed = counted.groupBy(*WEEK_AND_PERSON).agg(*stored, changes).where("exists(changes, n -> n != 0)")
+
+    people = profiled_roster(tables).where(layer_scope(policy)).join(changed, list(WEEK_AND_PERSON))
+    scored = score(people, policy).select(*people.columns, F.col("ach_total").alias("stored_total"))
+    new_counts = {name: F.col(name) + F.col("changes")[at] for at, name in enumerate(names)}
+    return score(scored.withColumns(new_counts), policy)
 
 
 def _score_weeks(tables: Tables, people: DataFrame, facts: DataFrame, policy: Policy) -> DataFrame:

@@ -20,7 +20,7 @@ def archive_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every CSV member of every archive, and whether the same bytes were delivered before."""
-    return repeated_members(checkpoint(archives.csv_dialect_scan(drop_listing(spark, data_dir))))
+    return repeated_members(checkpoint(archives.csv_dialect_scan(drop_listing(spark, data_dir), digests=True)))
 
 
 def csv_dialects(spark: SparkSession, data_dir: str) -> DataFrame:

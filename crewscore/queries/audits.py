@@ -38,7 +38,7 @@ def absent_day_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records that look like one submission stored under several keys, each of which earns a credit."""
+    """Records that repeat an earlier submission under another key, and so earn a second credit."""
     return audits.repeated_submissions(ParquetTables(spark, data_dir).facts())
 
 

@@ -4,6 +4,7 @@ from crewscore.queries.shared_sql import (
     ACTIVE_WEEK,
     AS_OF,
     CREATED_AT,
+    DATA_COLUMNS,
     DATE_PARTS,
     DAYS,
     DUE_AT,
@@ -14,6 +15,7 @@ from crewscore.queries.shared_sql import (
     each,
     iso_week,
     label,
+    strip,
     trim,
 )
 
@@ -77,8 +79,12 @@ _DATED = f"""{FACTS}, dated AS (
 
 REPEATED_SUBMISSIONS = f"""
 WITH {_DATED}
-SELECT dataset, id AS person_id, created_at, min(record_id) AS first_record_id, count(*) AS n_records
-FROM dated GROUP BY dataset, id, created_at, description HAVING count(*) > 1
+SELECT dataset, record_id, min(record_id) OVER equals AS first_record_id, id AS person_id, created_at,
+    count(*) OVER equals AS n_records, IF(dataset = 'finding', 'same_text', 'same_fields') AS evidence
+FROM dated WHERE dataset != 'finding' OR {strip("description")} != ''
+WINDOW equals AS (PARTITION BY dataset, id, {", ".join(name for name in DATA_COLUMNS if name != "person_id")})
+QUALIFY record_id != first_record_id
+    AND (dataset = 'finding' OR count(*) OVER (PARTITION BY dataset, id, created_at::DATE) <= 20)
 """
 
 FILING_RHYTHM = f"""

@@ -1,5 +1,6 @@
-"""The whole daily job, and a drill of its recovery."""
+"""The whole daily job, what follows it, and a drill of its recovery."""
 
+import uuid
 from collections.abc import Callable
 from functools import partial, reduce
 
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 from crewscore.folders import Folder
 from crewscore.model.datasets import DATASETS
 from crewscore.operators.scoring import SCORECARD_COLUMNS
-from crewscore.plans import daily
-from crewscore.plans.publishing import SCORECARD
+from crewscore.plans import closing, daily
+from crewscore.plans.publishing import OVERDUE, SCORECARD, publish_to_catalog
 from crewscore.plans.roster import ROSTER_TABLE
+from crewscore.plans.scorecards import score_active_week
 from crewscore.queries.standard import AS_OF, OVERDUE_RULE, drop_folder, read, scratch_warehouse
 from crewscore.sources.warehouse import Warehouse
 
@@ -55,7 +57,40 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(lambda left, right: left.union(right), sizes)
 
 
-def _prepared_run(warehouse: Warehouse, data_dir: str) -> Callable[..., daily.RunResult]:
+def catalog_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What other sessions find in the catalog's views before and after the daily job."""
+    warehouse, namespace = scratch_warehouse(spark, data_dir), f"crewscore_{uuid.uuid4().hex[:12]}"
+    with warehouse.update() as draft:
+        daily.store_results(draft, AS_OF, daily.RunSettings(OVERDUE_RULE))
+    publish_to_catalog(warehouse.snapshot(), namespace)
+    before = _read_views(spark.newSession(), namespace, "before_run")
+    _prepared_run(warehouse, data_dir, namespace)()
+    after = _read_views(spark.newSession(), namespace, "after_run")
+    return warehouse.seed.empty(before.schema).union(before).union(after)
+
+
+def close_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily job and close its week, and list the final scorecard beside that of the new week."""
+    warehouse = scratch_warehouse(spark, data_dir)
+    _prepared_run(warehouse, data_dir)()
+    tables = closing.close_week(warehouse, AS_OF)
+    active = score_active_week(tables).select(F.lit("active").alias("phase"), *SCORECARD_COLUMNS)
+    if not tables.holds(closing.FINAL_TABLE):
+        return active
+    return tables.read(closing.FINAL_TABLE).select(F.lit("closed").alias("phase"), *SCORECARD_COLUMNS).union(active)
+
+
+def _read_views(reader: SparkSession, namespace: str, stage: str) -> DataFrame:
+    return reader.sql(
+        f"""SELECT '{stage}' AS stage, '{SCORECARD}' AS view_name, Blok AS block, NIK AS row_id,
+                DEPARTEMEN AS department, `Ach. Total` AS ach_total, NULL AS status, NULL AS due_gap_s
+            FROM {namespace}.{SCORECARD}
+            UNION ALL
+            SELECT '{stage}', '{OVERDUE}', NULL, Task, NULL, NULL, Status, `GAP Closing` FROM {namespace}.{OVERDUE}"""
+    )
+
+
+def _prepared_run(warehouse: Warehouse, data_dir: str, namespace: str | None = None) -> Callable[..., daily.RunResult]:
     spark = warehouse.spark
     return partial(
         daily.daily_run,
@@ -64,7 +99,7 @@ def _prepared_run(warehouse: Warehouse, data_dir: str) -> Callable[..., daily.Ru
         attendance_grid=read(spark, data_dir, "attendance_grid"),
         output_folder=Folder.scratch(spark, "output").path,
         as_of=AS_OF,
-        settings=daily.RunSettings(OVERDUE_RULE),
+        settings=daily.RunSettings(OVERDUE_RULE, namespace=namespace),
     )
 
 

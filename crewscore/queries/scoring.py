@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewscore.model.datasets import COACHING, DATE_PARTS, FINDING, OAK, OBSERVATION
+from crewscore.model.datasets import COACHING, FINDING, OAK, OBSERVATION
 from crewscore.model.schemas import ROSTER_KEY
 from crewscore.operators import actuals, scoring, trends
-from crewscore.operators.timelines import facts_after_runs
 from crewscore.plans import scorecards
 from crewscore.queries.standard import TRIAL_POLICY, after_job
 from crewscore.sources.tables import ParquetTables
@@ -77,8 +76,7 @@ def scorecard_daily_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 def scorecard_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The past totals that will change once the pending exports are loaded."""
     tables = ParquetTables(spark, data_dir)
-    loaded = facts_after_runs(tables.facts(), tables.read("export_rows"), (*actuals.CREDIT_INPUTS, *DATE_PARTS))
-    return trends.restatements(scorecards.rescore_history(tables, loaded))
+    return trends.restatements(scorecards.rescore_history(tables, tables.read("export_rows")))
 
 
 def policy_what_if(spark: SparkSession, data_dir: str) -> DataFrame:

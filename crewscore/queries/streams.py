@@ -4,23 +4,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crewscore.model.datasets import DATA_COLUMNS, DATASETS, FACT_KEY, KEY
 from crewscore.operators.enrichment import FINDING_COLUMNS
-from crewscore.operators.exports import FILE, run_times
+from crewscore.operators.exports import FILE, LINEAGE, run_times
 from crewscore.operators.lateness import late_arrivals
 from crewscore.operators.roster import ROSTER_COLUMNS
 from crewscore.operators.workbooks import WORKBOOK
+from crewscore.plans.facts import read_staging
 from crewscore.plans.roster import ROSTER_TABLE
 from crewscore.queries.standard import AS_OF, OVERDUE_RULE, read, scratch_warehouse
 from crewscore.sources.tables import stack
+from crewscore.sources.warehouse import Snapshot
 from crewscore.streaming import loads, monitors
 from crewscore.streaming.replay import Replay
 
 
 def stream_drop_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact tables after loading archives as they arrive in the drop folder."""
-    replay = Replay.in_scratch(spark)
-    listing = replay.archives(read(spark, data_dir, "drop_archives"))
-    tables = replay.run(loads.follow_drop_folder(scratch_warehouse(spark, data_dir), listing, AS_OF))
-    return tables.facts().select(*FACT_KEY, *DATA_COLUMNS, "week_key", *FINDING_COLUMNS)
+    return _followed_drop_folder(spark, data_dir).facts().select(*FACT_KEY, *DATA_COLUMNS, "week_key", *FINDING_COLUMNS)
+
+
+def stream_load_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record that arrived in the drop folder, traced to its source file, batch and load time."""
+    tables = _followed_drop_folder(spark, data_dir)
+    traced = read_staging(tables).select(*FACT_KEY, *LINEAGE).join(tables.facts(), list(FACT_KEY))
+    return traced.select(*FACT_KEY, "source_file", "batch_id", "loaded_at", "person_id", "week_key")
 
 
 def stream_staging_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +78,12 @@ def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_arrivals(tables.read(monitors.ARRIVALS_TABLE))
 
 
+def _followed_drop_folder(spark: SparkSession, data_dir: str) -> Snapshot:
+    replay = Replay.in_scratch(spark)
+    folder = replay.archives(read(spark, data_dir, "drop_archives"))
+    return replay.run(loads.follow_drop_folder(scratch_warehouse(spark, data_dir), folder, AS_OF))
+
+
 def _runs_in_order(replay: Replay, data_dir: str) -> DataFrame:
     rows = read(replay.folder.spark, data_dir, "export_rows")
     return replay.table("export_rows", rows, replay.run_by_run(run_times(rows)))

@@ -5,11 +5,12 @@ archives and cut their members into blocks of records. The blocks are then sprea
 that one outsized archive is parsed by many tasks.
 """
 
-import re
+import json
+import math
 from collections.abc import Callable
 from functools import cache, partial
 
-from pyarrow.fs import FileSelector
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,11 +29,14 @@ from crewscore.functions.delimited import (
 from crewscore.functions.text import clean_header
 from crewscore.model.datasets import DATA_COLUMNS, DATASETS, DATE_PARTS, EXTRAS, KEY
 from crewscore.sources import unzip
+from crewscore.sources.storage import file_sizes
 
 cloudpickle.register_pickle_by_value(unzip)
 
-_FILE_SOURCE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_HIDDEN_FILE = re.compile(r"\..*|_[^=]*|.*\._COPYING_")
+# Exports inflate about tenfold, so this much of them makes a task of ordinary size.
+ARCHIVE_BYTES_PER_TASK = 8 << 20
+
+_LISTING = "path string, length bigint"
 _IS_ARCHIVE = "endswith(path, '.zip')"
 _MEMBER = "member_no int, member_name string, separator string, header string"
 _COLUMNS = (KEY, *DATA_COLUMNS)
@@ -41,23 +45,32 @@ _COLUMNS = (KEY, *DATA_COLUMNS)
 def archive_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The listing of the files that lie directly in a drop folder."""
     folder = Folder(spark, str(folder)).qualified().path
-    scanned = spark.read.format("binaryFile").load(folder).select("path", "length")
-    # Spark passes over empty and hidden files, but an upload cut off at its first byte must be reported.
-    files, path = unzip.locate(folder)
-    passed_over = [
-        (f"{folder}/{file.base_name}", file.size)
-        for file in files.get_file_info(FileSelector(path))
-        if file.is_file and (file.size == 0 or _HIDDEN_FILE.fullmatch(file.base_name))
-    ]
-    return scanned.union(spark.createDataFrame(passed_over, scanned.schema)) if passed_over else scanned
+    sizes = file_sizes(folder)
+    listing = pa.table({"path": [f"{folder}/{name}" for name in sizes], "length": list(sizes.values())})
+    return spark.createDataFrame(listing, _LISTING)
+
+
+class Arrivals:
+    """The listing of a drop folder as a stream, which shows every file once.
+
+    Spark's own file stream would pass over empty files and those whose names begin with ``_`` or ``.``. So
+    ``poll`` notes new files in a ``log`` folder, and the stream reads the notes.
+    """
+
+    def __init__(self, folder: str, log: Folder):
+        self._folder, self._log = Folder(log.spark, str(folder)).qualified().path, log.create()
+        self._notes, self._seen = set(), set()
 
+    def stream(self) -> DataFrame:
+        return self._log.spark.readStream.schema(_LISTING).json(self._log.path)
 
-def archive_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """The listing of a drop folder as a stream, which shows each file once unless it is empty or hidden."""
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SOURCE_SCHEMA)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.load(str(folder)).select("path", "length")
+    def poll(self) -> None:
+        for note in set(self._log.names()) - self._notes:
+            self._seen.update(json.loads(line)["path"] for line in self._log.read_text(note).splitlines())
+            self._notes.add(note)
+        listed = ({"path": f"{self._folder}/{name}", "length": size} for name, size in file_sizes(self._folder).items())
+        if new := [json.dumps(file) for file in listed if file["path"] not in self._seen]:
+            self._log.publish_text(f"{len(self._notes):010d}.json", "\n".join(new))
 
 
 def restore_drop_folder(archives: DataFrame, folder: Column | str) -> None:
@@ -70,7 +83,8 @@ def restore_drop_folder(archives: DataFrame, folder: Column | str) -> None:
 
 def inventory(listing: DataFrame) -> DataFrame:
     """Every file with the dataset it is routed to and whether it is ``ok``, ``unreadable`` or ``ignored``."""
-    opened = _unzip(listing, unzip.archive_summary, "length bigint, problem string, n_entries int, n_csv int")
+    fields = "length bigint, problem string, n_entries int, n_csv int"
+    opened = _unzip(listing, _n_tasks(listing), unzip.archive_summary, fields)
     opened = opened.withColumn("status", F.expr("IF(problem IS NULL, 'ok', 'unreadable')"))
     ignored = _routed(listing).where(f"NOT {_IS_ARCHIVE}").withColumn("status", F.lit("ignored"))
     return opened.unionByName(ignored, allowMissingColumns=True).selectExpr(
@@ -78,10 +92,10 @@ def inventory(listing: DataFrame) -> DataFrame:
     )
 
 
-def csv_dialect_scan(listing: DataFrame) -> DataFrame:
-    """Every CSV member of a readable archive, with its size, digest, dialect, header and record count."""
+def csv_dialect_scan(listing: DataFrame, digests: bool = False) -> DataFrame:
+    """Every CSV member of a readable archive, with its size, dialect, header, record count and, if asked, digest."""
     fields = f"{_MEMBER}, n_bytes bigint, digest binary, encoding string, has_bom boolean, n_rows bigint"
-    members = _unzip(listing, unzip.member_summaries, fields)
+    members = _unzip(listing, _n_tasks(listing), unzip.member_summaries, fields, digests)
     names = [F.when(F.col("separator") == mark, name) for name, mark in unzip.SEPARATORS.items()]
     return clean_headers(members).withColumns({"separator": F.coalesce(*names), "n_columns": F.size("header")})
 
@@ -89,7 +103,9 @@ def csv_dialect_scan(listing: DataFrame) -> DataFrame:
 def read_blocks(listing: DataFrame) -> DataFrame:
     """The records of all CSV members as text, in blocks. An unreadable archive gives a ``problem`` instead."""
     fields = f"problem string, {_MEMBER}, first_row_no bigint, records array<string>"
-    return _spread(_unzip(listing, unzip.record_blocks, fields), "archive_name", "member_no", "first_row_no")
+    n_tasks = _n_tasks(listing)
+    blocks = _unzip(listing, n_tasks, unzip.record_blocks, fields)
+    return blocks.repartition(n_tasks, "archive_name", "member_no", "first_row_no")
 
 
 def unreadable_archives(blocks: DataFrame) -> DataFrame:
@@ -120,15 +136,16 @@ def _routed(listing: DataFrame) -> DataFrame:
     return listing.withColumns({"archive_name": name, "dataset": route_dataset(name)})
 
 
-def _spread(work: DataFrame, *by: str) -> DataFrame:
-    """Use all cores. These rows stand for far more work than their size, by which Spark would go."""
-    return work.repartition(work.sparkSession.sparkContext.defaultParallelism, *by)
+def _n_tasks(listing: DataFrame) -> int:
+    """Go by the size of the archives. Spark would go by that of the rows, which stand for far more work."""
+    n_bytes = listing.where(_IS_ARCHIVE).coalesce(1).agg(F.sum("length")).first()[0] or 0
+    return max(listing.sparkSession.sparkContext.defaultParallelism, math.ceil(n_bytes / ARCHIVE_BYTES_PER_TASK))
 
 
-def _unzip(listing: DataFrame, extract: Callable, fields: str) -> DataFrame:
-    spread = _spread(listing.where(_IS_ARCHIVE), "path")
+def _unzip(listing: DataFrame, n_tasks: int, extract: Callable, fields: str, digests: bool = False) -> DataFrame:
+    spread = listing.where(_IS_ARCHIVE).repartition(n_tasks, "path")
     schema = StructType.fromDDL(f"archive_name string, dataset string, {fields}")
-    return _routed(spread).mapInArrow(partial(unzip.read_archives, extract, to_arrow_schema(schema)), schema)
+    return _routed(spread).mapInArrow(partial(unzip.read_archives, extract, digests, to_arrow_schema(schema)), schema)
 
 
 @cache

@@ -1,16 +1,47 @@
-"""Downloaded attendance workbooks, read into the attendance grid."""
+"""The attendance workbooks that each site block keeps, read into one attendance grid."""
 
+import re
+from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewscore.folders import Folder
 from crewscore.functions.dates import time_literal
 from crewscore.functions.delimited import split_cells
+from crewscore.model.schemas import SCHEMAS
 from crewscore.sources.archives import read_blocks
 
+# The list of sources is broadcast up to this length.
+MAX_BROADCAST_SOURCES = 100_000
 
-def combine_blocks(listing: DataFrame, fetched_at: datetime) -> DataFrame:
+
+def combine_blocks(spark: SparkSession, sources: Mapping[str, str]) -> DataFrame:
+    """The grid of all site blocks, from each block's name and the Parquet file or folder with its sheet rows.
+
+    All sources are read by one scan, and no row is chosen or cleaned. A missing or unreadable source fails
+    the job, since its whole block would otherwise go unscored.
+    """
+    empty = spark.createDataFrame([], SCHEMAS["attendance_grid"])
+    if not sources:
+        return empty
+    paths = [Folder(spark, str(path)).qualified().path for path in sources.values()]
+    blocks = spark.createDataFrame(pa.table({"block": list(sources), "source": paths}), "block string, source string")
+    literal_paths = {re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths}
+    reader = spark.read.schema(empty.drop("block").schema).options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
+    rows = reader.option("recursiveFileLookup", True).parquet(*literal_paths)
+
+    # A file belongs to every source that is a leading part of its path.
+    file = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    parts = (F.substring_index(file, "/", depth) for depth in {path.count("/") + 1 for path in paths})
+    placed = rows.withColumn("source", F.explode(F.array_distinct(F.array(*parts))))
+    blocks = F.broadcast(blocks) if len(paths) <= MAX_BROADCAST_SOURCES else blocks
+    return placed.join(blocks, "source").select(empty.columns)
+
+
+def read_downloads(listing: DataFrame, fetched_at: datetime) -> DataFrame:
     """The grid of all site blocks, from a listing with one archive ``<block>.zip`` for each.
 
     An archive holds a CSV member per tab, from left to right, with hidden tabs in a folder ``hidden``.

@@ -1,9 +1,9 @@
-"""Reaching shared storage from inside a task. The module travels with the task."""
+"""Reaching shared storage through PyArrow, also from inside a task. The module travels with the task."""
 
 import re
 import sys
 
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -14,3 +14,9 @@ def locate(uri: str) -> tuple[FileSystem, str]:
     scheme, authority, path = re.fullmatch(r"(\w+):(?://([^/]*))?(/.*)", uri, re.DOTALL).groups("")
     files, base = FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
     return files, base.rstrip("/") + path
+
+
+def file_sizes(folder: str) -> dict[str, int]:
+    """The size of every file that lies directly in a folder, hidden and empty ones too, in order of name."""
+    files, path = locate(folder)
+    return dict(sorted((file.base_name, file.size) for file in files.get_file_info(FileSelector(path)) if file.is_file))

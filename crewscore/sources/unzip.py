@@ -28,38 +28,68 @@ SEPARATORS = {"comma": ",", "semicolon": ";", "tab": "\t"}
 QUOTED = '"(?:[^"]++|"")*+"?'
 
 CHUNK_SIZE = 1 << 20
-IN_MEMORY_BYTES = 32 << 20
 
 _NOT_IN_CP1252 = b"\x81\x8d\x8f\x90\x9d"
 _FIRST_CELL = rf"(?:\r?\n)*+(?:{QUOTED})?+"
 
 # What the zipfile module and its codecs raise on bytes that they cannot unpack.
 _FORMAT_ERRORS = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error)
-_DAMAGE = (*_FORMAT_ERRORS, EOFError, OverflowError, RuntimeError, ValueError)
+_DAMAGE = (*_FORMAT_ERRORS, EOFError, OSError, OverflowError, RuntimeError, ValueError)
+
+
+class StorageError(Exception):
+    """Storage failed to deliver an archive. That may pass, so it fails the task and never counts as damage."""
+
+
+class _StoredBytes(io.RawIOBase):
+    """A file whose own failures cannot be mistaken for those of unpacking it."""
+
+    def __init__(self, source: pa.NativeFile):
+        self._source, self._size, self._position = source, source.size(), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + {io.SEEK_SET: 0, io.SEEK_CUR: self._position, io.SEEK_END: self._size}[whence]
+        if position < 0:
+            raise OSError("an offset points before the start of the file")
+        self._position = position
+        return position
+
+    def readinto(self, buffer: memoryview) -> int:
+        wanted = min(len(buffer), self._size - self._position)
+        try:
+            data = self._source.read_at(wanted, self._position) if wanted > 0 else b""
+        except (OSError, pa.ArrowException) as error:
+            raise StorageError(str(error)) from error
+        buffer[: len(data)] = data
+        self._position += len(data)
+        return len(data)
 
 
 class Member(NamedTuple):
     number: int
     entry: zipfile.ZipInfo
     n_bytes: int
-    digest: bytes
+    digest: bytes | None
     encoding: str
 
 
 class Archive:
     """An open archive. Either ``problem`` says why it is unreadable, or every entry in it unpacks."""
 
-    def __init__(self, source: pa.NativeFile):
-        self.problem, self.members = None, []
-        in_memory = source.size() <= IN_MEMORY_BYTES
-        content = io.BytesIO(source.read()) if in_memory else source
-        # While bytes still come from storage, an OSError may be passing trouble and must fail the task.
-        damage = (*_DAMAGE, OSError) if in_memory else _DAMAGE
+    def __init__(self, source: pa.NativeFile, digests: bool = False):
+        self.problem, self.members, self._digests = None, [], digests
+        content = io.BufferedReader(_StoredBytes(source), CHUNK_SIZE)
         try:
             self.zip = zipfile.ZipFile(content)
             entries = [self._check(number, entry) for number, entry in enumerate(self.zip.infolist(), start=1)]
             self.members = [member for member in entries if member.entry.filename.lower().endswith(".csv")]
-        except damage as error:
+        except _DAMAGE as error:
             self.problem = f"{type(error).__name__}: {error}"
 
     def _check(self, number: int, entry: zipfile.ZipInfo) -> Member:
@@ -68,14 +98,15 @@ class Archive:
         with self.zip.open(entry) as stream:
             for chunk in chain(iter(lambda: stream.read(CHUNK_SIZE), b""), [b""]):
                 n_bytes += len(chunk)
-                digest.update(chunk)
+                if self._digests:
+                    digest.update(chunk)
                 is_cp1252 = is_cp1252 and not any(byte in chunk for byte in _NOT_IN_CP1252)
                 try:
                     decoder.decode(chunk, final=not chunk)
                 except UnicodeDecodeError:
                     is_utf8 = False
         encoding = "utf-8" if is_utf8 else "cp1252" if is_cp1252 else "latin-1"
-        return Member(number, entry, n_bytes, digest.digest(), encoding)
+        return Member(number, entry, n_bytes, digest.digest() if self._digests else None, encoding)
 
     def whole_lines(self, member: Member) -> Iterator[str]:
         with io.TextIOWrapper(self.zip.open(member.entry), member.encoding, newline="\n") as text:
@@ -142,12 +173,12 @@ def _texts(archive: Archive) -> Iterator[tuple[Member, CsvText, dict]]:
 
 
 def read_archives(
-    extract: Callable[[Archive], Iterator[dict]], schema: pa.Schema, listing: Iterator[pa.RecordBatch]
+    extract: Callable[[Archive], Iterator[dict]], digests: bool, schema: pa.Schema, listing: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Extend each listed archive by the rows that ``extract`` finds in it."""
     rows, size = [], 0
     for file in chain.from_iterable(batch.to_pylist() for batch in listing):
-        for row in _extract_from(file["path"], extract):
+        for row in _extract_from(file["path"], extract, digests):
             rows.append({**file, **row})
             size += len(file["path"]) + sum(map(len, row.get("records", ())))
             if size >= CHUNK_SIZE:
@@ -156,10 +187,10 @@ def read_archives(
     yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def _extract_from(uri: str, extract: Callable[[Archive], Iterator[dict]]) -> Iterator[dict]:
+def _extract_from(uri: str, extract: Callable[[Archive], Iterator[dict]], digests: bool) -> Iterator[dict]:
     files, path = locate(uri)
     with files.open_input_file(path) as source:
-        yield from extract(Archive(source))
+        yield from extract(Archive(source, digests))
 
 
 def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,7 +12,7 @@ import re
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,12 +20,17 @@ from pyspark.sql.types import StringType, StructType
 
 from crewscore.folders import Folder
 from crewscore.functions.text import quoted
-from crewscore.operators.joins import near_keys, shard_of, split_by_keys
+from crewscore.model.datasets import FINDING
+from crewscore.operators.enrichment import with_ages
+from crewscore.operators.joins import shard_of
 from crewscore.operators.upserts import ensure_columns
 from crewscore.sources.tables import Tables
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# The ages of findings change with the clock. They are worked out on reading, as of the time committed here.
+AGES_AS_OF = "ages_as_of"
+
 # A period is a number: 202502 for the week 2025-W02, or 20250106 for a day. Values that are neither
 # share one period, so the calendar bounds the number of folders whatever a column holds.
 _UNDATED = 0
@@ -40,11 +45,12 @@ class Refresh:
     columns: Mapping[str, str]
     derive: Transform
 
-    def outdated(self, stored: DataFrame) -> DataFrame:
-        """The stored values of the derived columns, for the rows in which they would change."""
+    def flag_outdated(self, stored: DataFrame) -> DataFrame:
+        """The stored rows, with a flag ``_affected`` where a derived column would change."""
         values = F.struct(*self.columns)
         derived = self.derive(ensure_columns(stored, self.columns).withColumn("_before", values))
-        return derived.where(~values.eqNullSafe(F.col("_before"))).select("_before.*")
+        flagged = derived.withColumn("_affected", ~values.eqNullSafe(F.col("_before")))
+        return flagged.withColumns({name: F.col("_before")[name] for name in self.columns})
 
 
 class Snapshot(Tables):
@@ -61,7 +67,7 @@ class Snapshot(Tables):
         return name in self._tables
 
     def read(self, name: str) -> DataFrame:
-        return self._read_periods(name) if self.holds(name) else self.seed.read(name)
+        return self._shown(name) if self.holds(name) else self.seed.read(name)
 
     def read_all_columns(self, name: str) -> DataFrame:
         return self._read_periods(name) if self.holds(name) else self.seed.read_all_columns(name)
@@ -69,9 +75,18 @@ class Snapshot(Tables):
     def read_around(self, name: str, column: str, value: object) -> DataFrame:
         period = _period_of_value(value)
         if period and self.holds(name) and self._tables[name]["by"] == column:
-            return self._read_periods(name, [period])
+            return self._shown(name, [period])
         return self.read(name)
 
+    def location(self, name: str) -> str:
+        """The Parquet folder of a table that was written in one piece and without periods."""
+        [(_, folder)] = self._tables[name]["folders"]
+        return (self.root / folder).path
+
+    def _shown(self, name: str, periods: Collection[int] | None = None) -> DataFrame:
+        stored, as_of = self._read_periods(name, periods), self.progress.get(AGES_AS_OF)
+        return with_ages(stored, datetime.fromisoformat(as_of)) if as_of and name == FINDING.table else stored
+
     def _read_periods(self, name: str, periods: Collection[int] | None = None) -> DataFrame:
         table = self._tables[name]
         schema = StructType.fromJson(table["schema"])
@@ -108,25 +123,25 @@ class Draft(Snapshot):
         initial: DataFrame | None = None,
         refresh: Refresh | None = None,
     ) -> None:
-        """Pass the rows that match ``keys`` through ``change``, and ``refresh`` all rows if asked to.
+        """Pass the periods that hold any of ``keys`` through ``change``, and ``refresh`` all rows if asked to.
 
-        ``change`` may add rows, and must keep the few further rows that it may be handed. Periods without
-        a matching or outdated row keep their files, and unmatched rows of the others are copied without a
-        shuffle. The first merge starts from ``initial``, which by default is the seed's table.
+        ``change`` may add rows, and must keep those that it does not concern. One narrow scan finds the
+        periods with a matching or outdated row, and all others keep their files. The first merge starts
+        from ``initial``, which by default is the seed's table.
         """
 
-        def affected(stored: DataFrame) -> DataFrame:
-            matching = near_keys(stored, keys).join(keys.distinct(), keys.columns, "left_semi").select(by)
-            return matching.union(refresh.outdated(stored).select(by)) if refresh else matching
+        def flag_affected(stored: DataFrame) -> DataFrame:
+            flagged = refresh.flag_outdated(stored) if refresh else stored.withColumn("_affected", F.lit(False))
+            joined = flagged.join(keys.distinct().withColumn("_matches", F.lit(True)), keys.columns, "left")
+            return joined.withColumn("_affected", F.expr("_affected OR _matches"))
 
-        stored, kept = self._open(name, by, affected, initial)
-        near, far = split_by_keys(stored, keys)
-        merged = _clustered(change(near), by).unionByName(far, allowMissingColumns=True)
-        self._store(name, refresh.derive(merged) if refresh else merged, by, kept)
+        stored, kept = self._open(name, by, flag_affected, initial)
+        merged = change(stored)
+        self._store(name, _clustered(refresh.derive(merged) if refresh else merged, by), by, kept)
 
     def refresh(self, name: str, refresh: Refresh, by: str) -> None:
         """Bring derived columns up to date, rewriting only the periods in which a value changes."""
-        stored, kept = self._open(name, by, refresh.outdated)
+        stored, kept = self._open(name, by, refresh.flag_outdated)
         self._store(name, refresh.derive(stored), by, kept)
 
     def compact(self, name: str) -> None:
@@ -138,14 +153,14 @@ class Draft(Snapshot):
         (self.root / _COMMITS).publish_text(_manifest_name(self.version), manifest)
 
     def _open(
-        self, name: str, by: str | None, affected: Transform, initial: DataFrame | None = None
+        self, name: str, by: str | None, flag_affected: Transform, initial: DataFrame | None = None
     ) -> tuple[DataFrame, list]:
-        """The rows of the periods in which ``affected`` finds a row, and the folders of all others."""
+        """The rows of the periods in which a row is flagged as ``_affected``, and the folders of all others."""
         if not self.holds(name):
             return self.read_all_columns(name) if initial is None else initial, []
         if by is None:
-            return self.read(name), []
-        found = affected(self.read(name))
+            return self._read_periods(name), []
+        found = flag_affected(self._read_periods(name)).where("_affected")
         periods = {row[0] for row in found.select(_period_of(found, by)).distinct().collect()}
         return self._read_periods(name, periods), self._folders_outside(name, periods)
 
@@ -176,26 +191,30 @@ class Warehouse:
         self.root = Folder(seed.spark, str(root)).qualified()
         self._last_seen = max((int(name.partition(".")[0]) for name in (self.root / _COMMITS).names()), default=0)
 
-    def snapshot(self) -> Snapshot:
-        """What readers see now. It stays readable, unchanged, through later commits."""
-        return Snapshot(self.root, self.seed, *self._latest())
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """What readers see now, or saw after an earlier commit. It stays readable, unchanged, through later ones."""
+        version = self._latest() if version is None else version
+        return Snapshot(self.root, self.seed, version, self._manifest(version))
 
     @contextmanager
     def update(self) -> Iterator[Draft]:
         """Commit everything written in the ``with`` block, unless the block fails."""
-        version, manifest = self._latest()
-        draft = Draft(self.root, self.seed, version + 1, manifest)
+        version = self._latest()
+        draft = Draft(self.root, self.seed, version + 1, self._manifest(version))
         yield draft
         draft.commit()
 
-    def _latest(self) -> tuple[int, dict]:
+    def _latest(self) -> int:
         commits, version = self.root / _COMMITS, self._last_seen
         while (commits / _manifest_name(version + 1)).exists():
             version += 1
         self._last_seen = version
+        return version
+
+    def _manifest(self, version: int) -> dict:
         if version == 0:
-            return 0, {"progress": {}, "tables": {}}
-        return version, json.loads(commits.read_text(_manifest_name(version)))
+            return {"progress": {}, "tables": {}}
+        return json.loads((self.root / _COMMITS).read_text(_manifest_name(version)))
 
 
 def _manifest_name(version: int) -> str:

@@ -12,22 +12,24 @@ from crewscore.operators.exports import RECORD, kept_rows
 from crewscore.operators.patches import reopen, to_patches
 from crewscore.plans.facts import load_archives_in_turn
 from crewscore.plans.roster import load_roster, read_workbooks
+from crewscore.sources.archives import Arrivals
 from crewscore.sources.warehouse import Draft, Warehouse
 from crewscore.streaming.runner import StreamJob
 
 LIVE_STAGING_TABLE = "live_staging"
 
 
-def follow_drop_folder(warehouse: Warehouse, listing: DataFrame, as_of: datetime | None = None) -> StreamJob:
-    """Load archives into the facts as they arrive, which they must do in the order of their names.
+def follow_drop_folder(warehouse: Warehouse, folder: str, as_of: datetime | None = None) -> StreamJob:
+    """Load archives into staging and facts as they arrive, whole and in the order of their names.
 
-    Ages are worked out as of the start of each batch, unless ``as_of`` fixes the time.
+    Load times and ages are those of the start of each batch, unless ``as_of`` fixes the time.
     """
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         load_archives_in_turn(draft, batch, as_of or datetime.now())
 
-    return StreamJob("drop_folder", warehouse, listing, apply)
+    arrivals = Arrivals(folder, warehouse.root / "streams" / "drop_folder_arrivals")
+    return StreamJob("drop_folder", warehouse, arrivals.stream(), apply, poll=arrivals.poll)
 
 
 def follow_workbooks(warehouse: Warehouse, grid: DataFrame) -> StreamJob:

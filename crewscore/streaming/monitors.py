@@ -1,7 +1,7 @@
 """Streams that keep counts, scores and alerts live.
 
-Those that follow the export feed start from the warehouse's seed facts and keep a narrow table of their
-own, with just the rows and columns that can change their answer. They leave the fact tables alone.
+Those that follow the export feed start from the facts as they were committed before their first batch. On top
+of those they keep a narrow table of their own, and they leave the fact tables alone.
 """
 
 from datetime import datetime
@@ -11,6 +11,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crewscore.folders import checkpoint
 from crewscore.model.datasets import DATE_PARTS, FACT_KEY, FINDING, KEY
 from crewscore.model.policy import DEFAULT_POLICY, OverdueRule, Policy
 from crewscore.operators.actuals import (
@@ -21,18 +22,18 @@ from crewscore.operators.actuals import (
     count_actuals,
     weekly_actuals,
 )
-from crewscore.operators.corrective import OVERDUE_INPUTS
+from crewscore.operators.corrective import OVERDUE_INPUTS, may_become_overdue
 from crewscore.operators.enrichment import backfill_week
-from crewscore.operators.exports import LINEAGE, RECORD, kept_rows, narrow_rows, rows_of, run_times
-from crewscore.operators.joins import near_keys
+from crewscore.operators.exports import RECORD, kept_rows, narrow_rows, rows_of, run_times
+from crewscore.operators.joins import matching, split_by_keys
 from crewscore.operators.lateness import first_arrivals, with_creation_time
-from crewscore.operators.patches import to_patches
+from crewscore.operators.ranking import dedup_keep_last
 from crewscore.operators.scoring import SCORECARD_COLUMNS, layer_scope, score
-from crewscore.operators.timelines import facts_after_runs, overdue_alerts
+from crewscore.operators.timelines import load_runs_in_turn, overdue_alerts, versions
 from crewscore.operators.upserts import upsert
 from crewscore.plans.scorecards import flagged, profiled_roster
 from crewscore.session import in_parallel
-from crewscore.sources.warehouse import Draft, Warehouse
+from crewscore.sources.warehouse import Draft, Snapshot, Warehouse
 from crewscore.streaming.runner import StreamJob
 
 ACTUALS_TABLE = "weekly_actuals"
@@ -40,7 +41,7 @@ LIVE_SCORECARD_TABLE = "live_scorecard"
 ALERTS_TABLE = "overdue_alerts"
 ARRIVALS_TABLE = "first_arrivals"
 
-_WATCHED_TABLE = "watched_findings"
+_CHANGES_TABLE = "finding_changes"
 
 
 def follow_weekly_actuals(warehouse: Warehouse, facts: DataFrame, state_partitions: int | None = None) -> StreamJob:
@@ -66,14 +67,15 @@ def follow_scorecard(warehouse: Warehouse, export_rows: DataFrame, policy: Polic
     week = warehouse.snapshot().active_week()
     name = f"live_facts_{quote(str(week.week_key), safe='')}"
     columns = (*CREDIT_INPUTS, *DATE_PARTS)
-    stored = warehouse.seed.facts().select(*FACT_KEY, *columns, "week_key")
     in_week = F.col("week_key") == F.lit(week.week_key)
-    elsewhere = stored.where(~in_week).selectExpr(*FACT_KEY, "week_key", "true AS is_elsewhere")
 
     def apply(draft: Draft, batch: DataFrame) -> None:
+        stored = _starting_point(warehouse, draft, name).facts().select(*FACT_KEY, *columns, "week_key")
+        elsewhere = stored.where(~in_week).selectExpr(*FACT_KEY, "week_key", "true AS is_elsewhere")
+        elsewhere = matching(elsewhere, kept_rows(batch).select(*RECORD))
         live = draft.read(name) if draft.holds(name) else stored.where(in_week | F.isnull("week_key"))
         known = live.unionByName(elsewhere, allowMissingColumns=True)
-        draft.write(name, facts_after_runs(known, batch, columns).where("is_elsewhere IS NULL").drop("is_elsewhere"))
+        draft.write(name, load_runs_in_turn(known, batch, columns).where("is_elsewhere IS NULL").drop("is_elsewhere"))
         actuals = count_actuals(flagged(draft, draft.read(name).where(in_week)), by=["person_id"])
         people = attach_actuals(profiled_roster(draft, week).where(layer_scope(policy)), actuals, ["person_id"])
         draft.write(LIVE_SCORECARD_TABLE, score(people, policy).select(*SCORECARD_COLUMNS))
@@ -83,17 +85,20 @@ def follow_scorecard(warehouse: Warehouse, export_rows: DataFrame, policy: Polic
 
 def follow_overdue_alerts(warehouse: Warehouse, export_rows: DataFrame, rule: OverdueRule) -> StreamJob:
     """Append an alert when an action enters or leaves the overdue list. Runs must arrive whole and in order."""
-    stored = warehouse.seed.read(FINDING.table).select(KEY, *OVERDUE_INPUTS)
     checked_at = f"{ALERTS_TABLE}_checked_at"
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         rows, runs = rows_of(kept_rows(batch), FINDING), run_times(batch)
-        before = draft.read(_WATCHED_TABLE) if draft.holds(_WATCHED_TABLE) else stored
-        change = partial(upsert, changes=to_patches(rows, OVERDUE_INPUTS).drop("dataset", *LINEAGE), keys=[KEY])
-        store_findings = partial(draft.merge, _WATCHED_TABLE, rows.select(KEY), change, initial=stored)
+        findings = _starting_point(warehouse, draft, ALERTS_TABLE).read(FINDING.table).select(KEY, *OVERDUE_INPUTS)
+        if draft.holds(_CHANGES_TABLE):
+            changed = dedup_keep_last(draft.read(_CHANGES_TABLE), [KEY], ["run_at"]).select(*findings.columns)
+            findings = findings.join(changed.select(KEY), KEY, "left_anti").union(changed)
+        touched, untouched = split_by_keys(findings, rows.select(KEY))
+        history = checkpoint(versions(touched.union(untouched.where(may_become_overdue(rule))), rows, OVERDUE_INPUTS))
         previous_run = datetime.fromisoformat(draft.progress[checked_at]) if checked_at in draft.progress else None
-        alerts = overdue_alerts(before, rows, runs, previous_run, rule)
-        in_parallel(draft.spark, [partial(draft.append, ALERTS_TABLE, alerts), store_findings])
+        store_alerts = partial(draft.append, ALERTS_TABLE, overdue_alerts(history, runs, previous_run, rule))
+        store_changes = partial(draft.append, _CHANGES_TABLE, history.where("run_at IS NOT NULL"))
+        in_parallel(draft.spark, [store_alerts, store_changes])
         if runs:
             draft.progress[checked_at] = runs[-1].isoformat()
 
@@ -101,12 +106,12 @@ def follow_overdue_alerts(warehouse: Warehouse, export_rows: DataFrame, rule: Ov
 
 
 def follow_arrivals(warehouse: Warehouse, export_rows: DataFrame) -> StreamJob:
-    """Keep the first delivery of every record that the seed facts lack. Rows may arrive in any order."""
-    known = warehouse.seed.facts().select(*FACT_KEY)
+    """Keep the first delivery of every record that the facts lacked at the start. Rows may arrive in any order."""
 
     def apply(draft: Draft, rows: DataFrame) -> None:
+        known = _starting_point(warehouse, draft, ARRIVALS_TABLE).facts().select(*FACT_KEY)
         keys = rows.select(*RECORD)
-        new = first_arrivals(rows).join(near_keys(known, keys), list(RECORD), "left_anti")
+        new = first_arrivals(rows).join(matching(known, keys), list(RECORD), "left_anti")
 
         def change(seen: DataFrame) -> DataFrame:
             return first_arrivals(seen.unionByName(new))
@@ -114,3 +119,8 @@ def follow_arrivals(warehouse: Warehouse, export_rows: DataFrame) -> StreamJob:
         draft.merge(ARRIVALS_TABLE, keys, change, "run_at", draft.empty(new.schema))
 
     return StreamJob(ARRIVALS_TABLE, warehouse, with_creation_time(kept_rows(export_rows)), apply)
+
+
+def _starting_point(warehouse: Warehouse, draft: Draft, job: str) -> Snapshot:
+    """The tables as they stood before a job's first batch, whose commit records their version."""
+    return warehouse.snapshot(draft.progress.setdefault(f"{job}_started_from", draft.version - 1))

@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 from crewscore.folders import Folder
 from crewscore.functions.dates import time_literal
 from crewscore.session import in_parallel
-from crewscore.sources.archives import archive_stream, restore_drop_folder
+from crewscore.sources.archives import restore_drop_folder
+from crewscore.sources.storage import file_sizes, locate
 from crewscore.sources.warehouse import Snapshot
 from crewscore.streaming.runner import StreamJob, table_stream
 
+_DROP = "drop"
+
 
 @dataclass(frozen=True)
 class Replay:
@@ -50,14 +53,14 @@ class Replay:
         rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet((self._held / name).path)
         return table_stream(self.folder.spark, name, (self._arrived / name).create().path)
 
-    def archives(self, archives: DataFrame) -> DataFrame:
-        """The streamed listing of stored archives, which arrive as files in the order of their names."""
+    def archives(self, archives: DataFrame) -> str:
+        """A drop folder in which stored archives arrive as files, in the order of their names."""
         spark = self.folder.spark
         ranges = self.deliveries * max(1, spark.sparkContext.defaultParallelism // self.deliveries)
         delivery = F.floor(F.spark_partition_id() * self.deliveries / ranges).cast("string")
-        target = F.concat(F.lit((self._held / "drop" / "delivery=").qualified().path), delivery)
+        target = F.concat(F.lit((self._held / _DROP / "delivery=").qualified().path), delivery)
         restore_drop_folder(archives.repartitionByRange(ranges, "archive_name"), target)
-        return archive_stream(spark, ((self._arrived / "drop").create() / "*").path)
+        return (self._arrived / _DROP).create().path
 
     def run(self, job: StreamJob) -> Snapshot:
         """Release the deliveries one by one, draining the job after each, and return its tables."""
@@ -66,11 +69,20 @@ class Replay:
         for number in range(self.deliveries):
             due = [(name, part) for name, part in held if part == f"delivery={number}"]
             for name, part in due:
-                (self._held / name / part).move_to(self._arrived / name / str(number))
+                self._release(self._held / name / part, name, number)
             if due:
                 tables = job.drain()
         return tables or job.drain()
 
+    def _release(self, delivery: Folder, name: str, number: int) -> None:
+        if name != _DROP:
+            delivery.move_to(self._arrived / name / str(number))
+            return
+        source, target = delivery.qualified().path, (self._arrived / _DROP).qualified().path
+        (files, source_path), (_, target_path) = locate(source), locate(target)
+        for file in file_sizes(source):
+            files.move(f"{source_path}/{file}", f"{target_path}/{file}")
+
     @property
     def _held(self) -> Folder:
         return self.folder / "held"

@@ -1,7 +1,10 @@
 """Running a stream into a warehouse so that every micro-batch takes effect exactly once."""
 
+import logging
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Thread
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -12,6 +15,8 @@ from crewscore.sources.warehouse import Draft, Snapshot, Warehouse
 
 _BEFORE_FIRST_BATCH = -1
 
+_log = logging.getLogger(__name__)
+
 
 def table_stream(spark: SparkSession, name: str, folder: str, max_files: int | None = None) -> DataFrame:
     """The Parquet files that arrive in or below a folder, read with the declared schema of a table."""
@@ -30,6 +35,8 @@ class StreamJob:
 
     A stateful source is split into ``state_partitions``, by default the session's shuffle partitions.
     Unlike those of a batch they are never coalesced, and their number is fixed by the first start.
+
+    A source that must be told of new input has a ``poll``, which is called whenever the job looks for some.
     """
 
     name: str
@@ -38,10 +45,15 @@ class StreamJob:
     apply: Callable[[Draft, DataFrame], None]
     output_mode: str = "append"
     state_partitions: int | None = None
+    poll: Callable[[], None] | None = None
 
     def start(self, interval: str = "1 minute") -> StreamingQuery:
         """Keep running, and look for new input at every interval."""
-        return self._start(processingTime=interval)
+        query = self._start(processingTime=interval)
+        if self.poll:
+            pause = self.source.sparkSession.sql(f"SELECT INTERVAL '{interval}'").first()[0]
+            Thread(target=self._keep_polling, args=(query, pause.total_seconds()), daemon=True).start()
+        return query
 
     def drain(self) -> Snapshot:
         """Process what has arrived since the last stop, stop again, and return the tables."""
@@ -54,7 +66,18 @@ class StreamJob:
         self._commit(tables.empty(self.source.schema), _BEFORE_FIRST_BATCH)
         return self.warehouse.snapshot()
 
+    def _keep_polling(self, query: StreamingQuery, seconds: float) -> None:
+        time.sleep(seconds)
+        while query.isActive:
+            try:
+                self.poll()
+            except Exception:
+                _log.exception("%s could not look for new input, and will try again", self.name)
+            time.sleep(seconds)
+
     def _start(self, **trigger) -> StreamingQuery:
+        if self.poll:
+            self.poll()
         checkpoint = (self.warehouse.root / "streams" / self.name).path
         writer = self.source.writeStream.foreachBatch(self._process).outputMode(self.output_mode)
         partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}

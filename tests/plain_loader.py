@@ -107,6 +107,7 @@ def loaded_facts(folder: str, week_after_each_archive: bool = False) -> dict[str
             if key not in ("", "nan") and (values.get("observer_role", "OBSERVER") or "").upper() == "OBSERVER":
                 fact = facts.setdefault((record["dataset"], key), {})
                 fact.update(values, record_id=key, extras={**fact.get("extras", {}), **record["extras"]})
+                fact["source_file"] = record["source_file"]
                 touched.append(fact)
         if week_after_each_archive:
             _give_weeks(touched)

@@ -1,6 +1,7 @@
 """SQL cannot open archives, so the queries that do are compared with a row-by-row loader."""
 
 from collections import Counter, defaultdict
+from datetime import date
 
 import pytest
 
@@ -96,6 +97,38 @@ def test_daily_run(spark, any_dir, tmp_path):
     assert_same_rows(daily.daily_run(spark, any_dir), run_sql(merged, RANKED_SCORECARD).to_pylist())
 
 
+def test_catalog_views(spark, odd_dir, tmp_path):
+    given = {name: read_rows(odd_dir, name) for name in SCHEMAS}
+    merged = write_tables(tmp_path, **{**given, **merged_tables(odd_dir)})
+    views = f"""
+        SELECT 'scorecard' AS view_name, block, person_id AS row_id, department, ach_total
+        FROM ({scoring_sql.WEEKLY_SCORECARD}) UNION ALL BY NAME
+        SELECT 'overdue' AS view_name, record_id AS row_id, status, due_gap_s FROM ({findings_sql.OVERDUE_ACTIONS})"""
+    stages = {"before_run": run_sql(odd_dir, views), "after_run": run_sql(merged, views)}
+    expected = [{"stage": stage, **row} for stage, rows in stages.items() for row in rows.to_pylist()]
+    assert_same_rows(daily.catalog_views(spark, odd_dir), expected)
+
+
+def test_close_week(spark, small_dir, tmp_path):
+    merged = {**{name: read_rows(small_dir, name) for name in SCHEMAS}, **merged_tables(small_dir)}
+    next_week = [{"slot": 1, "week_key": "2025-W03", "week_start_date": date(2025, 1, 13)}]
+    expected = [
+        {"phase": phase, **row}
+        for phase, tables in {"closed": merged, "active": {**merged, "week_config": next_week}}.items()
+        for row in run_sql(write_tables(tmp_path / phase, **tables), scoring_sql.WEEKLY_SCORECARD).to_pylist()
+    ]
+    assert {row["phase"] for row in expected} == {"closed", "active"}
+    assert_same_rows(daily.close_week(spark, small_dir), expected)
+
+
+def test_stream_load_lineage(spark, odd_dir):
+    facts = plain_loader.loaded_facts(odd_dir, week_after_each_archive=True)
+    expected = [{"dataset": d.name, **fact} for d in DATASETS for fact in facts[d.table] if "source_file" in fact]
+    traced = streams.stream_load_lineage(spark, odd_dir)
+    assert_same_rows(traced.drop("batch_id", "loaded_at"), expected)
+    assert traced.select("batch_id", "loaded_at").dropna().distinct().count() == 3
+
+
 def test_daily_run_restart(spark, odd_dir):
     merged = merged_tables(odd_dir)
     stages = {

@@ -10,15 +10,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewscore.folders import shared_root
+from crewscore.learning.subcategories import learn_and_suggest
 from crewscore.model.policy import Bands, ReportStyle
 from crewscore.operators import joins, reports
+from crewscore.operators.graphs import components
 from crewscore.operators.identity import identity_groups
+from crewscore.operators.patches import DATINGS, to_patches
 from crewscore.operators.ranking import number_rows, top_n
 from crewscore.plans.scorecards import score_active_week
 from crewscore.queries.index import QUERIES
 from crewscore.session import configured
 from crewscore.sources.tables import ParquetTables
-from tests.support import AS_OF, frame, tuples
+from tests.support import AS_OF, created, export_file, frame, table, tuples
 from tests.test_against_sql import compare
 
 LIKE_A_CLUSTER = {
@@ -60,15 +63,53 @@ def test_numbering_across_many_ranges(spark):
 
 def test_a_hot_key_is_joined_by_many_tasks(spark):
     rows = spark.range(20_000).selectExpr("id", "'hot' AS key")
-    joined = joins.spread_join(rows, frame(spark, "key string", [("hot",)]), ["key"], ["id"])
+    joined = joins.spread_join(rows, frame(spark, "key string", [("hot",)]), ["key"], ["id"], rows_per_task=500)
     sizes = [size for _, size in tuples(joined.groupBy(F.spark_partition_id()).count())]
     assert sum(sizes) == 20_000 and max(sizes) < 20_000 / 3
 
 
+def test_cold_keys_are_not_copied(spark, monkeypatch):
+    rows = spark.range(3000).selectExpr("id", "IF(id < 1000, id, -1) AS key")
+    join, right_sides = type(rows).join, []
+
+    def recorded(left, right, *how):
+        right_sides.append(right)
+        return join(left, right, *how)
+
+    monkeypatch.setattr(type(rows), "join", recorded)
+    joined = joins.spread_join(rows, spark.range(-1, 1000).toDF("key"), ["key"], ["id"], rows_per_task=500)
+    assert (joined.count(), right_sides[-1].count()) == (3000, 1000 + 4)
+
+
+def test_components_that_span_batches(spark):
+    nodes = random.Random(5).sample(range(24), 24)
+    chains = (nodes[:18], nodes[18:])
+    pairs = [(max(pair), min(pair)) for chain in chains for pair in zip(chain, chain[1:])]
+    links = frame(spark, "high int, low int", pairs)
+    expected = sorted((node, min(chain)) for chain in chains for node in chain if node != min(chain))
+    assert tuples(components(links, batch_links=4)) == expected
+
+
+def test_a_key_resent_by_thousands_of_archives_gathers_only_their_dates(spark, plan_of):
+    sent = [{"record_id": "1", "description": f"text {number}", **created(2025, 1, 7)} for number in range(3000)]
+    rows = [row for number, one in enumerate(sent) for row in export_file(11, "finding", one, archive=f"{number:04d}")]
+    patches = to_patches(table(spark, "export_rows", rows).repartition(3), load="archive_name")
+    assert tuples(patches.select("description", F.size(DATINGS))) == [("text 2999", 3000)]
+    per_archive = re.findall(r".*struct\(layout.*archive_name.* AS variant.*", plan_of(patches))
+    assert per_archive and not any("description" in line for line in per_archive)
+
+
+def test_very_many_subcategories_keep_their_own_words(spark, tmp_path):
+    word = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
+    findings = spark.range(20_000).select(F.upper(word).alias("subcategory"), word.alias("description"))
+    assert learn_and_suggest(findings, findings, str(tmp_path)).where("predicted = subcategory").count() == 20_000
+
+
 @pytest.mark.parametrize(
     "name", ["grid_range_scan", "roster_stale_people", "roster_week_changes", "scorecard_evidence"]
 )
-def test_joins_that_are_dealt_out_change_no_result(spark, odd_dir, name):
+def test_joins_that_are_dealt_out_change_no_result(spark, odd_dir, name, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 3)
     compare(spark, odd_dir, name)
 
 
@@ -80,18 +121,6 @@ def test_a_lookup_of_any_size_flags_without_adding_rows(spark, size):
     assert tuples(flagged) == [(None, False), (0, size > 0), (300, size > 300), (9999, False)]
 
 
-def test_the_key_filter_loses_no_row_and_lets_few_others_through(spark):
-    stored = spark.range(200_000)
-    near, far = joins.split_by_keys(stored, stored.where("id % 10 = 0"))
-    assert far.where("id % 10 = 0").isEmpty()
-    assert 20_000 <= near.count() == 200_000 - far.count() < 20_100
-
-
-def test_the_key_filter_refuses_keys_of_another_type(spark):
-    with pytest.raises(TypeError, match="same types"):
-        joins.split_by_keys(spark.range(3), spark.range(3).selectExpr("string(id) AS id"))
-
-
 def test_only_a_single_machine_may_do_without_a_shared_folder():
     session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     session.sparkContext.master = "yarn"
@@ -102,12 +131,6 @@ def test_only_a_single_machine_may_do_without_a_shared_folder():
     session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
 
 
-def test_a_saturated_key_filter_changes_no_result(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(joins, "KEY_FILTER_LOG2_WORDS", 1)
-    for name in ("replay_daily_loads", "promote_batch"):
-        compare(spark, odd_dir, name)
-
-
 def test_more_recipients_than_can_be_inlined(spark):
     numbers = range(joins.MAX_INLINE_ROWS + 5)
     recipients = frame(spark, "recipient_no bigint, recipient string", [(number * 3, "group") for number in numbers])

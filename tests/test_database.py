@@ -4,8 +4,9 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql.types import StructType
 
+from crewscore.queries.loading import database_upsert
 from crewscore.sources.database import SETTING_PREFIX, Database, KeyedTable
-from tests.support import frame, tuples
+from tests.support import export_file, frame, tuples, write_tables
 
 SCHEMA = "record_id string, note string, amount int"
 ROWS = [("007", "", None), ("7", None, 1), ("7 ", " padded ", 2)]
@@ -33,6 +34,21 @@ def test_a_failed_upsert_changes_nothing_and_leaves_no_work_table(spark, notes):
     assert tuples(catalog, "TABLENAME") == [("NOTES",)]
 
 
+def test_upserting_again_into_a_named_database_changes_nothing(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(SETTING_PREFIX + "url", Database.embedded(spark).url)
+    exports = export_file(11, "coaching", {"record_id": "2", "person_id": "b"})
+    folder = write_tables(tmp_path, coachings=[{"record_id": "1", "person_id": "a"}], export_rows=exports)
+    for _ in range(2):
+        assert tuples(database_upsert(session, folder), "record_id", "person_id") == [("1", "a"), ("2", "b")]
+
+
+def test_only_derby_limits_the_length_of_text():
+    # The addresses are made up for the test, and nothing connects to them.
+    databases = Database("jdbc:derby:x"), Database("jdbc:postgresql:x"), Database("jdbc:h2:x", text_type="VARCHAR")
+    assert [database.declared_text_type for database in databases] == ["VARCHAR(32672)", "TEXT", "VARCHAR"]
+
+
 def test_the_session_may_name_the_database(spark):
     # The address and credentials are made up for the test, and nothing connects to them.
     session = spark.newSession()

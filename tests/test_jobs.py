@@ -1,6 +1,6 @@
 """What the batch jobs write, and how they fail and recover. All archives here are made up for the tests."""
 
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 from pathlib import Path
 
@@ -11,15 +11,18 @@ import pytest
 from crewscore.cli import main
 from crewscore.model.datasets import EXTRAS
 from crewscore.model.policy import OverdueRule
-from crewscore.plans import daily, facts
+from crewscore.plans import closing, daily, facts
 from crewscore.plans.roster import REJECTED_TABLE, load_roster, read_workbooks
 from crewscore.plans.strictness import StrictLoadError
 from crewscore.queries import loading_sql
 from crewscore.queries.standard import scratch_warehouse
 from crewscore.sources.archives import archive_scan
 from crewscore.sources.tables import MissingWeekError
+from crewscore.sources.warehouse import Draft
 from tests.support import (
+    ACTIVE_WEEK,
     AS_OF,
+    MONDAY,
     SHEET_HEADER,
     WEEK,
     assert_same_rows,
@@ -70,6 +73,63 @@ def test_loads_keep_lineage_and_undeclared_columns(spark, new_warehouse, drop, t
     assert not {"batch_id", "source_file", "loaded_at", "delivered"} & set(tables.read("coachings").columns)
 
 
+def test_an_export_updates_a_stored_column_that_no_dataset_declares(spark, new_warehouse, drop, tmp_path):
+    warehouse, seed = new_warehouse(), tmp_path / "seed/coachings.parquet"
+    stored = [{"record_id": key, "Lokasi": "old"} for key in ("007", "8", "9")]
+    pq.write_table(pa.Table.from_pylist(stored, pq.read_schema(seed).append(pa.field("Lokasi", "string"))), seed)
+    (drop / "2_coaching.zip").write_bytes(zipped({"a.csv": "No ID,Lokasi\n8,\n", "b.csv": "No ID,Shift\n9,B\n10,C\n"}))
+    assert tuples(load(spark, warehouse, drop).read("coachings"), "record_id", "Lokasi", EXTRAS) == [
+        ("007", "pit", []),
+        ("10", None, [("Shift", "C")]),
+        ("8", None, []),
+        ("9", "old", [("Shift", "B")]),
+    ]
+
+
+def test_a_small_load_keeps_the_files_of_other_weeks_while_their_findings_age(spark, new_warehouse, drop):
+    warehouse = new_warehouse(
+        findings=[
+            {"record_id": "1", "status": "Open", **created(2024, 12, 15)},
+            {"record_id": "2", "status": "Progress", "due_text": "20-Jan-2025", "week_key": "2024-W51"},
+            {"record_id": "3", "status": "Open", **created(2025, 1, 12)},
+        ]
+    )
+    first = load(spark, warehouse, drop).read("findings")
+    (drop / "2_car.zip").write_bytes(zipped({"a.csv": "Task,Status\n3,Closed\n"}))
+    second = load(spark, warehouse, drop, as_of=datetime(2025, 1, 15)).read("findings")
+    assert len(set(first.inputFiles()) & set(second.inputFiles())) == 2
+    ages = ("record_id", "open_age_s", "due_gap_s")
+    assert tuples(first, *ages) == [("1", 30 * 86400, None), ("2", None, 6 * 86400), ("3", 2 * 86400, None)]
+    assert tuples(second, *ages) == [("1", 31 * 86400, None), ("2", None, 5 * 86400), ("3", None, None)]
+
+
+def test_a_backfill_writes_missing_weeks_and_a_second_changes_nothing(new_warehouse):
+    stored = [
+        {"record_id": "1", **created(2024, 12, 30)},
+        {"record_id": "2", **created(2021, 1, 3), "week_key": WEEK},
+        {"record_id": "3", **created(2025, 2, 30)},
+    ]
+    warehouse, files = new_warehouse(oak_records=stored), []
+    for _ in range(2):
+        with warehouse.update() as draft:
+            facts.backfill_weeks(draft)
+        written = warehouse.snapshot().read("oak_records")
+        assert tuples(written, "record_id", "week_key") == [("1", "2025-W01"), ("2", WEEK), ("3", None)]
+        files.append(sorted(written.inputFiles()))
+    assert files[0] == files[1]
+
+
+def test_two_stagings_with_different_columns_both_reach_the_fact(spark, new_warehouse):
+    warehouse = new_warehouse(coachings=[{"record_id": "1", "person_id": "old", "tool_mode": "old", "created_day": 5}])
+    with warehouse.update() as draft:
+        for day, column in ((11, "person_id"), (12, "tool_mode")):
+            rows = export_file(day, "coaching", {"record_id": "1", column: "new"})
+            facts.stage_exports(draft, table(spark, "export_rows", rows), start_from_facts=False)
+        facts.promote_batch(draft, "20250112_180000")
+    stored = warehouse.snapshot().read("coachings")
+    assert tuples(stored, "person_id", "tool_mode", "created_day") == [("new", "new", 5)]
+
+
 @pytest.mark.parametrize(
     ("content", "complaint"),
     [
@@ -157,8 +217,8 @@ def test_rejected_workbooks_are_listed_and_empty_tabs_skipped(spark, new_warehou
         read_workbooks(grid, strict=True)
 
 
-def prepared_run(spark, warehouse, drop: Path):
-    grid, settings = table(spark, "attendance_grid", SHEET), daily.RunSettings(OverdueRule("Acme"))
+def prepared_run(spark, warehouse, drop: Path, namespace: str | None = None):
+    grid, settings = table(spark, "attendance_grid", SHEET), daily.RunSettings(OverdueRule("Acme"), namespace=namespace)
     return partial(daily.daily_run, warehouse, drop, grid, drop.parent / "output", AS_OF, settings)
 
 
@@ -187,6 +247,37 @@ def test_a_stopped_run_publishes_nothing_and_its_restart_everything(spark, new_w
     assert tuples(spark.sql("SELECT Task FROM overdue")) == [("9",)]
 
 
+def test_other_sessions_read_the_catalog_views_even_after_a_failed_run(spark, new_warehouse, drop):
+    warehouse = new_warehouse(findings=[{"record_id": "9", "status": "Overdue", "assignee_company": "Acme"}])
+    run = prepared_run(spark, warehouse, drop, namespace="safety_mart")
+    run()
+    (drop / "2_car.zip").write_bytes(zipped({"a.csv": "Task,Status\n9,Closed\n"}))
+    with pytest.raises(ZeroDivisionError):
+        run(on_progress=lambda step: 1 / 0)
+    reader = spark.newSession()
+    assert reader.table("safety_mart.scorecard").dtypes == spark.table("scorecard").dtypes
+    assert tuples(reader.sql("SELECT NIK, `Ach. Total` FROM safety_mart.scorecard")) == [("a", 7)]
+    assert tuples(reader.sql("SELECT Task, Status FROM safety_mart.overdue")) == [("9", "Overdue")]
+
+
+def test_closing_stores_the_week_once_and_advances_only_the_active_setting(new_warehouse, monkeypatch):
+    next_monday = date(2025, 1, 13)
+    warehouse = new_warehouse(
+        week_config=[ACTIVE_WEEK, {**ACTIVE_WEEK, "slot": 2}],
+        weekly_roster=[person("a"), person("b", week_start_date=next_monday)],
+        coachings=[{"record_id": "1", "person_id": "a", "week_key": WEEK}],
+    )
+    assert closing.close_week(warehouse, datetime(2025, 1, 12, 23, 59)).version == 0
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(Draft, "write", lambda *_: 1 / 0)
+        closing.close_week(warehouse, AS_OF)
+    for _ in range(2):
+        tables = closing.close_week(warehouse, AS_OF)
+        assert tables.version == 1
+        assert tuples(tables.read(closing.FINAL_TABLE), "week_key", "person_id", "ach_total") == [(WEEK, "a", 7)]
+        assert tuples(tables.read("week_config"), *ACTIVE_WEEK) == [(1, "2025-W03", next_monday), (2, WEEK, MONDAY)]
+
+
 def test_a_run_without_a_week_setting_fails_before_it_loads(spark, new_warehouse, drop):
     warehouse = new_warehouse(week_config=[])
     with pytest.raises(MissingWeekError):
@@ -199,8 +290,9 @@ def test_command_line(spark, new_warehouse, drop, tmp_path, capsys):
     folders = [f"--tables={seed}", f"--drop={drop}", f"--warehouse={tmp_path}/w", f"--output={tmp_path}/out"]
     main(["daily", *folders, "--company=Acme", "--as-of=2025-01-14", "--rows=0"])
     main(["query", "latest_visible_tab", f"--tables={seed}", f"--save={tmp_path}/tabs"])
+    main(["close", f"--tables={seed}", f"--warehouse={tmp_path}/w", "--as-of=2025-01-14"])
     main(["list"])
     printed = capsys.readouterr().out
-    assert "unreadable_archives: 0" in printed and "weekly_scorecard" in printed
+    assert "unreadable_archives: 0" in printed and "active week: 2025-W03" in printed and "weekly_scorecard" in printed
     assert len(list(tmp_path.glob("out/20250114_000000-*/reports/*/*.csv"))) == 1
     assert spark.read.parquet(f"{tmp_path}/tabs").count() == 1

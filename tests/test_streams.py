@@ -1,5 +1,6 @@
 """Streams give the same tables however their input is batched, and whenever they are stopped."""
 
+import time
 from datetime import datetime
 
 import pyarrow.parquet as pq
@@ -9,10 +10,10 @@ from pyspark.errors import StreamingQueryException
 from crewscore.model.datasets import DATASETS
 from crewscore.model.policy import OverdueRule
 from crewscore.model.schemas import SCHEMAS
-from crewscore.plans.facts import UNREADABLE_TABLE
+from crewscore.plans.facts import UNREADABLE_TABLE, load_activities
 from crewscore.queries import streams_sql
 from crewscore.queries.standard import OVERDUE_RULE, scratch_warehouse
-from crewscore.sources.archives import archive_stream
+from crewscore.sources.archives import archive_scan
 from crewscore.sources.tables import stack
 from crewscore.sources.warehouse import Draft
 from crewscore.streaming import loads, monitors
@@ -68,7 +69,7 @@ def test_a_batch_counts_once_when_the_job_crashes(new_warehouse, feed, monkeypat
 def test_finished_archives_are_not_read_again(spark, new_warehouse, tmp_path):
     drop = tmp_path / "drop"
     drop.mkdir()
-    job = loads.follow_drop_folder(new_warehouse(), archive_stream(spark, drop), AS_OF)
+    job = loads.follow_drop_folder(new_warehouse(), drop, AS_OF)
     (drop / "1_oak.zip").write_bytes(zipped({"a.csv": "No Id,Tahun,Bulan,Tanggal,Jam,Menit\n1,2025,1,7,0,0\n"}))
     assert tuples(job.drain().read("oak_records"), "created_day", "week_key") == [(7, WEEK)]
 
@@ -81,6 +82,46 @@ def test_finished_archives_are_not_read_again(spark, new_warehouse, tmp_path):
     assert tuples(tables.read(UNREADABLE_TABLE), "archive_name") == [("2_oak.zip",)]
 
 
+def test_the_stream_loads_exactly_the_folders_own_files_with_lineage(new_warehouse, tmp_path):
+    drop, warehouse = tmp_path / "drop", new_warehouse()
+    (drop / "day=1").mkdir(parents=True)
+    (drop / "empty.zip").write_bytes(b"")
+    for key, name in enumerate([".oak.zip", "_oak.zip", "day=1/oak.zip", "../later_oak.zip"]):
+        (drop / name).write_bytes(zipped({"a.csv": f"No Id,Tahun\n{key},2025\n"}))
+    query = loads.follow_drop_folder(warehouse, drop, AS_OF).start("200 milliseconds")
+    try:
+        query.processAllAvailable()
+        (tmp_path / "later_oak.zip").rename(drop / "later_oak.zip")
+        deadline = time.monotonic() + 300
+        while warehouse.snapshot().version < 2 and query.isActive and time.monotonic() < deadline:
+            time.sleep(0.2)
+    finally:
+        query.stop()
+    tables = warehouse.snapshot()
+    assert tuples(tables.read("oak_records"), "record_id") == [("0",), ("1",), ("3",)]
+    assert tuples(tables.read(UNREADABLE_TABLE), "archive_name") == [("empty.zip",)]
+    assert tuples(tables.read("staging_oak_records"), "source_file", "batch_id", "loaded_at") == [
+        (".oak.zip::a.csv", "20250114_000000_0000000001", AS_OF),
+        ("_oak.zip::a.csv", "20250114_000000_0000000001", AS_OF),
+        ("later_oak.zip::a.csv", "20250114_000000_0000000002", AS_OF),
+    ]
+
+
+def test_monitors_start_from_the_facts_that_were_loaded_before(spark, new_warehouse, feed, tmp_path):
+    drop, warehouse = tmp_path / "drop", new_warehouse(weekly_roster=[person("a")])
+    drop.mkdir()
+    export = "Task,NPK Pelapor,Sumber Data,Status,Perusahaan PIC,Tahun,Bulan,Tanggal,Jam,Menit\n"
+    (drop / "car.zip").write_bytes(zipped({"a.csv": export + "1,a,Hazard,Overdue,Acme,2025,1,7,0,0\n"}))
+    with warehouse.update() as draft:
+        load_activities(draft, archive_scan(spark, drop), AS_OF)
+    rows = feed("export_rows", export_file(15, "finding", {"record_id": "1", "photo": "p"}))
+    scorecard = monitors.follow_scorecard(warehouse, rows).drain().read(monitors.LIVE_SCORECARD_TABLE)
+    assert tuples(scorecard, "hazard_actual") == [(1,)]
+    alerts = monitors.follow_overdue_alerts(warehouse, rows, OverdueRule("Acme")).drain().read(monitors.ALERTS_TABLE)
+    assert tuples(alerts, "record_id", "alert") == [("1", "entered")]
+    assert monitors.follow_arrivals(warehouse, rows).drain().read(monitors.ARRIVALS_TABLE).isEmpty()
+
+
 def test_a_running_scorecard_moves_a_corrected_credit(new_warehouse, feed):
     warehouse = new_warehouse(weekly_roster=[person("a"), person("b")])
     first = export_file(11, "coaching", {"record_id": "1", "person_id": "a", **created(2025, 1, 7)})
