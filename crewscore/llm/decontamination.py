@@ -148,8 +148,9 @@ def _stretches(docs: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
     start = F.greatest(F.col("position") - slack, F.lit(0))
     end = F.least(F.col("position") + width + slack, F.size("words"))
     owner = ("key", "doc_id", "length", "window_words")
+    around = F.slice("words", start + 1, end - start).alias("words")
     surroundings = hits.withColumn("window_words", F.least("length", F.size("words"))).select(
-        *owner, "position", start.alias("start"), end.alias("end"), F.slice("words", start + 1, end - start).alias("words")
+        *owner, "position", start.alias("start"), end.alias("end"), around
     )
 
     along = Window.partitionBy("key", "length").orderBy("position")

@@ -33,7 +33,8 @@ def key_of(docs: DataFrame) -> Column:
     """Sixteen bytes that identify a document and sort in document order. They are never null."""
     doc_id = docs["doc_id"].cast("bigint")
     unsigned = F.coalesce(doc_id, F.lit(2**63 - 1)).bitwiseXOR(F.lit(-(2**63)))
-    version = F.shiftleft(doc_id.isNull().cast("bigint"), 63).bitwiseOR(F.shiftrightunsigned(F.xxhash64(text_of(docs)), 1))
+    null_last = F.shiftleft(doc_id.isNull().cast("bigint"), 63)
+    version = null_last.bitwiseOR(F.shiftrightunsigned(F.xxhash64(text_of(docs)), 1))
     return F.unhex(F.concat(*(F.lpad(F.hex(half), 16, "0") for half in (unsigned, version))))
 
 

@@ -315,7 +315,10 @@ _NOTICES = {
         "no part of this [^ ]+ may be <reproduced>",
     ),
     "no-training": ("(?:may|must|shall) not be used (?:to train|for training) (?:any )?<machine> learning",),
-    "non-commercial": ("for (?:personal (?:and |or )?)?non <commercial> (?:use|purposes) only", "not for <commercial> use"),
+    "non-commercial": (
+        "for (?:personal (?:and |or )?)?non <commercial> (?:use|purposes) only",
+        "not for <commercial> use",
+    ),
     "proprietary": ("<proprietary> and confidential", "confidential and <proprietary>", f"end user {_L} <agreement>"),
     "public-domain": (
         "(?:released|placed|dedicated) (?:in|into|to) the public <domain>",

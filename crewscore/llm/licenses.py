@@ -32,8 +32,8 @@ def detect_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame
     """
     if not 0 < len(rules) <= MAX_RULES:
         raise ValueError(f"there must be 1 to {MAX_RULES} rules")
-    table = pa.Table.from_pylist([{"rule": index, "keyword": rule.keyword, **vars(rule)} for index, rule in enumerate(rules)])
-    signatures = F.broadcast(docs.sparkSession.createDataFrame(table))
+    table = [{"rule": index, "keyword": rule.keyword, **vars(rule)} for index, rule in enumerate(rules)]
+    signatures = F.broadcast(docs.sparkSession.createDataFrame(pa.Table.from_pylist(table)))
 
     words = F.filter(F.split("text", f"{_NOT_WORD}+"), lambda word: word != "")
     texts = keyed(docs).select("key", "doc_id", words.alias("words"))
@@ -77,8 +77,9 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES, phrases: Seque
         listed(F.col("label")).alias("labels"),
         F.max("confidence").alias("score"),
     )
-    sized = keyed(docs).select("key", "doc_id", F.regexp_count("text", F.lit(f"{_WORD}+")).cast("bigint").alias("n_words"))
-    return sized.join(found, "key", "left").drop("key").fillna({"n_base": 0, "base_labels": "", "labels": "", "score": 0})
+    n_words = F.regexp_count("text", F.lit(f"{_WORD}+")).cast("bigint").alias("n_words")
+    scanned = keyed(docs).select("key", "doc_id", n_words).join(found, "key", "left").drop("key")
+    return scanned.fillna({"n_base": 0, "base_labels": "", "labels": "", "score": 0})
 
 
 def _surroundings() -> Column:
@@ -102,4 +103,5 @@ def _resolved(detections: DataFrame) -> DataFrame:
 
     near = Window.partitionBy("key").orderBy("first_word").rangeBetween(-2 * REACH_WORDS, 2 * REACH_WORDS)
     others = F.collect_list(F.struct("first_word", "last_word", "priority", "rule")).over(near)
-    return detections.withColumn("others", others).withColumn("suppressed", F.exists("others", suppresses)).drop("others")
+    suppressed = F.exists("others", suppresses)
+    return detections.withColumn("others", others).withColumn("suppressed", suppressed).drop("others")

@@ -107,7 +107,8 @@ def _without(lines: Column, numbers: Column) -> Column:
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Each line that is not blank, with a ``place`` that is its document's key followed by its number."""
-    lines = keyed(docs).select("key", F.posexplode(F.transform(F.split("text", "\n"), _trimmed)).alias("number", "text"))
+    trimmed = F.transform(F.split("text", "\n"), _trimmed)
+    lines = keyed(docs).select("key", F.posexplode(trimmed).alias("number", "text"))
     place = F.concat("key", F.unhex(F.lpad(F.hex("number"), 8, "0")))
     return lines.where("text != ''").select(place.alias("place"), "text")
 
@@ -142,7 +143,8 @@ def _near_repeats(lines: DataFrame, distinct: DataFrame, edits: int) -> DataFram
 
     emitted = suspects.mapInArrow(partial(_with_variants, edits), "place binary, variants array<bigint>")
     # The lines of one variant are distinct and differ only at its marks, so the alphabet bounds their number.
-    earliest = F.first("place").over(Window.partitionBy("variant").orderBy("place").rowsBetween(Window.unboundedPreceding, 0))
+    so_far = Window.partitionBy("variant").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    earliest = F.first("place").over(so_far)
     joined = emitted.select("place", F.explode("variants").alias("variant")).select("place", earliest.alias("earlier"))
     pairs = joined.where("earlier < place").distinct().join(suspects.toDF("earlier", "earlier_text"), "earlier")
     return pairs.join(suspects, "place").where(F.levenshtein("text", "earlier_text", edits) >= 0).select("place")

@@ -109,10 +109,10 @@ def _may_match(reach: Column, other_reach: Column, rule: SimilarityRule) -> Colu
 def _undecided(members: DataFrame, roots: DataFrame, rule: SimilarityRule) -> DataFrame:
     """The members of buckets that still hold several groups, unless even the best partner is out of reach."""
     rooted = members.join(roots.toDF("key", "root"), "key", "left").withColumn("root", F.coalesce("root", "key"))
-    groups = rooted.groupBy("bucket", "root").agg(F.count("*").alias("size"), F.max(F.struct("reach", "key")).alias("best"))
-    buckets = groups.groupBy("bucket").agg(
-        F.count("*").alias("n_groups"), F.max(F.struct("size", "root"))["root"].alias("main_root"), F.max("best").alias("best")
-    )
+    best = F.max(F.struct("reach", "key")).alias("best")
+    groups = rooted.groupBy("bucket", "root").agg(F.count("*").alias("size"), best)
+    main_root = F.max(F.struct("size", "root"))["root"].alias("main_root")
+    buckets = groups.groupBy("bucket").agg(F.count("*").alias("n_groups"), main_root, F.max("best").alias("best"))
     mixed = rooted.join(staged(buckets.where("n_groups > 1").drop("n_groups")), "bucket")
     return staged(mixed.where(_may_match(F.col("reach"), F.col("best.reach"), rule)))
 
@@ -129,7 +129,8 @@ def _reaches(members: DataFrame, texts: DataFrame, rule: SimilarityRule) -> Data
     """The members whose reach leaves them a chance, with that reach."""
     weigh = partial(_weighed, rule.shingle_words)
     open_texts = texts.join(members.select("key", F.xxhash64("root").alias("group")).distinct(), "key")
-    weighed = staged(open_texts.mapInArrow(weigh, "key binary, group bigint, shingle array<bigint>, share array<double>"))
+    schema = "key binary, group bigint, shingle array<bigint>, share array<double>"
+    weighed = staged(open_texts.mapInArrow(weigh, schema))
     uses = weighed.select("key", "group", F.inline(F.arrays_zip("shingle", "share")))
     spread = uses.groupBy("shingle").agg((F.min("group") != F.max("group")).alias("is_shared"))
     shared = staged(spread.where("is_shared").select("shingle"))

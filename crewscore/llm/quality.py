@@ -105,9 +105,9 @@ def _measure_and_score(model: QualityModel, batches: Batches) -> Batches:
     hasher = WordHasher()
     for batch in slices(batches):
         texts = batch["text"].to_pylist()
-        measures = np.array([_measures(text) for text in texts], np.int64).T
+        measures = dict(zip(_MEASURES, np.array([_measures(text) for text in texts], np.int64).T))
         probabilities = [model.probability(_ngrams(hasher, text)) for text in texts]
-        yield pa.record_batch({"doc_id": batch["doc_id"], **dict(zip(_MEASURES, measures)), "probability": probabilities})
+        yield pa.record_batch({"doc_id": batch["doc_id"], **measures, "probability": probabilities})
 
 
 def _measures(text: str) -> tuple[int, ...]:

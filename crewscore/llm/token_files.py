@@ -151,7 +151,8 @@ def _write_frames(folder: str, dictionary: bytes, dtype: str, level: int, batche
             starts = start + np.cumsum([0, *map(len, arrays)]) // np.dtype(dtype).itemsize
             offset, start = offsets[-1], starts[-1]
             where = {"file": [name] * len(frames), "offset": offsets[:-1], "n_bytes": np.diff(offsets)}
-            yield pa.record_batch({"doc_id": batch["doc_id"], **where, "start": starts[:-1], "n_tokens": np.diff(starts)})
+            tokens = {"start": starts[:-1], "n_tokens": np.diff(starts)}
+            yield pa.record_batch({"doc_id": batch["doc_id"], **where, **tokens})
 
 
 def _read_frames(folder: str, dictionary: bytes, dtype: str, batches: Batches) -> Batches:

@@ -67,7 +67,7 @@ class TextEncoder:
 
     def _learn(self, words: list[str]) -> None:
         sequences = [words[start : start + _WORDS_PER_SEQUENCE] for start in range(0, len(words), _WORDS_PER_SEQUENCE)]
-        encodings = [self._tokenizer.encode(given, is_pretokenized=True, add_special_tokens=False) for given in sequences]
+        encodings = [self._tokenizer.encode(one, is_pretokenized=True, add_special_tokens=False) for one in sequences]
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), self._dtype).tobytes()
         counts = [np.bincount(np.array(found.word_ids, int), minlength=_WORDS_PER_SEQUENCE) for found in encodings]
         edges = np.cumulative_sum(np.concatenate(counts), include_initial=True) * self._dtype.itemsize
@@ -76,8 +76,8 @@ class TextEncoder:
 
 def _encodes_word_by_word(definition: dict) -> bool:
     def is_unaffected(added: dict) -> bool:
-        content = added["content"]
-        return content.split() == [content] and not (set(content) & set(".,") or added["single_word"] or added["normalized"])
+        is_cut = any(character.isspace() or character in ".," for character in added["content"])
+        return not (is_cut or added["single_word"] or added["normalized"])
 
     return (
         (definition["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS

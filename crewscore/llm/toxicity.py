@@ -28,7 +28,8 @@ class ToxicityTraining:
     """How a model is fitted.
 
     Parameters go to the terms whose chi-square statistic against the label reaches ``min_evidence``, and to
-    the ``common_terms`` most frequent ones, which may matter in pairs even if they mean nothing alone.
+    the ``common_terms`` most frequent ones, which may matter in pairs even if they mean nothing alone. Each
+    step hides a share of the terms (``dropout``), so that insults which come together are each learnt.
     """
 
     sample: SampleBound = SampleBound(rows=20_000, text_bytes=64 << 20)
@@ -37,6 +38,7 @@ class ToxicityTraining:
     n_factors: int = 8
     weight_penalty: float = 0.1
     factor_penalty: float = 2.0
+    dropout: float = 0.3
     steps: int = 400
     batch_rows: int = 256
     rate: float = 0.1
@@ -143,12 +145,13 @@ def _chosen_terms(texts: list[np.ndarray], labels: np.ndarray, training: Toxicit
 
 def _fit(texts: list[np.ndarray], labels: np.ndarray, training: ToxicityTraining) -> ToxicityModel:
     terms = _chosen_terms(texts, labels, training) if 0 < labels.sum() < len(labels) else np.empty(0, int)
-    factors = np.random.default_rng(0).normal(0, 0.05, (training.n_factors, len(terms)))
+    random = np.random.default_rng(0)
+    factors = random.normal(0, 0.05, (training.n_factors, len(terms)))
     model = ToxicityModel(terms, np.array([prior_margin(np.append(labels, 0))]), np.zeros(len(terms)), factors)
     texts = list(model.columns(iter(texts)))
 
     def gradients(drawn: np.ndarray) -> tuple[np.ndarray, ...]:
-        batch = [texts[row] for row in drawn]
+        batch = [texts[row][random.random(len(texts[row])) >= training.dropout] for row in drawn]
         rows, columns, scales = _entries(batch)
         margins, sums = model.margins(batch)
         errors = (sigmoid(margins) - labels[drawn]) / len(drawn)

@@ -35,7 +35,8 @@ def test_the_sample_is_bounded_and_takes_only_clear_labels(spark):
     sample = labelled_sample(docs, odd, "toxic", SampleBound(100, 1000))
     assert tuples(sample, "text", "label") == [("", 0), ("0123456789", 1), ("a row that comes twice", 1)]
     labels = labelled(spark, "toxic", [(doc_id, doc_id % 2) for doc_id in range(100)])
-    assert [labelled_sample(docs, labels, "toxic", SampleBound(*bound)).count() for bound in [(7, 999), (99, 55)]] == [7, 5]
+    assert labelled_sample(docs, labels, "toxic", SampleBound(rows=7, text_bytes=999)).count() == 7
+    assert labelled_sample(docs, labels, "toxic", SampleBound(rows=99, text_bytes=55)).count() == 5
 
 
 def test_toxicity_learns_pairs_that_no_weights_can_express(spark):

@@ -67,9 +67,11 @@ def test_the_keyword_gate_loses_no_match(spark):
 
 
 def test_priority_containment_and_order_resolve_overlaps(spark):
-    rules = [Rule("inner", "<b>"), Rule("outer", "a <b> c"), Rule("twin", "<a> b c"), Rule("strong", "c <d>", priority=1)]
+    rules = [Rule("inner", "<b>"), Rule("outer", "a <b> c"), Rule("twin", "<a> b c")]
+    rules.append(Rule("strong", "c <d>", priority=1))
     docs = documents(spark, enumerate(["b", "a b c", "a b c d", "a b c x c d"]))
-    assert tuples(scan_licenses(docs, rules), "doc_id", "labels") == list(enumerate(["inner", "outer", "strong", "outer,strong"]))
+    labels = tuples(scan_licenses(docs, rules), "doc_id", "labels")
+    assert labels == list(enumerate(["inner", "outer", "strong", "outer,strong"]))
 
 
 def test_base_phrases_are_all_counted_and_never_suppressed(spark):

@@ -55,7 +55,8 @@ def test_stopping_early_changes_no_slot():
     draws = mix(np.arange(1, 2001, dtype=np.uint64)[:, None] * BASE + mix(shingles.hashes))
     times = (-np.log(((draws >> 24) + 0.5) / 2**40)).cumsum(axis=0) / shingles.weights
     slots = (draws & 0xFFFFFF) * 64 >> 24
-    assert signature(shingles, 64).tolist() == [np.where(slots == slot, times, np.inf).argmin() % 50 for slot in range(64)]
+    first_arrivals = [np.where(slots == slot, times, np.inf).argmin() % 50 for slot in range(64)]
+    assert signature(shingles, 64).tolist() == first_arrivals
 
 
 def test_groups_are_those_of_comparing_every_pair(spark, monkeypatch):

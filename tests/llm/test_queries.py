@@ -37,7 +37,8 @@ def test_benchmark_contamination(spark, small_dir, rows):
 
 
 def test_deduplicated_lines(spark, small_dir, rows):
-    kept = [line for (text,) in tuples(queries.deduplicated_lines(spark, small_dir), "text") for line in text.splitlines()]
+    texts = tuples(queries.deduplicated_lines(spark, small_dir), "text")
+    kept = [line for (text,) in texts for line in text.splitlines()]
     distinct = {line for _, text in rows for line in text.splitlines()}
     assert set(kept) <= distinct and 0.99 * len(distinct) < len(kept) == len(set(kept))
 
@@ -71,7 +72,8 @@ def test_license_labels(spark, small_dir, rows):
 def test_near_duplicate_classes(spark, small_dir, rows):
     expected = test_near_duplicates.every_pair([row for row in rows if len(words_of(row[1])) >= 5])
     classes = tuples(queries.near_duplicate_classes(spark, small_dir))
-    assert len(classes) == len(rows) and {(doc_id, group, doc_id == group) for doc_id, group in expected} <= set(classes)
+    assert len(classes) == len(rows)
+    assert {(doc_id, group, doc_id == group) for doc_id, group in expected} <= set(classes)
 
 
 def test_stored_tokens(spark, small_dir, rows, tokenizer_dir):
@@ -110,7 +112,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     known = [(n, prose(n, 30) + " zorp" * (n % 5 == 0)) for n in range(200)]
     item, essay = prose("item", 30), prose("essay", 30_000)
     planted = [(300, essay), (301, essay), (302, edited(essay, 9)), (303, f"{known[1][1]}\nown"), (304, f"see {item}")]
-    folder = write_corpus(tmp_path / "in", known + planted + ODD_ROWS, [(n, int(n % 5 == 0)) for n in range(150)], [item])
+    labels = [(n, int(n % 5 == 0)) for n in range(150)]
+    folder = write_corpus(tmp_path / "in", known + planted + ODD_ROWS, labels, [item])
     result = corpus_pipeline.run(spark, folder, str(tmp_path / "out"))
 
     stages = [spark.read.parquet(str(path)) for path in sorted((tmp_path / "out").iterdir())][:-1]
@@ -118,7 +121,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     ids = [{row[0] for row in known + planted + ODD_ROWS}, *({row[0] for row in tuples(stage)} for stage in stages)]
     assert [before - after for before, after in zip(ids, ids[1:])] == [set(range(0, 200, 5)), {301}, {302, 9002}, {304}]
     assert tuples(stages[-1].where("doc_id = 303")) == [(303, "own", None, 3, "own")]
-    expected = in_order((doc_id, sha256((text or "").encode())) for doc_id, text in tuples(stages[-1], "doc_id", "text"))
+    kept = tuples(stages[-1], "doc_id", "text")
+    expected = in_order((doc_id, sha256((text or "").encode())) for doc_id, text in kept)
     assert tuples(result, "doc_id", "decoded_sha256") == expected
 
 

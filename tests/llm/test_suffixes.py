@@ -70,7 +70,8 @@ def test_repeats_are_those_of_counting_every_window(spark, rule):
 
 
 def test_boundaries_overlaps_and_long_texts(spark):
-    exact, short, long = "é" * 50 + "".join(map(str, range(100, 200))), "0123456789abcdefghi" * 21, prose("long", 70_000)
+    exact = "é" * 50 + "".join(map(str, range(100, 200)))
+    short, long = "0123456789abcdefghi" * 21, prose("long", 70_000)
     rows = [
         *enumerate([f"<{exact}ä", f"[{exact}ö", f"<{short}>", f"[{short}]", "a" * 400, "b" * 401, "xyz" * 2000]),
         (10, long),
@@ -84,7 +85,8 @@ def test_boundaries_overlaps_and_long_texts(spark):
 def test_a_crowded_passage_is_spread_without_changing_the_result(spark, monkeypatch):
     monkeypatch.setattr(suffixes, "CROWD_SAMPLING", 1)
     rule, passage = RepeatRule(100, run_bytes=4000), prose("passage", 50)
-    rows = [(number, f"{prose(number, 30)} {passage} {prose(-number, 30)}") for number in range(1, 200)] + patchwork(100)
+    rows = [(number, f"{prose(number, 30)} {passage} {prose(-number, 30)}") for number in range(1, 200)]
+    rows += patchwork(100)
     docs = documents(spark, rows)
     texts = keyed(docs).select("key", "text")
 
