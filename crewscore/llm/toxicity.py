@@ -22,13 +22,16 @@ HASH_BITS = 22
 STEM_CHARACTERS = 5
 THRESHOLD = 0.5
 
+# All common terms of a text together count as much as this many telling ones.
+_COMMON_MASS = 4
+
 
 @dataclass(frozen=True)
 class ToxicityTraining:
     """How a model is fitted.
 
     Parameters go to the terms whose chi-square statistic against the label reaches ``min_evidence``, and to
-    the ``common_terms`` most frequent ones, which may matter in pairs even if they mean nothing alone. Each
+    the ``common_terms`` most frequent ones, which may matter in pairs even if they mean little alone. Each
     step hides a share of the terms (``dropout``), so that insults which come together are each learnt.
     """
 
@@ -46,9 +49,13 @@ class ToxicityTraining:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``weights`` and each row of ``factors`` have an entry for each of ``terms``. Other terms count for nothing."""
+    """``weights`` and each row of ``factors`` have an entry for each of ``terms``. Other terms count for nothing.
+
+    The weights of ``telling`` terms add up. Those of the others are averaged, or they would drown long texts.
+    """
 
     terms: np.ndarray
+    telling: np.ndarray
     bias: np.ndarray
     weights: np.ndarray
     factors: np.ndarray
@@ -59,16 +66,23 @@ class ToxicityModel:
         known[self.terms] = True
         return (self.terms.searchsorted(_distinct(terms[known[terms]])) for terms in texts_terms)
 
+    def entries(self, texts: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+        """For every term of every text its row, its column, its value alone and its value in pairs."""
+        sizes = np.array([len(columns) for columns in texts])
+        rows, columns = np.repeat(np.arange(len(texts)), sizes), np.concatenate(texts)
+        values = np.where(self.telling[columns], 1, _COMMON_MASS / np.maximum(sizes[rows], _COMMON_MASS))
+        return rows, columns, values, 1 / np.sqrt(sizes[rows])
+
     def margins(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """The log odds of texts given as columns, and the sums of their vectors.
 
         The products of all pairs are half of the squared sum less the squares, so the cost is linear. They
         are divided by the number of terms, so that length alone cannot outweigh the weights.
         """
-        rows, columns, scales = _entries(texts)
+        rows, columns, values, scales = self.entries(texts)
         vectors = self.factors[:, columns] * scales
-        sums = np.stack([np.bincount(rows, values, len(texts)) for values in vectors])
-        singles = np.bincount(rows, self.weights[columns] - 0.5 * (vectors**2).sum(axis=0), len(texts))
+        sums = np.stack([np.bincount(rows, factor, len(texts)) for factor in vectors])
+        singles = np.bincount(rows, self.weights[columns] * values - 0.5 * (vectors**2).sum(axis=0), len(texts))
         return self.bias + singles + 0.5 * (sums**2).sum(axis=0), sums
 
 
@@ -125,14 +139,10 @@ def _with_terms(batches: Batches) -> Batches:
         yield batch.select(["key", "label"]).append_column("terms", lists(terms, np.int32))
 
 
-def _entries(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, the column and the scale in pairs of every term of every text."""
-    sizes = np.array([len(columns) for columns in texts])
-    rows = np.repeat(np.arange(len(texts)), sizes)
-    return rows, np.concatenate(texts), 1 / np.sqrt(sizes[rows])
-
-
-def _chosen_terms(texts: list[np.ndarray], labels: np.ndarray, training: ToxicityTraining) -> np.ndarray:
+def _chosen_terms(texts: list[np.ndarray], labels: np.ndarray, training: ToxicityTraining) -> tuple[np.ndarray, ...]:
+    """The terms that tell the labels apart on their own, and the common ones."""
+    if not 0 < labels.sum() < len(labels):
+        return np.empty(0, int), np.empty(0, int)
     counts = np.zeros((2, 1 << HASH_BITS), np.int32)
     for terms, label in zip(texts, labels.astype(int)):
         counts[label][terms] += 1
@@ -140,24 +150,26 @@ def _chosen_terms(texts: list[np.ndarray], labels: np.ndarray, training: Toxicit
     total, share = counts[:, seen].sum(axis=0), labels.mean()
     evidence = (counts[1, seen] - total * share) ** 2 / (total * share * (1 - share))
     common = seen[np.argsort(-total, kind="stable")[: training.common_terms]]
-    return np.union1d(seen[evidence >= training.min_evidence], common)
+    return seen[evidence >= training.min_evidence], common
 
 
 def _fit(texts: list[np.ndarray], labels: np.ndarray, training: ToxicityTraining) -> ToxicityModel:
-    terms = _chosen_terms(texts, labels, training) if 0 < labels.sum() < len(labels) else np.empty(0, int)
+    telling, common = _chosen_terms(texts, labels, training)
+    terms = np.union1d(telling, common)
     random = np.random.default_rng(0)
     factors = random.normal(0, 0.05, (training.n_factors, len(terms)))
-    model = ToxicityModel(terms, np.array([prior_margin(np.append(labels, 0))]), np.zeros(len(terms)), factors)
+    bias = np.array([prior_margin(np.append(labels, 0))])
+    model = ToxicityModel(terms, np.isin(terms, telling), bias, np.zeros(len(terms)), factors)
     texts = list(model.columns(iter(texts)))
 
     def gradients(drawn: np.ndarray) -> tuple[np.ndarray, ...]:
         batch = [texts[row][random.random(len(texts[row])) >= training.dropout] for row in drawn]
-        rows, columns, scales = _entries(batch)
+        rows, columns, values, scales = model.entries(batch)
         margins, sums = model.margins(batch)
         errors = (sigmoid(margins) - labels[drawn]) / len(drawn)
         pulls = errors[rows] * scales * (sums[:, rows] - model.factors[:, columns] * scales)
-        by_weight = np.bincount(columns, errors[rows], len(terms))
-        by_factor = np.stack([np.bincount(columns, values, len(terms)) for values in pulls])
+        by_weight = np.bincount(columns, errors[rows] * values, len(terms))
+        by_factor = np.stack([np.bincount(columns, pull, len(terms)) for pull in pulls])
         return (
             errors.sum(keepdims=True),
             by_weight + training.weight_penalty / len(labels) * model.weights,
