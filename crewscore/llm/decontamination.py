@@ -82,11 +82,14 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = Le
 def simhash(hashes: Column) -> Column:
     """A 64-bit value that has each bit set which most of ``hashes`` have."""
 
-    def with_bit(fingerprint: Column, bit: Column) -> Column:
-        votes = F.aggregate(hashes, F.lit(0), lambda count, value: count + F.getbit(value, bit))
-        return fingerprint.bitwiseOR(F.call_function("shiftleft", (2 * votes > F.size(hashes)).cast("bigint"), bit))
+    def with_votes(votes: Column, value: Column) -> Column:
+        return F.transform(votes, lambda balance, bit: balance + 2 * F.getbit(value, bit) - 1)
 
-    return F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("bigint"), with_bit)
+    def majorities(votes: Column) -> Column:
+        bits = F.transform(votes, lambda balance, bit: F.call_function("shiftleft", (balance > 0).cast("bigint"), bit))
+        return F.aggregate(bits, F.lit(0).cast("bigint"), lambda fingerprint, bit: fingerprint.bitwiseOR(bit))
+
+    return F.aggregate(hashes, F.array_repeat(F.lit(0), 64), with_votes, majorities)
 
 
 def weighted_jaccard(left: Column, right: Column) -> Column:
@@ -115,8 +118,8 @@ def _described(passages: DataFrame, rule: LeakRule) -> DataFrame:
     """Add the ``fingerprint`` and the ``shingles`` of ``words``."""
     starts = F.sequence(F.lit(1), F.size("words") - rule.shingle_words + 1)
     shingles = F.transform(starts, lambda start: F.concat_ws(" ", F.slice("words", start, rule.shingle_words)))
-    hashed = passages.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
-    return hashed.withColumns({"fingerprint": simhash(F.col("hashes")), "shingles": shingles}).drop("hashes")
+    fingerprint = simhash(F.transform("words", lambda word: F.xxhash64(word)))
+    return passages.withColumns({"fingerprint": fingerprint, "shingles": shingles})
 
 
 def _hashed_shingles(passages: DataFrame, rule: LeakRule) -> DataFrame:

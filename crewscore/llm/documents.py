@@ -48,6 +48,12 @@ def text_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
+def drawn(table: DataFrame, n_rows: int, one_in: int) -> DataFrame:
+    """At most ``n_rows`` rows, by a hash of ``key``. Only ``one_in`` so many compete, so that few leave their task."""
+    lot = F.xxhash64("key")
+    return table.where(F.pmod(lot, max(one_in, 1)) == 0).orderBy(lot, "key").limit(n_rows)
+
+
 def staged(frame: DataFrame) -> DataFrame:
     """Compute an intermediate result once, into the shared checkpoint folder, and release its shuffle files."""
     spark = frame.sparkSession

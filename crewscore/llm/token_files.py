@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from crewscore.folders import Folder
 from crewscore.llm.batches import Batches, cuts, lists, slices, tuples
-from crewscore.llm.documents import keyed, staged, text_bytes
+from crewscore.llm.documents import drawn, keyed, staged, text_bytes
 from crewscore.llm.tokenizing import TextEncoder, id_type
 from crewscore.sources.storage import locate
 
@@ -95,10 +95,10 @@ def write_tokens(
         raise FileExistsError(f"{path} is not empty")
     dtype = id_type(definition) if end_id < 1 << 16 else "<u4"
     serialize = partial(_serialized, definition, dtype, end_id)
-    texts = keyed(docs)
-    dictionary = _trained_dictionary(texts, serialize, layout)
+    texts, n_bytes = keyed(docs), text_bytes(docs)
+    dictionary = _trained_dictionary(texts, n_bytes, serialize, layout)
 
-    n_files = max(1, math.ceil(text_bytes(texts) / layout.file_text_bytes))
+    n_files = max(1, math.ceil(n_bytes / layout.file_text_bytes))
     ordered = texts.repartitionByRange(n_files, "key").sortWithinPartitions("key")
     write_frames = partial(_write_frames, (folder / "frames").create().path, dictionary, dtype, layout.level)
     entries = staged(ordered.mapInArrow(lambda batches: write_frames(serialize(batches)), _ENTRIES))
@@ -122,10 +122,11 @@ def _serialized(definition: str, dtype: str, end_id: int, batches: Batches) -> B
         yield pa.record_batch({"doc_id": batch["doc_id"], "ids": [ids + end for ids in encode(batch["text"])]})
 
 
-def _trained_dictionary(texts: DataFrame, serialize: partial, layout: StoreLayout) -> bytes:
+def _trained_dictionary(texts: DataFrame, n_bytes: int, serialize: partial, layout: StoreLayout) -> bytes:
     short = texts.where(F.octet_length("text") <= layout.sample_text_bytes)
-    drawn = short.select("key").orderBy(F.xxhash64("key")).limit(layout.sample_rows)
-    sample = short.join(F.broadcast(drawn), "key", "left_semi").distinct()
+    one_in = n_bytes // (4 * layout.sample_rows * layout.sample_text_bytes + 1)
+    chosen = drawn(short.select("key"), layout.sample_rows, one_in)
+    sample = short.join(F.broadcast(chosen), "key", "left_semi").distinct()
     arrays = sample.mapInArrow(serialize, "doc_id bigint, ids binary").toArrow()["ids"].to_pylist()
     try:
         trained = zstandard.train_dictionary(layout.dictionary_bytes, sorted(arrays), k=256, d=8, level=layout.level)

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewscore.llm.documents import keyed
+from crewscore.llm.documents import drawn, keyed, staged
 
 
 @dataclass(frozen=True)
@@ -19,10 +19,9 @@ class SampleBound:
     text_bytes: int
 
 
-def is_held_out(doc_id: Column | str = "doc_id") -> Column:
-    """True for a fixed fifth of all IDs, whose labels are kept for testing. False for a null ID."""
-    doc_id = F.col(doc_id) if isinstance(doc_id, str) else doc_id
-    return (F.crc32(doc_id.cast("string")) % 5).eqNullSafe(0)
+def is_held_out() -> Column:
+    """True for a fixed fifth of all values of ``doc_id``, whose labels are kept for testing. False for null."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, bound: SampleBound) -> DataFrame:
@@ -33,13 +32,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, bound: Samp
     given = labels.select("doc_id", F.col(column).cast("int").alias("label")).where("label IN (0, 1)")
     agreed = given.groupBy("doc_id").agg(F.avg("label").alias("label")).where("label IN (0, 1)")
     sized = keyed(docs).select("key", "doc_id", F.octet_length("text").alias("size")).join(agreed, "doc_id")
-    drawn = sized.orderBy(F.xxhash64("key"), "key").limit(bound.rows).toArrow()
+    sized = staged(sized.distinct())
+    sample = drawn(sized, bound.rows, one_in=sized.count() // (2 * bound.rows + 100)).toArrow()
     fits, room = [], bound.text_bytes
-    for size in drawn["size"].to_pylist():
+    for size in sample["size"].to_pylist():
         fits.append(size <= room)
         room -= size * fits[-1]
-    chosen = docs.sparkSession.createDataFrame(drawn.filter(pa.array(fits, pa.bool_())).select(["key", "label"]))
-    return keyed(docs).join(F.broadcast(chosen.distinct()), "key").select("key", "text", "label").distinct()
+    chosen = docs.sparkSession.createDataFrame(sample.filter(pa.array(fits, pa.bool_())).select(["key", "label"]))
+    return keyed(docs).join(F.broadcast(chosen), "key").select("key", "text", "label").distinct()
 
 
 def row_arrays(column: pa.ChunkedArray) -> list[np.ndarray]:
