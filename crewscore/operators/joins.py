@@ -10,7 +10,7 @@ MAX_INLINE_ROWS = 256
 SHARDS = 16
 
 ROWS_PER_TASK = 250_000
-MAX_HOT_KEYS = 10_000
+MAX_HOT_KEYS = 1024
 
 
 def inline_rows(settings: DataFrame, limit: int = MAX_INLINE_ROWS) -> list[Row] | None:
@@ -34,17 +34,21 @@ def spread_join(
 ) -> DataFrame:
     """An inner or left join that deals the rows of hot keys out to several tasks, by a hash of ``spread_by``.
 
-    A count finds the keys with more than ``rows_per_task`` rows. Only their ``lookup`` rows are repeated,
-    once for each share of that size. The list of them is broadcast, and holds the ``MAX_HOT_KEYS`` hottest
-    at most. A key beyond those has under a ten-thousandth of the rows, and is joined like a cold one.
+    A count finds the keys with more than ``rows_per_task`` rows, and the ``MAX_HOT_KEYS`` hottest are inlined
+    into the plan. Only their ``lookup`` rows are repeated, once for each share of that size. A key beyond those
+    has under a thousandth of the rows, and is left to adaptive execution. A stream cannot be counted beforehand.
     """
-    shares = F.ceil(F.count("*") / (rows_per_task or ROWS_PER_TASK)).alias("_shares")
-    counted = rows.groupBy(*keys).agg(shares).where("_shares > 1")
-    hot = F.broadcast(counted.orderBy(F.desc("_shares"), *keys).limit(MAX_HOT_KEYS))
-    n_shares = F.coalesce("_shares", F.lit(1))
-    dealt = rows.join(hot, list(keys), "left").withColumn("_share", F.pmod(F.hash(*spread_by), n_shares))
-    repeated = lookup.join(hot, list(keys), "left").withColumn("_share", F.explode(F.sequence(F.lit(0), n_shares - 1)))
-    return dealt.drop("_shares").join(repeated.drop("_shares"), [*keys, "_share"], how).drop("_share")
+    shares = F.ceil(F.count("*") / (rows_per_task or ROWS_PER_TASK)).alias("shares")
+    counted = rows.groupBy(F.xxhash64(*keys).alias("digest")).agg(shares).where("shares > 1")
+    hot = [] if rows.isStreaming else counted.orderBy(F.desc("shares"), "digest").take(MAX_HOT_KEYS)
+    if not hot:
+        return rows.join(lookup, list(keys), how)
+    digest = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    shares_of = F.expr(f"map({', '.join(f'{key.digest}L, {key.shares}' for key in hot)})")
+    n_shares = F.when(digest.isin([key.digest for key in hot]), shares_of[digest]).otherwise(1)
+    dealt = rows.withColumn("_share", F.pmod(F.hash(*spread_by), n_shares))
+    repeated = lookup.withColumn("_share", F.explode(F.sequence(F.lit(0), n_shares - 1)))
+    return dealt.join(repeated, [*keys, "_share"], how).drop("_share")
 
 
 def matching(stored: DataFrame, keys: DataFrame) -> DataFrame:

@@ -147,7 +147,8 @@ def test_a_report_without_a_row_limit_shows_everyone(spark, odd_dir):
     assert set(tuples(report.selectExpr("left(title, 4)", "total_band"))) == {("KPI ", "go")}
 
 
-def test_long_chains_and_a_hot_badge_make_one_group_each(spark):
+def test_long_chains_and_a_hot_badge_make_one_group_each(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 50)
     chain = [f"c{number:03d}" for number in range(200)]
     random.Random(3).shuffle(chain)
     pairs = [(person_id, f"link{place + side}") for place, person_id in enumerate(chain) for side in (0, 1)]
