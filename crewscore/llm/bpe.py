@@ -28,8 +28,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 from xxhash import xxh32_intdigest
 
+from crewscore.functions.text import quoted
 from crewscore.llm.batches import Batches, cuts, pack, slices, tuples, unpack
-from crewscore.llm.documents import keyed, staged, text_bytes
+from crewscore.llm.documents import keyed, staged, text_bytes, unbroadcast
 
 # The split pattern that goes with the public 50,256-token rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -42,6 +43,9 @@ MAX_VOCABULARY_BYTES = 32 << 20
 
 _WORDS_PER_BATCH = 1 << 17
 
+# Handing a row to Python costs far more than a join, so decoding joins several IDs side by side in each row.
+_IDS_PER_PIECE = 8
+
 
 @dataclass(frozen=True)
 class BytePairEncoding:
@@ -76,7 +80,7 @@ def encode(docs: DataFrame, encoding: BytePairEncoding, block_bytes: int = BLOCK
     uses = blocks.where("words IS NOT NULL").select("block", "bucket", "words")
     answers = uses.groupBy("bucket").applyInArrow(_word_encoder(encoding.ranks), "block binary, bucket int, ids binary")
     by_block = answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("bucket", "ids"))).alias("answers"))
-    joined = blocks.where("layout IS NOT NULL").select("block", "layout").join(by_block.hint("merge"), "block", "left")
+    joined = blocks.where("layout IS NOT NULL").select("block", "layout").join(unbroadcast(by_block), "block", "left")
     return joined.select("layout", "answers.ids").mapInArrow(_reassembled, "doc_id bigint, ids array<int>")
 
 
@@ -85,16 +89,20 @@ def decode(encoded: DataFrame, encoding: BytePairEncoding) -> DataFrame:
 
     A null or empty list gives no bytes. A list with a null or unknown ID gives null.
     """
-    tokens = pa.table({"id": pa.array(encoding.ranks.values(), pa.int32()), "piece": list(encoding.ranks)})
-    table = F.broadcast(encoded.sparkSession.createDataFrame(tokens))
+    tokens = pa.table({"id": pa.array(encoding.ranks.values(), pa.int32()), "bytes": list(encoding.ranks)})
+    table = F.broadcast(staged(encoded.sparkSession.createDataFrame(tokens).coalesce(1)))
     others = encoded.drop("ids", "decoded")
-    # A first entry that is no token opens each row and carries its other columns.
-    ids = F.concat(F.array(F.lit(-1)), F.coalesce("ids", F.array()))
-    kept = (encoded["`" + name.replace("`", "``") + "`"] for name in others.columns)
-    # The transform keeps Spark from working those columns out again for every token.
-    row = F.transform(F.array(F.struct(*kept, F.lit(True).alias("decoded"))), lambda value: value)
-    spread = encoded.select(row.alias("row"), ids.alias("ids")).select("row", F.posexplode_outer("ids").alias("position", "id"))
-    pieces = spread.join(table, "id", "left").select(F.when(F.col("position") == 0, F.col("row")).alias("row"), "piece")
+    # The filter keeps Spark from working the other columns out again for every piece.
+    row = F.filter(F.array(F.struct(*map(quoted, others.columns), F.lit(True).alias("decoded"))), F.isnotnull)
+    rows = encoded.select(row.alias("row"), F.coalesce("ids", F.array()).alias("ids"))
+    starts = F.sequence(F.lit(0), F.greatest(F.size("ids") - 1, F.lit(0)), F.lit(_IDS_PER_PIECE))
+    pieces, parts = rows.withColumn("start", F.explode(starts)), []
+    for offset in range(_IDS_PER_PIECE):
+        position, named = F.col("start") + offset, table.toDF("id", f"bytes{offset}")
+        pieces = pieces.join(named, F.get("ids", position) == F.col("id"), "left").drop("id")
+        parts.append(F.when(position < F.size("ids"), F.col(f"bytes{offset}")).otherwise(b""))
+    opening = F.when(F.col("start") == 0, F.col("row")).otherwise(F.array())
+    pieces = pieces.select(opening.alias("row"), F.concat(*parts).alias("piece"))
     return pieces.mapInArrow(_concatenated, StructType([*others.schema, StructField("decoded", BinaryType())]))
 
 
@@ -132,7 +140,7 @@ def _numbers(planes: bytes) -> np.ndarray:
 
 
 def _blank_first_uses(slots: np.ndarray) -> np.ndarray:
-    """Slots are numbered as words first appear, so a first use needs no number. It becomes 0, and others count from 1."""
+    """Slots are numbered as words first appear, so a first use can be written as 0. Others count from 1."""
     coded = slots + 1
     coded[:1] = 0
     coded[1:][slots[1:] > np.maximum.accumulate(slots)[:-1]] = 0
@@ -156,7 +164,8 @@ def _word_encoder(ranks: Mapping[bytes, int]):
             answers = []
             for packed in batch["words"]:
                 words = unpack(packed.as_py())
-                known.update((word, array("I", merger[0].encode_ordinary(word)).tobytes()) for word in words if word not in known)
+                for word in set(words).difference(known):
+                    known[word] = array("I", merger[0].encode_ordinary(word)).tobytes()
                 ids = [known[word] for word in words]
                 lengths = np.fromiter(map(len, ids), int) // 4
                 answers.append(pack((_planes(lengths), _planes(np.frombuffer(b"".join(ids), np.uint32)))))
@@ -169,7 +178,7 @@ def _reassembled(batches: Batches) -> Batches:
     for layout, answers in tuples(batch[row : row + 1] for batch in batches for row in range(batch.num_rows)):
         doc_ids, n_words, buckets, positions = unpack(layout)
         parts = [unpack(answer) for answer in answers or ()] or [(b"", b"")]
-        lengths, ids = (np.concatenate([_numbers(planes) for planes in column]).astype(np.int32) for column in zip(*parts))
+        lengths, ids = (np.concatenate(list(map(_numbers, column))).astype(np.int32) for column in zip(*parts))
         by_bucket = pa.ListArray.from_arrays(np.cumulative_sum(lengths, include_initial=True), ids)
         by_slot = by_bucket.take(np.argsort(np.argsort(_numbers(buckets), kind="stable")))
         positions, starts = _number_first_uses(_numbers(positions)), np.cumulative_sum(n_words, include_initial=True)
@@ -180,7 +189,10 @@ def _reassembled(batches: Batches) -> Batches:
 
 
 def _concatenated(batches: Batches) -> Batches:
-    """Glue the pieces of each row together. A broadcast join keeps their order, but a row may span batches."""
+    """Glue together the pieces of each row, of which the first carries its other columns.
+
+    A broadcast join keeps their order, but they may span batches.
+    """
 
     def finished(rows: pa.StructArray, parts: list[list[bytes | None]]) -> pa.RecordBatch:
         decoded = pa.array([None if None in row else b"".join(row) for row in parts], pa.binary())
@@ -188,10 +200,9 @@ def _concatenated(batches: Batches) -> Batches:
 
     open_row, open_parts = None, []
     for batch in batches:
-        opens = pc.is_valid(batch["row"])
-        edges = pa.array([0, *pc.indices_nonzero(opens).to_pylist(), batch.num_rows], pa.int32())
-        pieces = pc.if_else(opens, b"", batch["piece"])
-        rest, *begun = pc.binary_join(pa.ListArray.from_arrays(edges, pieces), b"").to_pylist()
+        openings = pc.indices_nonzero(batch["row"].value_lengths()).to_pylist()
+        edges = pa.array([0, *openings, batch.num_rows], pa.int32())
+        rest, *begun = pc.binary_join(pa.ListArray.from_arrays(edges, batch["piece"]), b"").to_pylist()
         open_parts.append(rest)
         if begun:
             rows = batch["row"].flatten()
