@@ -10,14 +10,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewscore.llm.batches import Batches, lists, slices
 from crewscore.llm.documents import keyed
 from crewscore.llm.hashing import WordHasher, code_points, ngram_hashes
-from crewscore.llm.training import SampleBound, descend, labelled_sample, prior_margin, row_arrays, sigmoid
+from crewscore.llm.training import SampleBound, descend, fetched, labelled_sample, prior_margin, sigmoid
 
 HASH_BITS = 17
 WORD_NGRAMS = (1, 2)
@@ -75,10 +74,8 @@ def fit_quality(
     """
     sample = labelled_sample(docs, labels, column, training.sample)
     schema = "key binary, label double, features array<int>, values array<float>"
-    rows = sample.mapInArrow(_with_features, schema).toArrow()
-    order = pc.sort_indices(rows, [("label", "ascending"), ("key", "ascending")]).to_numpy()
-    texts = list(zip(row_arrays(rows["features"]), row_arrays(rows["values"])))
-    return _fit([texts[row] for row in order], rows["label"].to_numpy()[order], training)
+    marks, texts = fetched(sample.mapInArrow(_with_features, schema))
+    return _fit(texts, marks, training)
 
 
 def judge_quality(docs: DataFrame, model: QualityModel, rules: QualityRules = QualityRules()) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from crewscore.llm.batches import Batches, lists, slices
 from crewscore.llm.documents import text_of
 from crewscore.llm.hashing import WordHasher
-from crewscore.llm.training import SampleBound, descend, labelled_sample, prior_margin, row_arrays, sigmoid
+from crewscore.llm.training import SampleBound, descend, fetched, labelled_sample, prior_margin, sigmoid
 
 HASH_BITS = 22
 STEM_CHARACTERS = 5
@@ -95,8 +95,8 @@ def fit_toxicity(
     share of toxic rows, or a third if no row is labelled.
     """
     sample = labelled_sample(docs, labels, column, training.sample)
-    rows = sample.mapInArrow(_with_terms, "key binary, label double, terms array<int>").toArrow().sort_by("key")
-    return _fit(row_arrays(rows["terms"]), rows["label"].to_numpy(), training)
+    marks, rows = fetched(sample.mapInArrow(_with_terms, "key binary, label double, terms array<int>"))
+    return _fit([terms for (terms,) in rows], marks, training)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity") -> DataFrame:

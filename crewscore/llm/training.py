@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,9 +43,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, bound: Samp
     return keyed(docs).join(F.broadcast(chosen), "key").select("key", "text", "label").distinct()
 
 
-def row_arrays(column: pa.ChunkedArray) -> list[np.ndarray]:
-    """A view of each row of a list column."""
-    return [row.values.to_numpy() for row in column]
+def fetched(features: DataFrame) -> tuple[np.ndarray, list[tuple[np.ndarray, ...]]]:
+    """The labels of a sample and the list columns of each row, ordered by label and then by ``key``."""
+    rows = features.toArrow()
+    order = pc.sort_indices(rows, [("label", "ascending"), ("key", "ascending")]).to_pylist()
+    columns = rows.drop_columns(["key", "label"]).columns
+    arrays = [tuple(column[row].values.to_numpy() for column in columns) for row in order]
+    return rows["label"].to_numpy()[order], arrays
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
