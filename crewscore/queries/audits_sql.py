@@ -73,7 +73,7 @@ WHERE mark IS NOT NULL GROUP BY 1, 2, 3, 4
 """
 
 _DATED = f"""{FACTS}, dated AS (
-    SELECT dataset, record_id, description, week_key, {trim("person_id")} AS id, {CREATED_AT} AS created_at
+    SELECT *, {trim("person_id")} AS id, {CREATED_AT} AS created_at
     FROM facts WHERE id <> '' AND created_at IS NOT NULL
 )"""
 
