@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crewscore.llm.documents import WORD_CHARACTERS, key_of, keyed, staged
+from crewscore.llm.documents import WORD_CHARACTERS, key_of, keyed, staged, unbroadcast
 
 # Tables made from the benchmark have rows of at most 32 bytes. Up to this many are broadcast, more are shuffled.
 MAX_BROADCAST_ROWS = 2_000_000
@@ -131,8 +131,16 @@ def _hashed_shingles(passages: DataFrame, rule: LeakRule) -> DataFrame:
     return whole.withColumn("shingle", F.xxhash64("word", *following))
 
 
-def _broadcast_if_small(table: DataFrame, n_rows: int) -> DataFrame:
-    return F.broadcast(table) if n_rows <= MAX_BROADCAST_ROWS else staged(table)
+def _hits(docs: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
+    """A document's ``words`` for each ``position`` at which it has a shingle of some item of a ``length``."""
+    texts = keyed(docs).select("key", "doc_id", _words())
+    known = _hashed_shingles(items.select("words"), rule).select("shingle", F.size("words").alias("length"))
+    if known.count() <= MAX_BROADCAST_ROWS:
+        return _hashed_shingles(texts, rule).join(F.broadcast(known.distinct()), "shingle")
+    # Shingles are shuffled without their document's words, which are joined back once.
+    found = _hashed_shingles(texts, rule).join(unbroadcast(staged(known.distinct())), "shingle")
+    places = staged(found.groupBy("key").agg(F.collect_set(F.struct("position", "length")).alias("places")))
+    return texts.join(unbroadcast(places), "key").select(*texts.columns, F.inline("places"))
 
 
 def _stretches(docs: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
@@ -142,22 +150,19 @@ def _stretches(docs: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
     n(1 - t) / (1 + t) shingles of the window are foreign, and it reaches no further than that from shared ones.
     """
     width, needed = rule.shingle_words, rule.min_similarity
-    known = _hashed_shingles(items.select("words"), rule).select("shingle", F.size("words").alias("length"))
-    known = _broadcast_if_small(known.distinct(), known.count())
-    hits = _hashed_shingles(keyed(docs).select("key", "doc_id", _words()), rule).join(known, "shingle")
-
     n_shingles = F.col("length") - width + 1
     slack = F.floor(n_shingles * ((1 - needed) / (1 + needed)) + _ROUNDING).cast("int")
     start = F.greatest(F.col("position") - slack, F.lit(0))
     end = F.least(F.col("position") + width + slack, F.size("words"))
     owner = ("key", "doc_id", "length", "window_words")
     around = F.slice("words", start + 1, end - start).alias("words")
-    surroundings = hits.withColumn("window_words", F.least("length", F.size("words"))).select(
+    surroundings = _hits(docs, items, rule).withColumn("window_words", F.least("length", F.size("words"))).select(
         *owner, "position", start.alias("start"), end.alias("end"), around
     )
 
     along = Window.partitionBy("key", "length").orderBy("position")
-    ordered = surroundings.withColumn("overlap", F.greatest(F.lag("end").over(along) - F.col("start"), F.lit(0)))
+    overlap = F.greatest(F.lag("end").over(along) - F.col("start"), F.lit(0))
+    ordered = surroundings.distinct().withColumn("overlap", overlap)
     pieces = ordered.withColumn("stretch", F.count_if(F.col("overlap") == 0).over(along))
     piece = F.struct("position", F.slice("words", F.col("overlap") + 1, F.size("words")).alias("words"))
     stretches = pieces.groupBy(*owner, "stretch").agg(
@@ -187,7 +192,7 @@ def _within_radius(windows: DataFrame, items: DataFrame, radius: int) -> DataFra
     entries = items.select("item", F.size("words").alias("length"), F.col("fingerprint").alias("sought"), blocks)
     flipped = entries.withColumn("flip", F.explode(F.expr(f"array({', '.join(map(str, flips))})")))
     index = flipped.withColumn("value", F.expr("value ^ flip")).drop("flip")
-    index = _broadcast_if_small(index, items.count() * _BLOCKS * len(flips))
+    index = F.broadcast(index) if items.count() * _BLOCKS * len(flips) <= MAX_BROADCAST_ROWS else unbroadcast(index)
 
     difference = F.expr("fingerprint ^ sought")
     close_blocks = F.array(*(F.bit_count(block) <= reach for block in _blocks(difference)))

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from crewscore.llm import queries
 from crewscore.llm.bpe import BytePairEncoding
-from tests.llm import test_bpe, test_classifiers, test_licenses, test_near_duplicates, test_suffixes
+from tests.llm import test_bpe, test_licenses, test_near_duplicates, test_suffixes
 from tests.llm.corpus import ODD_ROWS, edited, in_order, prose, words_of
 from tests.support import arrow_table, read_rows, tuples
 
