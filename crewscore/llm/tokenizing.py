@@ -1,14 +1,17 @@
 """Encoding batches of texts with a tokenizer of the tokenizers library, inside a task."""
 
 import json
-from itertools import chain, pairwise
+import sys
+from array import array
+from collections.abc import Callable
+from itertools import chain, filterfalse, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-MAX_REMEMBERED_WORDS = 750_000
+MAX_REMEMBERED_WORDS = 900_000
 
 # The steps of tokenizers that drop white space and keep letters apart from punctuation.
 _WORD_NORMALIZERS = [
@@ -22,8 +25,8 @@ _WORD_SPLITTERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 
-# Letters that stay letters when they are normalized.
-_PLAIN_LETTERS = frozenset(filter(str.isalpha, map(chr, range(256))))
+# Full stops and commas after a letter that stays a letter when it is normalized.
+_CLOSING_MARKS = r"([A-Za-zÀ-ÖØ-öø-ÿ])([.,]+)$"
 _WORDS_PER_SEQUENCE, _WORDS_PER_CALL = 128, 8192
 
 
@@ -43,27 +46,31 @@ class TextEncoder:
         self._tokenizer, self._dtype, self._known = Tokenizer.from_str(definition), np.dtype(dtype), {}
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _encodes_word_by_word(json.loads(definition))
+        self._by_word = sys.byteorder == "little" and _encodes_word_by_word(json.loads(definition))
 
     def __call__(self, texts: pa.Array) -> list[bytes]:
         if not self._by_word:
             encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
             return [np.array(encoding.ids, self._dtype).tobytes() for encoding in encodings]
-        split = pc.ascii_split_whitespace(texts)
-        coded = split.flatten().dictionary_encode()
-        ids = pa.array(self._word_ids(coded.dictionary.to_pylist()), pa.binary()).take(coded.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
+        return _word_by_word(texts, self._without_marks).to_pylist()
 
-    def _word_ids(self, words: list[str]) -> list[bytes]:
-        known = self._known
+    def _without_marks(self, words: pa.Array) -> pa.Array:
+        return _word_by_word(pc.replace_substring_regex(words, _CLOSING_MARKS, r"\1 \2"), self._remembered)
+
+    def _remembered(self, distinct: pa.Array) -> pa.Array:
+        words, known, tokenize = distinct.to_numpy(zero_copy_only=False), self._known, self._tokenizer.model.tokenize
         if len(known) > MAX_REMEMBERED_WORDS:
             known.clear()
-        stems = [stem if (stem := word.rstrip(".,"))[-1:] in _PLAIN_LETTERS else word for word in words]
-        marks = list(map(str.removeprefix, words, stems))
-        new = list({*stems, *marks}.difference(known))
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[start : start + _WORDS_PER_CALL])
-        return [known[stem] + known[mark] for stem, mark in zip(stems, marks)]
+        others = []
+        for word in filterfalse(known.__contains__, words):
+            if word.isascii() and word.isalpha():
+                # Such a word would reach the model in one piece, and only lower-cased.
+                known[word] = array(self._dtype.char, [token.id for token in tokenize(word.lower())]).tobytes()
+            else:
+                others.append(word)
+        for start in range(0, len(others), _WORDS_PER_CALL):
+            self._learn(others[start : start + _WORDS_PER_CALL])
+        return pa.array(list(map(known.__getitem__, words)), pa.binary())
 
     def _learn(self, words: list[str]) -> None:
         sequences = [words[start : start + _WORDS_PER_SEQUENCE] for start in range(0, len(words), _WORDS_PER_SEQUENCE)]
@@ -74,10 +81,17 @@ class TextEncoder:
         self._known.update(zip(words, [ids[start:end] for start, end in pairwise(edges.tolist())]))
 
 
+def _word_by_word(texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """Split texts at white space, ``encode`` each distinct word, and string the results together again."""
+    split = pc.ascii_split_whitespace(texts)
+    coded = split.flatten().dictionary_encode()
+    return pc.binary_join(pa.ListArray.from_arrays(split.offsets, encode(coded.dictionary).take(coded.indices)), b"")
+
+
 def _encodes_word_by_word(definition: dict) -> bool:
     def is_unaffected(added: dict) -> bool:
         is_cut = any(character.isspace() or character in ".," for character in added["content"])
-        return not (is_cut or added["single_word"] or added["normalized"])
+        return not (is_cut or added["content"].isalpha() or added["single_word"] or added["normalized"])
 
     return (
         (definition["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
