@@ -59,7 +59,14 @@ def score_history(tables: Tables, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     return _score_weeks(tables, profiled_roster(tables).where(layer_scope(policy)), tables.facts(), policy)
 
 
-def rescore_history(tables: Tables, export_rows: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def rescore_history(tables: Tables, facts: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The history as other stacked ``facts`` would score it, with the ``stored_total`` of the stored ones."""
+    people = profiled_roster(tables).where(layer_scope(policy))
+    stored = _score_weeks(tables, people, tables.facts(), policy).withColumnRenamed("ach_total", "stored_total")
+    return _score_weeks(tables, stored.select(*people.columns, "stored_total"), facts, policy)
+
+
+def rescore_changes(tables: Tables, export_rows: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The person-weeks whose counts the exports would change, scored anew and with their ``stored_total``."""
     columns = (*CREDIT_INPUTS, *DATE_PARTS)
     facts = tables.facts().select(*FACT_KEY, *columns, "week_key")

@@ -76,7 +76,7 @@ def scorecard_daily_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 def scorecard_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The past totals that will change once the pending exports are loaded."""
     tables = ParquetTables(spark, data_dir)
-    return trends.restatements(scorecards.rescore_history(tables, tables.read("export_rows")))
+    return trends.restatements(scorecards.rescore_changes(tables, tables.read("export_rows")))
 
 
 def policy_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
