@@ -20,10 +20,10 @@ def cuts(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     return zip(starts, [*starts[1:], len(sizes)])
 
 
-def slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Batches:
-    """The same rows in batches of about ``limit`` bytes of ``text``."""
+def slices(batches: Iterable[pa.RecordBatch]) -> Batches:
+    """The same rows in batches of about ``SLICE_BYTES`` of ``text``."""
     for batch in batches:
-        for start, end in cuts(pc.binary_length(batch["text"]).to_numpy(), limit):
+        for start, end in cuts(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES):
             yield batch[start:end]
 
 

@@ -21,6 +21,7 @@ WORD_CHARACTERS = r"\p{L}\p{M}\p{N}"
 
 _STAGING = {
     "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-MAX_REMEMBERED_WORDS = 900_000
+MAX_REMEMBERED_WORDS = 500_000
 
 # The steps of tokenizers that drop white space and keep letters apart from punctuation.
 _WORD_NORMALIZERS = [
@@ -59,8 +59,9 @@ class TextEncoder:
 
     def _remembered(self, distinct: pa.Array) -> pa.Array:
         words, known, tokenize = distinct.to_numpy(zero_copy_only=False), self._known, self._tokenizer.model.tokenize
-        if len(known) > MAX_REMEMBERED_WORDS:
-            known.clear()
+        # Common words come early, so the latest are forgotten.
+        while len(known) > MAX_REMEMBERED_WORDS:
+            known.popitem()
         others = []
         for word in filterfalse(known.__contains__, words):
             if word.isascii() and word.isalpha():
