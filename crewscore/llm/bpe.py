@@ -42,6 +42,8 @@ MAX_TOKENS = 1 << 20
 MAX_VOCABULARY_BYTES = 32 << 20
 
 _WORDS_PER_BATCH = 1 << 17
+_NOT_IN_UTF8 = b"\xff"
+_RARE = 255
 
 # Handing a row to Python costs far more than a join, so decoding joins several IDs side by side in each row.
 _IDS_PER_PIECE = 8
@@ -118,15 +120,17 @@ def _blocks(pattern: str, block_bytes: int, n_buckets: int, batches: Batches) ->
             n_words.append(len(words))
             if (size := size + len(text) + 64) >= block_bytes:
                 break
-        buckets, by_bucket = [xxh32_intdigest(word.encode()) % n_buckets for word in slots], defaultdict(list)
-        for word, bucket in zip(slots, buckets):
+        distinct, by_bucket = list(map(str.encode, slots)), defaultdict(list)
+        buckets = [xxh32_intdigest(word) % n_buckets for word in distinct]
+        for word, bucket in zip(distinct, buckets):
             by_bucket[bucket].append(word)
-        layout = pack((doc_ids, n_words, _planes(np.array(buckets)), _planes(_blank_first_uses(np.asarray(positions)))))
+        layout = pack((doc_ids, n_words, _planes(np.array(buckets)), _squeezed(np.asarray(positions))))
+        packed = [pack(_NOT_IN_UTF8.join(words), level=3) for words in by_bucket.values()]
         yield pa.record_batch({
             "block": [uuid.uuid4().bytes] * (len(by_bucket) + 1),
             "layout": [layout] + [None] * len(by_bucket),
             "bucket": pa.array([None, *by_bucket], pa.int32()),
-            "words": pa.array([None, *map(pack, by_bucket.values())], pa.binary()),
+            "words": pa.array([None, *packed], pa.binary()),
         })
 
 
@@ -139,22 +143,31 @@ def _numbers(planes: bytes) -> np.ndarray:
     return np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
 
 
-def _blank_first_uses(slots: np.ndarray) -> np.ndarray:
-    """Slots are numbered as words first appear, so a first use can be written as 0. Others count from 1."""
+def _squeezed(slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, bytes]:
+    """A compact form of the slot at each position: the commonest take a byte, and the others are listed apart.
+
+    Slots are numbered as words first appear, so a first use needs no number and is written as 0.
+    """
     coded = slots + 1
     coded[:1] = 0
     coded[1:][slots[1:] > np.maximum.accumulate(slots)[:-1]] = 0
-    return coded
+    counts = np.bincount(coded, minlength=_RARE + 1)
+    commonest, short = np.argsort(-counts)[: _RARE + 1].astype(np.uint32), np.full(len(counts), _RARE, np.uint8)
+    short[commonest] = np.arange(_RARE + 1)
+    heads = short[coded]
+    return commonest, heads, _planes(coded[heads == _RARE])
 
 
-def _number_first_uses(coded: np.ndarray) -> np.ndarray:
+def _unsqueezed(commonest: np.ndarray, heads: np.ndarray, rare: bytes) -> np.ndarray:
+    coded = commonest[heads]
+    coded[heads == _RARE] = _numbers(rare)
     firsts = np.flatnonzero(coded == 0)
     coded[firsts] = np.arange(1, len(firsts) + 1)
     return coded - 1
 
 
 def _word_encoder(ranks: Mapping[bytes, int]):
-    merger = []
+    merger, narrowest = [], np.min_scalar_type(max(ranks.values()))
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not merger:
@@ -163,12 +176,12 @@ def _word_encoder(ranks: Mapping[bytes, int]):
         for batch in batches:
             answers = []
             for packed in batch["words"]:
-                words = unpack(packed.as_py())
+                words = unpack(packed.as_py()).split(_NOT_IN_UTF8)
                 for word in set(words).difference(known):
-                    known[word] = array("I", merger[0].encode_ordinary(word)).tobytes()
+                    known[word] = array("I", merger[0].encode_ordinary(word.decode())).tobytes()
                 ids = [known[word] for word in words]
-                lengths = np.fromiter(map(len, ids), int) // 4
-                answers.append(pack((_planes(lengths), _planes(np.frombuffer(b"".join(ids), np.uint32)))))
+                lengths, flat = np.fromiter(map(len, ids), int) // 4, np.frombuffer(b"".join(ids), np.uint32)
+                answers.append(pack((_planes(lengths), flat.astype(narrowest)), level=7))
             yield batch.select(["block", "bucket"]).append_column("ids", pa.array(answers, pa.binary()))
 
     return encode_words
@@ -177,11 +190,11 @@ def _word_encoder(ranks: Mapping[bytes, int]):
 def _reassembled(batches: Batches) -> Batches:
     for layout, answers in tuples(batch[row : row + 1] for batch in batches for row in range(batch.num_rows)):
         doc_ids, n_words, buckets, positions = unpack(layout)
-        parts = [unpack(answer) for answer in answers or ()] or [(b"", b"")]
-        lengths, ids = (np.concatenate(list(map(_numbers, column))).astype(np.int32) for column in zip(*parts))
+        lengths, ids = zip(*map(unpack, answers)) if answers else ([b""], [[]])
+        lengths, ids = (np.concatenate(parts).astype(np.int32) for parts in (list(map(_numbers, lengths)), ids))
         by_bucket = pa.ListArray.from_arrays(np.cumulative_sum(lengths, include_initial=True), ids)
         by_slot = by_bucket.take(np.argsort(np.argsort(_numbers(buckets), kind="stable")))
-        positions, starts = _number_first_uses(_numbers(positions)), np.cumulative_sum(n_words, include_initial=True)
+        positions, starts = _unsqueezed(*positions), np.cumulative_sum(n_words, include_initial=True)
         for first, end in cuts(np.array(n_words), _WORDS_PER_BATCH):
             words = by_slot.take(positions[starts[first] : starts[end]])
             ids = pa.ListArray.from_arrays(words.offsets.take(starts[first : end + 1] - starts[first]), words.values)
