@@ -5,16 +5,13 @@ The folder holds ``documents``, ``labels`` (``doc_id``, ``quality``, ``toxic``)
 """
 
 import os
-import zlib
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewscore.folders import Folder
 from crewscore.llm import bpe
-from crewscore.llm.batches import Batches
 from crewscore.llm.decontamination import flag_contaminated
 from crewscore.llm.license_rules import Rule
 from crewscore.llm.licenses import scan_licenses
@@ -100,7 +97,8 @@ def stored_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """Every document's place, length and checksum, as read back from a written token store."""
     path, tokenizer = Folder.scratch(spark, "tokens").path, _vocabulary(tokenizer_dir, TOKENIZER_FILE)
     store = write_tokens(read(spark, data_dir, "documents"), path, tokenizer, END_ID)
-    return store.read().mapInArrow(_checksums, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+    stored = store.read(as_bytes=True)
+    return stored.selectExpr("doc_id", "start", "length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,10 +134,3 @@ def _vocabulary(tokenizer_dir: str | None, name: str) -> Path:
     if not folder:
         raise ValueError(f"pass tokenizer_dir, or set TOKENIZER_DIR to the folder that holds {name}")
     return Path(folder, name)
-
-
-def _checksums(batches: Batches) -> Batches:
-    for batch in batches:
-        arrays = [ids.values.to_numpy() for ids in batch["ids"]]
-        found = {"n_tokens": list(map(len, arrays)), "ids_crc32": [zlib.crc32(ids.astype("<u4")) for ids in arrays]}
-        yield pa.record_batch({"doc_id": batch["doc_id"], "start": batch["start"], **found})

@@ -63,9 +63,10 @@ class TokenStore:
         """Where each document lies. ``start`` counts the IDs of all documents before it."""
         return self.spark.read.schema(_ENTRIES).parquet(f"{self.path}/index")
 
-    def read(self, entries: DataFrame | None = None) -> DataFrame:
+    def read(self, entries: DataFrame | None = None, as_bytes: bool = False) -> DataFrame:
         """``doc_id``, ``start`` and ``ids`` for some rows of the index, or for all. Only their frames are read.
 
+        ``ids`` is a list of integers or, ``as_bytes``, a buffer of little-endian unsigned 32-bit integers.
         A dictionary that does not match its hash, or a frame that does not match its checksum, is an error.
         """
         folder = Folder(self.spark, self.path).qualified()
@@ -73,9 +74,10 @@ class TokenStore:
         dictionary = base64.b64decode(manifest["dictionary"])
         if hashlib.sha256(dictionary).hexdigest() != manifest["dictionary_sha256"]:
             raise ValueError(f"the dictionary of {self.path} does not match its hash")
-        read_frames = partial(_read_frames, (folder / "frames").path, dictionary, manifest["dtype"])
+        read_frames = partial(_read_frames, (folder / "frames").path, dictionary, manifest["dtype"], as_bytes)
         entries = self.index() if entries is None else entries
-        return entries.mapInArrow(read_frames, "doc_id bigint, start bigint, ids array<int>")
+        kind = "binary" if as_bytes else "array<int>"
+        return entries.mapInArrow(read_frames, f"doc_id bigint, start bigint, ids {kind}")
 
 
 def write_tokens(
@@ -155,7 +157,7 @@ def _write_frames(folder: str, dictionary: bytes, dtype: str, level: int, batche
             yield pa.record_batch({"doc_id": batch["doc_id"], **where, **tokens})
 
 
-def _read_frames(folder: str, dictionary: bytes, dtype: str, batches: Batches) -> Batches:
+def _read_frames(folder: str, dictionary: bytes, dtype: str, as_bytes: bool, batches: Batches) -> Batches:
     decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))
     files, path = locate(folder)
     for batch in batches:
@@ -170,4 +172,5 @@ def _read_frames(folder: str, dictionary: bytes, dtype: str, batches: Batches) -
                 with files.open_input_file(f"{path}/{name}") as source:
                     frames = pa.BufferReader(source.read_at(sum(lengths), offsets[0]))
                 arrays += [np.frombuffer(decompressor.decompress(frames.read(length)), dtype) for length in lengths]
-            yield entries.select(["doc_id", "start"]).append_column("ids", lists(arrays, np.int32))
+            ids = pa.array([ids.astype("<u4").tobytes() for ids in arrays]) if as_bytes else lists(arrays, np.int32)
+            yield entries.select(["doc_id", "start"]).append_column("ids", ids)
