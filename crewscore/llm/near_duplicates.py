@@ -3,11 +3,15 @@
 Two documents are linked if their signatures agree in a band and the probability Jaccard similarity of their
 weighted word shingles is high enough. Groups are the connected components of these links.
 
-A bucket of documents that agree in a band may be huge, so its pairs are never listed. Copies enter it once.
-Its members are compared with a few leaders, who then leave, and only across groups that are still apart. That
-is repeated until no bucket has two groups left. Crowds that merely share a passage are cleared by a bound:
-a document's reach is the share of its weight that other groups have too, and two documents of reach a and
-b are at most 1 / (1/a + 1/b - 1) similar. The groups are exactly those of comparing all pairs of every bucket.
+A bucket of documents that agree in a band may be huge, so its pairs are never listed:
+
+1. Exact copies enter it once.
+2. Every member is compared with one leader. That settles most buckets, however large.
+3. Crowds that merely share a passage are cleared: a member leaves if other groups lack too much of its weight.
+4. A bucket that still has several groups is cut into tiles of bounded size. A task takes two tiles, unless both
+   are of the largest group, rules out pairs by a matrix product, and reports only links that unite groups.
+
+The groups are exactly those of comparing all pairs of every bucket.
 """
 
 from dataclasses import dataclass
@@ -15,20 +19,24 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from crewscore.llm.batches import Batches, lists, slices, tuples
 from crewscore.llm.documents import key_of, keyed, staged, unbroadcast
 from crewscore.llm.hashing import WordHasher, mix, powers
-from crewscore.llm.probminhash import probability_jaccard, shingles_of, signature
+from crewscore.llm.probminhash import Shingles, probability_jaccard, shingles_of, signature, similarity_bounds
 from crewscore.operators.graphs import components
 from crewscore.operators.joins import spread_join
 
 _ROUNDING = 1e-9
 _TEXTS_PER_TASK = 2_000
-_MORE_LEADERS = 16
+
+# A member counts as this many words more than it has, which bounds a tile's members as well as its words.
+_MEMBER_WORDS = 250
+_TILE_WORDS = 250_000
+_CROWD_TILES = 4
 
 
 @dataclass(frozen=True)
@@ -87,46 +95,39 @@ def _linked(texts: DataFrame, originals: DataFrame, rule: SimilarityRule) -> Dat
     followers = members.join(leaders, "bucket").where("key != leader")
     roots = components(staged(_verified(followers, texts, rule)))
 
-    members = _undecided(followers.select("bucket", "key", F.lit(1.0).alias("reach")), roots, rule)
-    if not members.isEmpty():
-        members = _undecided(members.select("bucket", "key").join(_reaches(members, texts, rule), "key"), roots, rule)
-    n_leaders = _MORE_LEADERS
-    while not members.isEmpty():
-        leaders = staged(_leaders(members, n_leaders))
-        apart = members.join(leaders, "bucket").where("root != leader_root")
-        pairs = apart.where(_may_match(F.col("reach"), F.col("leader_reach"), rule))
-        roots = components(roots.union(staged(_verified(pairs, texts, rule))))
-        left = members.join(leaders.selectExpr("bucket", "leader AS key"), ["bucket", "key"], "left_anti")
-        members = _undecided(left.select("bucket", "key", "reach"), roots, rule)
-        n_leaders *= 4
-    return roots
-
-
-def _may_match(reach: Column, other_reach: Column, rule: SimilarityRule) -> Column:
-    return 1 / reach + 1 / other_reach - 1 <= 1 / rule.min_similarity + 2 * _ROUNDING
-
-
-def _undecided(members: DataFrame, roots: DataFrame, rule: SimilarityRule) -> DataFrame:
-    """The members of buckets that still hold several groups, unless even the best partner is out of reach."""
-    rooted = members.join(roots.toDF("key", "root"), "key", "left").withColumn("root", F.coalesce("root", "key"))
-    best = F.max(F.struct("reach", "key")).alias("best")
-    groups = rooted.groupBy("bucket", "root").agg(F.count("*").alias("size"), best)
-    main_root = F.max(F.struct("size", "root"))["root"].alias("main_root")
-    buckets = groups.groupBy("bucket").agg(F.count("*").alias("n_groups"), main_root, F.max("best").alias("best"))
-    mixed = rooted.join(staged(buckets.where("n_groups > 1").drop("n_groups")), "bucket")
-    return staged(mixed.where(_may_match(F.col("reach"), F.col("best.reach"), rule)))
-
-
-def _leaders(members: DataFrame, count: int) -> DataFrame:
-    """Each bucket's member of greatest reach, and the ``count`` best outside its largest group."""
-    rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("reach"), "key"))
-    outsiders = members.where("root != main_root AND key != best.key").withColumn("rank", rank)
-    chosen = outsiders.where(F.col("rank") <= count).drop("rank").union(members.where("key = best.key"))
-    return chosen.selectExpr("bucket", "key AS leader", "root AS leader_root", "reach AS leader_reach")
-
-
-def _reaches(members: DataFrame, texts: DataFrame, rule: SimilarityRule) -> DataFrame:
-    """The members whose reach leaves them a chance, with that reach."""
+    rooted = followers.join(roots.toDF("key", "root"), "key", "left").withColumn("root", F.coalesce("root", "key"))
+    members = _undecided(rooted)
+    is_crowd = F.col("n_tiles") > _CROWD_TILES
+    if not (crowds := members.where(is_crowd)).isEmpty():
+        hopeful = crowds.join(_hopeful(crowds, texts, rule), "key", "left_semi")
+        members = _undecided(members.where(~is_crowd).unionByName(hopeful))
+    links = staged(_tile_links(members, texts, rule))
+    return roots if links.isEmpty() else components(roots.union(links))
+
+
+def _undecided(members: DataFrame) -> DataFrame:
+    """The members of buckets that hold several groups, each with its ``tile`` of the bucket's ``n_tiles``.
+
+    The first ``n_mixed`` tiles may hold any group. If there are more, they hold the largest.
+    """
+    members = members.select("bucket", "key", "root", "n_words")
+    size_in_tiles = F.sum(F.col("n_words") + _MEMBER_WORDS) / _TILE_WORDS
+    groups = members.groupBy("bucket", "root").agg(size_in_tiles.alias("size"))
+    buckets = groups.groupBy("bucket").agg(
+        F.count("*").alias("n_groups"), F.sum("size").alias("size"), F.max(F.struct("size", "root")).alias("main")
+    )
+    mixed = buckets.where("n_groups > 1").withColumn("main", F.expr("IF(size > 1, main, NULL)")).selectExpr(
+        "bucket",
+        "main.root AS main_root",
+        "ceil(size - coalesce(main.size, 0)) AS n_mixed",
+        "n_mixed + ceil(coalesce(main.size, 0)) AS n_tiles",
+    )
+    tile = "IF(root = main_root, n_mixed + pmod(xxhash64(key), n_tiles - n_mixed), pmod(xxhash64(key), n_mixed))"
+    return staged(members.join(staged(mixed), "bucket").withColumn("tile", F.expr(tile)))
+
+
+def _hopeful(members: DataFrame, texts: DataFrame, rule: SimilarityRule) -> DataFrame:
+    """The members that have enough of their weight on shingles which another group has too."""
     weigh = partial(_weighed, rule.shingle_words)
     open_texts = texts.join(members.select("key", F.xxhash64("root").alias("group")).distinct(), "key")
     schema = "key binary, group bigint, shingle array<bigint>, share array<double>"
@@ -134,8 +135,31 @@ def _reaches(members: DataFrame, texts: DataFrame, rule: SimilarityRule) -> Data
     uses = weighed.select("key", "group", F.inline(F.arrays_zip("shingle", "share")))
     spread = uses.groupBy("shingle").agg((F.min("group") != F.max("group")).alias("is_shared"))
     shared = staged(spread.where("is_shared").select("shingle"))
-    reaches = uses.join(unbroadcast(shared), "shingle").groupBy("key").agg(F.sum("share").alias("reach"))
-    return staged(reaches.where(F.col("reach") >= rule.min_similarity - 2 * _ROUNDING))
+    shares = uses.join(unbroadcast(shared), "shingle").groupBy("key").agg(F.sum("share").alias("share"))
+    return staged(shares.where(F.col("share") >= rule.min_similarity - 2 * _ROUNDING))
+
+
+def _tile_links(members: DataFrame, texts: DataFrame, rule: SimilarityRule) -> DataFrame:
+    """Links that unite all groups of a bucket that have similar members."""
+
+    def compare(rows: pa.Table) -> pa.Table:
+        hasher, tiles = WordHasher(), rows["tile"].to_numpy()
+        shingles = [shingles_of(hasher(text), rule.shingle_words) for text in rows["text"].to_pylist()]
+        groups = np.array(rows["root"].combine_chunks().dictionary_encode().indices)
+        lefts, rights = np.flatnonzero(tiles == tiles.min()), np.flatnonzero(tiles == tiles.max())
+        bounds = similarity_bounds([shingles[row] for row in lefts], [shingles[row] for row in rights])
+        links = []
+        for left, is_possible in zip(lefts, bounds >= rule.min_similarity - 2 * _ROUNDING):
+            for right in rights[is_possible & (groups[rights] != groups[left])]:
+                if groups[left] != groups[right] and _is_similar(shingles[left], shingles[right], rule):
+                    groups[groups == groups[right]] = groups[left]
+                    links.append((left, right))
+        return pa.table([rows["key"].take(ends) for ends in np.array(links, int).reshape(-1, 2).T], ["key", "other"])
+
+    partners = F.expr("explode(sequence(0, IF(tile < n_mixed, n_tiles, n_mixed) - 1)) AS partner")
+    dealt = members.join(texts, "key").select("bucket", "key", "root", "tile", "text", partners)
+    tasks = dealt.withColumn("partner", F.sort_array(F.array("tile", "partner"))).groupBy("bucket", "partner")
+    return _as_links(tasks.applyInArrow(compare, "key binary, other binary"))
 
 
 def _verified(candidates: DataFrame, texts: DataFrame, rule: SimilarityRule) -> DataFrame:
@@ -143,8 +167,15 @@ def _verified(candidates: DataFrame, texts: DataFrame, rule: SimilarityRule) ->
     pairs = staged(candidates.select("key", "leader").distinct())
     led = spread_join(pairs, texts.toDF("leader", "leader_text"), ["leader"], ["key"], rows_per_task=_TEXTS_PER_TASK)
     compared = led.join(texts, "key").select("key", "leader", "text", "leader_text")
-    similar = compared.mapInArrow(partial(_similar, rule), "key binary, leader binary")
-    return similar.selectExpr("greatest(key, leader) AS high", "least(key, leader) AS low")
+    return _as_links(compared.mapInArrow(partial(_similar_pairs, rule), "key binary, leader binary"))
+
+
+def _as_links(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.greatest(*pairs.columns).alias("high"), F.least(*pairs.columns).alias("low"))
+
+
+def _is_similar(left: Shingles, right: Shingles, rule: SimilarityRule) -> bool:
+    return probability_jaccard(left, right) >= rule.min_similarity - _ROUNDING
 
 
 def _sketched(rule: SimilarityRule, batches: Batches) -> Batches:
@@ -171,10 +202,10 @@ def _weighed(width: int, batches: Batches) -> Batches:
         yield pa.record_batch({"key": batch["key"], "group": batch["group"], "shingle": hashes, "share": shares})
 
 
-def _similar(rule: SimilarityRule, batches: Batches) -> Batches:
+def _similar_pairs(rule: SimilarityRule, batches: Batches) -> Batches:
     hasher = WordHasher()
     for batch in slices(batches):
         pairs = list(tuples([batch.select(["text", "leader_text"])]))
         shingles = {text: shingles_of(hasher(text), rule.shingle_words) for text in set().union(*pairs)}
-        similarities = np.array([probability_jaccard(shingles[left], shingles[right]) for left, right in pairs])
-        yield batch.select(["key", "leader"]).filter(similarities >= rule.min_similarity - _ROUNDING)
+        verdicts = [_is_similar(shingles[left], shingles[right], rule) for left, right in pairs]
+        yield batch.select(["key", "leader"]).filter(verdicts)

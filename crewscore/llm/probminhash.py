@@ -6,12 +6,15 @@ each slot with exactly that probability.
 """
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
 from crewscore.llm.hashing import BASE, mix, ngram_hashes
 
+_COLUMNS_AT_ONCE = 2048
+
 
 class Shingles(NamedTuple):
     """Sorted distinct hashes, each with how often it occurs."""
@@ -63,3 +66,29 @@ def probability_jaccard(left: Shingles, right: Shingles) -> float:
     mine, theirs = mine[order], theirs[order]
     up_to, after = left.weights.sum() - mine.sum() + mine.cumsum(), right.weights.sum() - theirs.cumsum()
     return float((1 / (up_to / mine + after / theirs)).sum())
+
+
+def similarity_bounds(lefts: list[Shingles], rights: list[Shingles]) -> np.ndarray:
+    """An upper bound on the similarity of each left and each right set, which is exact if weights are equal.
+
+    If shares a and b of the two sets' weight lie on common shingles, the bound is 1 / (1/a + 1/b - 1). The
+    shares of all pairs come from matrix products.
+    """
+    hashes = [np.concatenate([shingles.hashes for shingles in side]) for side in (lefts, rights)]
+    common = np.intersect1d(*hashes)
+
+    def matrices(side: list[Shingles], hashes: np.ndarray) -> Iterator[np.ndarray]:
+        rows = np.repeat(np.arange(len(side)), [len(shingles.hashes) for shingles in side])
+        shares = np.concatenate([shingles.weights / shingles.weights.sum() for shingles in side])
+        columns = np.where(np.isin(hashes, common), common.searchsorted(hashes), -1)
+        for start in range(0, len(common), _COLUMNS_AT_ONCE):
+            matrix = np.zeros((len(side), min(_COLUMNS_AT_ONCE, len(common) - start)))
+            inside = (columns >= start) & (columns < start + _COLUMNS_AT_ONCE)
+            matrix[rows[inside], columns[inside] - start] = shares[inside]
+            yield matrix
+
+    mine, theirs = np.full((2, len(lefts), len(rights)), 1e-30)
+    for left, right in zip(*map(matrices, (lefts, rights), hashes)):
+        mine += left @ np.sign(right).T
+        theirs += np.sign(left) @ right.T
+    return 1 / (1 / mine + 1 / theirs - 1)

@@ -8,7 +8,7 @@ import pytest
 from crewscore.llm import near_duplicates
 from crewscore.llm.hashing import BASE, WordHasher, mix
 from crewscore.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
-from crewscore.llm.probminhash import Shingles, probability_jaccard, signature
+from crewscore.llm.probminhash import Shingles, probability_jaccard, signature, similarity_bounds
 from tests.llm.corpus import ODD_ROWS, assert_columns_kept, documents, edited, in_order, prose, words_of
 from tests.support import tuples
 
@@ -46,6 +46,8 @@ def test_signatures_estimate_the_similarity(size):
     left, right = (Counter({item: draw.choice([1, 2, 9]) for item in range(at, at + size)}) for at in (0, size // 5))
     similarity = probability_jaccard(weighted(left), weighted(right))
     assert similarity == pytest.approx(by_definition(left, right))
+    bounds = similarity_bounds([weighted(left)], [weighted(right), weighted(Counter([10**6]))])
+    assert bounds[0, 0] >= similarity - 1e-12 and bounds[0, 1] < 1e-12
     agreement = (signature(weighted(left), 4096) == signature(weighted(right), 4096)).mean()
     assert agreement == pytest.approx(similarity, abs=0.03)
 
@@ -59,8 +61,9 @@ def test_stopping_early_changes_no_slot():
     assert signature(shingles, 64).tolist() == first_arrivals
 
 
-def test_groups_are_those_of_comparing_every_pair(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "_MORE_LEADERS", 1)
+@pytest.mark.parametrize("tile_words", [1000, 10**6])
+def test_groups_are_those_of_comparing_every_pair(spark, monkeypatch, tile_words):
+    monkeypatch.setattr(near_duplicates, "_TILE_WORDS", tile_words)
     draw, chain, passage = random.Random(3), prose("chain", 300).split(), prose("passage", 80)
     texts = [
         *(edited(prose(n % 4, 120), *draw.sample(range(120), draw.randrange(5)), mark=f"x{n % 3}") for n in range(70)),
@@ -76,18 +79,25 @@ def test_groups_are_those_of_comparing_every_pair(spark, monkeypatch):
 
 
 def test_crowds_are_not_compared_pair_by_pair(spark, monkeypatch):
-    verify, n_pairs = near_duplicates._verified, []
+    sizes = {}
 
-    def counted(candidates, *rest):
-        n_pairs.append(candidates.select("key", "leader").distinct().count())
-        return verify(candidates, *rest)
+    def counted(name):
+        original = getattr(near_duplicates, name)
 
-    monkeypatch.setattr(near_duplicates, "_verified", counted)
+        def count_and_call(rows, *rest):
+            sizes[name] = rows.drop("bucket").distinct().count()
+            return original(rows, *rest)
+
+        return count_and_call
+
+    for name in ("_verified", "_tile_links"):
+        monkeypatch.setattr(near_duplicates, name, counted(name))
+    monkeypatch.setattr(near_duplicates, "_TILE_WORDS", 1000)
     copies = [(n, edited(prose("base", 200), n % 200, mark=f"x{n}")) for n in range(1000)]
     quoting = [(n, f"{prose('passage', 70)} {prose(n, 25)}") for n in range(1000, 2000)]
     groups = tuples(near_duplicate_groups(documents(spark, copies + quoting)), "doc_id", "group_id")
     assert groups == [(n, 0 if n < 1000 else n) for n in range(2000)]
-    assert sum(n_pairs) < 10 * 2000
+    assert sizes["_verified"] < 10 * 2000 and sizes["_tile_links"] < 200
 
 
 def test_one_row_of_each_group_stays(spark):
