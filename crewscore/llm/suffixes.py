@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from crewscore.llm.batches import Batches, slices, tuples
-from crewscore.llm.documents import keyed, staged, text_bytes
+from crewscore.llm.documents import keyed, staged, text_bytes, unbroadcast
 from crewscore.llm.hashing import BASE
 from crewscore.llm.string_sort import Run, common_prefix, front_code, merge_runs, read_run
 
@@ -102,7 +102,7 @@ def remove_repeats(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFram
 
     ``kept`` is binary, because a span may end inside a character. A null text has no bytes.
     """
-    joined = keyed(docs).join(staged(repeated_spans(docs, rule)), "key", "left")
+    joined = keyed(docs).join(unbroadcast(staged(repeated_spans(docs, rule))), "key", "left")
     cut = joined.selectExpr("doc_id", "binary(text) AS data", "coalesce(spans, array()) AS spans")
     gaps = F.zip_with(
         F.array_prepend("spans.end", 0),
@@ -222,7 +222,9 @@ def _dealt(rule: RepeatRule, ordered: Iterable[Suffix], spans: _Spans, n_buckets
     return pa.Table.from_pylist([{"cohort": cohort, **row} for row in rows], _ROWS)
 
 
-def _sorted_runs(rule: RepeatRule, crowded: frozenset[int], n_buckets: int, n_cohorts: int, batches: Batches) -> Batches:
+def _sorted_runs(
+    rule: RepeatRule, crowded: frozenset[int], n_buckets: int, n_cohorts: int, batches: Batches
+) -> Batches:
     first = _hash(TaskContext.get().partitionId().to_bytes(4))
     for number, run in enumerate(_built_runs(rule, crowded, batches), first):
         yield from _dealt(rule, sorted(run.suffixes), run.spans, n_buckets, number % n_cohorts).to_batches()
