@@ -31,19 +31,23 @@ def spread_join(
     spread_by: Sequence[str],
     how: str = "inner",
     rows_per_task: int | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left join that deals the rows of hot keys out to several tasks, by a hash of ``spread_by``.
 
     A count finds the keys with more than ``rows_per_task`` rows, and the ``MAX_HOT_KEYS`` hottest are inlined
     into the plan. Only their ``lookup`` rows are repeated, once for each share of that size. A key beyond those
     has under a thousandth of the rows, and is left to adaptive execution. A stream cannot be counted beforehand.
+
+    A caller that already has the ``keys`` with their ``count`` passes them as ``counts``, and saves a shuffle.
     """
-    shares = F.ceil(F.count("*") / (rows_per_task or ROWS_PER_TASK)).alias("shares")
-    counted = rows.groupBy(F.xxhash64(*keys).alias("digest")).agg(shares).where("shares > 1")
+    digest = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    sizes = rows.groupBy(digest).count() if counts is None else counts.select(digest, "count")
+    shares = F.ceil(F.col("count") / (rows_per_task or ROWS_PER_TASK))
+    counted = sizes.toDF("digest", "count").withColumn("shares", shares).where("shares > 1")
     hot = [] if rows.isStreaming else counted.orderBy(F.desc("shares"), "digest").take(MAX_HOT_KEYS)
     if not hot:
         return rows.join(lookup, list(keys), how)
-    digest = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     shares_of = F.expr(f"map({', '.join(f'{key.digest}L, {key.shares}' for key in hot)})")
     n_shares = F.when(digest.isin([key.digest for key in hot]), shares_of[digest]).otherwise(1)
     dealt = rows.withColumn("_share", F.pmod(F.hash(*spread_by), n_shares))

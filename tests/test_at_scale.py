@@ -61,9 +61,11 @@ def test_numbering_across_many_ranges(spark):
         assert tuples(top_n(given, ["team"], order, n, "place"), "id", "place") == top
 
 
-def test_a_hot_key_is_joined_by_many_tasks(spark):
+@pytest.mark.parametrize("is_counted", [False, True])
+def test_a_hot_key_is_joined_by_many_tasks(spark, is_counted):
     rows = spark.range(20_000).selectExpr("id", "'hot' AS key")
-    joined = joins.spread_join(rows, frame(spark, "key string", [("hot",)]), ["key"], ["id"], rows_per_task=500)
+    lookup = frame(spark, "key string, count bigint", [("hot", 20_000)])
+    joined = joins.spread_join(rows, lookup, ["key"], ["id"], rows_per_task=500, counts=lookup if is_counted else None)
     sizes = [size for _, size in tuples(joined.groupBy(F.spark_partition_id()).count())]
     assert sum(sizes) == 20_000 and max(sizes) < 20_000 / 3
 
