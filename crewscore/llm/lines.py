@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from crewscore.llm.batches import Batches, lists, slices, tuples
 from crewscore.llm.documents import key_of, keyed, staged, unbroadcast
 from crewscore.llm.hashing import BASE, code_points, mix, powers
+from crewscore.operators.joins import spread_join
 
 _MARK = np.uint64(1)
 _VARIANTS_PER_BATCH = 1 << 19
@@ -51,9 +52,10 @@ def duplicate_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
     """
     lines = _lines(docs)
     index = staged(lines.select("place", F.unhex(F.md5("text")).alias("digest"), _segments(rule).alias("segments")))
-    summary = (F.min("place").alias("first"), F.count("*").alias("n_uses"), F.any_value("segments").alias("segments"))
+    summary = (F.min("place").alias("first"), F.count("*").alias("count"), F.any_value("segments").alias("segments"))
     distinct = staged(index.groupBy("digest").agg(*summary))
-    uses = index.join(distinct.where("n_uses > 1").select("digest", "first"), "digest")
+    repeated = distinct.where("count > 1")
+    uses = spread_join(index, repeated.select("digest", "first"), ["digest"], ["place"], counts=repeated)
     repeats = uses.where("place != first").select("place")
     if rule.max_edits:
         repeats = repeats.union(_near_repeats(lines, distinct, rule.max_edits))

@@ -11,7 +11,8 @@ A bucket of documents that agree in a band may be huge, so its pairs are never l
 4. A bucket that still has several groups is cut into tiles of bounded size. A task takes two tiles, unless both
    are of the largest group, rules out pairs by a matrix product, and reports only links that unite groups.
 
-The groups are exactly those of comparing all pairs of every bucket.
+The groups are exactly those of comparing all pairs of every bucket. Joins deal a large bucket or group out to
+several tasks.
 """
 
 from dataclasses import dataclass
@@ -63,14 +64,16 @@ def near_duplicate_groups(docs: DataFrame, rule: SimilarityRule = SimilarityRule
     schema = "key binary, doc_id bigint, digest binary, n_words bigint, buckets array<bigint>"
     sketches = staged(texts.mapInArrow(partial(_sketched, rule), schema))
     earliest = F.min(F.struct("key", "doc_id", "n_words", "buckets")).alias("first")
-    originals = staged(sketches.groupBy("digest").agg(earliest).select("digest", "first.*"))
+    copies = sketches.groupBy("digest").agg(earliest, F.count("*").alias("count"))
+    originals = staged(copies.select("digest", "count", "first.*"))
 
     roots = _linked(texts, originals, rule).toDF("original", "root")
-    named = roots.join(originals.select(F.col("key").alias("root"), F.col("doc_id").alias("root_id")), "root")
+    named = spread_join(roots, originals.selectExpr("key AS root", "doc_id AS root_id"), ["root"], ["original"])
     groups = originals.withColumnRenamed("key", "original").join(named, "original", "left").selectExpr(
         "digest", "coalesce(root, original) AS root", "IF(root IS NULL, doc_id, root_id) AS group_id"
     )
-    return sketches.join(groups, "digest").selectExpr("key", "doc_id", "group_id", "key = root AS is_first")
+    grouped = spread_join(sketches, groups, ["digest"], ["key"], counts=originals)
+    return grouped.selectExpr("key", "doc_id", "group_id", "key = root AS is_first")
 
 
 def drop_near_duplicates(docs: DataFrame, rule: SimilarityRule = SimilarityRule()) -> DataFrame:
@@ -86,26 +89,26 @@ def drop_near_duplicates(docs: DataFrame, rule: SimilarityRule = SimilarityRule(
 def _linked(texts: DataFrame, originals: DataFrame, rule: SimilarityRule) -> DataFrame:
     """Each distinct text that has an earlier relative, with the earliest."""
     entries = originals.select("key", "n_words", F.explode("buckets").alias("bucket"))
-    shared = staged(entries.groupBy("bucket").count().where("count > 1").select("bucket"))
-    members = staged(entries.join(unbroadcast(shared), "bucket"))
+    shared = staged(entries.groupBy("bucket").count().where("count > 1"))
+    members = staged(spread_join(entries, unbroadcast(shared.select("bucket")), ["bucket"], ["key"], counts=shared))
     texts = staged(texts.select("key", "text").join(unbroadcast(members.select("key")), "key", "left_semi").distinct())
 
     # The shortest member has the least of its own, which makes it the likeliest partner for all others.
     leaders = staged(members.groupBy("bucket").agg(F.min(F.struct("n_words", "key"))["key"].alias("leader")))
-    followers = members.join(leaders, "bucket").where("key != leader")
+    followers = spread_join(members, leaders, ["bucket"], ["key"], counts=shared).where("key != leader")
     roots = components(staged(_verified(followers, texts, rule)))
 
     rooted = followers.join(roots.toDF("key", "root"), "key", "left").withColumn("root", F.coalesce("root", "key"))
-    members = _undecided(rooted)
+    members = _undecided(rooted, shared)
     is_crowd = F.col("n_tiles") > _CROWD_TILES
     if not (crowds := members.where(is_crowd)).isEmpty():
         hopeful = crowds.join(_hopeful(crowds, texts, rule), "key", "left_semi")
-        members = _undecided(members.where(~is_crowd).unionByName(hopeful))
+        members = _undecided(members.where(~is_crowd).unionByName(hopeful), shared)
     links = staged(_tile_links(members, texts, rule))
     return roots if links.isEmpty() else components(roots.union(links))
 
 
-def _undecided(members: DataFrame) -> DataFrame:
+def _undecided(members: DataFrame, bucket_counts: DataFrame) -> DataFrame:
     """The members of buckets that hold several groups, each with its ``tile`` of the bucket's ``n_tiles``.
 
     The first ``n_mixed`` tiles may hold any group. If there are more, they hold the largest.
@@ -123,7 +126,8 @@ def _undecided(members: DataFrame) -> DataFrame:
         "n_mixed + ceil(coalesce(main.size, 0)) AS n_tiles",
     )
     tile = "IF(root = main_root, n_mixed + pmod(xxhash64(key), n_tiles - n_mixed), pmod(xxhash64(key), n_mixed))"
-    return staged(members.join(staged(mixed), "bucket").withColumn("tile", F.expr(tile)))
+    undecided = spread_join(members, staged(mixed), ["bucket"], ["key"], counts=bucket_counts)
+    return staged(undecided.withColumn("tile", F.expr(tile)))
 
 
 def _hopeful(members: DataFrame, texts: DataFrame, rule: SimilarityRule) -> DataFrame:
@@ -133,9 +137,10 @@ def _hopeful(members: DataFrame, texts: DataFrame, rule: SimilarityRule) -> Data
     schema = "key binary, group bigint, shingle array<bigint>, share array<double>"
     weighed = staged(open_texts.mapInArrow(weigh, schema))
     uses = weighed.select("key", "group", F.inline(F.arrays_zip("shingle", "share")))
-    spread = uses.groupBy("shingle").agg((F.min("group") != F.max("group")).alias("is_shared"))
-    shared = staged(spread.where("is_shared").select("shingle"))
-    shares = uses.join(unbroadcast(shared), "shingle").groupBy("key").agg(F.sum("share").alias("share"))
+    summary = ((F.min("group") != F.max("group")).alias("is_shared"), F.count("*").alias("count"))
+    shared = staged(uses.groupBy("shingle").agg(*summary).where("is_shared").select("shingle", "count"))
+    shared_uses = spread_join(uses, unbroadcast(shared.select("shingle")), ["shingle"], ["key"], counts=shared)
+    shares = shared_uses.groupBy("key").agg(F.sum("share").alias("share"))
     return staged(shares.where(F.col("share") >= rule.min_similarity - 2 * _ROUNDING))
 
 

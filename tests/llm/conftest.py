@@ -3,9 +3,20 @@ from pathlib import Path
 
 import pytest
 
+from crewscore.operators import joins
+from crewscore.session import configured
+
 
 @pytest.fixture(scope="session")
 def tokenizer_dir() -> Path:
     if "TOKENIZER_DIR" not in os.environ:
         pytest.fail("set TOKENIZER_DIR to the folder that holds the vocabulary files", pytrace=False)
     return Path(os.environ["TOKENIZER_DIR"])
+
+
+@pytest.fixture
+def small_tasks(spark, monkeypatch):
+    """Keys count as hot from 50 rows on, and Spark neither broadcasts nor merges partitions to help."""
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 50)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        yield

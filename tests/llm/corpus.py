@@ -53,6 +53,11 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def largest_task(result: DataFrame) -> int:
+    """The most rows that one task of the last stage returns."""
+    return max(size for _, size in result.groupBy(F.spark_partition_id()).count().collect())
+
+
 def assert_columns_kept(result: DataFrame, docs: DataFrame) -> None:
     assert result.dtypes == docs.dtypes
     assert {tuple(row[2:]) for row in result.collect()} <= {CLASHING}

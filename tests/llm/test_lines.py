@@ -4,9 +4,11 @@ from itertools import combinations, product
 import numpy as np
 import pytest
 
+from crewscore.llm import lines
 from crewscore.llm.hashing import BASE, code_points, mix
 from crewscore.llm.lines import LineRule, drop_duplicate_lines, variants
-from tests.llm.corpus import ODD_ROWS, assert_columns_kept, documents, in_order, prose
+from crewscore.operators.joins import spread_join
+from tests.llm.corpus import ODD_ROWS, assert_columns_kept, documents, in_order, largest_task, prose
 from tests.support import tuples
 
 
@@ -70,5 +72,18 @@ def test_odd_rows_long_lines_and_a_crowded_variant(spark):
     assert_columns_kept(kept, docs)
 
 
+def test_a_line_of_every_document_is_dealt_to_many_tasks(spark, small_tasks, monkeypatch):
+    joined = []
+
+    def recorded(*sides, **options):
+        joined.append(spread_join(*sides, **options))
+        return joined[-1]
+
+    monkeypatch.setattr(lines, "spread_join", recorded)
+    kept = drop_duplicate_lines(documents(spark, [(n, f"own {n}\nfooter") for n in range(3000)]))
+    assert tuples(kept, "doc_id", "text") == [(0, "own 0\nfooter"), *((n, f"own {n}") for n in range(1, 3000))]
+    assert largest_task(joined[0]) < 1000
+
+
 def test_an_empty_table(spark):
     assert tuples(drop_duplicate_lines(documents(spark, []))) == []

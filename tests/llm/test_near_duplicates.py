@@ -9,7 +9,7 @@ from crewscore.llm import near_duplicates
 from crewscore.llm.hashing import BASE, WordHasher, mix
 from crewscore.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from crewscore.llm.probminhash import Shingles, probability_jaccard, signature, similarity_bounds
-from tests.llm.corpus import ODD_ROWS, assert_columns_kept, documents, edited, in_order, prose, words_of
+from tests.llm.corpus import ODD_ROWS, assert_columns_kept, documents, edited, in_order, largest_task, prose, words_of
 from tests.support import tuples
 
 
@@ -100,6 +100,16 @@ def test_crowds_are_not_compared_pair_by_pair(spark, monkeypatch):
     assert sizes["_verified"] < 10 * 2000 and sizes["_tile_links"] < 200
 
 
+def test_a_large_group_is_dealt_to_many_tasks(spark, small_tasks, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_TILE_WORDS", 5000)
+    copies = [(n, prose("base", 100)) for n in range(3000)]
+    near_copies = [(n, edited(prose("base", 100), 99, mark=f"x{n}")) for n in range(3000, 3200)]
+    quoting = [(n, f"{prose('passage', 70)} {prose(n, 25)}") for n in range(3200, 3700)]
+    groups = near_duplicate_groups(documents(spark, copies + near_copies + quoting))
+    assert tuples(groups, "doc_id", "group_id") == [(n, 0 if n < 3200 else n) for n in range(3700)]
+    assert largest_task(groups) < 1000
+
+
 def test_one_row_of_each_group_stays(spark):
     long = prose("long", 80_000)
     docs = documents(spark, [*ODD_ROWS, (2, long), (1, edited(long, 5, 79_999)), (None, "A Row, that comes twice.")])
