@@ -97,6 +97,21 @@ def variants(codes: np.ndarray, edits: int, start: int = 0) -> Iterator[np.ndarr
     yield np.concatenate([marked[:-1] + tails[1:], marked + tails * BASE])
 
 
+def is_close(left: np.ndarray, right: np.ndarray, edits: int) -> bool:
+    """Whether two arrays of codes are within ``edits``, by trying each edit where they first differ.
+
+    The work is linear in their length. Spark's ``levenshtein`` is quadratic even with a threshold.
+    """
+    if abs(len(left) - len(right)) > edits:
+        return False
+    differs = left[: len(right)] != right[: len(left)]
+    if not differs.any():
+        return True
+    at = differs.argmax()
+    rests = ((left[at + 1 :], right[at + 1 :]), (left[at + 1 :], right[at:]), (left[at:], right[at + 1 :]))
+    return edits > 0 and any(is_close(*rest, edits - 1) for rest in rests)
+
+
 def _without(lines: Column, numbers: Column) -> Column:
     """Null the lines with these sorted numbers. The numbers become a flag for each line, so the work is linear."""
 
@@ -149,7 +164,14 @@ def _near_repeats(lines: DataFrame, distinct: DataFrame, edits: int) -> DataFram
     earliest = F.first("place").over(so_far)
     joined = emitted.select("place", F.explode("variants").alias("variant")).select("place", earliest.alias("earlier"))
     pairs = joined.where("earlier < place").distinct().join(suspects.toDF("earlier", "earlier_text"), "earlier")
-    return pairs.join(suspects, "place").where(F.levenshtein("text", "earlier_text", edits) >= 0).select("place")
+    compared = pairs.join(suspects, "place").select("place", "text", "earlier_text")
+    return compared.mapInArrow(partial(_close_places, edits), "place binary")
+
+
+def _close_places(edits: int, batches: Batches) -> Batches:
+    for batch in slices(batches):
+        pairs = tuples([batch.select(["text", "earlier_text"])])
+        yield batch.select(["place"]).filter([is_close(*map(code_points, pair), edits) for pair in pairs])
 
 
 def _with_variants(edits: int, batches: Batches) -> Batches:

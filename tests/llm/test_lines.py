@@ -6,7 +6,7 @@ import pytest
 
 from crewscore.llm import lines
 from crewscore.llm.hashing import BASE, code_points, mix
-from crewscore.llm.lines import LineRule, drop_duplicate_lines, variants
+from crewscore.llm.lines import LineRule, drop_duplicate_lines, is_close, variants
 from crewscore.operators.joins import spread_join
 from tests.llm.corpus import ODD_ROWS, assert_columns_kept, documents, in_order, largest_task, prose
 from tests.support import tuples
@@ -46,6 +46,13 @@ def test_strings_share_a_variant_exactly_if_they_are_close(edits):
         assert bool(found[left] & found[right]) == (distance(left, right) <= edits)
 
 
+@pytest.mark.parametrize("edits", [0, 1, 2])
+def test_verification_agrees_with_the_edit_distance(edits):
+    strings = ["".join(letters) for size in range(5) for letters in product("ab😀", repeat=size)]
+    for left, right in product(strings, repeat=2):
+        assert is_close(code_points(left), code_points(right), edits) == (distance(left, right) <= edits)
+
+
 @pytest.mark.parametrize("edits", [0, 1, 2])
 def test_lines_go_as_if_all_pairs_were_compared(spark, edits):
     draw = random.Random(edits)
