@@ -48,6 +48,25 @@ def base_columns(doc_id, text):
     return doc_id, len(words), len(places), min(starts, default=None), max(starts, default=None), labels
 
 
+def example_of(pattern):
+    """Words that a pattern matches: the first of all alternatives, and every optional part once."""
+    pattern = re.sub(r"\[(.)[^\]]*\]", lambda characters: characters[1].replace("^", "x"), pattern)
+    innermost = re.compile(r"\(\?(:?)([^()|]*)[^()]*\)")
+    while innermost.search(pattern):
+        pattern = innermost.sub(lambda group: group[2] if group[1] else "", pattern)
+    return re.sub(r"[<>?*+]", "", pattern)
+
+
+def test_every_rule_fires_and_its_label_stands(spark):
+    docs = documents(spark, enumerate(f"Note: {example_of(rule.pattern)}. Thanks" for rule in RULES))
+    found = tuples(detect_licenses(docs), "doc_id", "rule", "label", "suppressed")
+    fired = {rule for doc_id, rule, _, _ in found if doc_id == rule}
+    standing = {(doc_id, label) for doc_id, _, label, suppressed in found if not suppressed}
+    assert [rule for number, rule in enumerate(RULES) if number not in fired] == []
+    expected = {(number, rule.label) for number, rule in enumerate(RULES)}
+    assert [(example_of(RULES[number].pattern), label) for number, label in sorted(standing ^ expected)] == []
+
+
 def test_statements_get_their_most_specific_labels(spark):
     scanned = scan_licenses(documents(spark, enumerate(STATEMENTS)))
     rows = tuples(scanned, "doc_id", "labels", "score")
