@@ -122,13 +122,13 @@ def absent_day_activity(facts: DataFrame, roster: DataFrame) -> DataFrame:
     )
 
 
-def repeated_submissions(facts: DataFrame, max_daily_records: int = 20) -> DataFrame:
+def repeated_submissions(facts: DataFrame, busy_day_records: int = 20) -> DataFrame:
     """Each record that equals one with a smaller key in every data column, with the first such key.
 
     Every copy earns a credit, whether it came from a double tap or from padding a count. The ``evidence`` is
     ``same_text`` for findings, which must have a description to be compared. Other records have no text, and
-    ``same_fields`` is mere chance for a shared login. So those are left out on days on which the person
-    filed more than ``max_daily_records`` of their kind.
+    ``same_fields`` can be mere chance for a shared login. So their evidence is ``same_fields_busy_day`` on days
+    on which the person filed more than ``busy_day_records`` of their kind, copies included.
     """
     dated = attributed(facts).withColumn("created_at", creation_time()).where("created_at IS NOT NULL")
     is_finding = F.col("dataset") == FINDING.name
@@ -140,8 +140,10 @@ def repeated_submissions(facts: DataFrame, max_daily_records: int = 20) -> DataF
     groups = written(groups.withColumn("day", F.to_date("created_at")), Folder.scratch(facts.sparkSession, "copies"))
     day = ["person_id", "day", "dataset"]
     days = groups.where(~is_finding).groupBy(*day).agg(F.sum("n_records").alias("n_records"))
-    copies = groups.where("n_records > 1").join(days.where(F.col("n_records") > max_daily_records), day, "left_anti")
-    evidence = F.when(is_finding, "same_text").otherwise("same_fields").alias("evidence")
+    busy = days.where(F.col("n_records") > busy_day_records).select(*day, F.lit(True).alias("is_busy"))
+    copies = groups.where("n_records > 1").join(busy, day, "left")
+    textless = F.when(F.col("is_busy"), "same_fields_busy_day").otherwise("same_fields")
+    evidence = F.when(is_finding, "same_text").otherwise(textless).alias("evidence")
     repeats = records.select("digest", KEY).join(copies, "digest").where(f"{KEY} != first_record_id")
     return repeats.select("dataset", KEY, "first_record_id", "person_id", "created_at", "n_records", evidence)
 

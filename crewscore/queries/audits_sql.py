@@ -80,11 +80,13 @@ _DATED = f"""{FACTS}, dated AS (
 REPEATED_SUBMISSIONS = f"""
 WITH {_DATED}
 SELECT dataset, record_id, min(record_id) OVER equals AS first_record_id, id AS person_id, created_at,
-    count(*) OVER equals AS n_records, IF(dataset = 'finding', 'same_text', 'same_fields') AS evidence
+    count(*) OVER equals AS n_records, CASE
+    WHEN dataset = 'finding' THEN 'same_text'
+    WHEN count(*) OVER (PARTITION BY dataset, id, created_at::DATE) > 20 THEN 'same_fields_busy_day'
+    ELSE 'same_fields' END AS evidence
 FROM dated WHERE dataset != 'finding' OR {strip("description")} != ''
 WINDOW equals AS (PARTITION BY dataset, id, {", ".join(name for name in DATA_COLUMNS if name != "person_id")})
 QUALIFY record_id != first_record_id
-    AND (dataset = 'finding' OR count(*) OVER (PARTITION BY dataset, id, created_at::DATE) <= 20)
 """
 
 FILING_RHYTHM = f"""

@@ -4,6 +4,7 @@ Someone in layer 2 who is there all week owes 1 inspection, 1 hazard report, 14
 and 3 coachings. Each of the five is worth 20 points of the total.
 """
 
+from collections import Counter
 from datetime import date, datetime, timedelta
 from itertools import count
 
@@ -11,6 +12,7 @@ import pytest
 
 from crewscore.queries.index import QUERIES
 from tests.support import MONDAY, SHEET_HEADER, WEEK, created, export_file, person, tab, tuples, write_tables
+from tests.test_against_sql import compare
 
 KEYS = count(1000)
 RUN_11, RUN_12, RUN_13 = (datetime(2025, 1, day, 18) for day in (11, 12, 13))
@@ -242,5 +244,21 @@ def test_repeated_submissions(run):
     assert run("repeated_submissions", findings=findings, oak_records=oak, coachings=[filed(9)]) == [
         ("finding", "2", "1", "a", moment, 3, "same_text"),
         ("finding", "3", "1", "a", moment, 3, "same_text"),
+        *(("oak", str(key), "10", "shared", moment, 21, "same_fields_busy_day") for key in range(11, 20)),
         ("oak", "2", "1", "a", moment, 2, "same_fields"),
+        *(("oak", str(key), "10", "shared", moment, 21, "same_fields_busy_day") for key in range(20, 31)),
     ]
+
+
+def test_repeated_submissions_lists_every_copy_however_many(spark, tmp_path):
+    sizes = {7: 20, 8: 21, 9: 1000}
+    oak = [fact("a", **created(2025, 1, day)) for day, size in sizes.items() for _ in range(size)]
+    coachings = [fact("a", **created(2025, 1, 9)) for _ in range(2)]
+    folder = write_tables(tmp_path, oak_records=oak, coachings=coachings)
+    assert Counter(tuples(QUERIES["repeated_submissions"](spark, folder), "dataset", "n_records", "evidence")) == {
+        ("coaching", 2, "same_fields"): 1,
+        ("oak", 20, "same_fields"): 19,
+        ("oak", 21, "same_fields_busy_day"): 20,
+        ("oak", 1000, "same_fields_busy_day"): 999,
+    }
+    compare(spark, folder, "repeated_submissions")
