@@ -4,7 +4,7 @@ Distinct lines are joined on their deletion neighbourhoods (Bocek et al., "Fast
 Dictionaries", 2007). A variant of a line has a mark in each of ``max_edits`` places, where a character
 was deleted or where the other line may have one more. Two lines are within the edit bound exactly if they
 share a variant. All lines of a variant are therefore close to each other, and each is compared only with
-the earliest of them, never with all.
+the earliest of them that it may match, never with all.
 
 Lines within the bound also have one of ``max_edits + 1`` segments in common. A line that shares no segment
 has no neighbour, so its variants are not made. That changes no result.
@@ -32,12 +32,13 @@ _VARIANTS_PER_BATCH = 1 << 19
 class LineRule:
     """Lines match within ``max_edits`` inserted, deleted or replaced characters.
 
-    Spaces, tabs and carriage returns at their ends do not count. A line shorter than ``min_fuzzy_chars``
-    matches only its equals. A line of n characters has about (2n) ** max_edits / max_edits! variants.
+    Spaces, tabs and carriage returns at their ends do not count. Two lines that are both shorter than
+    ``min_fuzzy_chars`` are often close by chance, so they match only if equal. A line of n characters has
+    about (2n) ** max_edits / max_edits! variants.
     """
 
     max_edits: int = 1
-    min_fuzzy_chars: int = 20
+    min_fuzzy_chars: int = 12
 
     def __post_init__(self):
         if not 0 <= self.max_edits <= 2 or self.min_fuzzy_chars <= 2 * self.max_edits:
@@ -58,7 +59,7 @@ def duplicate_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
     uses = spread_join(index, repeated.select("digest", "first"), ["digest"], ["place"], counts=repeated)
     repeats = uses.where("place != first").select("place")
     if rule.max_edits:
-        repeats = repeats.union(_near_repeats(lines, distinct, rule.max_edits))
+        repeats = repeats.union(_near_repeats(lines, distinct, rule))
     line_number = F.conv(F.hex(F.substring("place", 17, 4)), 16, 10).cast("int")
     by_document = repeats.groupBy(F.substring("place", 1, 16).alias("key"))
     return by_document.agg(F.sort_array(F.collect_set(line_number)).alias("line_numbers"))
@@ -148,24 +149,26 @@ def _segments(rule: LineRule) -> Column:
             for shift in range(max(-number, missing - edits + number), min(number, missing + edits - number) + 1):
                 segment = F.substr("text", (start + shift + 1).cast("int"), (end - start).cast("int"))
                 hashes.append(F.xxhash64(shorter, F.lit(number), segment))
-    return F.when((length >= rule.min_fuzzy_chars) & F.lit(edits > 0), F.array_distinct(F.array(*hashes)))
+    return F.when((length + edits >= rule.min_fuzzy_chars) & F.lit(edits > 0), F.array_distinct(F.array(*hashes)))
 
 
-def _near_repeats(lines: DataFrame, distinct: DataFrame, edits: int) -> DataFrame:
+def _near_repeats(lines: DataFrame, distinct: DataFrame, rule: LineRule) -> DataFrame:
     """The first places of the distinct lines that are close to an earlier one."""
     segments = distinct.select(F.col("first").alias("place"), F.explode("segments").alias("segment"))
     shared = staged(segments.groupBy("segment").count().where("count > 1").select("segment"))
     suspects = staged(segments.join(unbroadcast(shared), "segment").select("place"))
     suspects = staged(lines.join(unbroadcast(suspects), "place", "left_semi").distinct())
 
-    emitted = suspects.mapInArrow(partial(_with_variants, edits), "place binary, variants array<bigint>")
+    emitted = suspects.mapInArrow(partial(_with_variants, rule), "place binary, is_long boolean, hashes array<bigint>")
     # The lines of one variant are distinct and differ only at its marks, so the alphabet bounds their number.
     so_far = Window.partitionBy("variant").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-    earliest = F.first("place").over(so_far)
-    joined = emitted.select("place", F.explode("variants").alias("variant")).select("place", earliest.alias("earlier"))
+    earliest_long = F.first(F.when(F.col("is_long"), F.col("place")), ignorenulls=True).over(so_far)
+    earliest = F.when(F.col("is_long"), F.first("place").over(so_far)).otherwise(earliest_long)
+    spread = emitted.select("place", "is_long", F.explode("hashes").alias("variant"))
+    joined = spread.select("place", earliest.alias("earlier"))
     pairs = joined.where("earlier < place").distinct().join(suspects.toDF("earlier", "earlier_text"), "earlier")
     compared = pairs.join(suspects, "place").select("place", "text", "earlier_text")
-    return compared.mapInArrow(partial(_close_places, edits), "place binary")
+    return compared.mapInArrow(partial(_close_places, rule.max_edits), "place binary")
 
 
 def _close_places(edits: int, batches: Batches) -> Batches:
@@ -174,15 +177,16 @@ def _close_places(edits: int, batches: Batches) -> Batches:
         yield batch.select(["place"]).filter([is_close(*map(code_points, pair), edits) for pair in pairs])
 
 
-def _with_variants(edits: int, batches: Batches) -> Batches:
-    places, hashes, size = [], [], 0
+def _with_variants(rule: LineRule, batches: Batches) -> Batches:
+    places, is_long, hashes, size = [], [], [], 0
     for place, text in tuples(slices(batches)):
-        for found in variants(mix(code_points(text) + BASE), edits):
+        for found in variants(mix(code_points(text) + BASE), rule.max_edits):
             places.append(place)
+            is_long.append(len(text) >= rule.min_fuzzy_chars)
             hashes.append(found)
             size += len(found)
             if size >= _VARIANTS_PER_BATCH:
-                yield pa.record_batch({"place": places, "variants": lists(hashes, np.int64)})
-                places, hashes, size = [], [], 0
+                yield pa.record_batch({"place": places, "is_long": is_long, "hashes": lists(hashes, np.int64)})
+                places, is_long, hashes, size = [], [], [], 0
     if places:
-        yield pa.record_batch({"place": places, "variants": lists(hashes, np.int64)})
+        yield pa.record_batch({"place": places, "is_long": is_long, "hashes": lists(hashes, np.int64)})

@@ -25,7 +25,7 @@ def every_pair(rows, rule):
     earlier = set()
 
     def matches(line, other):
-        close = min(len(line), len(other)) >= rule.min_fuzzy_chars and abs(len(line) - len(other)) <= rule.max_edits
+        close = max(len(line), len(other)) >= rule.min_fuzzy_chars and abs(len(line) - len(other)) <= rule.max_edits
         return line == other or close and distance(line, other) <= rule.max_edits
 
     for doc_id, text in sorted(rows):
@@ -70,6 +70,24 @@ def test_lines_go_as_if_all_pairs_were_compared(spark, edits):
     assert tuples(cleaned, "doc_id", "text", "n_removed") == list(every_pair(rows, rule))
 
 
+def test_short_lines_match_if_the_longer_of_the_two_is_long_enough(spark):
+    # The lines and their typos are made up for the test.
+    close = [("Are, is anwh reenen.", "Are is anwh reenen."), ("Read more here", "Read more hero")]
+    close += [("Back to top.", "Back to top"), ("Share it on", "Share it on:"), ("see page 12", "see page 123")]
+    apart = [("chapter one", "chapter ona"), ("cat", "cut")]
+    rows = [*enumerate(map("\n".join, close + apart)), (99, "see page 13")]
+    expected = [*enumerate([first for first, _ in close] + list(map("\n".join, apart))), (99, "")]
+    assert tuples(drop_duplicate_lines(documents(spark, rows)), "doc_id", "text") == expected
+
+
+@pytest.mark.parametrize("edits", [1, 2])
+def test_a_short_line_hides_no_match_of_the_lines_that_share_its_variants(spark, edits):
+    draw, rule = random.Random(edits), LineRule(edits, 6)
+    rows = [(doc_id, "".join(draw.choices("abc", k=draw.choice([3, 4, 5, 5, 5, 6])))) for doc_id in range(200)]
+    cleaned = drop_duplicate_lines(documents(spark, rows), rule, count_as="n_removed")
+    assert tuples(cleaned, "doc_id", "text", "n_removed") == list(every_pair(rows, rule))
+
+
 def test_odd_rows_long_lines_and_a_crowded_variant(spark):
     long = prose("long", 40_000)
     pages = [(100 + number, f"This is page {chr(0x4E00 + number)} of the made-up site") for number in range(1500)]
