@@ -1,11 +1,10 @@
 """Connected components.
 
-Links are first settled within batches of bounded size. What spans batches is left to the large-star and
-small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of
+Links are first settled within their partitions, in batches of bounded size. The rest is left to the large-star
+and small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of
 passes grows with the logarithm of the longest chain, and no step gathers a node's neighbours in one place.
 """
 
-import math
 import sys
 from collections.abc import Iterator
 from functools import partial
@@ -28,13 +27,12 @@ BATCH_LINKS = 500_000
 def components(links: DataFrame, batch_links: int = BATCH_LINKS) -> DataFrame:
     """Turn ``(high, low)`` links into one link from each node to the smallest node it is connected to.
 
-    The smallest node itself gets no row. ``links`` is read twice, so it should be cheap or stored.
+    The smallest node itself gets no row.
     """
     # Checkpoints would pass on the joins' size estimates, which then gain digits exponentially with each pass.
     folder = Folder.scratch(links.sparkSession, "links")
-    n_batches = max(1, math.ceil(links.count() / batch_links))
-    links = written(links.coalesce(n_batches).mapInArrow(partial(_settle_batches, batch_links), links.schema), folder)
-    while n_batches > 1 and not _is_settled(links):
+    links = written(links.mapInArrow(partial(_settle_batches, batch_links), links.schema), folder)
+    while not _is_settled(links):
         links = written(_small_star(written(_large_star(links), folder)), folder)
     return links
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from crewscore.folders import shared_root
 from crewscore.learning.subcategories import learn_and_suggest
 from crewscore.model.policy import Bands, ReportStyle
-from crewscore.operators import joins, reports
+from crewscore.operators import graphs, joins, reports
 from crewscore.operators.graphs import components
 from crewscore.operators.identity import identity_groups
 from crewscore.operators.patches import DATINGS, to_patches
@@ -92,6 +92,14 @@ def test_components_that_span_batches(spark):
     assert tuples(components(links, batch_links=4)) == expected
 
 
+def test_a_small_graph_is_not_gathered_in_one_task(spark, monkeypatch):
+    large_star = Mock(wraps=graphs._large_star)
+    monkeypatch.setattr(graphs, "_large_star", large_star)
+    chain = spark.range(1, 9, numPartitions=4).selectExpr("id AS high", "id - 1 AS low")
+    assert tuples(components(chain.union(chain))) == [(node, 0) for node in range(1, 9)]
+    assert large_star.called
+
+
 def test_a_key_resent_by_thousands_of_archives_gathers_only_their_dates(spark, plan_of):
     sent = [{"record_id": "1", "description": f"text {number}", **created(2025, 1, 7)} for number in range(3000)]
     rows = [row for number, one in enumerate(sent) for row in export_file(11, "finding", one, archive=f"{number:04d}")]
