@@ -4,7 +4,8 @@ For every length that an item has, a window of as many words slides over each do
 get a 64-bit SimHash of their words (Charikar, STOC 2002). Fingerprints are cut into four blocks, and two
 that differ in at most ``radius`` bits differ in at most ``radius // 4`` bits of some block (Norouzi et al.,
 CVPR 2012). Items are indexed under all such block values, so an equi-join finds every pair within the
-radius. The weighted Jaccard similarity of their shingles then decides.
+radius. A few similar pairs lie beyond any useful radius, and those meet on an item's rarest shingles. The
+weighted Jaccard similarity of their shingles then decides.
 
 Most windows need no fingerprint. One that is to pass must take most of its shingles from items of its
 length, so stretches of text with too few such shingles are skipped. That changes no result.
@@ -26,14 +27,14 @@ _ROUNDING = 1e-9
 
 @dataclass(frozen=True)
 class LeakRule:
-    """A window leaks an item if their fingerprints lie within ``radius`` and their similarity is high enough.
+    """A window leaks an item if their similarity is high enough. ``radius`` changes the work, but no result.
 
     Shingles weigh as much as they occur. An item shorter than one shingle matches nothing.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    radius: int = 11
+    radius: int = 15
 
     def __post_init__(self):
         if self.shingle_words < 1 or not 0 < self.min_similarity <= 1 or not 0 <= self.radius < 20:
@@ -49,9 +50,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     """
     named = staged(_named_items(benchmark, rule))
     items = staged(_described(named.select("item", "words").distinct(), rule))
-    windows = _described(_windows(_stretches(docs, items, rule)), rule)
-    near = _within_radius(windows, items, rule.radius)
-    compared = near.join(items.select("item", F.col("shingles").alias("item_shingles")), "item")
+    windows = _described(_windows(staged(_stretches(docs, items, rule))), rule)
+    pair = ("key", "doc_id", "first_word", "shingles", "item")
+    near = _within_radius(windows, items, rule.radius).select(*pair)
+    far = _beyond_radius(windows, items, rule).select(*pair)
+    compared = near.union(far).join(items.select("item", F.col("shingles").alias("item_shingles")), "item")
     scored = compared.withColumn("similarity", weighted_jaccard(F.col("shingles"), F.col("item_shingles")))
     best = F.max(F.struct("similarity", (-F.col("first_word")).alias("earliness"))).alias("best")
     leaks = scored.join(named.select("item", "item_id"), "item").groupBy("key", "doc_id", "item_id").agg(best)
@@ -199,3 +202,25 @@ def _within_radius(windows: DataFrame, items: DataFrame, radius: int) -> DataFra
     found_first = F.array_position(close_blocks, True) == F.col("block") + 1
     probes = windows.select("*", blocks).join(index, ["length", "block", "value"])
     return probes.where((F.bit_count(difference) <= radius) & found_first)
+
+
+def _beyond_radius(windows: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
+    """Each window with every ``item`` of its length that could be similar enough, though outside the radius.
+
+    A window of similarity t lacks at most n(1 - t) of an item's n shingles, so of any more than that it has one.
+    Those that the fewest other items share are taken. A pair may come several times.
+    """
+    own = items.select("item", "words", F.size("words").alias("length"), F.col("fingerprint").alias("sought"))
+    own = _hashed_shingles(own, rule).select("item", "length", "sought", "shingle")
+    counted = own.join(own.groupBy("length", "shingle").count(), ["length", "shingle"])
+    ranked = counted.withColumn("rank", F.row_number().over(Window.partitionBy("item").orderBy("count", "shingle")))
+    n_lacking = (F.col("length") - rule.shingle_words + 1) * (1 - rule.min_similarity + _ROUNDING)
+    index = _lookup(ranked.where(F.col("rank") <= n_lacking + 1).select(*own.columns))
+    probes = _hashed_shingles(windows, rule).join(index, ["length", "shingle"])
+    return probes.where(F.bit_count(F.expr("fingerprint ^ sought")) > rule.radius)
+
+
+def _lookup(table: DataFrame) -> DataFrame:
+    """A table made from the benchmark, to be broadcast if it is small enough."""
+    table = staged(table)
+    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else unbroadcast(table)

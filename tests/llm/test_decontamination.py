@@ -16,26 +16,20 @@ def benchmark(spark, rows=ITEMS):
     return frame(spark, "item_id bigint, text string", rows)
 
 
-def every_window(spark, rows, rule):
+def every_window(rows, rule, items=ITEMS):
     """Compare every window with every item."""
-    vocabulary = {(word,) for _, text in rows + ITEMS for word in words_of(text)}
-    hashes = dict(frame(spark, "word string", vocabulary).select("word", F.xxhash64("word")).collect())
-
-    def fingerprint(words):
-        return sum((2 * sum(hashes[word] >> bit & 1 for word in words) > len(words)) << bit for bit in range(64))
 
     def shingles(words):
         return Counter(zip(*(words[offset:] for offset in range(rule.shingle_words))))
 
     for doc_id, text in rows:
-        for item_id, item in ITEMS:
+        for item_id, item in items:
             words, item, found = words_of(text), words_of(item), []
             for start in range(max(len(words) - len(item), 0) + 1):
                 window = words[start : start + len(item)]
                 similarity = (shingles(window) & shingles(item)).total() / (shingles(window) | shingles(item)).total()
                 if similarity >= rule.min_similarity:
-                    if (fingerprint(window) ^ fingerprint(item)).bit_count() <= rule.radius:
-                        found.append((similarity, -start))
+                    found.append((similarity, -start))
             if found:
                 yield doc_id, item_id, max(found)[0], -max(found)[1]
 
@@ -49,12 +43,25 @@ def test_leaks_are_those_of_comparing_every_window(spark, monkeypatch, rule, max
         passage = " ".join(words[draw.choice([0, 0, 1, 3, 8]) :])
         before, after = (prose((doc_id, side), draw.choice([0, 2, 30])) for side in "ab")
         rows.append((doc_id, f"{before} {passage.upper() if doc_id % 2 else passage}.\n{after}"))
-    expected = in_order(every_window(spark, rows, rule))
+    expected = in_order(every_window(rows, rule))
     assert 20 < len(expected) < 75 and any(similarity < 1 for _, _, similarity, _ in expected)
     leaks = find_leaks(documents(spark, rows), benchmark(spark), rule)
     assert tuples(leaks, "doc_id", "item_id", "similarity", "first_word") == expected
 
 
+def test_trimmed_passages_are_found_as_if_there_were_no_radius(spark):
+    items = [(number, prose(("item", number), 15 + number % 45)) for number in range(300)]
+    rows = []
+    for number, text in items:
+        words = text.split()
+        passage = " ".join(words[(len(words) - 4) // 9 :])
+        rows.append((number, f"{prose((number, 'a'), 6)} {passage}"))
+    expected = [leak for row, item in zip(rows, items) for leak in every_window([row], LeakRule(), [item])]
+    assert len(expected) == len(items)
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, items))
+    assert tuples(leaks, "doc_id", "item_id", "similarity", "first_word") == expected
+
+
 def test_odd_rows_and_items(spark):
     leaking = [(1, f"{prose(1, 60_000)} {ITEMS[1][1]} {ITEMS[0][1]}"), (None, ITEMS[2][1]), *[(3, ITEMS[3][1])] * 2]
     items = benchmark(spark, [*ITEMS, ITEMS[3], (8, ITEMS[3][1]), (5, None), (6, ""), (7, "a row")])
