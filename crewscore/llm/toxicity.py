@@ -22,22 +22,23 @@ HASH_BITS = 22
 STEM_CHARACTERS = 5
 THRESHOLD = 0.5
 
-# All common terms of a text together count as much as this many telling ones.
-_COMMON_MASS = 4
+# All other terms of a text together count as much as this many telling ones.
+_NEUTRAL_MASS = 4
 
 
 @dataclass(frozen=True)
 class ToxicityTraining:
     """How a model is fitted.
 
-    Parameters go to the terms whose chi-square statistic against the label reaches ``min_evidence``, and to
-    the ``common_terms`` most frequent ones, which may matter in pairs even if they mean little alone. Each
-    step hides a share of the terms (``dropout``), so that insults which come together are each learnt.
+    Every term that ``min_count`` texts of the sample have gets a weight and a vector, since it may matter in
+    pairs even if it means little alone. It is telling if its chi-square statistic against the label reaches
+    ``min_evidence``. The weights of other terms bear the ``factor_penalty``, or rare ones would memorize their
+    texts. Each step hides a share of the terms (``dropout``), so that insults which come together are each learnt.
     """
 
     sample: SampleBound = SampleBound(rows=20_000, text_bytes=64 << 20)
     min_evidence: float = 18.0
-    common_terms: int = 256
+    min_count: int = 2
     n_factors: int = 8
     weight_penalty: float = 0.1
     factor_penalty: float = 2.0
@@ -62,15 +63,15 @@ class ToxicityModel:
 
     def columns(self, texts_terms: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
         """For each text, where its terms stand among the model's, once each."""
-        known = np.zeros(1 << HASH_BITS, bool)
-        known[self.terms] = True
-        return (self.terms.searchsorted(_distinct(terms[known[terms]])) for terms in texts_terms)
+        places = np.full(1 << HASH_BITS, -1, np.int32)
+        places[self.terms] = np.arange(len(self.terms))
+        return (_distinct(found[found >= 0]) for found in map(places.take, texts_terms))
 
     def entries(self, texts: list[np.ndarray]) -> tuple[np.ndarray, ...]:
         """For every term of every text its row, its column, its value alone and its value in pairs."""
         sizes = np.array([len(columns) for columns in texts])
-        rows, columns = np.repeat(np.arange(len(texts)), sizes), np.concatenate(texts)
-        values = np.where(self.telling[columns], 1, _COMMON_MASS / np.maximum(sizes[rows], _COMMON_MASS))
+        rows, columns = np.repeat(np.arange(len(texts)), sizes), np.concatenate(texts, dtype=np.intp)
+        values = np.where(self.telling[columns], 1, _NEUTRAL_MASS / np.maximum(sizes[rows], _NEUTRAL_MASS))
         return rows, columns, values, 1 / np.sqrt(sizes[rows])
 
     def margins(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -80,10 +81,12 @@ class ToxicityModel:
         are divided by the number of terms, so that length alone cannot outweigh the weights.
         """
         rows, columns, values, scales = self.entries(texts)
-        vectors = self.factors[:, columns] * scales
-        sums = np.stack([np.bincount(rows, factor, len(texts)) for factor in vectors])
-        singles = np.bincount(rows, self.weights[columns] * values - 0.5 * (vectors**2).sum(axis=0), len(texts))
-        return self.bias + singles + 0.5 * (sums**2).sum(axis=0), sums
+        singles, sums = self.weights[columns] * values, np.empty((len(self.factors), len(texts)))
+        for factor, total in zip(self.factors, sums):
+            scaled = factor[columns] * scales
+            total[:] = np.bincount(rows, scaled, len(texts))
+            singles -= 0.5 * scaled**2
+        return self.bias + np.bincount(rows, singles, len(texts)) + 0.5 * (sums**2).sum(axis=0), sums
 
 
 def fit_toxicity(
@@ -140,43 +143,40 @@ def _with_terms(batches: Batches) -> Batches:
 
 
 def _chosen_terms(texts: list[np.ndarray], labels: np.ndarray, training: ToxicityTraining) -> tuple[np.ndarray, ...]:
-    """The terms that tell the labels apart on their own, and the common ones."""
+    """The terms that get parameters, and for each whether it tells the labels apart on its own."""
     if not 0 < labels.sum() < len(labels):
-        return np.empty(0, int), np.empty(0, int)
+        return np.empty(0, int), np.empty(0, bool)
     counts = np.zeros((2, 1 << HASH_BITS), np.int32)
     for terms, label in zip(texts, labels.astype(int)):
         counts[label][terms] += 1
-    seen = np.flatnonzero(counts[0] + counts[1] > 1)
+    seen = np.flatnonzero(counts[0] + counts[1] >= training.min_count)
     total, share = counts[:, seen].sum(axis=0), labels.mean()
     evidence = (counts[1, seen] - total * share) ** 2 / (total * share * (1 - share))
-    common = seen[np.argsort(-total, kind="stable")[: training.common_terms]]
-    return seen[evidence >= training.min_evidence], common
+    return seen, evidence >= training.min_evidence
 
 
 def _fit(texts: list[np.ndarray], labels: np.ndarray, training: ToxicityTraining) -> ToxicityModel:
-    telling, common = _chosen_terms(texts, labels, training)
-    terms = np.union1d(telling, common)
+    terms, telling = _chosen_terms(texts, labels, training)
     random = np.random.default_rng(0)
     factors = random.normal(0, 0.05, (training.n_factors, len(terms)))
     bias = np.array([prior_margin(np.append(labels, 0))])
-    model = ToxicityModel(terms, np.isin(terms, telling), bias, np.zeros(len(terms)), factors)
+    model = ToxicityModel(terms, telling, bias, np.zeros(len(terms)), factors)
     texts = list(model.columns(iter(texts)))
+    penalties = np.where(telling, training.weight_penalty, training.factor_penalty) / len(labels)
 
     def gradients(drawn: np.ndarray) -> tuple[np.ndarray, ...]:
         batch = [texts[row][random.random(len(texts[row])) >= training.dropout] for row in drawn]
         rows, columns, values, scales = model.entries(batch)
         margins, sums = model.margins(batch)
         errors = (sigmoid(margins) - labels[drawn]) / len(drawn)
-        pulls = errors[rows] * scales * (sums[:, rows] - model.factors[:, columns] * scales)
-        by_weight = np.bincount(columns, errors[rows] * values, len(terms))
-        by_factor = np.stack([np.bincount(columns, pull, len(terms)) for pull in pulls])
-        return (
-            errors.sum(keepdims=True),
-            by_weight + training.weight_penalty / len(labels) * model.weights,
-            by_factor + training.factor_penalty / len(labels) * model.factors,
-        )
+        by_weight = np.bincount(columns, errors[rows] * values, len(terms)) + penalties * model.weights
+        scaled_errors, by_factor = errors[rows] * scales, []
+        for factor, total in zip(model.factors, sums):
+            pulls = scaled_errors * (total[rows] - factor[columns] * scales)
+            by_factor.append(np.bincount(columns, pulls, len(terms)) + training.factor_penalty / len(labels) * factor)
+        return errors.sum(keepdims=True), by_weight, *by_factor
 
     if len(terms):
-        parameters = (model.bias, model.weights, model.factors)
+        parameters = (model.bias, model.weights, *model.factors)
         descend(parameters, gradients, len(labels), training.steps, training.batch_rows, training.rate)
     return model

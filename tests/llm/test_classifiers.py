@@ -52,6 +52,19 @@ def test_toxicity_learns_pairs_that_no_weights_can_express(spark):
     assert np.mean([(score >= 0.5) == truth[doc_id] for doc_id, score in scores]) > 0.97
 
 
+def test_toxicity_learns_pairs_of_words_that_hundreds_of_others_outnumber(spark):
+    filler = " ".join(f"w{number}" for number in range(300))
+    rows = [(-number, filler + " grak" * (number % 2)) for number in range(1, 601)]
+    truth = {doc_id: doc_id % 2 for doc_id, _ in rows}
+    for doc_id in range(1000):
+        insult, group = doc_id % 2, doc_id // 2 % 2
+        rows.append((doc_id, f"{prose(doc_id, 8)} {['zorp', 'quex'][insult]} {['elves', 'trolls'][group]}"))
+        truth[doc_id] = int(insult == group)
+    model = fit_toxicity(documents(spark, rows[:-200]), labelled(spark, "toxic", list(truth.items())))
+    scores = tuples(score_toxicity(documents(spark, rows[-200:]), model), "doc_id", "toxicity")
+    assert np.mean([(score >= 0.5) == truth[doc_id] for doc_id, score in scores]) > 0.97
+
+
 def test_toxicity_reads_whole_texts_and_scores_odd_rows(spark):
     known = [(doc_id, prose(doc_id, 20 + doc_id % 90) + " Zorp!" * (doc_id % 7 == 0)) for doc_id in range(700)]
     model = fit_toxicity(documents(spark, known), labelled(spark, "toxic", [(n, int(n % 7 == 0)) for n in range(700)]))
