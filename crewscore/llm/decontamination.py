@@ -9,6 +9,8 @@ weighted Jaccard similarity of their shingles then decides.
 
 Most windows need no fingerprint. One that is to pass must take most of its shingles from items of its
 length, so stretches of text with too few such shingles are skipped. That changes no result.
+
+In scripts that are written without spaces, each character counts as a word.
 """
 
 from dataclasses import dataclass
@@ -24,12 +26,18 @@ MAX_BROADCAST_ROWS = 2_000_000
 _BLOCKS, _BLOCK_BITS = 4, 16
 _ROUNDING = 1e-9
 
+# Thai and Lao, Myanmar, Khmer, kana and Han.
+_UNSPACED = (
+    r"\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3005}-\x{30FF}\x{31F0}-\x{31FF}"
+    r"\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{FF66}-\x{FF9F}\x{20000}-\x{3FFFF}"
+)
+
 
 @dataclass(frozen=True)
 class LeakRule:
     """A window leaks an item if their similarity is high enough. ``radius`` changes the work, but no result.
 
-    Shingles weigh as much as they occur. An item shorter than one shingle matches nothing.
+    Shingles weigh as much as they occur. An item shorter than one shingle is leaked by just its words, in order.
     """
 
     shingle_words: int = 5
@@ -48,14 +56,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     best window, the earliest among equals. A text shorter than an item is a single window. Null and empty
     texts match nothing on either side, and repeated rows count once.
     """
-    named = staged(_named_items(benchmark, rule))
-    items = staged(_described(named.select("item", "words").distinct(), rule))
+    named = staged(_named_items(benchmark))
+    sought, is_short = named.select("item", "words").distinct(), F.size("words") < rule.shingle_words
+    items = staged(_described(sought.where(~is_short), rule))
     windows = _described(_windows(staged(_stretches(docs, items, rule))), rule)
     pair = ("key", "doc_id", "first_word", "shingles", "item")
     near = _within_radius(windows, items, rule.radius).select(*pair)
     far = _beyond_radius(windows, items, rule).select(*pair)
     compared = near.union(far).join(items.select("item", F.col("shingles").alias("item_shingles")), "item")
     scored = compared.withColumn("similarity", weighted_jaccard(F.col("shingles"), F.col("item_shingles")))
+    if not (short := sought.where(is_short)).isEmpty():
+        exact = _exact_matches(docs, short)
+        scored = scored.select(*exact.columns).union(exact)
     best = F.max(F.struct("similarity", (-F.col("first_word")).alias("earliness"))).alias("best")
     leaks = scored.join(named.select("item", "item_id"), "item").groupBy("key", "doc_id", "item_id").agg(best)
     return leaks.where(F.col("best.similarity") >= rule.min_similarity - _ROUNDING).selectExpr(
@@ -108,15 +120,27 @@ def weighted_jaccard(left: Column, right: Column) -> Column:
 
 
 def _words() -> Column:
-    return F.filter(F.split(F.lower("text"), f"[^{WORD_CHARACTERS}]+"), lambda word: word != "").alias("words")
+    spaced = F.regexp_replace(F.lower("text"), f"[{_UNSPACED}]", " $0 ")
+    return F.filter(F.split(spaced, f"[^{WORD_CHARACTERS}]+"), lambda word: word != "").alias("words")
 
 
-def _named_items(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
+def _named_items(benchmark: DataFrame) -> DataFrame:
     """Items with the same words are searched for once, under the number ``item``."""
-    items = benchmark.select("item_id", _words()).where(F.size("words") >= rule.shingle_words)
+    items = benchmark.select("item_id", _words()).where(F.size("words") > 0)
     return items.withColumn("item", F.xxhash64("words")).distinct()
 
 
+def _exact_matches(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Each ``first_word`` from which a document has all the words of an ``item``."""
+    lengths = [length for (length,) in items.select(F.size("words")).distinct().collect()]
+    texts = keyed(docs).select("key", "doc_id", _words())
+    starts = texts.select("*", F.posexplode_outer("words").alias("first_word", "word"))
+    runs = F.array(*(F.slice("words", F.col("first_word") + 1, length) for length in lengths))
+    windows = starts.select("key", "doc_id", "first_word", F.explode_outer(runs).alias("words"))
+    hits = windows.withColumn("item", F.xxhash64("words")).join(_lookup(items.select("item")), "item")
+    return hits.join(items, ["item", "words"]).selectExpr("key", "doc_id", "first_word", "item", "1D AS similarity")
+
+
 def _described(passages: DataFrame, rule: LeakRule) -> DataFrame:
     """Add the ``fingerprint`` and the ``shingles`` of ``words``."""
     starts = F.sequence(F.lit(1), F.size("words") - rule.shingle_words + 1)

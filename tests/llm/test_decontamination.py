@@ -66,14 +66,25 @@ def test_odd_rows_and_items(spark):
     leaking = [(1, f"{prose(1, 60_000)} {ITEMS[1][1]} {ITEMS[0][1]}"), (None, ITEMS[2][1]), *[(3, ITEMS[3][1])] * 2]
     items = benchmark(spark, [*ITEMS, ITEMS[3], (8, ITEMS[3][1]), (5, None), (6, ""), (7, "a row")])
     docs = documents(spark, ODD_ROWS + leaking)
-    clean = [(doc_id, False, 0, None, None) for doc_id, _ in ODD_ROWS]
-    flagged = [(1, True, 2, 0, 1.0), (None, True, 1, 2, 1.0), *[(3, True, 2, 3, 1.0)] * 2]
+    clean_rows = [row for row in ODD_ROWS if row[0] != 9004]
+    clean = [(doc_id, False, 0, None, None) for doc_id, _ in clean_rows]
+    flagged = [(1, True, 2, 0, 1.0), (None, True, 1, 2, 1.0), *[(3, True, 2, 3, 1.0), (9004, True, 1, 7, 1.0)] * 2]
     assert tuples(flag_contaminated(docs, items)) == in_order(clean + flagged)
     kept = drop_contaminated(docs, items)
-    assert tuples(kept, "doc_id", "text") == in_order(ODD_ROWS)
+    assert tuples(kept, "doc_id", "text") == in_order(clean_rows)
     assert_columns_kept(kept, docs)
 
 
+def test_short_items_and_items_without_spaces(spark):
+    # The items and texts are made up for the test.
+    items = [(0, "Zorp"), (1, "Who tamed the quex?"), (2, "紫色的月亮上住着几只猫"), (3, "蓝猫"), (4, "?!")]
+    rows = [(0, "a ZORP, a zorp"), (1, "so who tamed\nthe quex"), (2, "请问紫色的月亮上住着几只猫呢"), (3, "3只蓝猫来了")]
+    rows += [(4, "zorps"), (5, "who tamed the"), (6, "the quex who tamed"), (7, "紫色的月亮很蓝"), (8, "?!"), (9, None)]
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, items))
+    expected = [(0, 0, 1.0, 1), (1, 1, 1.0, 1), (2, 2, 1.0, 2), (3, 3, 1.0, 2)]
+    assert tuples(leaks, "doc_id", "item_id", "similarity", "first_word") == expected
+
+
 def test_empty_tables(spark):
     assert tuples(flag_contaminated(documents(spark, []), benchmark(spark))) == []
     assert drop_contaminated(documents(spark, ITEMS), benchmark(spark, [])).count() == len(ITEMS)
