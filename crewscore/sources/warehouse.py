@@ -144,10 +144,6 @@ class Draft(Snapshot):
         stored, kept = self._open(name, by, refresh.flag_outdated)
         self._store(name, refresh.derive(stored), by, kept)
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table whose periods have come to lie in many small files."""
-        self.write(name, self.read(name), self._tables[name]["by"])
-
     def commit(self) -> None:
         manifest = json.dumps({"progress": self.progress, "tables": self._tables}, indent=1)
         (self.root / _COMMITS).publish_text(_manifest_name(self.version), manifest)

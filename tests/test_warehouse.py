@@ -52,11 +52,11 @@ def test_a_merge_rewrites_only_the_weeks_it_touches(spark, warehouse):
     assert tuples(before.read("notes")) == ROWS
 
 
-def test_compacting_joins_the_files_of_a_week(spark, warehouse):
+def test_rewriting_a_table_joins_the_files_of_a_week(spark, warehouse):
     merge(spark, warehouse, ("6", "f", WEEK))
     assert len(files_of(warehouse, WEEK)) == 2
     with warehouse.update() as draft:
-        draft.compact("notes")
+        draft.write("notes", draft.read("notes"), by="week_key")
     assert len(files_of(warehouse, WEEK)) == 1
     assert warehouse.snapshot().read("notes").count() == 6
 
