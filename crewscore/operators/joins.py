@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from crewscore.functions.text import quoted
+
 # Settings tables up to this size are inlined into the plan. Larger ones are joined.
 MAX_INLINE_ROWS = 256
 SHARDS = 16
@@ -12,6 +14,10 @@ SHARDS = 16
 ROWS_PER_TASK = 250_000
 MAX_HOT_KEYS = 1024
 
+# A sieve has a 64-bit word for every few keys, up to 16 MiB. Beyond that it only lets more rows through.
+KEYS_PER_WORD = 6
+MAX_SIEVE_WORDS = 1 << 21
+
 
 def inline_rows(settings: DataFrame, limit: int = MAX_INLINE_ROWS) -> list[Row] | None:
     """All rows of a small table, or None if it has more than ``limit``."""
@@ -65,6 +71,25 @@ def split_by_keys(stored: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFr
     return matching(stored, keys), stored.join(keys.distinct(), keys.columns, "left_anti")
 
 
+def sieve(stored: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that may match a row of ``keys``, and those that cannot, without shuffling either.
+
+    Keys may be too many to broadcast, so each sets four bits in a small table of words that is broadcast instead.
+    Every match is in the first part, null keys too, with about one in fifty of the other rows. An exact join
+    of that part must follow.
+    """
+    common_types = stored.select(keys.columns).union(keys).dtypes
+    digest = f"xxhash64({', '.join(f'CAST({quoted(name)} AS {kind})' for name, kind in common_types)})"
+    n_words = min(keys.count() // KEYS_PER_WORD + 1, MAX_SIEVE_WORDS)
+    word = F.expr(f"pmod(shiftright({digest}, 24), {n_words})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (0, 6, 12, 18)))
+
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = stored.join(F.broadcast(words), word == F.col("_word"), "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.where(passes).drop(*words.columns), probed.where(~passes).drop(*words.columns)
+
+
 def lookup_flag(
     rows: DataFrame, name: str, value: Column, listed: DataFrame, spread_by: Sequence[str]
 ) -> DataFrame:
