@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crewscore.model.datasets import DATA_COLUMNS, DATASETS, FACT_KEY, KEY
 from crewscore.operators.enrichment import FINDING_COLUMNS
-from crewscore.operators.exports import FILE, LINEAGE, run_times
+from crewscore.operators.exports import FILE, LINEAGE, RECORD, run_times
+from crewscore.operators.joins import sieve
 from crewscore.operators.lateness import late_arrivals
 from crewscore.operators.roster import ROSTER_COLUMNS
 from crewscore.operators.workbooks import WORKBOOK
@@ -25,7 +26,9 @@ def stream_drop_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_load_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record that arrived in the drop folder, traced to its source file, batch and load time."""
     tables = _followed_drop_folder(spark, data_dir)
-    traced = read_staging(tables).select(*FACT_KEY, *LINEAGE).join(tables.facts(), list(FACT_KEY))
+    staged = read_staging(tables).select(*FACT_KEY, *LINEAGE)
+    candidates, _ = sieve(tables.facts(), staged.select(*FACT_KEY))
+    traced = staged.join(candidates, list(RECORD))
     return traced.select(*FACT_KEY, "source_file", "batch_id", "loaded_at", "person_id", "week_key")
 
 

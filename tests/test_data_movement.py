@@ -1,17 +1,29 @@
 """A small change to a large table moves few rows between tasks. All archives here are made up for the tests."""
 
 import pytest
+from pyspark.sql import DataFrame
 
 from crewscore.operators import joins, timelines, upserts
 from crewscore.plans import facts
+from crewscore.queries.index import QUERIES
 from crewscore.sources.archives import archive_scan
-from tests.support import AS_OF, WEEK, created, frame, tuples, zipped
+from tests.support import AS_OF, WEEK, created, frame, tuples, write_tables, zipped
 
 N_STORED = 3000
 FEW = N_STORED // 20
 COACHINGS = [{"record_id": str(number), "person_id": "old", **created(2025, 1, 7)} for number in range(N_STORED)]
 
 
+def executed_steps(result: DataFrame) -> list:
+    """Compute a result, and list the nodes of the plan that ran."""
+    result.collect()
+    steps = [result._jdf.queryExecution().executedPlan().executedPlan()]
+    for step in steps:
+        children, is_stage = step.children(), step.nodeName().endswith("QueryStage")
+        steps += [step.plan()] if is_stage else map(children.apply, range(children.size()))
+    return steps
+
+
 @pytest.fixture
 def rows_joined(monkeypatch) -> list[int]:
     """How many stored rows each upsert of a load takes into its join."""
@@ -50,3 +62,25 @@ def test_a_load_and_its_repetition_join_few_of_the_stored_facts(spark, new_wareh
         sizes = warehouse.snapshot().read("coachings").groupBy("person_id", "week_key").count()
         assert tuples(sizes) == [("a", WEEK, 1), ("b", None, 1), ("old", WEEK, N_STORED - 1)]
     assert 0 < max(rows_joined) < FEW
+
+
+def rows_shuffled(result: DataFrame) -> int:
+    exchanges = (step for step in executed_steps(result) if step.nodeName() == "Exchange")
+    return sum(step.metrics().apply("shuffleRecordsWritten").value() for step in exchanges)
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    """A session that treats every table as too large to broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+def test_lineage_does_not_shuffle_the_facts_that_no_archive_delivered(no_broadcasts, tmp_path):
+    content = zipped({"c.csv": "No ID,NPK Coach\n7,a\n"})
+    archives = [{"archive_name": "coaching.zip", "arrived_at": AS_OF, "zip_bytes": content}]
+    folder = write_tables(tmp_path, coachings=COACHINGS, drop_archives=archives)
+    traced = QUERIES["stream_load_lineage"](no_broadcasts, folder)
+    assert 0 < rows_shuffled(traced) < FEW
+    assert tuples(traced, "record_id", "source_file", "person_id") == [("7", "coaching.zip::c.csv", "a")]
