@@ -7,6 +7,7 @@ from crewscore.operators import joins, timelines, upserts
 from crewscore.plans import facts
 from crewscore.queries.index import QUERIES
 from crewscore.sources.archives import archive_scan
+from crewscore.streaming.loads import follow_drop_folder
 from tests.support import AS_OF, WEEK, created, frame, tuples, write_tables, zipped
 
 N_STORED = 3000
@@ -84,3 +85,13 @@ def test_lineage_does_not_shuffle_the_facts_that_no_archive_delivered(no_broadca
     traced = QUERIES["stream_load_lineage"](no_broadcasts, folder)
     assert 0 < rows_shuffled(traced) < FEW
     assert tuples(traced, "record_id", "source_file", "person_id") == [("7", "coaching.zip::c.csv", "a")]
+
+
+def test_every_batch_of_a_stream_joins_few_of_the_stored_facts(new_warehouse, tmp_path, rows_joined):
+    job = follow_drop_folder(new_warehouse(coachings=COACHINGS), tmp_path, AS_OF)
+    for number in range(2):
+        content = zipped({"c.csv": f"No ID,Tanggal\n{number},20\n"})
+        (tmp_path / f"{number}_coaching.zip").write_bytes(content)
+        sizes = job.drain().read("coachings").groupBy("created_day", "week_key").count()
+        assert set(tuples(sizes)) == {(7, WEEK, N_STORED - number - 1), (20, WEEK, number + 1)}
+    assert 0 < max(rows_joined) < FEW
