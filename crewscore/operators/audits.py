@@ -92,7 +92,8 @@ def tbc_list_coverage(findings: DataFrame, tbc_list: DataFrame) -> DataFrame:
 def uncredited_activity(facts: DataFrame, roster: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The facts that no scorecard counts, per dataset, week and person, with the reason."""
     layered = with_week_key(roster).withColumn("layer_num", layer_number("layer"))
-    rostered = layered.groupBy(*WEEK_AND_PERSON).agg(F.bool_or(layer_scope(policy)).alias("is_scored"))
+    # A roster compresses so well that Spark would broadcast all its weeks. A sort can spill, and a broadcast cannot.
+    rostered = layered.groupBy(*WEEK_AND_PERSON).agg(F.bool_or(layer_scope(policy)).alias("is_scored")).hint("merge")
     counts = count_actuals(facts, indicators=(), by=["dataset", *WEEK_AND_PERSON])
     lost = counts.join(rostered, list(WEEK_AND_PERSON), "left").where("is_scored IS NOT TRUE")
     cleaned = lost.withColumn("bare_id", bare_id("person_id"))

@@ -8,7 +8,7 @@ from crewscore.plans import facts
 from crewscore.queries.index import QUERIES
 from crewscore.sources.archives import archive_scan
 from crewscore.streaming.loads import follow_drop_folder
-from tests.support import AS_OF, WEEK, created, frame, tuples, write_tables, zipped
+from tests.support import AS_OF, WEEK, created, frame, person, tuples, write_tables, zipped
 
 N_STORED = 3000
 FEW = N_STORED // 20
@@ -25,6 +25,13 @@ def executed_steps(result: DataFrame) -> list:
     return steps
 
 
+def test_the_roster_of_all_weeks_is_not_held_by_every_task(spark, tmp_path):
+    filed = [{"record_id": key, "person_id": key, "week_key": WEEK} for key in ("a", "a.0", "b")]
+    lost = QUERIES["uncredited_activity"](spark, write_tables(tmp_path, coachings=filed, weekly_roster=[person("a")]))
+    assert not [step for step in executed_steps(lost) if "HashJoin" in step.nodeName()]
+    assert tuples(lost, "person_id", "reason") == [("a.0", "dirty_id"), ("b", "not_on_roster")]
+
+
 @pytest.fixture
 def rows_joined(monkeypatch) -> list[int]:
     """How many stored rows each upsert of a load takes into its join."""
