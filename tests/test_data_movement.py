@@ -1,5 +1,7 @@
 """A small change to a large table moves few rows between tasks. All archives here are made up for the tests."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
@@ -102,3 +104,15 @@ def test_every_batch_of_a_stream_joins_few_of_the_stored_facts(new_warehouse, tm
         sizes = job.drain().read("coachings").groupBy("created_day", "week_key").count()
         assert set(tuples(sizes)) == {(7, WEEK, N_STORED - number - 1), (20, WEEK, number + 1)}
     assert 0 < max(rows_joined) < FEW
+
+
+def test_facts_that_skip_the_join_keep_undeclared_columns_and_gain_a_week(spark, new_warehouse, tmp_path, rows_joined):
+    warehouse, seed = new_warehouse(coachings=COACHINGS), tmp_path / "seed/coachings.parquet"
+    notes = pa.array(["kept"] * N_STORED)
+    pq.write_table(pq.read_table(seed).drop_columns("week_key").append_column("Audit No.", notes), seed)
+    (tmp_path / "coaching.zip").write_bytes(zipped({"c.csv": "No ID,Audit No.\n7,sent\n"}))
+    with warehouse.update() as draft:
+        facts.load_activities(draft, archive_scan(spark, tmp_path), AS_OF)
+    sizes = warehouse.snapshot().read("coachings").selectExpr("`Audit No.` AS note", "week_key")
+    assert tuples(sizes.groupBy("note", "week_key").count()) == [("kept", WEEK, N_STORED - 1), ("sent", WEEK, 1)]
+    assert 0 < max(rows_joined) < FEW
