@@ -10,7 +10,7 @@ from crewscore.functions.maps import overlay
 from crewscore.functions.text import quoted
 from crewscore.model.datasets import DATA_COLUMNS, EXTRAS, FACT_KEY
 from crewscore.operators.exports import RECORD
-from crewscore.operators.joins import matching
+from crewscore.operators.joins import matching, sieve
 from crewscore.operators.patches import DELIVERED, to_patches
 
 
@@ -69,9 +69,11 @@ def adopt_extras(patches: DataFrame, columns: Sequence[StructField]) -> DataFram
 def with_outcomes(after: DataFrame, before: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Say whether an upsert of ``changes`` has ``inserted``, ``updated`` or left ``untouched`` each row."""
     changed = changes.select(*keys)
-    stored = matching(before, changed).selectExpr(*keys, "'updated' AS outcome")
+    stored = matching(sieve(before, changed)[0], changed).selectExpr(*keys, "'updated' AS outcome")
     outcomes = changed.join(stored, list(keys), "left").fillna({"outcome": "inserted"})
-    return after.join(outcomes, list(keys), "left").fillna({"outcome": "untouched"})
+    candidates, others = sieve(after, changed)
+    labelled = candidates.join(outcomes, list(keys), "left").unionByName(others, allowMissingColumns=True)
+    return labelled.fillna({"outcome": "untouched"})
 
 
 def change_feed(facts: DataFrame, rows: DataFrame) -> DataFrame:

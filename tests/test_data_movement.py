@@ -116,3 +116,11 @@ def test_facts_that_skip_the_join_keep_undeclared_columns_and_gain_a_week(spark,
     sizes = warehouse.snapshot().read("coachings").selectExpr("`Audit No.` AS note", "week_key")
     assert tuples(sizes.groupBy("note", "week_key").count()) == [("kept", WEEK, N_STORED - 1), ("sent", WEEK, 1)]
     assert 0 < max(rows_joined) < FEW
+
+
+def test_untouched_rows_get_their_outcome_without_a_shuffle(no_broadcasts):
+    before, after = no_broadcasts.range(N_STORED), no_broadcasts.range(N_STORED + 1)
+    labelled = upserts.with_outcomes(after, before, no_broadcasts.range(N_STORED - 2, N_STORED + 1), ["id"])
+    assert 0 < rows_shuffled(labelled) < FEW
+    sizes = labelled.groupBy("outcome").count()
+    assert tuples(sizes) == [("inserted", 1), ("untouched", N_STORED - 2), ("updated", 2)]
