@@ -2,7 +2,8 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -35,6 +36,10 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# For each setting that is changed at present: its own value, then those of the blocks that are still open.
+_values: dict[tuple[SparkSession, str], list[str]] = {}
+_values_lock = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. Leave ``master`` out to take it from ``spark-submit``."""
@@ -44,15 +49,32 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings of a session for the length of a ``with`` block."""
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
+    """Change settings of a session for the length of a ``with`` block.
+
+    Blocks in several threads may overlap. A setting gets its own value back only when the last of them ends,
+    because a write that is planned under one value can fail if it runs under another.
+    """
+    with ExitStack() as changes:
         for name, value in settings.items():
-            spark.conf.set(name, value)
+            _hold(spark, name, value)
+            changes.callback(_release, spark, name, value)
         yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+
+
+def _hold(spark: SparkSession, name: str, value: str) -> None:
+    with _values_lock:
+        earlier = _values.get((spark, name)) or [spark.conf.get(name)]
+        spark.conf.set(name, value)
+        _values[spark, name] = [*earlier, value]
+
+
+def _release(spark: SparkSession, name: str, value: str) -> None:
+    with _values_lock:
+        values = _values[spark, name]
+        del values[-1 - values[::-1].index(value)]
+        if len(values) == 1:
+            del _values[spark, name]
+        spark.conf.set(name, values[-1])
 
 
 def in_parallel(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:

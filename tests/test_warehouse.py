@@ -1,11 +1,13 @@
 """Commits, periods and the other ways of reading tables."""
 
+from contextlib import ExitStack
 from functools import partial
 
 import pytest
 
 from crewscore.operators.upserts import upsert
 from crewscore.sources.tables import CatalogTables
+from crewscore.sources.warehouse import Warehouse
 from tests.support import WEEK, frame, tuples
 
 SCHEMA = "record_id string, note string, week_key string"
@@ -80,3 +82,15 @@ def test_the_second_of_two_writers_fails(warehouse):
 def test_tables_may_come_from_the_catalog(spark, new_warehouse):
     new_warehouse().seed.read("week_config").createOrReplaceGlobalTempView("week_config")
     assert CatalogTables(spark, "global_temp").active_week().week_key == WEEK
+
+
+def test_an_update_keeps_its_write_settings_when_an_earlier_one_ends(spark, new_warehouse, tmp_path):
+    setting, earlier = "spark.sql.maxConcurrentOutputFileWriters", new_warehouse()
+    outside = spark.conf.get(setting)
+    with ExitStack() as earlier_update:
+        earlier_update.enter_context(earlier.update())
+        with Warehouse(str(tmp_path / "later"), earlier.seed).update():
+            inside = spark.conf.get(setting)
+            earlier_update.close()
+            assert spark.conf.get(setting) == inside != outside
+    assert spark.conf.get(setting) == outside
