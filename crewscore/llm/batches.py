@@ -1,6 +1,8 @@
 """Keeping what a task holds, and what it sends through a shuffle, small."""
 
+import ctypes
 import pickle
+import sys
 from collections.abc import Iterable, Iterator
 from typing import Any
 
@@ -39,6 +41,13 @@ def lists(arrays: list[np.ndarray], dtype: type) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, np.concatenate(arrays).astype(dtype, copy=False))
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Arrow and glibc would keep it for as long as the process lives."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
 def pack(value: Any, level: int = 1) -> bytes:
     """Compress plain values that one task sends to another."""
     return zstandard.compress(pickle.dumps(value), level)

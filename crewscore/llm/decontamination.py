@@ -3,7 +3,7 @@
 For every length that an item has, a window of as many words slides over each document. Windows and items
 get a 64-bit SimHash of their words (Charikar, STOC 2002). Fingerprints are cut into four blocks, and two
 that differ in at most ``radius`` bits differ in at most ``radius // 4`` bits of some block (Norouzi et al.,
-CVPR 2012). Items are indexed under all such block values, so an equi-join finds every pair within the
+CVPR 2012). One side is listed under all such block values, so an equi-join finds every pair within the
 radius. A few similar pairs lie beyond any useful radius, and those meet on an item's rarest shingles. The
 weighted Jaccard similarity of their shingles then decides.
 
@@ -211,21 +211,36 @@ def _blocks(fingerprint: Column) -> list[Column]:
     return [F.shiftrightunsigned(fingerprint, number * _BLOCK_BITS).bitwiseAND(mask) for number in range(_BLOCKS)]
 
 
-def _within_radius(windows: DataFrame, items: DataFrame, radius: int) -> DataFrame:
-    """Each window with every ``item`` of its length whose fingerprint differs in at most ``radius`` bits."""
-    reach = radius // _BLOCKS
+def _by_block(passages: DataFrame) -> DataFrame:
+    """A row for each ``block`` of ``fingerprint``. Its ``slot`` holds ``length``, that number and the block's bits."""
+    spread = passages.select("*", F.posexplode(F.array(*_blocks(F.col("fingerprint")))).alias("block", "slot"))
+    table = F.col("length").cast("bigint") * _BLOCKS + F.col("block")
+    return spread.withColumn("slot", F.shiftleft(table, _BLOCK_BITS) + F.col("slot"))
+
+
+def _flipped(blocks: DataFrame, reach: int) -> DataFrame:
+    """Each row under every ``slot`` whose block differs from its own in at most ``reach`` bits."""
     flips = [mask for mask in range(1 << _BLOCK_BITS) if mask.bit_count() <= reach]
-    blocks = F.posexplode(F.array(*_blocks(F.col("fingerprint")))).alias("block", "value")
-    entries = items.select("item", F.size("words").alias("length"), F.col("fingerprint").alias("sought"), blocks)
-    flipped = entries.withColumn("flip", F.explode(F.expr(f"array({', '.join(map(str, flips))})")))
-    index = flipped.withColumn("value", F.expr("value ^ flip")).drop("flip")
-    index = F.broadcast(index) if items.count() * _BLOCKS * len(flips) <= MAX_BROADCAST_ROWS else unbroadcast(index)
+    spread = blocks.withColumn("flip", F.explode(F.expr(f"array({', '.join(map(str, flips))})")))
+    return spread.withColumn("slot", F.expr("slot ^ flip")).drop("flip")
+
+
+def _within_radius(windows: DataFrame, items: DataFrame, radius: int) -> DataFrame:
+    """Each window with every ``item`` of its length whose fingerprint differs in at most ``radius`` bits.
+
+    Flipping makes hundreds of rows of one, so it is never done to a table that the driver has to broadcast.
+    """
+    reach, probes = radius // _BLOCKS, _by_block(windows)
+    entries = _by_block(items.withColumn("length", F.size("words"))).selectExpr("item", "fingerprint AS sought", "slot")
+    if items.count() * _BLOCKS <= MAX_BROADCAST_ROWS:
+        pairs = _flipped(probes, reach).join(F.broadcast(entries), "slot")
+    else:
+        pairs = probes.join(unbroadcast(_flipped(entries, reach)), "slot")
 
     difference = F.expr("fingerprint ^ sought")
     close_blocks = F.array(*(F.bit_count(block) <= reach for block in _blocks(difference)))
     found_first = F.array_position(close_blocks, True) == F.col("block") + 1
-    probes = windows.select("*", blocks).join(index, ["length", "block", "value"])
-    return probes.where((F.bit_count(difference) <= radius) & found_first)
+    return pairs.where((F.bit_count(difference) <= radius) & found_first)
 
 
 def _beyond_radius(windows: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:

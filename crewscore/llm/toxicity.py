@@ -10,10 +10,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewscore.llm.batches import Batches, lists, slices
+from crewscore.llm.batches import Batches, lists, release_memory, slices
 from crewscore.llm.documents import text_of
 from crewscore.llm.hashing import WordHasher
 from crewscore.llm.training import SampleBound, descend, fetched, labelled_sample, prior_margin, sigmoid
@@ -98,8 +98,9 @@ def fit_toxicity(
     share of toxic rows, or a third if no row is labelled.
     """
     sample = labelled_sample(docs, labels, column, training.sample)
-    marks, rows = fetched(sample.mapInArrow(_with_terms, "key binary, label double, terms array<int>"))
-    return _fit([terms for (terms,) in rows], marks, training)
+    model = _fit(sample.mapInArrow(_with_terms, "key binary, label double, terms array<int>"), training)
+    release_memory()
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity") -> DataFrame:
@@ -107,23 +108,27 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity"
 
     Nothing is shuffled. A text that is null, empty or without known terms is scored by the bias alone.
     """
-    return docs.withColumn(name, _scorer(model)(text_of(docs)))
+    return docs.withColumn(name, _scores(docs, model))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that score below ``threshold``, unchanged."""
-    return docs.where(_scorer(model)(text_of(docs)) < threshold)
+    return docs.where(_scores(docs, model) < threshold)
 
 
-def _scorer(model: ToxicityModel):
+def _scores(docs: DataFrame, model: ToxicityModel) -> Column:
     @F.arrow_udf("double")
     def toxicity(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hasher = WordHasher()
         for batch in slices(pa.record_batch({"text": texts}) for texts in columns):
             texts = model.columns(_terms(hasher, text) for text in batch["text"].to_pylist())
             yield pa.array(sigmoid(model.margins(list(texts))[0]))
+        release_memory()
 
-    return toxicity
+    # Applying the function serializes the model, by way of several copies.
+    scores = toxicity(text_of(docs))
+    release_memory()
+    return scores
 
 
 def _terms(hasher: WordHasher, text: str) -> np.ndarray:
@@ -155,7 +160,10 @@ def _chosen_terms(texts: list[np.ndarray], labels: np.ndarray, training: Toxicit
     return seen, evidence >= training.min_evidence
 
 
-def _fit(texts: list[np.ndarray], labels: np.ndarray, training: ToxicityTraining) -> ToxicityModel:
+def _fit(sample: DataFrame, training: ToxicityTraining) -> ToxicityModel:
+    """Each form of the sample's ``texts`` replaces the one before, so that only one is held during the descent."""
+    labels, texts = fetched(sample)
+    texts = [terms for (terms,) in texts]
     terms, telling = _chosen_terms(texts, labels, training)
     random = np.random.default_rng(0)
     factors = random.normal(0, 0.05, (training.n_factors, len(terms)))

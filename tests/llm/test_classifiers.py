@@ -2,14 +2,16 @@
 
 import random
 import re
+import weakref
 from collections import Counter
 
 import numpy as np
 import pytest
 
+from crewscore.llm import toxicity as toxicity_module
 from crewscore.llm.quality import QualityRules, fit_quality, judge_quality
 from crewscore.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
-from crewscore.llm.training import SampleBound, labelled_sample
+from crewscore.llm.training import SampleBound, fetched, labelled_sample
 from tests.llm.corpus import ODD_ROWS, assert_columns_kept, documents, in_order, prose
 from tests.support import frame, tuples
 
@@ -65,6 +67,21 @@ def test_toxicity_learns_pairs_of_words_that_hundreds_of_others_outnumber(spark)
     assert np.mean([(score >= 0.5) == truth[doc_id] for doc_id, score in scores]) > 0.97
 
 
+def test_fitting_holds_the_sample_only_once_and_then_gives_its_memory_back(spark, monkeypatch):
+    arrays, events = [], []
+
+    def watched(features):
+        labels, rows = fetched(features)
+        arrays.extend(weakref.ref(terms) for (terms,) in rows)
+        return labels, rows
+
+    monkeypatch.setattr(toxicity_module, "fetched", watched)
+    monkeypatch.setattr(toxicity_module, "descend", lambda *_: events.append([array() is None for array in arrays]))
+    monkeypatch.setattr(toxicity_module, "release_memory", lambda: events.append("released"))
+    fit_toxicity(documents(spark, [(0, "a calm text"), (1, "a zorp text")]), labelled(spark, "toxic", [(0, 0), (1, 1)]))
+    assert events == [[True, True], "released"]
+
+
 def test_toxicity_reads_whole_texts_and_scores_odd_rows(spark):
     known = [(doc_id, prose(doc_id, 20 + doc_id % 90) + " Zorp!" * (doc_id % 7 == 0)) for doc_id in range(700)]
     model = fit_toxicity(documents(spark, known), labelled(spark, "toxic", [(n, int(n % 7 == 0)) for n in range(700)]))

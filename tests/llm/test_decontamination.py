@@ -62,6 +62,19 @@ def test_trimmed_passages_are_found_as_if_there_were_no_radius(spark):
     assert tuples(leaks, "doc_id", "item_id", "similarity", "first_word") == expected
 
 
+def test_what_is_broadcast_has_no_more_rows_than_the_benchmark_has_words(spark, monkeypatch):
+    broadcast, sizes = F.broadcast, []
+
+    def counted(table):
+        sizes.append(table.count())
+        return broadcast(table)
+
+    monkeypatch.setattr(F, "broadcast", counted)
+    leaks = find_leaks(documents(spark, ITEMS), benchmark(spark))
+    assert tuples(leaks, "doc_id", "item_id") == [(number, number) for number, _ in ITEMS]
+    assert max(sizes) <= sum(len(words_of(text)) for _, text in ITEMS)
+
+
 def test_odd_rows_and_items(spark):
     leaking = [(1, f"{prose(1, 60_000)} {ITEMS[1][1]} {ITEMS[0][1]}"), (None, ITEMS[2][1]), *[(3, ITEMS[3][1])] * 2]
     items = benchmark(spark, [*ITEMS, ITEMS[3], (8, ITEMS[3][1]), (5, None), (6, ""), (7, "a row")])
