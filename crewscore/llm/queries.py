@@ -25,6 +25,7 @@ from crewscore.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, score
 from crewscore.llm.training import is_held_out
 
 N_SHARDS = 64
+PASSAGE_WORDS = 51
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
@@ -67,13 +68,17 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of every document lies in repeated strings of 400 bytes, and a digest of the rest."""
-    return remove_repeats(read(spark, data_dir, "documents")).selectExpr(
+    """How much of every document lies in repeated strings of 400 bytes, and a digest of the rest.
+
+    ``n_repeated_words`` lie in repeated passages of over 50 words, which stay in the text if they have fewer bytes.
+    """
+    return remove_repeats(read(spark, data_dir, "documents"), passage_words=PASSAGE_WORDS).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "aggregate(passages, 0L, (total, passage) -> total + passage.end - passage.start) AS n_repeated_words",
     )
 
 

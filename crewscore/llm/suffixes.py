@@ -12,13 +12,15 @@ bytes back to the start of its first. The result is exactly that of sorting all
 
 A beginning that very many different suffixes share would overfill its bucket. Its windows therefore pick
 anchors closer to their start, which makes the beginning longer, until it tells them apart.
+
+Repeated passages of so many words, whatever their bytes, are found by the same sort on a code for each word.
 """
 
 import math
 from bisect import bisect
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -30,7 +32,7 @@ from xxhash import xxh3_64_intdigest
 
 from crewscore.llm.batches import Batches, slices, tuples
 from crewscore.llm.documents import keyed, staged, text_bytes, unbroadcast
-from crewscore.llm.hashing import BASE
+from crewscore.llm.hashing import BASE, WordHasher
 from crewscore.llm.string_sort import Run, common_prefix, front_code, merge_runs, read_run
 
 # Crowded beginnings are estimated from one document in this many, and at most this many of each length are
@@ -38,6 +40,9 @@ from crewscore.llm.string_sort import Run, common_prefix, front_code, merge_runs
 CROWD_SAMPLING = 64
 MAX_CROWDED = 50_000
 
+# A word's code holds six bits of its hash in each ASCII byte. Only the first is marked, so matches never shift.
+_CODE_BYTES, _CODE_MASK, _CODE_MARK = 6, 0x3F3F3F3F3F3F, 0x40
+
 _GRAM = 8
 _PIECE_BYTES = 1 << 18
 _EXCHANGED = "bucket bigint, cohort bigint, run binary, key binary, start bigint, end bigint"
@@ -80,37 +85,40 @@ def repeated_spans(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFram
     A byte is in a span if it lies in a string of ``min_bytes`` that also starts anywhere else, in the same
     text or another. Occurrences may overlap, none is spared, and a repeated row is another occurrence.
     """
-    texts = keyed(docs).select("key", "text")
-    suffix_bytes = text_bytes(texts) * (1 + 2 * rule.min_bytes / (rule.reaches[0] + 1))
-    n_runs = max(2, math.ceil(suffix_bytes / rule.run_bytes))
-    levels = math.ceil(math.log(n_runs, rule.fan_in))
-    ways = math.ceil(n_runs ** (1 / levels))
-    # Every level multiplies the buckets by as much as it divides the cohorts of runs that are still apart.
-    first, *later = ((ways**level, ways ** (levels - level)) for level in range(1, levels + 1))
+    return _sorted_spans(keyed(docs).select("key", "text"), rule)
 
-    # In a fixed order of rows, a task that is run again makes the same runs.
-    make_runs = partial(_sorted_runs, rule, _crowded_beginnings(texts, rule), *first)
-    rows = texts.sortWithinPartitions("key").mapInArrow(make_runs, _EXCHANGED)
-    for shape in later:
-        rows = rows.groupBy("bucket", "cohort").applyInArrow(_merge_and_deal(rule, *shape), _EXCHANGED)
-    spans = rows.groupBy("bucket").applyInArrow(_merge_and_match(rule), "key binary, start bigint, end bigint")
-    return _maximal(spans)
+
+def repeated_passages(docs: DataFrame, min_words: int, rule: RepeatRule = RepeatRule()) -> DataFrame:
+    """Like ``repeated_spans`` for runs of ``min_words`` words: ``passages`` count words, from 0 and up to ``end``.
+
+    Case, spacing and punctuation are ignored, and so is ``rule.min_bytes``. Words are compared by 36 bits of a hash.
+    """
+    if min_words < 2:
+        raise ValueError(f"a passage has at least two words: {min_words}")
+    coded = staged(keyed(docs).select("key", "text").mapInArrow(_word_codes, "key binary, text string"))
+    spans = _sorted_spans(coded, replace(rule, min_bytes=min_words * _CODE_BYTES))
+    start, end = f"(span.start + {_CODE_BYTES - 1}) DIV {_CODE_BYTES}", f"span.end DIV {_CODE_BYTES}"
+    return spans.selectExpr("key", f"transform(spans, span -> struct({start} AS start, {end} AS end)) AS passages")
 
 
-def remove_repeats(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFrame:
+def remove_repeats(docs: DataFrame, rule: RepeatRule = RepeatRule(), passage_words: int | None = None) -> DataFrame:
     """For each row ``doc_id``, ``n_bytes``, the ``spans`` of ``repeated_spans`` and the bytes ``kept`` around them.
 
     ``kept`` is binary, because a span may end inside a character. A null text has no bytes.
+    ``passage_words`` adds the ``passages`` of ``repeated_passages``. They are reported, and remove nothing.
     """
-    joined = keyed(docs).join(unbroadcast(staged(repeated_spans(docs, rule))), "key", "left")
-    cut = joined.selectExpr("doc_id", "binary(text) AS data", "coalesce(spans, array()) AS spans")
+    joined, reported = keyed(docs).join(unbroadcast(staged(repeated_spans(docs, rule))), "key", "left"), []
+    if passage_words is not None:
+        joined = joined.join(unbroadcast(staged(repeated_passages(docs, passage_words, rule))), "key", "left")
+        reported = [F.coalesce("passages", F.array()).alias("passages")]
+    cut = joined.withColumns({"data": F.col("text").cast("binary"), "spans": F.coalesce("spans", F.array())})
     gaps = F.zip_with(
         F.array_prepend("spans.end", 0),
         F.array_append("spans.start", F.length("data")),
         lambda start, end: F.substr("data", (start + 1).cast("int"), (end - start).cast("int")).cast("string"),
     )
     kept = F.array_join(gaps, "").cast("binary")
-    return cut.select("doc_id", F.length("data").cast("bigint").alias("n_bytes"), "spans", kept.alias("kept"))
+    return cut.select("doc_id", F.length("data").cast("bigint").alias("n_bytes"), "spans", kept.alias("kept"), *reported)
 
 
 def anchored_stretches(data: bytes, window: int, reach: int) -> Iterator[tuple[int, int, int]]:
@@ -127,6 +135,31 @@ def anchored_stretches(data: bytes, window: int, reach: int) -> Iterator[tuple[i
     return zip(starts, (ranked[starts] & 0xFFFFFF).tolist(), ends)
 
 
+def _sorted_spans(texts: DataFrame, rule: RepeatRule) -> DataFrame:
+    suffix_bytes = text_bytes(texts) * (1 + 2 * rule.min_bytes / (rule.reaches[0] + 1))
+    n_runs = max(2, math.ceil(suffix_bytes / rule.run_bytes))
+    levels = math.ceil(math.log(n_runs, rule.fan_in))
+    ways = math.ceil(n_runs ** (1 / levels))
+    # Every level multiplies the buckets by as much as it divides the cohorts of runs that are still apart.
+    first, *later = ((ways**level, ways ** (levels - level)) for level in range(1, levels + 1))
+
+    # In a fixed order of rows, a task that is run again makes the same runs.
+    make_runs = partial(_sorted_runs, rule, _crowded_beginnings(texts, rule), *first)
+    rows = texts.sortWithinPartitions("key").mapInArrow(make_runs, _EXCHANGED)
+    for shape in later:
+        rows = rows.groupBy("bucket", "cohort").applyInArrow(_merge_and_deal(rule, *shape), _EXCHANGED)
+    spans = rows.groupBy("bucket").applyInArrow(_merge_and_match(rule), "key binary, start bigint, end bigint")
+    return _maximal(spans)
+
+
+def _word_codes(batches: Batches) -> Batches:
+    hasher = WordHasher()
+    for batch in slices(batches):
+        codes = ((hasher(text) & _CODE_MASK | _CODE_MARK).astype("<u8") for text in batch["text"].to_pylist())
+        texts = [words.view(np.uint8).reshape(-1, 8)[:, :_CODE_BYTES].tobytes() for words in codes]
+        yield batch.select(["key"]).append_column("text", pa.array(texts, pa.string()))
+
+
 class _Spans:
     """Repeated byte ranges. One that overlaps the last of its document extends it."""
 

@@ -51,6 +51,7 @@ def test_sharded_documents(spark, small_dir, rows):
 def test_repeated_substrings(spark, small_dir, rows):
     counted = test_suffixes.every_window(rows, 400)
     expected = [(doc_id, size, size - len(kept), n_spans, sha256(kept)) for doc_id, size, n_spans, kept in counted]
+    expected = [(*row, len(places)) for row, places in zip(expected, test_suffixes.repeated_words(rows, 51))]
     assert tuples(queries.repeated_substrings(spark, small_dir)) == expected
 
 

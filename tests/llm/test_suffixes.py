@@ -10,7 +10,7 @@ from crewscore.llm import string_sort, suffixes
 from crewscore.llm.documents import keyed
 from crewscore.llm.string_sort import front_code, merge_runs, read_run
 from crewscore.llm.suffixes import RepeatRule, remove_repeats
-from tests.llm.corpus import ODD_ROWS, documents, in_order, prose
+from tests.llm.corpus import ODD_ROWS, documents, edited, in_order, prose, words_of
 from tests.support import tuples
 
 
@@ -27,6 +27,15 @@ def every_window(rows, size):
         yield doc_id, len(data), (b"\0" + removed).count(b"\0\1"), kept
 
 
+def repeated_words(rows, size):
+    """Count all windows of words, and give the places of each row that lie in a repeated one."""
+    texts = [tuple(words_of(text)) for _, text in rows]
+    counts = Counter(words[at : at + size] for words in texts for at in range(len(words) - size + 1))
+    for words in texts:
+        starts = [at for at in range(len(words) - size + 1) if counts[words[at : at + size]] > 1]
+        yield sorted({place for at in starts for place in range(at, at + size)})
+
+
 def outcome(docs, rule):
     return tuples(remove_repeats(docs, rule).selectExpr("doc_id", "n_bytes", "size(spans)", "kept"))
 
@@ -99,5 +108,24 @@ def test_a_crowded_passage_is_spread_without_changing_the_result(spark, monkeypa
     assert outcome(docs, rule) == in_order(every_window(rows, 100))
 
 
+def test_a_passage_too_short_to_be_removed_is_still_reported(spark):
+    passages = [prose("enough", 51), prose("enough", 51), prose("too few", 50), prose("too few", 50)]
+    rows = [(doc_id, f"a{doc_id} {passage} z{doc_id}") for doc_id, passage in enumerate(passages)]
+    found = tuples(remove_repeats(documents(spark, rows), passage_words=51), "doc_id", "kept", "passages")
+    assert [(doc_id, kept.decode()) for doc_id, kept, _ in found] == rows
+    assert [places for *_, places in found] == [[{"start": 1, "end": 52}]] * 2 + [[]] * 2
+    assert tuples(remove_repeats(documents(spark, []), passage_words=51)) == []
+
+
+@pytest.mark.parametrize("size, rule", [(51, RepeatRule()), (3, RepeatRule(run_bytes=100_000, fan_in=2))])
+def test_passages_are_those_of_counting_every_window_of_words(spark, size, rule):
+    text = prose("quoted", 200)
+    quotes = [(100, text), (101, edited(text, 50, 102, 180).upper().replace(" ", ",\n")), (102, "la " * 52)]
+    rows = patchwork(400) + quotes + ODD_ROWS
+    found = remove_repeats(documents(spark, rows), rule, passage_words=size).collect()
+    places = [(row.doc_id, [at for start, end in row.passages for at in range(start, end)]) for row in found]
+    assert in_order(places) == in_order(zip((doc_id for doc_id, _ in rows), repeated_words(rows, size)))
+
+
 def test_an_empty_table(spark):
     assert outcome(documents(spark, []), RepeatRule()) == []
