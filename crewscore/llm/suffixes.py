@@ -19,7 +19,7 @@ Repeated passages of so many words, whatever their bytes, are found by the same
 import math
 from bisect import bisect
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -52,6 +52,9 @@ _ROWS = pa.schema([("bucket", pa.int64()), ("cohort", pa.int64()), ("run", pa.bi
 # A byte for the depth and the bytes from the anchor on, those before it backwards, the document and the anchor.
 Suffix = tuple[bytes, bytes, bytes, int]
 
+# Rewrites texts inside the task that sorts them, so that no rewritten copy of the corpus is stored.
+Coding = Callable[[Batches], Batches]
+
 
 @dataclass(frozen=True)
 class RepeatRule:
@@ -85,7 +88,8 @@ def repeated_spans(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFram
     A byte is in a span if it lies in a string of ``min_bytes`` that also starts anywhere else, in the same
     text or another. Occurrences may overlap, none is spared, and a repeated row is another occurrence.
     """
-    return _sorted_spans(keyed(docs).select("key", "text"), rule)
+    texts = keyed(docs).select("key", "text")
+    return _sorted_spans(texts, text_bytes(texts), rule)
 
 
 def repeated_passages(docs: DataFrame, min_words: int, rule: RepeatRule = RepeatRule()) -> DataFrame:
@@ -95,8 +99,9 @@ def repeated_passages(docs: DataFrame, min_words: int, rule: RepeatRule = Repeat
     """
     if min_words < 2:
         raise ValueError(f"a passage has at least two words: {min_words}")
-    coded = staged(keyed(docs).select("key", "text").mapInArrow(_word_codes, "key binary, text string"))
-    spans = _sorted_spans(coded, replace(rule, min_bytes=min_words * _CODE_BYTES))
+    texts = keyed(docs).select("key", "text")
+    n_bytes = text_bytes(texts.mapInArrow(_word_codes, "key binary, text string"))
+    spans = _sorted_spans(texts, n_bytes, replace(rule, min_bytes=min_words * _CODE_BYTES), _word_codes)
     start, end = f"(span.start + {_CODE_BYTES - 1}) DIV {_CODE_BYTES}", f"span.end DIV {_CODE_BYTES}"
     return spans.selectExpr("key", f"transform(spans, span -> struct({start} AS start, {end} AS end)) AS passages")
 
@@ -118,7 +123,8 @@ def remove_repeats(docs: DataFrame, rule: RepeatRule = RepeatRule(), passage_wor
         lambda start, end: F.substr("data", (start + 1).cast("int"), (end - start).cast("int")).cast("string"),
     )
     kept = F.array_join(gaps, "").cast("binary")
-    return cut.select("doc_id", F.length("data").cast("bigint").alias("n_bytes"), "spans", kept.alias("kept"), *reported)
+    n_bytes = F.length("data").cast("bigint")
+    return cut.select("doc_id", n_bytes.alias("n_bytes"), "spans", kept.alias("kept"), *reported)
 
 
 def anchored_stretches(data: bytes, window: int, reach: int) -> Iterator[tuple[int, int, int]]:
@@ -135,8 +141,8 @@ def anchored_stretches(data: bytes, window: int, reach: int) -> Iterator[tuple[i
     return zip(starts, (ranked[starts] & 0xFFFFFF).tolist(), ends)
 
 
-def _sorted_spans(texts: DataFrame, rule: RepeatRule) -> DataFrame:
-    suffix_bytes = text_bytes(texts) * (1 + 2 * rule.min_bytes / (rule.reaches[0] + 1))
+def _sorted_spans(texts: DataFrame, n_bytes: int, rule: RepeatRule, coding: Coding = iter) -> DataFrame:
+    suffix_bytes = n_bytes * (1 + 2 * rule.min_bytes / (rule.reaches[0] + 1))
     n_runs = max(2, math.ceil(suffix_bytes / rule.run_bytes))
     levels = math.ceil(math.log(n_runs, rule.fan_in))
     ways = math.ceil(n_runs ** (1 / levels))
@@ -144,8 +150,8 @@ def _sorted_spans(texts: DataFrame, rule: RepeatRule) -> DataFrame:
     first, *later = ((ways**level, ways ** (levels - level)) for level in range(1, levels + 1))
 
     # In a fixed order of rows, a task that is run again makes the same runs.
-    make_runs = partial(_sorted_runs, rule, _crowded_beginnings(texts, rule), *first)
-    rows = texts.sortWithinPartitions("key").mapInArrow(make_runs, _EXCHANGED)
+    make_runs = partial(_sorted_runs, rule, _crowded_beginnings(texts, rule, coding), *first)
+    rows = texts.sortWithinPartitions("key").mapInArrow(lambda batches: make_runs(coding(batches)), _EXCHANGED)
     for shape in later:
         rows = rows.groupBy("bucket", "cohort").applyInArrow(_merge_and_deal(rule, *shape), _EXCHANGED)
     spans = rows.groupBy("bucket").applyInArrow(_merge_and_match(rule), "key binary, start bigint, end bigint")
@@ -222,13 +228,13 @@ def _built_runs(rule: RepeatRule, crowded: frozenset[int], batches: Batches) ->
     yield run
 
 
-def _crowded_beginnings(texts: DataFrame, rule: RepeatRule) -> frozenset[int]:
+def _crowded_beginnings(texts: DataFrame, rule: RepeatRule, coding: Coding = iter) -> frozenset[int]:
     """The hashes of the beginnings whose different suffixes would fill about a run on their own."""
     sample, crowded = staged(texts.where(F.pmod(F.xxhash64("key"), CROWD_SAMPLING) == 0)), frozenset()
     beginnings, limit = rule.beginnings, max(1, rule.run_bytes // rule.min_bytes // CROWD_SAMPLING)
 
     def hashed(depth: int, known: frozenset[int], batches: Batches) -> Batches:
-        for run in _built_runs(rule, known, batches):
+        for run in _built_runs(rule, known, coding(batches)):
             found = [(string, before) for string, before, *_ in run.suffixes if string[0] == depth]
             heads = pa.array([_hash(string[: beginnings[depth]]) for string, _ in found], pa.int64())
             wholes = pa.array([_hash(string + before) for string, before in found], pa.int64())

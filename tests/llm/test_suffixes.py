@@ -127,5 +127,18 @@ def test_passages_are_those_of_counting_every_window_of_words(spark, size, rule)
     assert in_order(places) == in_order(zip((doc_id for doc_id, _ in rows), repeated_words(rows, size)))
 
 
+def test_passages_are_found_without_storing_a_copy_of_the_corpus(spark, monkeypatch):
+    staged, sizes = suffixes.staged, []
+
+    def counted(table):
+        sizes.append(table.count())
+        return staged(table)
+
+    monkeypatch.setattr(suffixes, "staged", counted)
+    rows = [(doc_id, prose(doc_id % 199, 60)) for doc_id in range(200)]
+    assert suffixes.repeated_passages(documents(spark, rows), 51).count() == 2
+    assert sum(sizes) < len(rows) / 10
+
+
 def test_an_empty_table(spark):
     assert outcome(documents(spark, []), RepeatRule()) == []
