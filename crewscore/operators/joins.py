@@ -1,10 +1,12 @@
 """Joins that stay balanced when one key is hot, and that single out the few rows a change concerns."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from crewscore.folders import checkpoint
 from crewscore.functions.text import quoted
 
 # Settings tables up to this size are inlined into the plan. Larger ones are joined.
@@ -17,6 +19,7 @@ MAX_HOT_KEYS = 1024
 # A sieve has a 64-bit word for every few keys, up to 16 MiB. Beyond that it only lets more rows through.
 KEYS_PER_WORD = 6
 MAX_SIEVE_WORDS = 1 << 21
+CANDIDATE = "_candidate"
 
 
 def inline_rows(settings: DataFrame, limit: int = MAX_INLINE_ROWS) -> list[Row] | None:
@@ -71,23 +74,53 @@ def split_by_keys(stored: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFr
     return matching(stored, keys), stored.join(keys.distinct(), keys.columns, "left_anti")
 
 
-def sieve(stored: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+@dataclass(frozen=True)
+class KeyFilter:
+    """``keys`` that may be too many to broadcast, and a small table of ``words`` in which each has set four bits."""
+
+    keys: DataFrame
+    words: DataFrame
+    n_words: int
+
+    @classmethod
+    def of(cls, keys: "DataFrame | KeyFilter") -> "KeyFilter":
+        if isinstance(keys, KeyFilter):
+            return keys
+        return cls._sized(keys, min(keys.count() // KEYS_PER_WORD + 1, MAX_SIEVE_WORDS))
+
+    def computed(self) -> "KeyFilter":
+        """The same filter with its words worked out once, for several jobs to use."""
+        return replace(self, words=checkpoint(self.words))
+
+    def mark(self, stored: DataFrame) -> DataFrame:
+        """Add ``CANDIDATE``, which says whether a row may match one of the keys."""
+        # Keys of different types hash alike only in the type in which a join would compare them.
+        comparable = stored.select(self.keys.columns).limit(0).union(self.keys)
+        words = self.words if comparable.dtypes == self.keys.dtypes else self._sized(comparable, self.n_words).words
+        word, bits = _word_and_bits(comparable, self.n_words)
+        probed = stored.join(F.broadcast(words), word == F.col("_word"), "left")
+        return probed.withColumn(CANDIDATE, F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)).drop(*words.columns)
+
+    @classmethod
+    def _sized(cls, keys: DataFrame, n_words: int) -> "KeyFilter":
+        word, bits = _word_and_bits(keys, n_words)
+        return cls(keys, keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")), n_words)
+
+
+def _word_and_bits(keys: DataFrame, n_words: int) -> tuple[Column, Column]:
+    digest = f"xxhash64({', '.join(f'CAST({quoted(name)} AS {kind})' for name, kind in keys.dtypes)})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (0, 6, 12, 18))
+    return F.expr(f"pmod(shiftright({digest}, 24), {n_words})"), F.expr(bits)
+
+
+def sieve(stored: DataFrame, keys: DataFrame | KeyFilter) -> tuple[DataFrame, DataFrame]:
     """The stored rows that may match a row of ``keys``, and those that cannot, without shuffling either.
 
-    Keys may be too many to broadcast, so each sets four bits in a small table of words that is broadcast instead.
     Every match is in the first part, null keys too, with about one in fifty of the other rows. An exact join
-    of that part must follow.
+    of that part must follow. A caller that sifts by the same keys more than once passes their ``KeyFilter``.
     """
-    common_types = stored.select(keys.columns).union(keys).dtypes
-    digest = f"xxhash64({', '.join(f'CAST({quoted(name)} AS {kind})' for name, kind in common_types)})"
-    n_words = min(keys.count() // KEYS_PER_WORD + 1, MAX_SIEVE_WORDS)
-    word = F.expr(f"pmod(shiftright({digest}, 24), {n_words})")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (0, 6, 12, 18)))
-
-    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    probed = stored.join(F.broadcast(words), word == F.col("_word"), "left")
-    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
-    return probed.where(passes).drop(*words.columns), probed.where(~passes).drop(*words.columns)
+    marked, passes = KeyFilter.of(keys).mark(stored), F.col(CANDIDATE)
+    return marked.where(passes).drop(CANDIDATE), marked.where(~passes).drop(CANDIDATE)
 
 
 def lookup_flag(

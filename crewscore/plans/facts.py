@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
 from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from crewscore.operators.enrichment import (
     fact_problems,
 )
 from crewscore.operators.exports import LINEAGE, kept_rows, run_times
+from crewscore.operators.joins import KeyFilter
 from crewscore.operators.patches import DATINGS, DELIVERED, patches_of, to_patches
 from crewscore.operators.timelines import upsert_in_turn
 from crewscore.operators.upserts import adopt_extras, ensure_columns, upsert
@@ -34,6 +36,8 @@ from crewscore.sources.archives import parse_records, read_blocks, unreadable_ar
 from crewscore.sources.tables import Tables, stack
 from crewscore.sources.warehouse import AGES_AS_OF, Draft, Refresh, Warehouse
 
+T = TypeVar("T")
+
 UNREADABLE_TABLE = "unreadable_archives"
 LOADED_THROUGH = "loaded_through"
 
@@ -61,12 +65,13 @@ def load_activities(draft: Draft, listing: DataFrame, as_of: datetime, strict: b
     if strict:
         refuse_any(unreadable, "unreadable archives")
     with _patches_by_dataset(rows) as patches:
+        keys = _key_filters(draft, patches)
 
         def stage(dataset: Dataset) -> None:
-            _stage(draft, dataset, patches[dataset])
+            _stage(draft, dataset, patches[dataset], keys=keys[dataset])
 
         def promote(dataset: Dataset) -> None:
-            _promote(draft, dataset, patches[dataset], upsert, _enrichment(draft, dataset))
+            _promote(draft, dataset, patches[dataset], upsert, _enrichment(draft, dataset), keys[dataset])
 
         list_unreadable = partial(draft.write, UNREADABLE_TABLE, unreadable)
         in_parallel(draft.spark, [*_per_dataset(promote), *_per_dataset(stage), list_unreadable])
@@ -83,12 +88,13 @@ def load_archives_in_turn(draft: Draft, listing: DataFrame, as_of: datetime) ->
     rows, unreadable = _unpack(listing, as_of)
     batch_id = F.concat("batch_id", F.lit(f"_{draft.version:010d}"))
     with _patches_by_dataset(rows, load="archive_name") as patches:
+        keys = _key_filters(draft, patches)
 
         def stage(dataset: Dataset) -> None:
-            _stage(draft, dataset, patches[dataset].drop(DATINGS).withColumn("batch_id", batch_id))
+            _stage(draft, dataset, patches[dataset].drop(DATINGS).withColumn("batch_id", batch_id), keys=keys[dataset])
 
         def promote(dataset: Dataset) -> None:
-            _promote(draft, dataset, patches[dataset], upsert_in_turn, _enrichment(draft, dataset))
+            _promote(draft, dataset, patches[dataset], upsert_in_turn, _enrichment(draft, dataset), keys[dataset])
 
         list_unreadable = partial(draft.append, UNREADABLE_TABLE, unreadable)
         in_parallel(draft.spark, [*_per_dataset(promote), *_per_dataset(stage), list_unreadable])
@@ -159,6 +165,12 @@ def _patches_by_dataset(rows: DataFrame, load: str | None = None) -> Iterator[di
         yield {dataset: patches_of(patches, dataset) for dataset in DATASETS}
 
 
+def _key_filters(draft: Draft, patches: dict[Dataset, DataFrame]) -> dict[Dataset, KeyFilter]:
+    """One filter of each dataset's delivered keys, which serves both its staging table and its facts."""
+    jobs = _per_dataset(lambda dataset: KeyFilter.of(patches[dataset].select(KEY)).computed())
+    return dict(zip(DATASETS, in_parallel(draft.spark, jobs)))
+
+
 def _load_runs(draft: Draft, export_rows: DataFrame, first_run: datetime) -> None:
     with _patches_by_dataset(kept_rows(export_rows), load="run_at") as patches:
 
@@ -168,21 +180,28 @@ def _load_runs(draft: Draft, export_rows: DataFrame, first_run: datetime) -> Non
         in_parallel(draft.spark, _per_dataset(promote))
 
 
-def _stage(draft: Draft, dataset: Dataset, patches: DataFrame, initial: DataFrame | None = None) -> None:
+def _stage(
+    draft: Draft, dataset: Dataset, patches: DataFrame, initial: DataFrame | None = None, keys: KeyFilter | None = None
+) -> None:
     def change(staged: DataFrame) -> DataFrame:
         return upsert(staged, _fitted(patches, staged), [KEY])
 
     initial = draft.empty(patches.schema) if initial is None else initial
-    draft.merge(staging_table(dataset), patches.select(KEY), change, "loaded_at", initial)
+    draft.merge(staging_table(dataset), keys or patches.select(KEY), change, "loaded_at", initial)
 
 
 def _promote(
-    draft: Draft, dataset: Dataset, staged: DataFrame, apply: Callable[..., DataFrame], refresh: Refresh | None = None
+    draft: Draft,
+    dataset: Dataset,
+    staged: DataFrame,
+    apply: Callable[..., DataFrame],
+    refresh: Refresh | None = None,
+    keys: KeyFilter | None = None,
 ) -> None:
     def change(facts: DataFrame) -> DataFrame:
         return apply(ensure_columns(facts, WEEK_COLUMN), _fitted(staged.drop(*LINEAGE), facts), [KEY])
 
-    draft.merge(dataset.table, staged.select(KEY), change, "week_key", refresh=refresh)
+    draft.merge(dataset.table, keys or staged.select(KEY), change, "week_key", refresh=refresh)
 
 
 def _fitted(patches: DataFrame, stored: DataFrame) -> DataFrame:
@@ -196,7 +215,7 @@ def _enrichment(tables: Tables, dataset: Dataset) -> Refresh:
     return Refresh({**WEEK_COLUMN, **TBC_COLUMN}, partial(classify_findings, tbc_list=tables.read("tbc_subcategories")))
 
 
-def _per_dataset(job: Callable[[Dataset], None]) -> list[Callable[[], None]]:
+def _per_dataset(job: Callable[[Dataset], T]) -> list[Callable[[], T]]:
     return [partial(job, dataset) for dataset in DATASETS]
 
 

@@ -22,7 +22,7 @@ from crewscore.folders import Folder
 from crewscore.functions.text import quoted
 from crewscore.model.datasets import FINDING
 from crewscore.operators.enrichment import with_ages
-from crewscore.operators.joins import matching, shard_of, sieve
+from crewscore.operators.joins import KeyFilter, matching, shard_of, sieve
 from crewscore.operators.upserts import ensure_columns
 from crewscore.session import configured
 from crewscore.sources.tables import Tables
@@ -122,7 +122,7 @@ class Draft(Snapshot):
     def merge(
         self,
         name: str,
-        keys: DataFrame,
+        keys: DataFrame | KeyFilter,
         change: Transform,
         by: str | None = None,
         initial: DataFrame | None = None,
@@ -134,13 +134,14 @@ class Draft(Snapshot):
         are. The remaining rows of a period with a matching or outdated row are copied without a shuffle, and
         all other periods keep their files. The first merge starts from ``initial``, by default the seed's table.
         """
+        key_filter = KeyFilter.of(keys)
 
         def affected(stored: DataFrame) -> DataFrame:
-            matches = matching(sieve(stored, keys)[0], keys).select(by)
+            matches = matching(sieve(stored, key_filter)[0], key_filter.keys).select(by)
             return matches.union(refresh.outdated(stored).select(by)) if refresh else matches
 
         stored, kept = self._open(name, by, affected, initial)
-        candidates, others = sieve(stored, keys)
+        candidates, others = sieve(stored, key_filter)
         merged = change(candidates).unionByName(others, allowMissingColumns=True)
         self._store(name, refresh.derive(merged) if refresh else merged, by, kept)
 

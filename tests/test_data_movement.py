@@ -1,10 +1,13 @@
 """A small change to a large table moves few rows between tasks. All archives here are made up for the tests."""
 
+from unittest.mock import Mock
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from crewscore.model.datasets import DATASETS
 from crewscore.operators import joins, timelines, upserts
 from crewscore.plans import facts
 from crewscore.queries.index import QUERIES
@@ -63,6 +66,25 @@ def test_no_row_passes_a_sieve_without_keys(spark):
     assert [tuples(part) for part in joins.sieve(stored, stored.limit(0))] == [[], tuples(stored)]
 
 
+@pytest.mark.parametrize(("kind", "held"), [("string", ["007", "8", "8"]), ("bigint", [7, 8, 8])])
+def test_one_filter_finds_null_repeated_and_differently_typed_keys(spark, kind, held):
+    keys = joins.KeyFilter.of(frame(spark, "key string", [(None,), ("007",), ("8",), ("8",)])).computed()
+    stored = frame(spark, f"key {kind}", [(key,) for key in (None, *held)])
+    assert [tuples(part) for part in joins.sieve(stored, keys)] == [tuples(stored), []]
+
+
+def test_a_load_counts_and_hashes_the_keys_of_each_dataset_once(spark, new_warehouse, tmp_path, monkeypatch):
+    warehouse, frames = new_warehouse(coachings=COACHINGS), type(spark.range(0))
+    (tmp_path / "coaching.zip").write_bytes(zipped({"c.csv": "No ID,NPK Coach\n7,a\n"}))
+    counted, hashed = Mock(wraps=frames.count), Mock(wraps=joins.F.bit_or)
+    monkeypatch.setattr(frames, "count", lambda rows: counted(rows))
+    monkeypatch.setattr(joins.F, "bit_or", hashed)
+    for n_loads in (1, 2):
+        with warehouse.update() as draft:
+            facts.load_activities(draft, archive_scan(spark, tmp_path), AS_OF)
+        assert len(counted.call_args_list) == len(hashed.call_args_list) == n_loads * len(DATASETS)
+
+
 def test_a_load_and_its_repetition_join_few_of_the_stored_facts(spark, new_warehouse, tmp_path, rows_joined):
     warehouse = new_warehouse(coachings=COACHINGS)
     (tmp_path / "coaching.zip").write_bytes(zipped({"c.csv": "No ID,NPK Coach\n7,a\nnew,b\n"}))
