stream_drop_folder: read the stored facts once when a load rewrites them

Symptom: Every batch read all columns of the weeks it rewrites twice, once for the rows that may be delivered and once for the rows to copy.
Evidence: With tables ten times sf0.1, the writes of oak_records in stream_drop_folder read 13.6 million stored rows over three batches, from a table of 2.3 million.
Fix: One scan now copies the rows that cannot match and sets the few others aside, and only those are read back and merged. Loads of archives merge their facts this way; other merges keep two scans.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3071 -> 3038 s, shuffle 2.78 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 4.33 -> 2.90 GB, longest task 48 -> 56 s, peak JVM execution memory of a task 214 -> 214 MB; at 6 GB of input CPU 10922 -> 10017 s, shuffle 16.80 -> 16.36 GB, spill 0.84 -> 1.38 GB, read 25.24 -> 16.82 GB, longest task 69 -> 65 s, peak JVM execution memory of a task 528 -> 528 MB; with hot keys, at 1 GB of input CPU 3159 -> 2678 s, shuffle 2.78 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 4.27 -> 2.86 GB, longest task 58 -> 49 s, peak JVM execution memory of a task 214 -> 214 MB.

@@ -120,3 +120,14 @@ def work_folder(spark: SparkSession) -> Iterator[Folder]:
         yield folder
     finally:
         folder._file_system().delete(folder._hadoop_path(), True)
+
+
+@contextmanager
+def temporary_folder(folder: Folder) -> Iterator[Folder]:
+    """Make a folder for the length of a ``with`` block. One that exists is refused, so it is never removed."""
+    if folder.exists():
+        raise FileExistsError(f"{folder.path} exists already")
+    try:
+        yield folder.create()
+    finally:
+        folder._file_system().delete(folder._hadoop_path(), True)

@@ -71,7 +71,8 @@ def load_activities(draft: Draft, listing: DataFrame, as_of: datetime, strict: b
             _stage(draft, dataset, patches[dataset], keys=keys[dataset])
 
         def promote(dataset: Dataset) -> None:
-            _promote(draft, dataset, patches[dataset], upsert, _enrichment(draft, dataset), keys[dataset])
+            enrichment = _enrichment(draft, dataset)
+            _promote(draft, dataset, patches[dataset], upsert, enrichment, keys[dataset], sparse=True)
 
         list_unreadable = partial(draft.write, UNREADABLE_TABLE, unreadable)
         in_parallel(draft.spark, [*_per_dataset(promote), *_per_dataset(stage), list_unreadable])
@@ -94,7 +95,8 @@ def load_archives_in_turn(draft: Draft, listing: DataFrame, as_of: datetime) ->
             _stage(draft, dataset, patches[dataset].drop(DATINGS).withColumn("batch_id", batch_id), keys=keys[dataset])
 
         def promote(dataset: Dataset) -> None:
-            _promote(draft, dataset, patches[dataset], upsert_in_turn, _enrichment(draft, dataset), keys[dataset])
+            enrichment = _enrichment(draft, dataset)
+            _promote(draft, dataset, patches[dataset], upsert_in_turn, enrichment, keys[dataset], sparse=True)
 
         list_unreadable = partial(draft.append, UNREADABLE_TABLE, unreadable)
         in_parallel(draft.spark, [*_per_dataset(promote), *_per_dataset(stage), list_unreadable])
@@ -197,11 +199,12 @@ def _promote(
     apply: Callable[..., DataFrame],
     refresh: Refresh | None = None,
     keys: KeyFilter | None = None,
+    sparse: bool = False,
 ) -> None:
     def change(facts: DataFrame) -> DataFrame:
         return apply(ensure_columns(facts, WEEK_COLUMN), _fitted(staged.drop(*LINEAGE), facts), [KEY])
 
-    draft.merge(dataset.table, keys or staged.select(KEY), change, "week_key", refresh=refresh)
+    draft.merge(dataset.table, keys or staged.select(KEY), change, "week_key", refresh=refresh, sparse=sparse)
 
 
 def _fitted(patches: DataFrame, stored: DataFrame) -> DataFrame:

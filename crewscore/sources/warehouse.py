@@ -18,11 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from crewscore.folders import Folder
+from crewscore.folders import Folder, temporary_folder
 from crewscore.functions.text import quoted
 from crewscore.model.datasets import FINDING
 from crewscore.operators.enrichment import with_ages
-from crewscore.operators.joins import KeyFilter, matching, shard_of, sieve
+from crewscore.operators.joins import CANDIDATE, KeyFilter, matching, shard_of, sieve
 from crewscore.operators.upserts import ensure_columns
 from crewscore.session import configured
 from crewscore.sources.tables import Tables
@@ -38,6 +38,9 @@ _UNDATED = 0
 _PERIOD = "stored_period"
 _COMMITS = "commits"
 
+# Rows that a merge has yet to change wait under this number, which is no period's.
+_SET_ASIDE = 2**31 - 1
+
 # With a file open for each period, a task that copies rows need not hold them all and sort them by period.
 _WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 _COMPRESSION = "zstd"
@@ -52,11 +55,18 @@ class Refresh:
 
     def outdated(self, stored: DataFrame) -> DataFrame:
         """The stored rows in which a derived column would change."""
-        values = F.struct(*self.columns)
-        derived = self.derive(ensure_columns(stored, self.columns).withColumn("_before", values))
-        differing = derived.where(~values.eqNullSafe(F.col("_before")))
+        differing = self._with_before(stored).where(~F.struct(*self.columns).eqNullSafe(F.col("_before")))
         return differing.withColumns({name: F.col("_before")[name] for name in self.columns})
 
+    def derive_except(self, stored: DataFrame, spared: Column) -> DataFrame:
+        """Derive the columns, but let the ``spared`` rows keep their stored values."""
+        before = {name: F.col("_before")[name].try_cast(kind) for name, kind in self.columns.items()}
+        values = {name: F.when(spared, value).otherwise(F.col(name)) for name, value in before.items()}
+        return self._with_before(stored).withColumns(values).drop("_before")
+
+    def _with_before(self, stored: DataFrame) -> DataFrame:
+        return self.derive(ensure_columns(stored, self.columns).withColumn("_before", F.struct(*self.columns)))
+
 
 class Snapshot(Tables):
     """The tables as one commit left them. Those that no job has written yet come from the seed."""
@@ -127,12 +137,16 @@ class Draft(Snapshot):
         by: str | None = None,
         initial: DataFrame | None = None,
         refresh: Refresh | None = None,
+        sparse: bool = False,
     ) -> None:
         """Pass the rows that have any of ``keys`` through ``change``, and ``refresh`` all rows if asked to.
 
         ``change`` may add rows and columns. It also gets a few rows with other keys, and must keep them as they
         are. The remaining rows of a period with a matching or outdated row are copied without a shuffle, and
         all other periods keep their files. The first merge starts from ``initial``, by default the seed's table.
+
+        Those periods are read twice, for the rows to change and for the rows to copy. A ``sparse`` merge reads
+        them once and writes the rows to change twice instead, which is cheaper where these are few.
         """
         key_filter = KeyFilter.of(keys)
 
@@ -141,6 +155,9 @@ class Draft(Snapshot):
             return matches.union(refresh.outdated(stored).select(by)) if refresh else matches
 
         stored, kept = self._open(name, by, affected, initial)
+        if sparse and by:
+            self._merge_in_one_scan(name, stored, key_filter, change, by, refresh, kept)
+            return
         candidates, others = sieve(stored, key_filter)
         merged = change(candidates).unionByName(others, allowMissingColumns=True)
         self._store(name, refresh.derive(merged) if refresh else merged, by, kept)
@@ -170,17 +187,50 @@ class Draft(Snapshot):
         stored = self._tables[name]["folders"] if self.holds(name) else []
         return [(period, folder) for period, folder in stored if period not in periods]
 
+    def _merge_in_one_scan(
+        self,
+        name: str,
+        stored: DataFrame,
+        key_filter: KeyFilter,
+        change: Transform,
+        by: str,
+        refresh: Refresh | None,
+        kept: list,
+    ) -> None:
+        """Copy the rows that cannot match to their periods and set the others aside. Then change and add those."""
+        # The copies need the columns and types that the changed rows will have.
+        no_changes = change(self.empty(stored.schema)).limit(0)
+        marked = key_filter.mark(no_changes.unionByName(stored, allowMissingColumns=True))
+        # A row that may be redated must not get its week yet.
+        rows = refresh.derive_except(marked, F.col(CANDIDATE)) if refresh else marked
+        period = F.when(F.col(CANDIDATE), _SET_ASIDE).otherwise(_period_of(rows, by))
+
+        folder = self._new_folder(name)
+        with temporary_folder(folder / f"{_PERIOD}={_SET_ASIDE}") as aside:
+            _add_to_periods(rows.withColumn(_PERIOD, period).drop(CANDIDATE), folder)
+            changed = change(self.spark.read.schema(rows.drop(CANDIDATE).schema).parquet(aside.path))
+            merged = refresh.derive(changed) if refresh else changed
+            _add_to_periods(merged.withColumn(_PERIOD, _period_of(merged, by)), folder)
+        self._record(name, folder, merged.schema, by, kept)
+
     def _store(self, name: str, frame: DataFrame, by: str | None, kept: list) -> None:
-        folder = (self.root / "tables" / name).fresh(f"v{self.version}")
-        relative = folder.path.removeprefix(f"{self.root.path}/")
+        folder = self._new_folder(name)
         if by is None:
             frame.write.parquet(folder.path, compression=_COMPRESSION)
+        else:
+            _add_to_periods(frame.withColumn(_PERIOD, _period_of(frame, by)), folder)
+        self._record(name, folder, frame.schema, by, kept)
+
+    def _new_folder(self, name: str) -> Folder:
+        return (self.root / "tables" / name).fresh(f"v{self.version}")
+
+    def _record(self, name: str, folder: Folder, schema: StructType, by: str | None, kept: list) -> None:
+        relative = folder.path.removeprefix(f"{self.root.path}/")
+        if by is None:
             written = [(_UNDATED, relative)]
         else:
-            placed = frame.withColumn(_PERIOD, _period_of(frame, by))
-            placed.write.partitionBy(_PERIOD).parquet(folder.path, compression=_COMPRESSION)
             written = [(int(child.partition("=")[2]), f"{relative}/{child}") for child in folder.names()]
-        self._tables[name] = {"by": by, "folders": kept + written, "schema": frame.schema.jsonValue()}
+        self._tables[name] = {"by": by, "folders": kept + written, "schema": schema.jsonValue()}
 
 
 class Warehouse:
@@ -225,6 +275,10 @@ def _manifest_name(version: int) -> str:
     return f"{version:010d}.json"
 
 
+def _add_to_periods(placed: DataFrame, folder: Folder) -> None:
+    placed.write.partitionBy(_PERIOD).parquet(folder.path, mode="append", compression=_COMPRESSION)
+
+
 def _clustered(frame: DataFrame, by: str | None) -> DataFrame:
     """Gather each period's rows in a few shards, so that it gets neither one task nor a file from every task."""
     if by is None:

@@ -5,7 +5,7 @@ from unittest.mock import Mock
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from crewscore.model.datasets import DATASETS
 from crewscore.operators import joins, timelines, upserts
@@ -128,6 +128,29 @@ def test_every_batch_of_a_stream_joins_few_of_the_stored_facts(new_warehouse, tm
     assert 0 < max(rows_joined) < FEW
 
 
+def files_scanned(rows: DataFrame) -> list[str]:
+    """The files that a plan reads, once for each scan of them."""
+    leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet"))
+    return [file for scan in scans for file in scan.relation().inputFiles()]
+
+
+def test_a_batch_reads_the_facts_that_it_rewrites_once(new_warehouse, tmp_path, monkeypatch):
+    warehouse, write, scanned = new_warehouse(coachings=COACHINGS), DataFrameWriter.parquet, []
+
+    def watched(writer, *arguments, **options):
+        scanned.extend(files_scanned(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    job = follow_drop_folder(warehouse, tmp_path, AS_OF)
+    for number in range(2):
+        stored = warehouse.snapshot().read("coachings").inputFiles()
+        (tmp_path / f"{number}_coaching.zip").write_bytes(zipped({"c.csv": f"No ID,NPK Coach\n{number},a\n"}))
+        assert job.drain().read("coachings").count() == N_STORED
+        assert set(map(scanned.count, stored)) == {1}
+
+
 def test_facts_that_skip_the_join_keep_undeclared_columns_and_gain_a_week(spark, new_warehouse, tmp_path, rows_joined):
     warehouse, seed = new_warehouse(coachings=COACHINGS), tmp_path / "seed/coachings.parquet"
     notes = pa.array(["kept"] * N_STORED)

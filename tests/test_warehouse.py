@@ -4,10 +4,12 @@ from contextlib import ExitStack
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
+from crewscore.folders import Folder, temporary_folder
 from crewscore.operators.upserts import upsert
 from crewscore.sources.tables import CatalogTables
-from crewscore.sources.warehouse import Warehouse
+from crewscore.sources.warehouse import Refresh, Warehouse
 from tests.support import WEEK, frame, tuples
 
 SCHEMA = "record_id string, note string, week_key string"
@@ -54,6 +56,31 @@ def test_a_merge_rewrites_only_the_weeks_it_touches(spark, warehouse):
     assert tuples(before.read("notes")) == ROWS
 
 
+@pytest.mark.parametrize("n_stored", [0, 200])
+@pytest.mark.parametrize("sent", [[], [(None, 5, "x"), ("1", 2**40, "y"), ("2", None, None), ("new", 7, "z")]])
+def test_a_sparse_merge_gives_the_same_table_and_leaves_no_rows_aside(spark, new_warehouse, n_stored, sent):
+    odd = [(None, 1, None), (None, None, ""), ("1", 3, None), ("1", 4, WEEK), ("2", 5, None), ("", 6, "-000-W01")]
+    rows = [*odd, *((f"other {number}", 8, None) for number in range(200))][:n_stored]
+    stored = frame(spark, "record_id string, day int, week_key string", rows)
+    changes = frame(spark, "record_id string, day bigint, note string", sent)
+    change = partial(upsert, changes=changes, keys=["record_id"])
+    week = F.expr("coalesce(week_key, '2025-W0' || day % 10)")
+    weeks = Refresh({"week_key": "string"}, lambda facts: facts.withColumn("week_key", week))
+    with new_warehouse().update() as draft:
+        for name, sparse in (("plain", False), ("sparse", True)):
+            draft.merge(name, changes.select("record_id"), change, "week_key", stored, weeks, sparse)
+    assert draft.read("sparse").dtypes == draft.read("plain").dtypes
+    assert tuples(draft.read("sparse")) == tuples(draft.read("plain"))
+    on_disk = spark.read.schema("record_id string").option("recursiveFileLookup", True)
+    assert on_disk.parquet((draft.root / "tables" / "sparse").path).count() == draft.read("plain").count()
+
+
+def test_a_folder_that_exists_is_not_taken_as_a_temporary_one(spark, tmp_path):
+    with pytest.raises(FileExistsError), temporary_folder(Folder(spark, str(tmp_path))):
+        pass
+    assert tmp_path.exists()
+
+
 def test_rewriting_a_table_joins_the_files_of_a_week(spark, warehouse):
     merge(spark, warehouse, ("6", "f", WEEK))
     assert len(files_of(warehouse, WEEK)) == 2
