@@ -43,7 +43,7 @@ LOADED_THROUGH = "loaded_through"
 
 _DERIVED = {**WEEK_COLUMN, **FINDING_COLUMNS}
 _DECLARED = {KEY, *DATA_COLUMNS, *_DERIVED, *LINEAGE, DELIVERED, EXTRAS}
-_WEEKS = Refresh(WEEK_COLUMN, backfill_week)
+_WEEKS = Refresh(WEEK_COLUMN, backfill_week, only_undated=True)
 
 
 def staging_table(dataset: Dataset) -> str:

@@ -48,10 +48,14 @@ _COMPRESSION = "zstd"
 
 @dataclass(frozen=True)
 class Refresh:
-    """How to ``derive`` some ``columns`` of a table, among them the one by which it is kept in periods."""
+    """How to ``derive`` some ``columns`` of a table, among them the one by which it is kept in periods.
+
+    One that changes ``only_undated`` rows, in which that column is null, spares a merge searching the others.
+    """
 
     columns: Mapping[str, str]
     derive: Transform
+    only_undated: bool = False
 
     def outdated(self, stored: DataFrame) -> DataFrame:
         """The stored rows in which a derived column would change."""
@@ -152,7 +156,8 @@ class Draft(Snapshot):
 
         def affected(stored: DataFrame) -> DataFrame:
             matches = matching(sieve(stored, key_filter)[0], key_filter.keys).select(by)
-            return matches.union(refresh.outdated(stored).select(by)) if refresh else matches
+            searched = self._read_periods(name, [_UNDATED]) if refresh and refresh.only_undated else stored
+            return matches.union(refresh.outdated(searched).select(by)) if refresh else matches
 
         stored, kept = self._open(name, by, affected, initial)
         if sparse and by:

@@ -151,6 +151,27 @@ def test_a_batch_reads_the_facts_that_it_rewrites_once(new_warehouse, tmp_path,
         assert set(map(scanned.count, stored)) == {1}
 
 
+def test_a_batch_looks_for_missing_weeks_only_among_undated_facts(spark, new_warehouse, tmp_path, monkeypatch):
+    weeks = [("filed", WEEK), ("blank", ""), ("lacking", None), ("lacking", None), (None, None)]
+    stored = [{"record_id": key, "week_key": week, **created(2025, 1, 14)} for key, week in weeks]
+    warehouse, frames, scanned = new_warehouse(coachings=[*stored, {"record_id": "dateless"}]), type(spark.range(0)), []
+    with warehouse.update() as draft:
+        draft.write("coachings", draft.read("coachings"), by="week_key")
+    [filed], collect = draft.read_where("coachings", "week_key", WEEK).inputFiles(), frames.collect
+
+    def watched(rows):
+        scanned.extend(files_scanned(rows))
+        return collect(rows)
+
+    monkeypatch.setattr(frames, "collect", watched)
+    (tmp_path / "coaching.zip").write_bytes(zipped({"c.csv": "No ID,NPK Coach\nnew,a\n"}))
+    loaded = follow_drop_folder(warehouse, tmp_path, AS_OF).drain().read("coachings")
+    assert scanned.count(filed) == 1 and filed in loaded.inputFiles()
+    filled = [(None, "2025-W03"), ("lacking", "2025-W03"), ("lacking", "2025-W03")]
+    unchanged = [("blank", ""), ("dateless", None), ("filed", WEEK)]
+    assert tuples(loaded, "record_id", "week_key") == [filled[0], *unchanged, *filled[1:], ("new", None)]
+
+
 def test_facts_that_skip_the_join_keep_undeclared_columns_and_gain_a_week(spark, new_warehouse, tmp_path, rows_joined):
     warehouse, seed = new_warehouse(coachings=COACHINGS), tmp_path / "seed/coachings.parquet"
     notes = pa.array(["kept"] * N_STORED)
